@@ -1,0 +1,79 @@
+"""Saving trees that were grown in tasks as an MLlib pipeline, to be loaded and served like any other model."""
+
+import json
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rentscope.models.fitting import assembler
+from rentscope.models.trees import Tree
+from rentscope.sources import files
+
+FOREST = "RandomForestRegressionModel"
+BOOSTED = "GBTRegressionModel"
+
+NODES = "tree_no int, node int, weight double, value double, gain double, feature int, threshold double, left int"
+
+
+def node_rows(tree_no: int, tree: Tree, edges: Sequence[Sequence[float]]) -> pd.DataFrame:
+    """A tree as rows of ``NODES``, with its bins turned back into thresholds on the raw features."""
+    threshold = np.zeros(len(tree.left))
+    for feature, inner in enumerate(edges):
+        uses = (tree.left >= 0) & (tree.feature == feature)
+        threshold[uses] = np.nextafter(inner, -np.inf)[tree.last_left_bin[uses]]
+    nodes = pd.DataFrame({name: getattr(tree, name) for name in ("weight", "value", "gain", "feature", "left")})
+    return nodes.assign(tree_no=tree_no, node=nodes.index, threshold=threshold)
+
+
+def publish_trees(nodes: DataFrame, kind: str, trees: int, features: Sequence[str], path: str) -> str:
+    """Save rows of ``NODES`` all or nothing. A ``FOREST`` averages its trees, and ``BOOSTED`` adds them up."""
+    spark = nodes.sparkSession
+
+    def write(folder: str) -> None:
+        packer = assembler(features)
+        _write_metadata(spark, folder, "PipelineModel", {"stageUids": [packer.uid, kind]})
+        packer.save(f"{folder}/stages/0_{packer.uid}")
+        ensemble = f"{folder}/stages/1_{kind}"
+        params = {"impurity": "variance", "numTrees" if kind == FOREST else "maxIter": trees}
+        _write_metadata(spark, ensemble, f"regression.{kind}", params, numFeatures=len(features), numTrees=trees)
+        member = _metadata(spark, "regression.DecisionTreeRegressionModel", {"impurity": "variance"})
+        members = spark.range(0, trees, numPartitions=1).select(F.col("id").cast("int"), F.lit(member), F.lit(1.0))
+        members.toDF("_1", "_2", "_3").write.parquet(f"{ensemble}/treesMetadata")
+        _in_saved_layout(nodes).write.parquet(f"{ensemble}/data")
+
+    return files.publish(spark, path, write)
+
+
+def _in_saved_layout(nodes: DataFrame) -> DataFrame:
+    weight, value, splits = F.col("weight"), F.col("value"), F.col("left") >= 0
+    split = F.struct(
+        F.when(splits, F.col("feature")).otherwise(-1).alias("featureIndex"),
+        F.when(splits, F.array("threshold")).otherwise(F.array()).alias("leftCategoriesOrThreshold"),
+        F.lit(-1).alias("numCategories"),
+    )
+    node = F.struct(
+        F.col("node").alias("id"),
+        value.alias("prediction"),
+        F.lit(0.0).alias("impurity"),
+        F.array(weight, weight * value, weight * value * value).alias("impurityStats"),
+        weight.cast("bigint").alias("rawCount"),
+        F.when(splits, F.col("gain") / weight).otherwise(-1.0).alias("gain"),
+        F.col("left").alias("leftChild"),
+        F.when(splits, F.col("left") + 1).otherwise(-1).alias("rightChild"),
+        split.alias("split"),
+    )
+    return nodes.select(F.col("tree_no").alias("treeID"), node.alias("nodeData"))
+
+
+def _metadata(spark: SparkSession, class_name: str, params: dict, **extra: int) -> str:
+    names = {"class": f"org.apache.spark.ml.{class_name}", "uid": class_name.rpartition(".")[2]}
+    settings = {"timestamp": 0, "sparkVersion": spark.version, "paramMap": params, "defaultParamMap": {}}
+    return json.dumps(names | settings | extra)
+
+
+def _write_metadata(spark: SparkSession, folder: str, class_name: str, params: dict, **extra: int) -> None:
+    line = spark.range(0, 1, numPartitions=1).select(F.lit(_metadata(spark, class_name, params, **extra)))
+    line.write.text(f"{folder}/metadata")

@@ -1,0 +1,59 @@
+"""The joint histogram of a training table, from which the parameter searches grow their trees.
+
+A tree on binned features cannot tell apart rows that share all their bins. Under squared error, the count, mean and
+scatter of each such cell therefore say everything about its rows, for fitting and for measuring errors alike. Spark
+reduces any number of rows to a bounded number of cells once, and thousands of trees then cost no further pass.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rentscope.models.features import TARGET
+from rentscope.operators.quantiles import pivots
+from rentscope.scratch import materialise
+
+MAX_BINS = 256
+MAX_CELLS = 2_000_000
+
+
+@dataclass(frozen=True)
+class Histogram:
+    """``cells`` has ``fold``, a bin per feature, ``weight``, ``mean`` and ``scatter``. Bin i ends before edge i."""
+
+    cells: DataFrame
+    edges: dict[str, list[float]]
+
+
+def joint_histogram(rows: DataFrame, features: Sequence[str], max_cells: int = MAX_CELLS) -> Histogram:
+    """Summarise all rows per ``fold``, with the finest quantile bins that leave at most ``max_cells`` cells."""
+    quantiles = rows.agg(*(pivots(F.col(name).cast("double"), MAX_BINS - 1, 10_000) for name in features)).first()
+    for halvings in range(MAX_BINS.bit_length() - 1):
+        step = 2**halvings
+        edges = {name: sorted(set(found[step - 1 :: step])) for name, found in zip(features, quantiles)}
+        cells = materialise(_cells(rows, edges))
+        if cells.count() <= max_cells:
+            return Histogram(cells, edges)
+    raise ValueError(f"even two bins per feature give more than {max_cells} cells")
+
+
+def _cells(rows: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
+    binner = Bucketizer(
+        splitsArray=[[-math.inf, *inner, math.inf] for inner in edges.values()],
+        inputCols=list(edges),
+        outputCols=[f"{name}_bin" for name in edges],
+    )
+    bins = (F.col(f"{name}_bin").cast("short").alias(name) for name in edges)
+    return (
+        binner.transform(rows)
+        .groupBy("fold", *bins)
+        .agg(
+            F.count("*").cast("double").alias("weight"),
+            F.avg(TARGET).alias("mean"),
+            (F.var_pop(TARGET) * F.count("*")).alias("scatter"),
+        )
+    )

@@ -1,0 +1,108 @@
+"""One regression tree grown from histogram cells, inside a task."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+# MLlib, which serves the saved trees, accepts none deeper than this.
+MAX_DEPTH = 30
+
+# A smaller drop in squared error is rounding noise.
+_LEAST_GAIN = 1e-6
+
+
+class Tree(NamedTuple):
+    """Arrays by node, with the root first. A leaf's ``left`` is -1; a right child follows its sibling."""
+
+    parent: np.ndarray
+    depth: np.ndarray
+    weight: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+    feature: np.ndarray
+    last_left_bin: np.ndarray
+    left: np.ndarray
+
+    def leaves_of(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of each cell. ``bins`` has one row per feature."""
+        node = np.zeros(bins.shape[1], int)
+        moving = np.flatnonzero(self.left[node] >= 0)
+        while len(moving):
+            at = node[moving]
+            node[moving] = self.left[at] + (bins[self.feature[at], moving] > self.last_left_bin[at])
+            moving = moving[self.left[node[moving]] >= 0]
+        return node
+
+    def cut_back(self, leaves: np.ndarray, max_depth: int, min_split: float) -> np.ndarray:
+        """Where cells in these leaves would have ended, had the tree been grown under stricter limits."""
+        is_cut = (self.parent >= 0) & ((self.depth > max_depth) | (self.weight[self.parent] < min_split))
+        stand_in = np.where(is_cut, self.parent, np.arange(len(self.parent)))
+        while is_cut[stand_in].any():
+            stand_in = stand_in[stand_in]
+        return stand_in[leaves]
+
+
+class Grower(NamedTuple):
+    """Grows trees under squared error, with optional L1 and L2 penalties on the leaf values."""
+
+    max_depth: int = MAX_DEPTH
+    min_leaf: float = 1.0
+    min_split: float = 2.0
+    l1_penalty: float = 0.0
+    l2_penalty: float = 0.0
+
+    def grow(self, bins: np.ndarray, weight: np.ndarray, mean: np.ndarray) -> Tree:
+        """Fit cells of positive weight, splitting all the nodes of a level together."""
+        total, node, parent = weight * mean, np.zeros(len(weight), int), np.array([-1])
+        levels, first = [], 0
+        for depth in range(self.max_depth + 1):
+            node_weight, node_total = np.bincount(node, weight), np.bincount(node, total)
+            gain, feature, last_left_bin = self._best_splits(bins, weight, total, node, node_weight, node_total)
+            splits = (gain > _LEAST_GAIN) & (node_weight >= self.min_split) & (depth < self.max_depth)
+            child = 2 * (np.cumsum(splits) - 1)
+            left = np.where(splits, first + len(parent) + child, -1)
+            value = self._shrink(node_total) / (node_weight + self.l2_penalty)
+            levels.append((parent, np.full(len(parent), depth), node_weight, value, gain, feature, last_left_bin, left))
+            if not splits.any():
+                break
+            parent, first = np.repeat(first + np.flatnonzero(splits), 2), first + len(parent)
+            going = np.flatnonzero(splits[node])
+            node = node[going]
+            node = child[node] + (bins[feature[node], going] > last_left_bin[node])
+            bins, weight, total = bins.take(going, axis=1), weight[going], total[going]
+        return Tree(*map(np.concatenate, zip(*levels)))
+
+    def _best_splits(
+        self,
+        bins: np.ndarray,
+        weight: np.ndarray,
+        total: np.ndarray,
+        node: np.ndarray,
+        node_weight: np.ndarray,
+        node_total: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's best gain, its feature and its last left bin, from running sums in order of node and bin."""
+        ordered = np.sort((node << 40 | np.arange(len(node))) | bins << 32)
+        cell, sorted_bins, owner = ordered & 0xFFFFFFFF, ordered >> 32 & 0xFF, ordered[0] >> 40
+        left_weight = weight[cell].cumsum(axis=1) - (node_weight.cumsum() - node_weight)[owner]
+        left_total = total[cell].cumsum(axis=1) - (node_total.cumsum() - node_total)[owner]
+        right_weight, right_total = node_weight[owner] - left_weight, node_total[owner] - left_total
+
+        next_bins = np.roll(sorted_bins, -1, axis=1)
+        allowed = (next_bins > sorted_bins) & (np.minimum(left_weight, right_weight) >= self.min_leaf)
+        merit = (self._merit(left_weight, left_total) + self._merit(right_weight, right_total)) * allowed
+        best_here = merit.max(axis=0)
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        best = np.maximum.reduceat(best_here, starts)
+        winners = np.flatnonzero(best_here == best[owner])
+        place = winners[np.searchsorted(winners, starts)]
+        feature = merit[:, place].argmax(axis=0)
+        midway = (sorted_bins[feature, place] + next_bins[feature, place]) // 2
+        return best - self._merit(node_weight, node_total), feature, midway
+
+    def _merit(self, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """How much a leaf of these sums lowers the penalised squared error."""
+        return np.square(self._shrink(total)) / np.maximum(weight + self.l2_penalty, 1e-9)
+
+    def _shrink(self, total: np.ndarray) -> np.ndarray:
+        return total - np.clip(total, -self.l1_penalty, self.l1_penalty) if self.l1_penalty else total
