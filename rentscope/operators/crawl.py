@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.functions.addresses import detail_url, listing_id_in, search_url, site_code_in
-from rentscope.functions.basics import evaluate_once
 from rentscope.functions.html_pages import page_content
 from rentscope.functions.json_text import STANDARD_JSON, parse_whole_json
 from rentscope.functions.times import epoch_seconds_of
@@ -42,13 +41,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``problem`` says why an answered response is of no use, and only such a response keeps its ``body``. Responses
     that were delivered twice stay, so that no body has to be shuffled; the operators below drop the copies.
     """
-    results = parse_whole_json(F.when(is_answered("search"), F.col("body")), "struct<properties: array<string>>")
+    hits = _read_hits(F.when(is_answered("search"), F.col("body")))
     page = page_content(F.when(is_answered("detail"), F.col("body")))
     problem = F.when(is_answered("search") & F.col("hits").isNull(), "unreadable search results").when(
         is_answered("detail") & F.col("summary").isNull(), "page without a description"
     )
     return (
-        responses.withColumns({"hits": F.transform(results.properties, _read_hit), "page": page})
+        responses.withColumns({"hits": hits, "page": page})
         .select(*responses.columns, "hits", "page.*")
         .withColumn("problem", problem)
         .withColumn("body", F.when(F.col("problem").isNotNull(), F.col("body")))
@@ -144,9 +143,15 @@ def looked_up_outcodes(responses: DataFrame) -> DataFrame:
     return first_per_key(codes, ["outcode"], "response_id").drop("response_id")
 
 
-def _read_hit(text: Column) -> Column:
-    """A hit's JSON as the fields of a listing document. A value of the wrong type becomes null."""
-    return evaluate_once(F.from_json(text, _HIT, STANDARD_JSON), _in_store_spelling)
+def _read_hits(body: Column) -> Column:
+    """A search body's hits as the fields of listing documents. A value of the wrong type becomes null.
+
+    Spark gives up on a list with an entry that is no object. Only such a body is read again, entry by entry.
+    """
+    at_once = parse_whole_json(body, f"struct<properties: array<struct<{_HIT}>>>").properties
+    entries = parse_whole_json(body, "struct<properties: array<variant>>").properties
+    one_by_one = F.transform(entries, lambda entry: F.from_json(F.to_json(entry), _HIT, STANDARD_JSON))
+    return F.transform(F.coalesce(at_once, one_by_one), _in_store_spelling)
 
 
 def _in_store_spelling(hit: Column) -> Column:

@@ -66,7 +66,7 @@ def with_colour_value(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("colour_value", (F.try_divide(F.col(column), highest) * 255).try_cast("int"))
 
 
-def by_hexagon(rows: DataFrame, radius_m: float, **aggregates: Column) -> DataFrame:
+def by_hexagon(rows: DataFrame, radius_m: float, /, **aggregates: Column) -> DataFrame:
     """Aggregates per occupied map hexagon, with its coordinates and centre. Rows without a position are skipped."""
     q, r = hexagon(F.col("longitude"), F.col("latitude"), radius_m)
     totals = (

@@ -17,13 +17,13 @@ def fill_gaps(totals: DataFrame, step: str, keys: Sequence[str] = ()) -> DataFra
     return axis.join(totals, [*keys, step], "left")
 
 
-def by_month(rows: DataFrame, time_column: str, **aggregates: Column) -> DataFrame:
+def by_month(rows: DataFrame, time_column: str, /, **aggregates: Column) -> DataFrame:
     """Aggregates per calendar month in UTC, labelled by ``month_end``, in time order. Undated rows are skipped."""
     totals = _by_period(rows, month_number(utc_date(F.col(time_column))), aggregates)
     return totals.select(month_end(F.col("period")).alias("month_end"), *aggregates).orderBy("month_end")
 
 
-def by_week(rows: DataFrame, time_column: str, **aggregates: Column) -> DataFrame:
+def by_week(rows: DataFrame, time_column: str, /, **aggregates: Column) -> DataFrame:
     """Aggregates per week from Monday to Sunday in UTC, labelled by ``week_end``, in time order."""
     totals = _by_period(rows, week_number(utc_date(F.col(time_column))), aggregates)
     return totals.select(week_end(F.col("period")).alias("week_end"), *aggregates).orderBy("week_end")

@@ -1 +1 @@
-SELECT record_id, price, price_zscore FROM {{typical_listings}}
+SELECT record_id, price, price_zscore FROM {{listings_near_mean_rent}}

@@ -15,7 +15,7 @@ def polygon(rings: Column) -> Column:
     """A GeoJSON Polygon of the usable vertices and rings, or null if there are none."""
     usable = F.filter(F.transform(rings, finite_vertices), lambda ring: F.size(ring) > 0)
     positions = F.transform(usable, lambda ring: F.transform(ring, lambda vertex: F.array(vertex.lon, vertex.lat)))
-    return F.when(F.size(usable) > 0, F.struct(F.lit("Polygon").alias("type"), positions.alias("coordinates")))
+    return F.when(F.size(usable) > 0, F.struct(F.lit("Polygon"), positions)).cast(_GEOMETRY)
 
 
 def publish_collections(features: DataFrame, folder: str) -> DataFrame:

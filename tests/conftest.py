@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rentscope.plans.training.daily import train_and_register_model
 from rentscope.session import build_session
 
 
@@ -34,6 +35,14 @@ def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def trained_dir(spark: SparkSession, sample_tables: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """An output folder in which the daily training has run on the sample tables."""
+    folder = str(tmp_path_factory.mktemp("trained"))
+    train_and_register_model(spark, sample_tables, folder)
+    return folder
+
+
 @pytest.fixture
 def output_dir(tmp_path: Path) -> str:
     return str(tmp_path / "output")

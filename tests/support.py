@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rentscope.plans.reference_sql import reference_sql
 from rentscope.sources import files, schemas
+from rentscope.sources.store import COPIED, Store
 from rentscope.sources.tables import literal_table
 
 
@@ -66,6 +68,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
             assert not differing, f"{name} differs in {len(differing)} rows, first {differing[0]}"
 
 
+def rmse(predicted: ArrayLike, actual: ArrayLike) -> float:
+    return float(np.sqrt(np.mean(np.square(np.subtract(predicted, actual)))))
+
+
+def logged_runs(spark: SparkSession, output_dir: str) -> list[Row]:
+    """The runs that jobs added to an output folder's experiment log."""
+    return Store(spark, output_dir, "model_runs").read_labelled().where(f"label != '{COPIED}'").collect()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it was after running it, with adaptive changes."""
     rows.collect()
@@ -73,12 +84,24 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def stopped_before_publishing(ending: str) -> Iterator[None]:
-    """Expect the enclosed job to stop just before it completes the first path that contains ``ending``."""
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_before_publishing(fragment: str) -> Iterator[None]:
+    """Expect the enclosed job to stop just before it completes the first path that contains ``fragment``."""
     rename = files.rename
 
     def interrupt(spark: SparkSession, source: str, target: str) -> None:
-        if ending in target:
+        if fragment in target:
             raise OSError("stopped on purpose")
         rename(spark, source, target)
 
