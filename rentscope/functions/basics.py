@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by AND."""
     return reduce(operator.and_, conditions)

@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.functions.basics import all_of
+from rentscope.functions.basics import aliased, all_of
 from rentscope.models.features import FEATURES, TARGET
 from rentscope.operators.quality import performance
 from rentscope.scratch import materialise
@@ -65,6 +65,7 @@ def forest(seed: int, trees: int = 100) -> RandomForestRegressor:
         maxBins=64,
         minInstancesPerNode=5,
         featureSubsetStrategy="all",
+        cacheNodeIds=True,
         seed=seed,
     )
 
@@ -116,7 +117,7 @@ def predict(
 def evaluate(model: PipelineModel, rows: DataFrame) -> Row:
     """The model's ``row_count``, ``rmse``, ``r2`` and mean errors on some rows."""
     metrics = performance(F.col("prediction"), F.col(TARGET))
-    return model.transform(rows).agg(*(value.alias(name) for name, value in metrics.items())).first()
+    return model.transform(rows).agg(*aliased(metrics)).first()
 
 
 def side_by_side[Item, Result](

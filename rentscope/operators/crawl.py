@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.functions.addresses import detail_url, listing_id_in, search_url, site_code_in
+from rentscope.functions.basics import aliased
 from rentscope.functions.html_pages import page_content
 from rentscope.functions.json_text import STANDARD_JSON, parse_whole_json
 from rentscope.functions.times import epoch_seconds_of
@@ -187,7 +188,7 @@ def _in_store_spelling(hit: Column) -> Column:
 
 def _struct_like(source: Column, **fields: Column) -> Column:
     """A struct of ``fields`` that is null where ``source`` is."""
-    return F.when(source.isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
+    return F.when(source.isNotNull(), F.struct(*aliased(fields)))
 
 
 def _text_records(entries: Column, fields: dict[str, str]) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.clock import as_utc
+from rentscope.functions.basics import aliased
 from rentscope.functions.geometry import hexagon, hexagon_centre
 from rentscope.functions.rent import monthly_price
 from rentscope.operators.listings import clean, with_walk_score
@@ -72,7 +73,7 @@ def by_hexagon(rows: DataFrame, radius_m: float, /, **aggregates: Column) -> Dat
     totals = (
         rows.dropna(subset=["longitude", "latitude"])
         .groupBy(q.alias("hex_q"), r.alias("hex_r"))
-        .agg(*(value.alias(name) for name, value in aggregates.items()))
+        .agg(*aliased(aggregates))
     )
     lon, lat = hexagon_centre(F.col("hex_q"), F.col("hex_r"), radius_m)
     return totals.select("hex_q", "hex_r", lon.alias("centre_lon"), lat.alias("centre_lat"), *aggregates)

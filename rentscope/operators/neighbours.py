@@ -13,33 +13,28 @@ No task sees more than a bounded number of points and places, however unevenly t
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from enum import Enum
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from rentscope.functions.basics import is_true, total_of
+from rentscope.functions.basics import aliased, is_true, total_of
 from rentscope.functions.geometry import EARTH_RADIUS_M, is_on_earth, unit_vector
+from rentscope.operators.keyed import present_in
 from rentscope.operators.ranking import top_per_group
+from rentscope.operators.tile_search import SLACK, XYZ, TileSearch
 from rentscope.scratch import materialise
 from rentscope.session import shuffle_partitions
 
 # A cube of level n has sides of the Earth's radius over 2**n: from 800 km down to micrometres.
 _LEVELS = (3, 6, 8, 10, 12, 14, 16, 18, 20, 22, 25, 28, 31, 34, 37, 40)
-_AXES = ("x", "y", "z")
-_POSITION = ("around", "up", *_AXES)
 
-# Chords are compared with this much room, a few micrometres, so that rounding never loses a neighbour.
-_SLACK = 1e-12
-
-# Distances computed at once; small enough for the processor's cache.
-_BLOCK = 32_768
+# A slice has at least this many points, and more if that saves sending many candidates again.
+_MIN_SLICE = 2_048
 
 
 class Axes(Enum):
@@ -53,37 +48,46 @@ class Axes(Enum):
 class Nearest:
     """What to look for around each point.
 
-    ``count`` places are wanted in all or, with ``per``, for each value of that column. Equal distances are decided
-    by the ``ties`` columns. ``max_candidates`` and ``max_points`` size the tasks and never change the result.
+    ``count`` asks for the nearest places of all, and ``quotas`` for the nearest few of each ``category``. With both,
+    the quotas are filled from the ``count`` nearest only. Equal distances are decided by the ``ties`` columns.
+    ``max_candidates`` and ``max_points`` size the tasks and never change the result.
     """
 
-    count: int
+    count: int | None = None
     within_m: float = math.inf
-    per: str | None = None
+    quotas: Mapping[str, int] = field(default_factory=dict)
     ties: tuple[str, ...] = ()
     axes: Axes = Axes.TRUE
-    max_candidates: int = 4_096
+    max_candidates: int = 32_768
     max_points: int = 8_192
 
     @property
     def reach(self) -> float:
         """``within_m`` as a chord of the unit sphere."""
-        return 2 * math.sin(min(self.within_m / EARTH_RADIUS_M, math.pi) / 2) + _SLACK
+        angle = self.within_m / EARTH_RADIUS_M
+        return 2 * math.sin(angle / 2) if angle < math.pi else math.inf
+
+    @property
+    def layers(self) -> list[int]:
+        """How many places to find in each set that is searched on its own: all places, or each category."""
+        return [self.count] if self.count else list(self.quotas.values())
 
 
 class PlaceIndex:
     """Places with ``lon`` and ``lat``, prepared once for any number of joins. ``columns`` are the ones to report."""
 
     def __init__(self, places: DataFrame, columns: Sequence[str], wanted: Nearest):
-        self._columns = tuple(columns)
-        self._wanted = wanted
+        self._columns, self._wanted = tuple(columns), wanted
         kept = list(dict.fromkeys([*wanted.ties, *columns]))
-        layer = F.col(wanted.per) if wanted.per else F.lit(0)
-        layered = places.select(*kept, "lon", "lat", layer.alias("layer"))
-        layered = layered.where(is_on_earth(F.col("lon"), F.col("lat")) & F.col("layer").isNotNull())
+        quota_no = F.array_position(F.lit(list(wanted.quotas)), F.col("category")) if wanted.quotas else F.lit(0)
+        layered = (
+            places.select(*kept, "lon", "lat", (F.zeroifnull(quota_no) - 1).cast("int").alias("quota_no"))
+            .withColumn("layer", F.lit(0) if wanted.count else F.col("quota_no"))
+            .where(is_on_earth(F.col("lon"), F.col("lat")) & (F.col("layer") >= 0))
+        )
         # No grid separates places at one spot, but only the first few of them can be anyone's neighbours.
-        contenders = top_per_group(layered, ["lon", "lat", "layer"], [*kept, "layer"], wanted.count)
-        self._places = materialise(self._positioned(contenders, "lon", "lat").select(*kept, "layer", *_POSITION))
+        contenders = top_per_group(layered, ["lon", "lat", "layer"], [*kept, "quota_no"], max(wanted.layers))
+        self._places = materialise(self._positioned(contenders, "lon", "lat").drop("lon", "lat", "nth"))
 
     def nearest_to(self, points: DataFrame) -> DataFrame:
         """Add ``neighbours`` to distinct rows with ``longitude`` and ``latitude``.
@@ -91,34 +95,31 @@ class PlaceIndex:
         It lists ``distance_m`` and the reported columns of the wanted places, nearest first. It is empty if none is
         in reach, and null if the point's coordinates are unusable.
         """
-        positioned = materialise(self._positioned(points, "longitude", "latitude"))
+        wanted, positioned = self._wanted, materialise(self._positioned(points, "longitude", "latitude"))
         usable = positioned.where(F.col("x").isNotNull())
         levels, pairs = self._pair_tiles_with_cells(usable)
 
-        any_cube = F.explode(F.array(*(_cube(level) for level in levels)))
-        slices = F.ceil(F.col("points") / self._wanted.max_points)
+        any_cube = F.explode(F.array(*map(_cube, levels)))
+        slice_size = F.least(F.greatest(F.col("candidates") / 4, F.lit(_MIN_SLICE)), F.lit(wanted.max_points))
+        slices = F.ceil(F.col("points") / slice_size)
         sliced_points = (
             usable.withColumn("tile", any_cube)
-            .join(pairs.where("is_first").select("tile", "points"), "tile")
-            .withColumn("slice", F.pmod(F.xxhash64(*points.columns), slices))
-            .drop("points")
+            .join(pairs.where("is_first").select("tile", "points", "candidates"), "tile")
+            .select("tile", F.pmod(F.xxhash64(*points.columns), slices).alias("slice"), *usable.columns)
         )
         candidates = (
             self._places.withColumn("cell", any_cube)
-            .join(pairs.where("in_reach").select("cell", "layer", "tile", "points"), ["cell", "layer"])
-            .select(F.col("tile").alias("tile"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-                    *self._places.columns)
+            .join(pairs.where("in_reach").withColumnRenamed("tile", "for_tile"), ["cell", "layer"])
+            .where(_gap_to_tile(XYZ, XYZ) <= F.col("bound"))
+            .select("for_tile", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), *self._places.columns)
         )
 
         neighbour = StructType([StructField("distance_m", DoubleType()), *self._places.select(*self._columns).schema])
         schema = StructType([*points.schema.toNullable(), StructField("neighbours", ArrayType(neighbour))])
-        search = _TileSearch(self._wanted, tuple(points.columns), self._columns)
-        # A fixed number of partitions: sizing them by bytes would overlook that the work here is arithmetic.
-        tasks = shuffle_partitions(points.sparkSession)
-        left, right = (
-            side.repartition(tasks, "tile", "slice").groupBy("tile", "slice") for side in (sliced_points, candidates)
-        )
-        found = left.cogroup(right).applyInArrow(lambda tile, places: search.run(tile, places), schema)
+        quotas = list(wanted.quotas.values())
+        search = TileSearch(points.columns, self._columns, wanted.ties, wanted.layers, quotas, wanted.reach)
+        meetings = _by_slice(sliced_points, "tile").cogroup(_by_slice(candidates, "for_tile"))
+        found = meetings.applyInArrow(lambda tile, places: search.run(tile, places), schema)
         unusable = positioned.where(F.col("x").isNull()).select(*points.columns)
         return found.unionByName(unusable, allowMissingColumns=True)
 
@@ -126,16 +127,17 @@ class PlaceIndex:
         usable = is_on_earth(F.col(longitude), F.col(latitude))
         names = (longitude, latitude) if self._wanted.axes is Axes.TRUE else (latitude, longitude)
         around, up = (F.when(usable, F.col(name)) for name in names)
-        return rows.withColumns(dict(zip(_POSITION, (F.radians(around), F.radians(up), *unit_vector(around, up)))))
+        return rows.withColumns(dict(zip(XYZ, unit_vector(around, up))))
 
     def _pair_tiles_with_cells(self, points: DataFrame) -> tuple[list[int], DataFrame]:
         """The grid levels used, and every final tile with the cells that may hold its neighbours."""
-        wide_enough = [level for level in _LEVELS if 2.0**-level >= 2 * self._wanted.reach]
+        # Tiles start much wider than the reach, so that few places lie near an edge and go to more than one.
+        wide_enough = [level for level in _LEVELS if 2.0**-level >= 8 * self._wanted.reach]
         first, *finer = (level for level in _LEVELS if level >= max(wide_enough, default=0))
+        is_crowded = F.col("candidates") > self._wanted.max_candidates
         levels, settled = [first], []
         pairs = self._prune(self._cells_in_reach(points, first))
         for level in finer:
-            is_crowded = F.col("candidates") > self._wanted.max_candidates
             crowded = pairs.where(is_crowded & F.col("in_reach"))
             if crowded.isEmpty():
                 break
@@ -147,41 +149,42 @@ class PlaceIndex:
     def _cells_in_reach(self, points: DataFrame, level: int) -> DataFrame:
         """Pair each tile with the cubes that its box touches when widened by the reach."""
         tiles = _tiles(points, level)
-        for axis in _AXES:
+        for axis in XYZ:
             low = F.greatest(F.col(f"tile_low_{axis}") - self._wanted.reach, F.lit(-1.0))
             high = F.least(F.col(f"tile_high_{axis}") + self._wanted.reach, F.lit(1.0))
             tiles = tiles.withColumn(axis, F.explode(F.sequence(_step(low, level), _step(high, level))))
-        tiles = tiles.withColumn("cell", F.struct(F.lit(level).alias("level"), *_AXES))
+        tiles = tiles.withColumn("cell", F.struct(F.lit(level).alias("level"), *XYZ))
         return tiles.join(_cells(self._places, level), "cell", "left")
 
     def _subdivide(self, crowded: DataFrame, points: DataFrame, coarse: int, fine: int) -> DataFrame:
         """Pair the parts of each crowded tile with the parts of its cells."""
         parents = crowded.select(F.col("tile").alias("parent_tile"), F.col("cell").alias("parent_cell"), "layer")
-        points = points.withColumn("parent_tile", _cube(coarse)).join(parents, "parent_tile", "left_semi")
+        points = points.withColumn("parent_tile", _cube(coarse))
         places = self._places.withColumn("parent_cell", _cube(coarse))
-        places = places.join(parents, ["parent_cell", "layer"], "left_semi")
-        with_tiles = parents.join(_tiles(points, fine, "parent_tile"), "parent_tile")
-        return with_tiles.join(_cells(places, fine, "parent_cell"), ["parent_cell", "layer"])
+        tiles = _tiles(present_in(points, parents, ["parent_tile"]), fine, "parent_tile")
+        cells = _cells(present_in(places, parents, ["parent_cell", "layer"]), fine, "parent_cell")
+        return parents.join(tiles, "parent_tile").join(cells, ["parent_cell", "layer"])
 
     def _prune(self, pairs: DataFrame) -> DataFrame:
-        """Keep the cells that may hold a neighbour, and one row of every tile even if it has no such cell."""
-        ahead = [F.col(f"cell_low_{axis}") - F.col(f"tile_high_{axis}") for axis in _AXES]
-        behind = [F.col(f"tile_low_{axis}") - F.col(f"cell_high_{axis}") for axis in _AXES]
-        closest = _length([F.greatest(*gaps, F.lit(0.0)) for gaps in zip(ahead, behind)])
-        farthest = _length([F.least(*gaps) for gaps in zip(ahead, behind)])
+        """Keep the cells that may hold a neighbour, and one row of every tile even if it has no such cell.
+
+        ``bound`` is a distance within which every point of the tile is certain to find all that it wants.
+        """
+        lows, highs = ([f"cell_{end}_{axis}" for axis in XYZ] for end in ("low", "high"))
         tile, layer = Window.partitionBy("tile"), Window.partitionBy("tile", "layer")
-        certain_by = F.min(F.when(F.col("so_far") >= self._wanted.count, F.col("farthest") + _SLACK)).over(layer)
-        in_reach = is_true((F.col("places") > 0) & (F.col("closest") <= F.least(certain_by, F.lit(self._wanted.reach))))
+        is_enough = F.col("so_far") >= F.lit(self._wanted.layers)[F.col("layer")]
+        certain_by = F.min(F.when(is_enough, F.col("farthest") + SLACK)).over(layer)
         return materialise(
-            pairs.withColumns({"closest": closest, "farthest": farthest})
-            .select("tile", "points", "cell", "layer", "places", "closest", "farthest")
+            pairs.withColumns({"closest": _gap_to_tile(lows, highs), "farthest": _span_with_tile(lows, highs)})
+            .select("tile", "points", *_box_columns("tile"), "cell", "layer", "places", "closest", "farthest")
             .repartition("tile")
             .withColumn("so_far", F.sum("places").over(layer.orderBy("farthest")))
-            .withColumn("in_reach", in_reach)
-            .withColumn("is_first", F.row_number().over(tile.orderBy("layer", "cell")) == 1)
+            .withColumn("bound", F.least(certain_by, F.lit(self._wanted.reach)))
+            .withColumn("in_reach", is_true((F.col("places") > 0) & (F.col("closest") <= F.col("bound"))))
+            .withColumn("is_first", F.row_number().over(tile.orderBy("layer", "farthest")) == 1)
             .where(F.col("in_reach") | F.col("is_first"))
             .withColumn("candidates", F.sum(F.when(F.col("in_reach"), F.col("places")).otherwise(0)).over(tile))
-            .select("tile", "points", "cell", "layer", "in_reach", "is_first", "candidates")
+            .drop("places", "closest", "farthest", "so_far")
         )
 
 
@@ -190,77 +193,44 @@ def _step(coordinate: Column, level: int) -> Column:
 
 
 def _cube(level: int) -> Column:
-    return F.struct(F.lit(level).alias("level"), *(_step(F.col(axis), level).alias(axis) for axis in _AXES))
+    return F.struct(F.lit(level).alias("level"), *(_step(F.col(axis), level).alias(axis) for axis in XYZ))
 
 
-def _box(name: str) -> list[Column]:
+def _box_columns(name: str) -> dict[str, Column]:
     ends = {"low": F.min, "high": F.max}
-    return [extreme(axis).alias(f"{name}_{end}_{axis}") for end, extreme in ends.items() for axis in _AXES]
+    return {f"{name}_{end}_{axis}": extreme(axis) for end, extreme in ends.items() for axis in XYZ}
 
 
 def _tiles(points: DataFrame, level: int, *keys: str) -> DataFrame:
-    return points.groupBy(*keys, _cube(level).alias("tile")).agg(F.count("*").alias("points"), *_box("tile"))
+    box = aliased(_box_columns("tile"))
+    return points.groupBy(*keys, _cube(level).alias("tile")).agg(F.count("*").alias("points"), *box)
 
 
 def _cells(places: DataFrame, level: int, *keys: str) -> DataFrame:
-    return places.groupBy(*keys, "layer", _cube(level).alias("cell")).agg(F.count("*").alias("places"), *_box("cell"))
+    box = aliased(_box_columns("cell"))
+    return places.groupBy(*keys, "layer", _cube(level).alias("cell")).agg(F.count("*").alias("places"), *box)
 
 
-def _length(sides: Sequence[Column]) -> Column:
+def _gap_to_tile(lows: Sequence[str], highs: Sequence[str]) -> Column:
+    """The shortest distance between the tile's box and the box with these corners."""
+    return _length(
+        F.greatest(F.col(low) - F.col(f"tile_high_{axis}"), F.col(f"tile_low_{axis}") - F.col(high), F.lit(0.0))
+        for axis, low, high in zip(XYZ, lows, highs)
+    )
+
+
+def _span_with_tile(lows: Sequence[str], highs: Sequence[str]) -> Column:
+    """The longest distance between the tile's box and the box with these corners."""
+    return _length(
+        F.greatest(F.col(high) - F.col(f"tile_low_{axis}"), F.col(f"tile_high_{axis}") - F.col(low))
+        for axis, low, high in zip(XYZ, lows, highs)
+    )
+
+
+def _length(sides: Iterable[Column]) -> Column:
     return F.sqrt(total_of(side * side for side in sides))
 
 
-@dataclass(frozen=True)
-class _TileSearch:
-    """The work of one task: compare the points of a tile's slice with the tile's candidates."""
-
-    wanted: Nearest
-    point_columns: tuple[str, ...]
-    place_columns: tuple[str, ...]
-
-    def run(self, points: pa.Table, places: pa.Table) -> pa.Table:
-        places = places.sort_by([(name, "ascending") for name in (*self.wanted.ties, *self.place_columns, "x")])
-        origins, targets = (np.array([side[name].to_numpy() for name in _POSITION]) for side in (points, places))
-        layers = places["layer"].combine_chunks().dictionary_encode()
-        matches = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for layer in range(len(layers.dictionary)):
-            members = np.flatnonzero(layers.indices.to_numpy() == layer)
-            point, member, metres = self._nearest(origins, targets[:, members])
-            matches.append((point, members[member], metres))
-        point, place, metres = (np.concatenate(part) for part in zip(*matches))
-        if self.wanted.per:
-            order = np.lexsort((place, metres, point))
-            point, place, metres = point[order], place[order], metres[order]
-
-        fields = [pa.array(metres), *(places[name].combine_chunks().take(place) for name in self.place_columns)]
-        neighbours = pa.ListArray.from_arrays(
-            pa.array(np.searchsorted(point, np.arange(points.num_rows + 1)), pa.int32()),
-            pa.StructArray.from_arrays(fields, ["distance_m", *self.place_columns]),
-        )
-        return points.select(self.point_columns).append_column("neighbours", neighbours)
-
-    def _nearest(self, origins: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The matches within one layer as (point, place, metres), ordered by point and then nearest first."""
-        point, place = self._shortlist(origins[2:], np.ascontiguousarray(targets[2:]))
-        metres = _haversine_m(*origins[:2, point], *targets[:2, place])
-        order = np.lexsort((metres, point))
-        rank = np.arange(len(point)) - np.searchsorted(point, point)
-        order = order[(rank < self.wanted.count) & (metres[order] <= self.wanted.within_m)]
-        return point[order], place[order], metres[order]
-
-    def _shortlist(self, origins: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's nearest places and those that tie with them, by straight lines, which need no trigonometry."""
-        size = targets.shape[1]
-        last, rows = min(self.wanted.count, size) - 1, max(1, _BLOCK // size)
-        hits = []
-        for start in range(0, origins.shape[1], rows):
-            block = origins[:, start : start + rows, None]
-            squares = sum(np.square(mine - theirs) for mine, theirs in zip(block, targets))
-            limit = np.minimum(np.sqrt(np.partition(squares, last)[:, [last]]) + _SLACK, self.wanted.reach)
-            hits.append(start * size + np.flatnonzero(squares <= limit**2))
-        return np.divmod(np.concatenate(hits), size)
-
-
-def _haversine_m(around: np.ndarray, up: np.ndarray, other_around: np.ndarray, other_up: np.ndarray) -> np.ndarray:
-    share = np.sin((other_up - up) / 2) ** 2 + np.cos(up) * np.cos(other_up) * np.sin((other_around - around) / 2) ** 2
-    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.clip(share, 0, 1)))
+def _by_slice(rows: DataFrame, tile: str) -> GroupedData:
+    """The number of partitions is fixed, because sizing them by bytes would overlook that the work is arithmetic."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), tile, "slice").groupBy(tile, "slice")

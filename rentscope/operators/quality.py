@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.basics import all_of, is_finite, nan_to_null, stack_rows
+from rentscope.functions.basics import aliased, all_of, is_finite, nan_to_null, stack_rows
 from rentscope.operators.drift import MONITORED, SIDES, drift_by_column, drift_by_run
 from rentscope.operators.keyed import lookup
 
@@ -32,7 +32,7 @@ def performance(prediction: Column, target: Column) -> dict[str, Column]:
 def performance_by_side(scored: DataFrame) -> DataFrame:
     """The performance of each side of each run."""
     metrics = performance(F.col("prediction"), F.col("target"))
-    return scored.groupBy("run_at", "side").agg(*(value.alias(name) for name, value in metrics.items()))
+    return scored.groupBy("run_at", "side").agg(*aliased(metrics))
 
 
 def residuals(scored: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def quality_by_column(scored: DataFrame) -> DataFrame:
         "run_at", "side", stack_rows({"column_name": name, "value": F.col(name)} for name in MONITORED)
     )
     metrics = _data_quality(F.col("value"))
-    return values.groupBy("run_at", "column_name").agg(*(value.alias(name) for name, value in metrics.items()))
+    return values.groupBy("run_at", "column_name").agg(*aliased(metrics))
 
 
 def metric_rows(scored: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def metric_rows(scored: DataFrame) -> DataFrame:
     qualities = {
         f"{column}_{name}": value for column in QUALITY_COLUMNS for name, value in _data_quality(F.col(column)).items()
     }
-    totals = scored.groupBy("run_at").agg(*(value.alias(name) for name, value in (performances | qualities).items()))
+    totals = scored.groupBy("run_at").agg(*aliased(performances | qualities))
     runs = totals.join(drift_by_run(drift_by_column(scored)), "run_at")
 
     # The history has always filed the target's drift under "prediction drift" too, and dashboards read both names.

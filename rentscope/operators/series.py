@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.functions.basics import aliased
 from rentscope.functions.times import month_end, month_number, utc_date, week_end, week_number
 from rentscope.scratch import materialise
 
@@ -30,5 +31,5 @@ def by_week(rows: DataFrame, time_column: str, /, **aggregates: Column) -> DataF
 
 
 def _by_period(rows: DataFrame, period: Column, aggregates: dict[str, Column]) -> DataFrame:
-    totals = rows.groupBy(period.alias("period")).agg(*(value.alias(name) for name, value in aggregates.items()))
+    totals = rows.groupBy(period.alias("period")).agg(*aliased(aggregates))
     return fill_gaps(totals, "period")

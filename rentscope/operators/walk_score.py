@@ -49,11 +49,11 @@ class WalkScorer:
     """
 
     def __init__(self, pois: DataFrame, axes: Axes = Axes.EXCHANGED, reach_m: float = REACH_M):
-        self._index = PlaceIndex(pois, ["category"], Nearest(NEIGHBOURS, reach_m, ties=POI_TIES, axes=axes))
+        self._index = PlaceIndex(pois, ["category"], Nearest(NEIGHBOURS, reach_m, _quotas(WEIGHTS), POI_TIES, axes))
 
     def score(self, points: DataFrame) -> DataFrame:
         """Add one column per category and ``walk_score``; all are null where the coordinates are unusable."""
-        by_category = {name: _weighted_decay(_distances(F.lit(name)), _array(WEIGHTS[name])) for name in CATEGORIES}
+        by_category = {name: _weighted_decay(_distances(name), WEIGHTS[name]) for name in CATEGORIES}
         scored = self._index.nearest_to(points).withColumns(by_category).drop("neighbours")
         return scored.withColumn("walk_score", total_of(map(F.col, CATEGORIES)) * POINTS_PER_WEIGHT)
 
@@ -65,12 +65,11 @@ def points_per_category(
 
     Adds ``category``, ``nearest_m`` (null without a POI in reach), ``points``, and their total as ``walk_score``.
     """
-    wanted = Nearest(max(map(len, weights.values())), REACH_M, per="category", axes=axes)
-    index = PlaceIndex(pois.where(F.col("category").isin(*weights)), ["category"], wanted)
+    index = PlaceIndex(pois, ["category"], Nearest(within_m=REACH_M, quotas=_quotas(weights), axes=axes))
 
     def result(category: str) -> Column:
-        distances = _distances(F.lit(category))
-        earned = _weighted_decay(distances, _array(weights[category])) * POINTS_PER_WEIGHT
+        distances = _distances(category)
+        earned = _weighted_decay(distances, weights[category]) * POINTS_PER_WEIGHT
         return F.struct(
             F.lit(category).alias("category"), F.get(distances, 0).alias("nearest_m"), earned.alias("points")
         )
@@ -80,7 +79,9 @@ def points_per_category(
     return scored.withColumn("walk_score", total).select(*points.columns, F.inline("results"), "walk_score")
 
 
-def estimate_walk_scores(points: DataFrame, pois: DataFrame, plot_m: float = 30.0, reach_m: float = 1_200.0) -> DataFrame:
+def estimate_walk_scores(
+    points: DataFrame, pois: DataFrame, plot_m: float = 30.0, reach_m: float = 1_200.0
+) -> DataFrame:
     """Add an estimated ``walk_score``, shared by all the points of a square plot.
 
     Each plot is scored once, at the mean of its points, so the search grows with the built-up area and not with the
@@ -104,15 +105,15 @@ def score_documents(scored: DataFrame, first_score_id: int, processing_timestamp
     )
 
 
-def _array(weights: Sequence[float]) -> Column:
-    return F.lit([float(weight) for weight in weights])
+def _quotas(weights: Mapping[str, Sequence[float]]) -> dict[str, int]:
+    return {category: len(steps) for category, steps in weights.items()}
 
 
-def _distances(category: Column) -> Column:
+def _distances(category: str) -> Column:
     return F.filter("neighbours", lambda poi: poi.category == category).distance_m
 
 
-def _weighted_decay(distances: Column, weights: Column) -> Column:
-    """The i-th weight times the decay at the i-th distance, summed as far as both go."""
-    counted = F.slice(distances, 1, F.size(weights))
-    return array_sum(F.transform(counted, lambda distance, place: weights[place] * distance_decay(distance)))
+def _weighted_decay(distances: Column, weights: Sequence[float]) -> Column:
+    """The i-th weight times the decay at the i-th distance, summed. The quotas leave no distance without a weight."""
+    steps = F.lit([float(weight) for weight in weights])
+    return array_sum(F.transform(distances, lambda distance, place: steps[place] * distance_decay(distance)))

@@ -16,7 +16,7 @@ from rentscope.sources.tables import read_table
 from tests.support import assert_same_rows, expected, frame
 
 POINTS = "id bigint, longitude double, latitude double"
-PLACES = "place_id bigint, kind string, lon double, lat double"
+PLACES = "place_id bigint, category string, lon double, lat double"
 POIS = "feature_id bigint, poi_type string, category string, lon double, lat double"
 
 
@@ -41,10 +41,10 @@ def metres(point, place, axes):
 
 def brute_force(point, places, wanted):
     taken, found = Counter(), []
-    for distance, place_id, kind in sorted((metres(point, place[2:], wanted.axes), *place[:2]) for place in places):
-        layer = kind if wanted.per else None
-        taken[layer] += 1
-        if distance <= wanted.within_m and taken[layer] <= wanted.count:
+    by_distance = sorted((metres(point, place[2:], wanted.axes), *place[:2]) for place in places)
+    for distance, place_id, category in by_distance[: wanted.count]:
+        taken[category] += 1
+        if distance <= wanted.within_m and (not wanted.quotas or taken[category] <= wanted.quotas.get(category, 0)):
             found.append((distance, place_id))
     return found
 
@@ -55,7 +55,8 @@ def brute_force(point, places, wanted):
         Nearest(7),
         Nearest(7, axes=Axes.EXCHANGED, max_candidates=60, max_points=8),
         Nearest(5, within_m=1_500, max_candidates=40, max_points=8),
-        Nearest(2, within_m=2_000, per="kind", axes=Axes.EXCHANGED, max_candidates=50),
+        Nearest(within_m=2_000, quotas={"a": 2, "c": 4}, axes=Axes.EXCHANGED, max_candidates=50),
+        Nearest(6, within_m=2_000, quotas={"a": 1, "b": 3}),
         Nearest(1_000),
     ],
 )
