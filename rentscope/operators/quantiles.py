@@ -4,27 +4,37 @@ Spark's own ``percentile`` gathers every distinct value of a group in one task.
 """
 
 import math
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.basics import nan_to_null
 from rentscope.operators.ranking import running_totals
 
-# A sketch's rank error is a tenth of the step between two pivots, so one step to each side is a safe margin.
-_PIVOTS = 1_000
-_SKETCH_ACCURACY = 10 * _PIVOTS
+_BUCKETS = 2_048
 
+# No finite number has a logarithm this large, so each span's buckets fit into a range of numbers of their own.
+_LOG_OF_INFINITY = 710
+_NUMBERS_PER_SPAN = 4 * _LOG_OF_INFINITY * _BUCKETS
 
-class _Bracket(NamedTuple):
-    """Two values of a column between which a wanted value is known to lie, ends included."""
+
+class _Span(NamedTuple):
+    """A stretch of a sorted column: its lowest and highest value, and their ranks counted from 0."""
 
     column: str
     low: float = -math.inf
     high: float = math.inf
+    first: int = 0
+    last: int | None = None
+
+    def value_at(self, rank: int) -> float | None:
+        """The value of one of the span's ranks, if the ends give it away."""
+        if rank == self.first or self.low == self.high:
+            return self.low
+        return self.high if rank == self.last else None
 
 
 def pivots(value: Column, count: int, accuracy: int) -> Column:
@@ -36,33 +46,27 @@ def pivots(value: Column, count: int, accuracy: int) -> Column:
 def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float | None]]:
     """Quantiles of whole columns, skipping nulls and NaN. A column without values gives ``None``.
 
-    Each pass over the rows sketches only the values that can still be the wanted ones, which leaves about 300 times
-    fewer for the next. Rows are never shuffled: two passes do for 100,000 of them, and five for a million million.
+    One pass counts the values in buckets 0.05% wide, and only those counts are shuffled. That settles rooms and most
+    rents. A wanted bucket that holds several values is cut 2,048 times finer by another pass, and so on.
     """
-    measured = _measure(rows, {_Bracket(column) for column in columns})
-    counts = {column: measured[_Bracket(column)].filled for column in columns}
-    positions = {
-        column: [Fraction(str(share)) * (count - 1) for share in shares] for column, count in counts.items() if count
-    }
-    brackets = {
-        (column, rank): _Bracket(column)
-        for column, wanted in positions.items()
+    buckets = {span.column: parts for span, parts in _cut(rows, map(_Span, columns)).items() if parts}
+    positions = {name: [Fraction(str(share)) * parts[-1].last for share in shares] for name, parts in buckets.items()}
+    spans = {
+        (name, rank): _holding(buckets[name], rank)
+        for name, wanted in positions.items()
         for position in wanted
         for rank in (math.floor(position), math.ceil(position))
     }
-    while measured:
-        brackets = {
-            (column, rank): _narrow(bracket, rank, measured[bracket]) if bracket in measured else bracket
-            for (column, rank), bracket in brackets.items()
-        }
-        measured = _measure(rows, {bracket for bracket in brackets.values() if bracket.low < bracket.high})
-
-    def interpolate(column: str, position: Fraction) -> float:
-        lower, upper = brackets[column, math.floor(position)].low, brackets[column, math.ceil(position)].low
+    while unsettled := {span for (_, rank), span in spans.items() if span.value_at(rank) is None}:
+        finer = _cut(rows, unsettled)
+        spans = {(name, rank): _holding(finer.get(span, [span]), rank) for (name, rank), span in spans.items()}
+
+    def interpolate(name: str, position: Fraction) -> float:
+        lower, upper = (spans[name, rank].value_at(rank) for rank in (math.floor(position), math.ceil(position)))
         return lower if lower == upper else lower + (upper - lower) * float(position % 1)
 
-    found = {column: [interpolate(column, position) for position in wanted] for column, wanted in positions.items()}
-    return {column: found.get(column, [None] * len(shares)) for column in columns}
+    found = {name: [interpolate(name, position) for position in wanted] for name, wanted in positions.items()}
+    return {name: found.get(name, [None] * len(shares)) for name in columns}
 
 
 def grouped_quantiles(counts: DataFrame, keys: Sequence[str], shares: dict[str, float]) -> DataFrame:
@@ -78,36 +82,37 @@ def grouped_quantiles(counts: DataFrame, keys: Sequence[str], shares: dict[str,
     return ranked.groupBy(*keys).agg(*(quantile(share).alias(name) for name, share in shares.items()))
 
 
-def _measure(rows: DataFrame, brackets: set[_Bracket]) -> dict[_Bracket, Row]:
-    """In one pass, count the values up to each bracket and inside it, and sketch those inside."""
-
-    def summary(bracket: _Bracket) -> Column:
-        value = nan_to_null(F.col(bracket.column).cast("double"))
-        inside = F.when((value > bracket.low) & (value < bracket.high), value)
-        return F.struct(
-            F.count(value).alias("filled"),
-            F.count_if(value <= bracket.low).alias("before"),
-            F.count(inside).alias("inside"),
-            pivots(inside, _PIVOTS, _SKETCH_ACCURACY).alias("pivots"),
-        )
-
-    ordered = sorted(brackets)
-    summaries = [summary(bracket).alias(f"bracket_{number}") for number, bracket in enumerate(ordered)]
-    return dict(zip(ordered, rows.agg(*summaries).first())) if summaries else {}
-
-
-def _narrow(bracket: _Bracket, rank: int, measured: Row) -> _Bracket:
-    """A tighter bracket around the value of a rank, counted from 0. Its ends are equal once the value is known."""
-    rank_inside = rank - measured.before
-    if rank_inside < 0:
-        return bracket._replace(high=bracket.low)
-    if rank_inside >= measured.inside:
-        return bracket._replace(low=bracket.high)
-    nearest = (2 * rank_inside + 1) * _PIVOTS // (2 * measured.inside)
-    if 2 * measured.inside <= _PIVOTS:
-        # With so few values the sketch's error is below one rank, and every value is a pivot.
-        return bracket._replace(low=measured.pivots[nearest], high=measured.pivots[nearest])
-    return bracket._replace(
-        low=measured.pivots[nearest - 1] if nearest > 0 else bracket.low,
-        high=measured.pivots[nearest + 1] if nearest + 1 < _PIVOTS else bracket.high,
+def _cut(rows: DataFrame, spans: Iterable[_Span]) -> dict[_Span, list[_Span]]:
+    """The occupied buckets of each span in rising order, from one pass over the rows."""
+    spans = sorted(set(spans))
+    columns = [F.col(name).cast("double").alias(name) for name in sorted({span.column for span in spans})]
+    bucket = F.coalesce(*(_bucket_within(span, number) for number, span in enumerate(spans)))
+    counts = (
+        rows.unpivot([], columns, "column", "value")
+        .groupBy(bucket.alias("bucket"))
+        .agg(F.min("value"), F.max("value"), F.count("*"))
     )
+    buckets = {span: [] for span in spans}
+    for number, low, high, size in sorted(row for row in counts.collect() if row.bucket is not None):
+        span = spans[round(number / _NUMBERS_PER_SPAN)]
+        first = buckets[span][-1].last + 1 if buckets[span] else span.first
+        buckets[span].append(_Span(span.column, low, high, first, first + size - 1))
+    return buckets
+
+
+def _bucket_within(span: _Span, span_no: int) -> Column:
+    """A number that rises with the value, and is null outside the span.
+
+    A whole column is cut on a logarithmic scale, which gives a bounded number of buckets whatever its range.
+    """
+    value, width = F.col("value"), span.high - span.low
+    if math.isinf(width):
+        place = F.signum(value) * F.least(F.log1p(F.abs(value)), F.lit(_LOG_OF_INFINITY))
+    else:
+        place = (value - span.low) / width
+    is_inside = (F.col("column") == span.column) & value.between(span.low, span.high)
+    return F.when(is_inside, F.floor(place * _BUCKETS) + span_no * _NUMBERS_PER_SPAN)
+
+
+def _holding(buckets: Sequence[_Span], rank: int) -> _Span:
+    return buckets[bisect_right(buckets, rank, key=lambda bucket: bucket.first) - 1]

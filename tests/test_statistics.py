@@ -37,6 +37,12 @@ def test_exact_quantiles_equal_numpy(spark, size):
         assert found == pytest.approx(np.quantile(values[column].to_numpy(), SHARES), rel=1e-10)
 
 
+def test_quantiles_of_extreme_and_nearly_equal_values(spark):
+    values = [-math.inf, -1e308, -5e-324, 0.0, 5e-324, 1e-300, 1e-9, *(1 + step * 2**-52 for step in range(8)), 1e308]
+    rows = frame(spark, "x double", [(value,) for value in (*values, math.inf)])
+    assert exact_quantiles(rows, ["x"], [step / 16 for step in range(17)]) == {"x": [*values, math.inf]}
+
+
 def test_quantiles_skip_missing_values(spark):
     rows = frame(spark, "a double, b double", [(1.0, None), (math.nan, None), (None, None), (3.0, None)])
     assert exact_quantiles(rows, ["a", "b"], [0.5]) == {"a": [2.0], "b": [None]}
