@@ -1,7 +1,8 @@
 """The two parts of a listing's HTML page that the store keeps."""
 
-from contextlib import suppress
-from html.parser import HTMLParser
+import re
+from collections.abc import Iterable
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column
@@ -10,82 +11,56 @@ from pyspark.sql import functions as F
 FEATURES_CLASS = "key-features"
 DESCRIPTION_CLASS = "full-description"
 
+# Splitting a page at its markup is several times faster than html.parser, to which the tests compare it.
+_MARKUP = re.compile(
+    r"""
+    <(?:  !--.*?(?:-->|\Z)
+        | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>?|\Z)
+        | (?P<tag>/?[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?
+        | [!?/][^>]*>?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
-def page_content(html: Column) -> Column:
-    """A struct of the page's ``feature_list`` and ``summary``, each null if the page lacks it.
 
-    The features are the items of the first list of class ``key-features``. The summary is the text of the first
-    ``div`` inside the first one of class ``full-description``.
-    """
+def page_content(html: Column) -> Column:
+    """A struct of the page's ``feature_list`` and ``summary``, each null if the page lacks it."""
     return F.pandas_udf(_read_pages, "feature_list array<string>, summary string")(html)
 
 
-def _read_pages(pages: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_PageReader().read(page or "") for page in pages], columns=["feature_list", "summary"])
-
-
-class _Section:
-    """Collects the text of each ``item`` element inside the first ``container`` element of a class."""
-
-    def __init__(self, container: str, class_name: str, item: str):
-        self._container, self._class_name, self._item = container, class_name, item
-        self._items: list[list[str]] | None = None
-        self._open_items: list[list[str]] = []
-        self._depth = 0
-
-    def start(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if self._depth:
-            self._depth += tag == self._container
-            if tag == self._item:
-                self._items.append([])
-                self._open_items.append(self._items[-1])
-        elif self._items is None and tag == self._container:
-            classes = next((value for name, value in attributes if name == "class"), None) or ""
-            if self._class_name in classes.split():
-                self._items, self._depth = [], 1
-
-    def end(self, tag: str) -> None:
-        if self._depth:
-            self._depth -= tag == self._container
-            if tag == self._item and self._open_items:
-                self._open_items.pop()
+def read_page(page: str) -> tuple[list[str] | None, str | None]:
+    """The items of the first ``key-features`` list, and the first ``div`` inside the first ``full-description``."""
+    pieces = _MARKUP.split(page)
+    tokens = list(zip([tag and tag.lower() for tag in pieces[1::3]], pieces[2::3], pieces[3::3], strict=True))
+    blocks = _item_texts(tokens, "div", DESCRIPTION_CLASS, "div")
+    return _item_texts(tokens, "ul", FEATURES_CLASS, "li"), blocks[0] if blocks else None
 
-    def text(self, piece: str) -> None:
-        if self._depth:
-            for item in self._open_items:
-                item.append(piece)
 
-    def texts(self) -> list[str] | None:
-        return None if self._items is None else ["".join(item) for item in self._items]
-
-
-class _PageReader(HTMLParser):
-    """Reads both sections of one page in a single pass."""
-
-    def __init__(self):
-        super().__init__()
-        self._sections = (_Section("ul", FEATURES_CLASS, "li"), _Section("div", DESCRIPTION_CLASS, "div"))
-        self._in_script = False
-
-    def read(self, page: str) -> tuple[list[str] | None, str | None]:
-        # Some Python versions give up on a malformed declaration; what was read before it still counts.
-        with suppress(AssertionError, ValueError):
-            self.feed(page)
-            self.close()
-        features, blocks = (section.texts() for section in self._sections)
-        return features, blocks[0] if blocks else None
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._in_script = tag == "script"
-        for section in self._sections:
-            section.start(tag, attrs)
-
-    def handle_endtag(self, tag: str) -> None:
-        self._in_script = False
-        for section in self._sections:
-            section.end(tag)
-
-    def handle_data(self, data: str) -> None:
-        if not self._in_script:
-            for section in self._sections:
-                section.text(data)
+def _read_pages(pages: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([read_page(page or "") for page in pages], columns=["feature_list", "summary"])
+
+
+def _item_texts(tokens: Iterable[tuple], container: str, class_name: str, item: str) -> list[str] | None:
+    """The text of each ``item`` in the first ``container`` of a class. A token is (tag, attributes, text after it)."""
+    tokens = iter(tokens)
+    if not any(tag == container and _has_class(attributes, class_name) for tag, attributes, _ in tokens):
+        return None
+    items, open_items, depth = [], [], 1
+    for tag, _, text in tokens:
+        depth += (tag == container) - (tag == f"/{container}")
+        if not depth:
+            break
+        if tag == item:
+            items.append([])
+            open_items.append(items[-1])
+        elif tag == f"/{item}" and open_items:
+            open_items.pop()
+        for texts in open_items:
+            texts.append(unescape(text))
+    return ["".join(texts) for texts in items]
+
+
+def _has_class(attributes: str, class_name: str) -> bool:
+    values = ("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == "class")
+    return class_name in unescape(next(values, "")).split()

@@ -1,33 +1,45 @@
-"""A second, independent reading of well-formed detail pages: by regular expressions and counting brackets."""
+"""A second, independent reading of well-formed detail pages: by building their element tree."""
 
-import html
 import re
+from html.parser import HTMLParser
+from xml.etree.ElementTree import Element, TreeBuilder
+
+VOID_ELEMENTS = {"br", "hr", "img", "input", "link", "meta"}
 
 
 def read_page(url: str, body: str | None) -> dict:
-    markup = re.sub(r"(?is)<!--.*?-->|<script\b.*?</script>", "", body or "")
-    features = _contents(markup, "ul", "key-features")
-    blocks = [inner for outer in _contents(markup, "div", "full-description")[:1] for inner in _contents(outer, "div")]
+    root = _TreeReader().read(body or "")
+    features, description = _first(root, "ul", "key-features"), _first(root, "div", "full-description")
+    block = None if description is None else description.find(".//div")
     number = re.search(r"/properties/(\d+)", url)
     return {
         "id": int(number[1]) if number else None,
-        "feature_list": [_text(item) for item in _contents(features[0], "li")] if features else None,
-        "summary": _text(blocks[0]) if blocks else None,
+        "feature_list": None if features is None else ["".join(item.itertext()) for item in features.iter("li")],
+        "summary": None if block is None else "".join(block.itertext()),
     }
 
 
-def _contents(markup: str, tag: str, class_name: str | None = None) -> list[str]:
-    opened, spans = [], []
-    for bracket in re.finditer(rf"(?i)<(/?){tag}\b([^>]*)>", markup):
-        if not bracket[1]:
-            opened.append(bracket)
-            continue
-        start = opened.pop()
-        classes = re.search(r"""(?i)\sclass\s*=\s*("[^"]*"|'[^']*'|\S+)""", start[2])
-        if class_name is None or (classes and class_name in classes[1].strip("\"'").split()):
-            spans.append((start.end(), bracket.start()))
-    return [markup[start:end] for start, end in sorted(spans)]
+def _first(root: Element, tag: str, class_name: str) -> Element | None:
+    return next((found for found in root.iter(tag) if class_name in (found.get("class") or "").split()), None)
+
+
+class _TreeReader(HTMLParser):
+    def read(self, page: str) -> Element:
+        self._builder, self._open = TreeBuilder(), []
+        root = self._builder.start("root", {})
+        self.feed(page)
+        self.close()
+        return root
+
+    def handle_starttag(self, tag, attrs):
+        if tag not in VOID_ELEMENTS:
+            self._open.append(tag)
+            self._builder.start(tag, dict(reversed(attrs)))
 
+    def handle_endtag(self, tag):
+        if tag not in VOID_ELEMENTS:
+            self._builder.end(self._open.pop())
 
-def _text(markup: str) -> str:
-    return html.unescape(re.sub(r"</?[A-Za-z][^>]*>", "", markup))
+    def handle_data(self, data):
+        if "script" not in self._open:
+            self._builder.data(data)
