@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from rentscope.clock import run_stamp
 from rentscope.models.fitting import TrainingData, evaluate
+from rentscope.session import side_by_side
 from rentscope.sources import files
 
 # The names under which the experiment log knows the three kinds of model.
@@ -60,7 +61,7 @@ class Experiment:
 
     def save_run(self, name: str, features: Sequence[str], regressor: Estimator, model: PipelineModel) -> Run:
         """Save a fitted model all or nothing, and describe it by its settings and validation errors."""
-        path = files.publish(self.splits.sparkSession, self.model_path(name), model.save)
-        quality = evaluate(model, self.data.val)
+        spark, path, val = self.splits.sparkSession, self.model_path(name), self.data.val
+        quality, _ = side_by_side(spark, lambda: evaluate(model, val), lambda: files.publish(spark, path, model.save))
         settings = {param.name: regressor.getOrDefault(param) for param in regressor.params if regressor.isSet(param)}
         return Run(name, _TYPE_OF[type(regressor)], features, quality.rmse, settings | {"val_r2": quality.r2}, path)

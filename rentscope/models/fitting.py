@@ -1,15 +1,13 @@
 """Fitting and applying MLlib rent models. Every model is a pipeline that accepts raw feature columns."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rentscope.functions.basics import aliased, all_of
@@ -57,14 +55,17 @@ def least_squares() -> LinearRegression:
 
 
 def forest(seed: int, trees: int = 100) -> RandomForestRegressor:
-    """The rent forest. Deeper trees take twice as long per two levels and gain about one percent of the error."""
+    """The rent forest. Trying three of five features per split is both faster and more accurate than trying all.
+
+    Deeper trees take twice as long per two levels and gain about one percent of the error.
+    """
     return RandomForestRegressor(
         labelCol=TARGET,
         numTrees=trees,
         maxDepth=10,
         maxBins=64,
         minInstancesPerNode=5,
-        featureSubsetStrategy="all",
+        featureSubsetStrategy="0.6",
         cacheNodeIds=True,
         seed=seed,
     )
@@ -118,12 +119,3 @@ def evaluate(model: PipelineModel, rows: DataFrame) -> Row:
     """The model's ``row_count``, ``rmse``, ``r2`` and mean errors on some rows."""
     metrics = performance(F.col("prediction"), F.col(TARGET))
     return model.transform(rows).agg(*aliased(metrics)).first()
-
-
-def side_by_side[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run several fits at once. One tree learner alone leaves the cluster idle between its many short jobs."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in running]

@@ -82,23 +82,25 @@ class Grower(NamedTuple):
         node_total: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each node's best gain, its feature and its last left bin, from running sums in order of node and bin."""
-        ordered = np.sort((node << 40 | np.arange(len(node))) | bins << 32)
-        cell, sorted_bins, owner = ordered & 0xFFFFFFFF, ordered >> 32 & 0xFF, ordered[0] >> 40
-        left_weight = weight[cell].cumsum(axis=1) - (node_weight.cumsum() - node_weight)[owner]
-        left_total = total[cell].cumsum(axis=1) - (node_total.cumsum() - node_total)[owner]
-        right_weight, right_total = node_weight[owner] - left_weight, node_total[owner] - left_total
-
-        next_bins = np.roll(sorted_bins, -1, axis=1)
-        allowed = (next_bins > sorted_bins) & (np.minimum(left_weight, right_weight) >= self.min_leaf)
-        merit = (self._merit(left_weight, left_total) + self._merit(right_weight, right_total)) * allowed
-        best_here = merit.max(axis=0)
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        best = np.maximum.reduceat(best_here, starts)
-        winners = np.flatnonzero(best_here == best[owner])
-        place = winners[np.searchsorted(winners, starts)]
-        feature = merit[:, place].argmax(axis=0)
-        midway = (sorted_bins[feature, place] + next_bins[feature, place]) // 2
-        return best - self._merit(node_weight, node_total), feature, midway
+        nodes, node_and_cell = np.arange(len(node_weight)), node << 40 | np.arange(len(node))
+        weight_before, total_before = node_weight.cumsum() - node_weight, node_total.cumsum() - node_total
+        merits, cuts = np.zeros((len(bins), len(nodes))), np.zeros((len(bins), len(nodes)), int)
+        for feature_bins, best, cut in zip(bins, merits, cuts, strict=True):
+            ordered = np.sort(node_and_cell | feature_bins << 32)
+            cell, node_and_bin = ordered & 0xFFFFFFFF, ordered >> 32
+            ends = np.flatnonzero(node_and_bin[1:] != node_and_bin[:-1])
+            owner = node_and_bin[ends] >> 8
+            left_weight = weight[cell].cumsum()[ends] - weight_before[owner]
+            left_total = total[cell].cumsum()[ends] - total_before[owner]
+            right_weight, right_total = node_weight[owner] - left_weight, node_total[owner] - left_total
+            merit = self._merit(left_weight, left_total) + self._merit(right_weight, right_total)
+            merit[np.minimum(left_weight, right_weight) < self.min_leaf] = -1
+            np.maximum.at(best, owner, merit)
+            winners = ends[merit == best[owner]]
+            midway = (node_and_bin[winners] + node_and_bin[winners + 1]) // 2
+            np.maximum.at(cut, midway >> 8, midway & 0xFF)
+        feature = merits.argmax(axis=0)
+        return merits[feature, nodes] - self._merit(node_weight, node_total), feature, cuts[feature, nodes]
 
     def _merit(self, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
         """How much a leaf of these sums lowers the penalised squared error."""

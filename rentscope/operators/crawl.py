@@ -1,5 +1,7 @@
 """From what the crawler received to listing documents, request plans and session statistics."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,14 @@ from rentscope.operators.keyed import absent_from, first_per_key, next_key
 PAGE_OFFSETS = (0, 25, 50, 75)
 REJECTED_RESPONSES = "response_id bigint, crawl_id bigint, kind string, url string, problem string, body string"
 
-# A search hit in the site's spelling. Its lists are read as text first, so that a bad entry spoils only itself.
+# A search hit in the site's spelling. Its lists stay JSON text until a document is made of the hit.
 _HIT = """
     id bigint, outcode string, bedrooms double, bathrooms double, displayAddress string, propertySubType string,
     location struct<latitude: double, longitude: double>,
-    price struct<amount: double, frequency: string, currencyCode: string, displayPrices: array<string>>,
+    price struct<amount: double, frequency: string, currencyCode: string, displayPrices: string>,
     listingUpdate struct<listingUpdateReason: string, listingUpdateDate: string>, firstVisibleDate string,
     commercial boolean, development boolean, students boolean,
-    propertyImages struct<images: array<string>, mainImageSrc: string>
+    propertyImages struct<images: string, mainImageSrc: string>
 """
 _DISPLAY_PRICE_FIELDS = {"displayPrice": "display_price", "displayPriceQualifier": "display_price_qualifier"}
 _IMAGE_FIELDS = {"srcUrl": "src_url", "url": "url", "caption": "caption"}
@@ -63,8 +65,7 @@ def rejected_responses(parsed: DataFrame) -> DataFrame:
 
 def search_hits(parsed: DataFrame) -> DataFrame:
     """One row per delivered hit that has an id, with its place in the response as ``hit_no``."""
-    hits = parsed.select("response_id", F.posexplode_outer("hits").alias("hit_no", "hit"))
-    return hits.select("response_id", "hit_no", "hit.*").where(F.col("id").isNotNull())
+    return _numbered_hits(parsed).select("response_id", "hit_no", "id", *_in_store_spelling())
 
 
 def detail_pages(parsed: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def detail_pages(parsed: DataFrame) -> DataFrame:
 
 def first_hits(parsed: DataFrame) -> DataFrame:
     """The earliest search hit of each id."""
-    return first_per_key(search_hits(parsed), ["id"], F.struct("response_id", "hit_no")).drop("response_id", "hit_no")
+    first = first_per_key(_numbered_hits(parsed), ["id"], F.struct("response_id", "hit_no"))
+    return first.select("id", *_in_store_spelling())
 
 
 def first_usable_pages(parsed: DataFrame) -> DataFrame:
@@ -144,21 +146,28 @@ def looked_up_outcodes(responses: DataFrame) -> DataFrame:
     return first_per_key(codes, ["outcode"], "response_id").drop("response_id")
 
 
+def _numbered_hits(parsed: DataFrame) -> DataFrame:
+    hits = parsed.select("response_id", F.posexplode_outer("hits").alias("hit_no", "hit"))
+    return hits.withColumn("id", F.col("hit.id")).where(F.col("id").isNotNull())
+
+
 def _read_hits(body: Column) -> Column:
-    """A search body's hits as the fields of listing documents. A value of the wrong type becomes null.
+    """A search body's hits. A value of the wrong type becomes null.
 
     Spark gives up on a list with an entry that is no object. Only such a body is read again, entry by entry.
     """
     at_once = parse_whole_json(body, f"struct<properties: array<struct<{_HIT}>>>").properties
     entries = parse_whole_json(body, "struct<properties: array<variant>>").properties
     one_by_one = F.transform(entries, lambda entry: F.from_json(F.to_json(entry), _HIT, STANDARD_JSON))
-    return F.transform(F.coalesce(at_once, one_by_one), _in_store_spelling)
+    return F.coalesce(at_once, one_by_one)
 
 
-def _in_store_spelling(hit: Column) -> Column:
+@cache
+def _in_store_spelling() -> list[Column]:
+    """The fields of a listing document that come from its ``hit``."""
+    hit = F.col("hit")
     price, update, images = hit.price, hit.listingUpdate, hit.propertyImages
     fields = {
-        "id": hit.id,
         "outcode": hit.outcode,
         "bedrooms": _whole(hit.bedrooms),
         "bathrooms": _whole(hit.bathrooms),
@@ -183,7 +192,7 @@ def _in_store_spelling(hit: Column) -> Column:
             images, images=_text_records(images.images, _IMAGE_FIELDS), main_image_src=images.mainImageSrc
         ),
     }
-    return _struct_like(hit, **fields)
+    return aliased(fields)
 
 
 def _struct_like(source: Column, **fields: Column) -> Column:
@@ -191,8 +200,9 @@ def _struct_like(source: Column, **fields: Column) -> Column:
     return F.when(source.isNotNull(), F.struct(*aliased(fields)))
 
 
-def _text_records(entries: Column, fields: dict[str, str]) -> Column:
-    """A list of JSON objects with text fields, renamed from the site's spelling to the store's."""
+def _text_records(text: Column, fields: dict[str, str]) -> Column:
+    """A JSON list of objects with text fields, in the store's spelling. A bad entry spoils only itself."""
+    entries = F.from_json(text, "array<string>")
     site, store = (", ".join(f"{name}: string" for name in names) for names in (fields, fields.values()))
     return F.transform(entries, lambda entry: F.from_json(entry, f"struct<{site}>")).cast(f"array<struct<{store}>>")
 

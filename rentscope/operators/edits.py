@@ -41,20 +41,26 @@ def apply_edits(listings: DataFrame, edits: DataFrame, first_record_id: int) ->
         _price(listings.schema["price"].dataType, F.col("amount"), F.col("frequency")).alias("price"),
         moment.alias("created"),
     )
-    candidates = listings.unionByName(inserts, allowMissingColumns=True)
-
-    # A stored document has no ``created``, which sorts it before every insert.
+    never_deleted, created = F.col("deleted").isNull(), F.col("created")
+    lasting = lookup(inserts, history, ["id"]).where(never_deleted | (created > F.col("deleted")))
+    candidates = listings.unionByName(lasting.select(*inserts.columns), allowMissingColumns=True)
+
+    # Whole documents are shuffled only here; the join after it finds them partitioned by id already.
+    document = F.struct(*candidates.drop("id").columns)
+    firsts = candidates.groupBy("id").agg(
+        F.min_by(document, F.when(created.isNull(), F.col("record_id"))).alias("stored"),
+        F.min_by(document, created).alias("inserted"),
+    )
     standing = (
-        lookup(candidates, history, ["id"])
-        .where(F.col("deleted").isNull() | (F.col("created") > F.col("deleted")))
-        .groupBy("id")
-        .agg(F.min_by(F.struct("*"), F.struct("created", "record_id")).alias("document"))
-        .select("document.*")
+        firsts.join(history, "id", "left")
+        .withColumn("document", F.coalesce(F.when(never_deleted, F.col("stored")), "inserted"))
+        .where(F.col("document").isNotNull())
+        .select(*history.columns, "document.*")
     )
 
     def final(name: str, original: Column) -> Column:
         update = F.col(f"last_{name}")
-        applies = update.isNotNull() & (F.col("created").isNull() | (update.moment > F.col("created")))
+        applies = update.isNotNull() & (created.isNull() | (update.moment > created))
         return F.when(applies, update.value).otherwise(original)
 
     price = F.col("price")

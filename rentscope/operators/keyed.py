@@ -5,6 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentscope.session import estimated_bytes
+
+# Up to this size Spark broadcasts a side of a join, unless it is told otherwise.
+_SMALL_BYTES = 10 * 2**20
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """Each key's row with the lowest ``order``. Rows that tie must be copies of each other.
@@ -33,8 +38,14 @@ def lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "
 
 
 def absent_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``known``."""
-    return lookup(rows, known.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
+    """The rows whose key does not occur in ``known``.
+
+    For a small batch, a large ``known`` is first cut down to the batch's keys, so it is scanned but never shuffled.
+    """
+    known, asked = known.select(*keys), rows.select(*keys)
+    if estimated_bytes(known) > _SMALL_BYTES >= estimated_bytes(asked):
+        known = known.join(asked, list(keys), "left_semi")
+    return lookup(rows, known.distinct(), keys, "left_anti").select(*rows.columns)
 
 
 def present_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

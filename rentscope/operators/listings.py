@@ -1,8 +1,9 @@
 """From nested listing and walk-score documents to the flat rows that every analysis starts from."""
 
 from datetime import datetime, timedelta
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.clock import epoch_seconds
@@ -22,26 +23,7 @@ def flatten(listings: DataFrame) -> DataFrame:
 
     Callers select what they need, and Spark then reads only the nested fields behind those columns.
     """
-    price = yearly_price(F.col("price.amount"), F.col("price.frequency"))
-    return listings.select(
-        "record_id",
-        "id",
-        "outcode",
-        "bedrooms",
-        "bathrooms",
-        "location.longitude",
-        "location.latitude",
-        price.alias("price"),
-        monthly_price(price).alias("monthly_price"),
-        price_category(price).alias("price_category"),
-        *(is_true(F.col(flag)).cast("int").alias(flag) for flag in FLAGS),
-        "summary",
-        "feature_list",
-        listing_text(F.col("feature_list"), F.col("summary")).alias("listing_text"),
-        "listing_update.update_reason",
-        iso_timestamp(F.col("first_visible_date")).alias("first_visible"),
-        iso_timestamp(F.col("listing_update.update_date")).alias("updated_at"),
-    )
+    return listings.select(*_flat_columns())
 
 
 def clean(listings: DataFrame) -> DataFrame:
@@ -77,3 +59,27 @@ def with_walk_score(rows: DataFrame, walk_scores: DataFrame, whole_points: bool
 def stored_since(documents: DataFrame, time_column: str, run_time: datetime, period: timedelta) -> DataFrame:
     """The documents stored later than ``period`` before the run. The filter reaches the Parquet scan."""
     return documents.where(F.col(time_column) > epoch_seconds(run_time) - period.total_seconds())
+
+
+@cache
+def _flat_columns() -> tuple[Column | str, ...]:
+    price = yearly_price(F.col("price.amount"), F.col("price.frequency"))
+    return (
+        "record_id",
+        "id",
+        "outcode",
+        "bedrooms",
+        "bathrooms",
+        "location.longitude",
+        "location.latitude",
+        price.alias("price"),
+        monthly_price(price).alias("monthly_price"),
+        price_category(price).alias("price_category"),
+        *(is_true(F.col(flag)).cast("int").alias(flag) for flag in FLAGS),
+        "summary",
+        "feature_list",
+        listing_text(F.col("feature_list"), F.col("summary")).alias("listing_text"),
+        "listing_update.update_reason",
+        iso_timestamp(F.col("first_visible_date")).alias("first_visible"),
+        iso_timestamp(F.col("listing_update.update_date")).alias("updated_at"),
+    )

@@ -1,7 +1,9 @@
 """An exact k-nearest-neighbour join on the sphere, between two tables of any size.
 
-Both sides become points of the unit sphere, where a cubic grid has no trouble with poles or the date line. A grid
-cube of query points is called a tile, and one of places a cell.
+Both sides become points of the unit sphere, where a cubic grid has no trouble with poles or the date line. The places
+are counted first. A few hundred thousand are broadcast, and the points are then searched where they lie.
+
+With more places than that, both sides are shuffled by the grid. A grid cube of points is a tile, one of places a cell.
 
 1. Tiles are paired with cells by their bounding boxes and counts alone. A cell is dropped once closer cells are
    certain to hold k places for every point of the tile.
@@ -13,14 +15,15 @@ No task sees more than a bounded number of points and places, however unevenly t
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from rentscope.functions.basics import aliased, is_true, total_of
 from rentscope.functions.geometry import EARTH_RADIUS_M, is_on_earth, unit_vector
@@ -28,7 +31,7 @@ from rentscope.operators.keyed import present_in
 from rentscope.operators.ranking import top_per_group
 from rentscope.operators.tile_search import SLACK, XYZ, TileSearch
 from rentscope.scratch import materialise
-from rentscope.session import shuffle_partitions
+from rentscope.session import shuffle_partitions, use_all_cores
 
 # A cube of level n has sides of the Earth's radius over 2**n: from 800 km down to micrometres.
 _LEVELS = (3, 6, 8, 10, 12, 14, 16, 18, 20, 22, 25, 28, 31, 34, 37, 40)
@@ -50,7 +53,7 @@ class Nearest:
 
     ``count`` asks for the nearest places of all, and ``quotas`` for the nearest few of each ``category``. With both,
     the quotas are filled from the ``count`` nearest only. Equal distances are decided by the ``ties`` columns.
-    ``max_candidates`` and ``max_points`` size the tasks and never change the result.
+    The ``max_`` settings size the broadcast and the tasks, and never change the result.
     """
 
     count: int | None = None
@@ -58,6 +61,7 @@ class Nearest:
     quotas: Mapping[str, int] = field(default_factory=dict)
     ties: tuple[str, ...] = ()
     axes: Axes = Axes.TRUE
+    max_broadcast: int = 500_000
     max_candidates: int = 32_768
     max_points: int = 8_192
 
@@ -77,7 +81,9 @@ class PlaceIndex:
     """Places with ``lon`` and ``lat``, prepared once for any number of joins. ``columns`` are the ones to report."""
 
     def __init__(self, places: DataFrame, columns: Sequence[str], wanted: Nearest):
-        self._columns, self._wanted = tuple(columns), wanted
+        self._wanted = wanted
+        self._search = TileSearch(tuple(columns), wanted.ties, wanted.layers, wanted.quotas, wanted.reach)
+        self._neighbours = _neighbours_type(places.select(*columns).schema, wanted)
         kept = list(dict.fromkeys([*wanted.ties, *columns]))
         quota_no = F.array_position(F.lit(list(wanted.quotas)), F.col("category")) if wanted.quotas else F.lit(0)
         layered = (
@@ -87,16 +93,39 @@ class PlaceIndex:
         )
         # No grid separates places at one spot, but only the first few of them can be anyone's neighbours.
         contenders = top_per_group(layered, ["lon", "lat", "layer"], [*kept, "quota_no"], max(wanted.layers))
-        self._places = materialise(self._positioned(contenders, "lon", "lat").drop("lon", "lat", "nth"))
+        positioned = self._positioned(contenders, "lon", "lat").drop("lon", "lat", "nth")
+        first = positioned.limit(wanted.max_broadcast + 1).toArrow()
+        if first.num_rows <= wanted.max_broadcast:
+            self._broadcast = places.sparkSession.sparkContext.broadcast(self._search.in_tie_order(first))
+        else:
+            self._broadcast, self._places = None, materialise(positioned)
 
     def nearest_to(self, points: DataFrame) -> DataFrame:
-        """Add ``neighbours`` to distinct rows with ``longitude`` and ``latitude``.
+        """Add ``neighbours`` to distinct rows with ``longitude`` and ``latitude``; null where those are unusable.
 
-        It lists ``distance_m`` and the reported columns of the wanted places, nearest first. It is empty if none is
-        in reach, and null if the point's coordinates are unusable.
+        It lists ``distance_m`` and the reported columns of the places in reach, nearest first. If there are quotas,
+        it is a struct with a list of distances for each category instead.
         """
-        wanted, positioned = self._wanted, materialise(self._positioned(points, "longitude", "latitude"))
-        usable = positioned.where(F.col("x").isNotNull())
+        positioned = self._positioned(points, "longitude", "latitude")
+        schema = positioned.schema.toNullable().add("neighbours", self._neighbours)
+        join = self._join_by_tile if self._broadcast is None else self._join_in_place
+        neighbours = F.when(F.col("x").isNotNull(), F.col("neighbours"))
+        return join(positioned, schema).select(*points.columns, neighbours.alias("neighbours"))
+
+    def _join_in_place(self, points: DataFrame, schema: StructType) -> DataFrame:
+        search, places = self._search, self._broadcast
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from search.run(pa.table(batch), places.value).to_batches()
+
+        # The points of a batch share more of their candidates the closer together they lie.
+        nearness = [_step(F.col(axis), level) for level in (6, 10) for axis in XYZ]
+        return use_all_cores(points).sortWithinPartitions(*nearness).mapInArrow(run, schema)
+
+    def _join_by_tile(self, points: DataFrame, schema: StructType) -> DataFrame:
+        wanted, search, points, columns = self._wanted, self._search, materialise(points), points.columns
+        usable = points.where(F.col("x").isNotNull())
         levels, pairs = self._pair_tiles_with_cells(usable)
 
         any_cube = F.explode(F.array(*map(_cube, levels)))
@@ -114,14 +143,11 @@ class PlaceIndex:
             .select("for_tile", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), *self._places.columns)
         )
 
-        neighbour = StructType([StructField("distance_m", DoubleType()), *self._places.select(*self._columns).schema])
-        schema = StructType([*points.schema.toNullable(), StructField("neighbours", ArrayType(neighbour))])
-        quotas = list(wanted.quotas.values())
-        search = TileSearch(points.columns, self._columns, wanted.ties, wanted.layers, quotas, wanted.reach)
         meetings = _by_slice(sliced_points, "tile").cogroup(_by_slice(candidates, "for_tile"))
-        found = meetings.applyInArrow(lambda tile, places: search.run(tile, places), schema)
-        unusable = positioned.where(F.col("x").isNull()).select(*points.columns)
-        return found.unionByName(unusable, allowMissingColumns=True)
+        found = meetings.applyInArrow(
+            lambda tile, places: search.run(tile.select(columns), search.in_tie_order(places)), schema
+        )
+        return found.unionByName(points.where(F.col("x").isNull()), allowMissingColumns=True)
 
     def _positioned(self, rows: DataFrame, longitude: str, latitude: str) -> DataFrame:
         usable = is_on_earth(F.col(longitude), F.col(latitude))
@@ -188,6 +214,12 @@ class PlaceIndex:
         )
 
 
+def _neighbours_type(reported: StructType, wanted: Nearest) -> DataType:
+    if wanted.quotas:
+        return StructType([StructField(category, ArrayType(DoubleType())) for category in wanted.quotas])
+    return ArrayType(StructType([StructField("distance_m", DoubleType()), *reported.toNullable()]))
+
+
 def _step(coordinate: Column, level: int) -> Column:
     return F.floor(coordinate * float(2**level))
 

@@ -1,10 +1,10 @@
-"""The last step of the neighbour join: one slice of a tile's points against that tile's candidates.
+"""The last step of the neighbour join: a bounded batch of points against the places that may be near them.
 
 Distances are chords of the unit sphere. Half a chord, squared, is the haversine of its arc, so the metres reported
 are those of the haversine formula.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,77 +20,115 @@ SLACK = 1e-12
 # Distances computed at once; small enough for the processor's cache.
 _BLOCK = 16_384
 
-_Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class TileSearch:
     """``layers`` and ``quotas`` hold the numbers of places wanted, by a place's ``layer`` and ``quota_no``."""
 
-    point_columns: Sequence[str]
     place_columns: Sequence[str]
     ties: Sequence[str]
     layers: Sequence[int]
-    quotas: Sequence[int]
+    quotas: Mapping[str, int]
     reach: float
 
+    def in_tie_order(self, places: pa.Table) -> pa.Table:
+        """The places as ``run`` needs them: of two at the same distance, the winner comes first."""
+        order = [(name, "ascending") for name in (*self.ties, *self.place_columns, "quota_no")]
+        return places.sort_by(order, null_placement="at_start")
+
     def run(self, points: pa.Table, places: pa.Table) -> pa.Table:
         """The points with their ``neighbours``."""
-        places = places.sort_by([(name, "ascending") for name in (*self.ties, *self.place_columns, "quota_no")])
         origins, targets = (np.array([side[axis].to_numpy() for axis in XYZ]) for side in (points, places))
-        everyone, layer = np.arange(points.num_rows), places["layer"].to_numpy()
-        matches = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for number, count in enumerate(self.layers):
-            matches += self._shortlist(origins, everyone, targets, np.flatnonzero(layer == number), count)
-        point, place, chord = map(np.concatenate, zip(*matches))
-
-        # One integer key sorts several times faster than three keys do.
-        nearness = np.unique(chord, return_inverse=True)[1]
-        chosen = np.argsort((point * len(chord) + nearness) * places.num_rows + place)
-        for group, limits in ((layer, self.layers), (places["quota_no"].to_numpy(), self.quotas)):
-            if limits:
-                chosen = chosen[_is_within_limit(point[chosen], group[place[chosen]], limits)]
-
-        metres = 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chord[chosen] / 2, 1))
-        reported = (places[name].combine_chunks().take(place[chosen]) for name in self.place_columns)
-        neighbours = pa.ListArray.from_arrays(
-            pa.array(np.searchsorted(point[chosen], np.arange(points.num_rows + 1)), pa.int32()),
-            pa.StructArray.from_arrays([pa.array(metres), *reported], ["distance_m", *self.place_columns]),
-        )
-        return points.select(self.point_columns).append_column("neighbours", neighbours)
-
-    def _shortlist(
+        layer = places["layer"].to_numpy()
+        by_layer = [
+            self._nearest(origins, targets, np.flatnonzero(layer == number), count)
+            for number, count in enumerate(self.layers)
+        ]
+        found, chords = map(np.hstack, zip(*by_layer, strict=True))
+        point, nth = np.nonzero(np.isfinite(chords) & (chords <= self.reach))
+        place, chord = found[point, nth], chords[point, nth]
+
+        if self.quotas:
+            quota_no = places["quota_no"].to_numpy()[place]
+            lists = []
+            for number, quota in enumerate(self.quotas.values()):
+                chosen = _first_of_each(point, np.flatnonzero(quota_no == number), quota)
+                lists.append(_per_point(point[chosen], _metres(chord[chosen]), points.num_rows))
+            return points.append_column("neighbours", pa.StructArray.from_arrays(lists, list(self.quotas)))
+        reported = (places[name].take(place).combine_chunks() for name in self.place_columns)
+        entries = pa.StructArray.from_arrays([_metres(chord), *reported], ["distance_m", *self.place_columns])
+        return points.append_column("neighbours", _per_point(point, entries, points.num_rows))
+
+    def _nearest(
+        self, origins: np.ndarray, targets: np.ndarray, places: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A row of places per point, nearest first, and a row of their chords that is padded with infinity."""
+        shape = (origins.shape[1], min(count, len(places)))
+        found, chords = np.zeros(shape, np.int32), np.full(shape, np.inf)
+        located = np.flatnonzero(~np.isnan(origins[0]))
+        for points, candidates in self._blocks(origins, located, targets, places, count):
+            columns, nearest = _smallest(_chords(origins.take(points, 1), targets.take(candidates, 1)), count)
+            width = columns.shape[1]
+            found[points, :width], chords[points, :width] = candidates[columns], nearest
+        return found, chords
+
+    def _blocks(
         self, origins: np.ndarray, points: np.ndarray, targets: np.ndarray, places: np.ndarray, count: int
-    ) -> Iterator[_Matches]:
-        """Each point with its ``count`` nearest places in reach, any that tie with them, and their chords.
-
-        Too many pairs are cut down by halving the points. Each half keeps the places near enough to its middle.
-        """
-        mine, theirs = origins.take(points, axis=1), targets.take(places, axis=1)
-        if len(points) > 1 and len(points) * len(places) > _BLOCK:
-            for half in np.array_split(mine[np.ptp(mine, axis=1).argmax()].argsort(), 2):
-                middle = mine[:, half].mean(axis=1, keepdims=True)
-                radius, chords = _chords(middle, mine[:, half]).max(), _chords(middle, theirs)
-                near = chords <= np.minimum(_nth_smallest(chords, count) + radius, self.reach) + radius + SLACK
-                yield from self._shortlist(origins, points[half], targets, places[near[0]], count)
-        elif len(places):
-            chords = _chords(mine, theirs)
-            point, place = np.nonzero(chords <= np.minimum(_nth_smallest(chords, count), self.reach))
-            yield points[point], places[place], chords[point, place]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Halve the points' extent until few pairs are left. Each half keeps the places that may be its neighbours."""
+        pending = [(points, places)]
+        while pending:
+            points, places = pending.pop()
+            if len(points) < 2 or len(points) * len(places) <= _BLOCK:
+                yield points, places
+                continue
+            axis = np.ptp(origins.take(points, 1), axis=1).argmax()
+            mine, theirs = origins[axis].take(points), targets[axis].take(places)
+            in_upper = mine > (mine.min() + mine.max()) / 2
+            if not in_upper.any():
+                in_upper[::2] = True
+            for half in (in_upper, ~in_upper):
+                low, high = mine[half].min() - self.reach - SLACK, mine[half].max() + self.reach + SLACK
+                in_reach = places[(theirs >= low) & (theirs <= high)]
+                pending.append((points[half], self._around(origins.take(points[half], 1), targets, in_reach, count)))
+
+    def _around(self, origins: np.ndarray, targets: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
+        """The places that are not much farther from the middle of some points than its ``count`` nearest."""
+        middle = (origins.min(axis=1, keepdims=True) + origins.max(axis=1, keepdims=True)) / 2
+        radius = _chords(middle, origins).max()
+        if len(places) <= count or radius > self.reach:
+            return places
+        chords = _chords(middle, targets.take(places, 1))[0]
+        return places[chords <= min(np.partition(chords, count - 1)[count - 1] + radius, self.reach) + radius + SLACK]
 
 
 def _chords(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.sqrt(sum(np.square(mine[:, None] - theirs) for mine, theirs in zip(origins, targets)))
+    sides = origins[:, :, None] - targets[:, None, :]
+    return np.sqrt(np.square(sides, out=sides).sum(axis=0))
+
+
+def _smallest(chords: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's ``count`` smallest chords. Of equal ones the leftmost comes first.
+
+    Two plain sorts are several times faster than one stable sort.
+    """
+    columns = chords.argsort()
+    ordered = np.take_along_axis(chords, columns, axis=1)
+    columns[:, 1:] += (ordered[:, 1:] > ordered[:, :-1]).cumsum(axis=1) << 32
+    columns.sort()
+    return columns[:, :count] & 0xFFFFFFFF, ordered[:, :count]
+
+
+def _first_of_each(point: np.ndarray, matches: np.ndarray, count: int) -> np.ndarray:
+    """Each point's first ``count`` of some matches that are in order of point."""
+    owner, is_early = point[matches], np.ones(len(matches), bool)
+    is_early[count:] = owner[count:] != owner[:-count]
+    return matches[is_early]
 
 
-def _nth_smallest(chords: np.ndarray, count: int) -> np.ndarray:
-    last = min(count, chords.shape[1]) - 1
-    return np.partition(chords, last)[:, [last]]
+def _metres(chords: np.ndarray) -> pa.Array:
+    return pa.array(2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chords / 2, 1)))
 
 
-def _is_within_limit(point: np.ndarray, group: np.ndarray, limits: Sequence[int]) -> np.ndarray:
-    """Whether each match is among the first few of its point and group. Group -1 is allowed none."""
-    key = point * (len(limits) + 1) + group + 1
-    order, sizes, rank = key.argsort(kind="stable"), np.bincount(key), np.empty_like(key)
-    rank[order] = np.arange(len(key)) - (sizes.cumsum() - sizes)[key[order]]
-    return rank < np.array([*limits, 0])[group]
+def _per_point(point: np.ndarray, entries: pa.Array, points: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(point, np.arange(points + 1)), pa.int32()), entries)

@@ -1,16 +1,19 @@
 """Walk scores: how much of daily life lies within walking distance of a point, from 0 to about 100."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.basics import array_sum, total_of
+from rentscope.functions.basics import stack_rows, total_of
 from rentscope.functions.geometry import EARTH_RADIUS_M
 from rentscope.operators.keyed import lookup
 from rentscope.operators.neighbours import Axes, Nearest, PlaceIndex
 from rentscope.scratch import materialise
 
+Weights = Mapping[str, tuple[float, ...]]
+
 # What the nearest, second nearest and further amenities of each category are worth.
 WEIGHTS = {
     "grocery": (3,),
@@ -49,34 +52,29 @@ class WalkScorer:
     """
 
     def __init__(self, pois: DataFrame, axes: Axes = Axes.EXCHANGED, reach_m: float = REACH_M):
-        self._index = PlaceIndex(pois, ["category"], Nearest(NEIGHBOURS, reach_m, _quotas(WEIGHTS), POI_TIES, axes))
+        self._index = PlaceIndex(pois, (), Nearest(NEIGHBOURS, reach_m, _quotas(WEIGHTS), POI_TIES, axes))
 
     def score(self, points: DataFrame) -> DataFrame:
         """Add one column per category and ``walk_score``; all are null where the coordinates are unusable."""
-        by_category = {name: _weighted_decay(_distances(name), WEIGHTS[name]) for name in CATEGORIES}
+        by_category = {name: _weighted_decay(name, WEIGHTS[name]) for name in CATEGORIES}
         scored = self._index.nearest_to(points).withColumns(by_category).drop("neighbours")
         return scored.withColumn("walk_score", total_of(map(F.col, CATEGORIES)) * POINTS_PER_WEIGHT)
 
 
 def points_per_category(
-    points: DataFrame, pois: DataFrame, weights: Mapping[str, Sequence[float]] = WEIGHTS, axes: Axes = Axes.EXCHANGED
+    points: DataFrame, pois: DataFrame, weights: Weights = WEIGHTS, axes: Axes = Axes.EXCHANGED
 ) -> DataFrame:
     """One row per point and category, searching each category on its own so that none crowds out another.
 
     Adds ``category``, ``nearest_m`` (null without a POI in reach), ``points``, and their total as ``walk_score``.
     """
-    index = PlaceIndex(pois, ["category"], Nearest(within_m=REACH_M, quotas=_quotas(weights), axes=axes))
-
-    def result(category: str) -> Column:
-        distances = _distances(category)
-        earned = _weighted_decay(distances, weights[category]) * POINTS_PER_WEIGHT
-        return F.struct(
-            F.lit(category).alias("category"), F.get(distances, 0).alias("nearest_m"), earned.alias("points")
-        )
-
-    total = array_sum(F.col("results.points"))
-    scored = index.nearest_to(points).withColumn("results", F.array(*map(result, weights)))
-    return scored.withColumn("walk_score", total).select(*points.columns, F.inline("results"), "walk_score")
+    index = PlaceIndex(pois, (), Nearest(within_m=REACH_M, quotas=_quotas(weights), axes=axes))
+    earned = {name: _weighted_decay(name, steps) * POINTS_PER_WEIGHT for name, steps in weights.items()}
+    results = stack_rows(
+        {"category": name, "nearest_m": F.get(f"neighbours.{name}", 0), "points": F.col(name)} for name in weights
+    )
+    scored = index.nearest_to(points).withColumns(earned).withColumn("walk_score", total_of(map(F.col, weights)))
+    return scored.select(*points.columns, results, "walk_score")
 
 
 def estimate_walk_scores(
@@ -105,15 +103,13 @@ def score_documents(scored: DataFrame, first_score_id: int, processing_timestamp
     )
 
 
-def _quotas(weights: Mapping[str, Sequence[float]]) -> dict[str, int]:
+def _quotas(weights: Weights) -> dict[str, int]:
     return {category: len(steps) for category, steps in weights.items()}
 
 
-def _distances(category: str) -> Column:
-    return F.filter("neighbours", lambda poi: poi.category == category).distance_m
-
-
-def _weighted_decay(distances: Column, weights: Sequence[float]) -> Column:
-    """The i-th weight times the decay at the i-th distance, summed. The quotas leave no distance without a weight."""
-    steps = F.lit([float(weight) for weight in weights])
-    return array_sum(F.transform(distances, lambda distance, place: steps[place] * distance_decay(distance)))
+@cache
+def _weighted_decay(category: str, weights: tuple[float, ...]) -> Column:
+    """The i-th weight times the decay at the category's i-th distance, summed. Missing amenities add nothing."""
+    distances = F.col("neighbours")[category]
+    earned = (F.zeroifnull(weight * distance_decay(F.get(distances, place))) for place, weight in enumerate(weights))
+    return F.when(distances.isNotNull(), total_of(earned))

@@ -1,6 +1,7 @@
 """Ingesting crawl responses, alone or as the first stage of the daily collection job."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from rentscope.operators.walk_score import WalkScorer
 from rentscope.plans.geography.pois import load_pois
 from rentscope.plans.walkability.scoring import append_missing_scores
 from rentscope.scratch import materialise, output_folder
-from rentscope.session import use_all_cores
+from rentscope.session import side_by_side, use_all_cores
 from rentscope.sources.store import Store
 from rentscope.sources.tables import read_table
 
@@ -47,8 +48,12 @@ def ingest_listings(
 ) -> DataFrame:
     """Append a document for each new id that has a search hit and a usable page, and return what was appended."""
     output_dir, label = output_folder(spark, output_dir), run_stamp(run_time)
-    parsed = parse_and_set_aside(_responses(spark, input_dir, crawl.is_crawled()), output_dir, label)
-    appended = _append_listings(parsed, Store.copy_of(spark, input_dir, output_dir, "listings"), label)
+    parsed, listings = side_by_side(
+        spark,
+        lambda: parse_and_set_aside(_responses(spark, input_dir, crawl.is_crawled()), output_dir, label),
+        lambda: Store.copy_of(spark, input_dir, output_dir, "listings"),
+    )
+    appended = _append_listings(parsed, listings, label)
     return appended.select(*_HIT_FIELDS, "feature_list", "summary", "extraction_timestamp")
 
 
@@ -80,13 +85,19 @@ def daily_ingest_and_score(
     every stored id, whether this run ingested it, and its walk score with where that came from.
     """
     output_dir, label = output_folder(spark, output_dir), run_stamp(run_time)
-    listings, sessions, scores = (
-        Store.copy_of(spark, input_dir, output_dir, name) for name in ("listings", "crawl_runs", "walk_scores")
+    stores = ("listings", "crawl_runs", "walk_scores")
+    parsed, scorer, listings, sessions, scores = side_by_side(
+        spark,
+        lambda: parse_and_set_aside(_responses(spark, input_dir, crawl.is_crawled()), output_dir, label),
+        lambda: WalkScorer(load_pois(spark, input_dir)),
+        *(partial(Store.copy_of, spark, input_dir, output_dir, name) for name in stores),
+    )
+    side_by_side(
+        spark,
+        lambda: _append_listings(parsed, listings, label),
+        lambda: sessions.append_new(crawl.session_statistics(parsed), ["crawl_id"], label),
     )
-    parsed = parse_and_set_aside(_responses(spark, input_dir, crawl.is_crawled()), output_dir, label)
-    _append_listings(parsed, listings, label)
-    sessions.append_new(crawl.session_statistics(parsed), ["crawl_id"], label)
-    append_missing_scores(listings.read(), scores, WalkScorer(load_pois(spark, input_dir)), run_time, label)
+    append_missing_scores(listings.read(), scores, scorer, run_time, label)
 
     in_this_run = F.col("label") == label
     ids = listings.read_labelled().groupBy("id").agg(F.bool_or(in_this_run).alias("is_new"))

@@ -18,12 +18,13 @@ def word_frequencies(
     spark: SparkSession, input_dir: str, stop_words: str = DEFAULT_STOP_WORDS, count: int = 200
 ) -> DataFrame:
     """The most frequent words per price category, without those in a comma-separated stop list."""
-    return top_words(_words(spark, input_dir, stop_words), "price_category", count)
+    return top_words(use_all_cores(_texts(spark, input_dir)), "price_category", parse_stop_words(stop_words), count)
 
 
 def approx_top_words(spark: SparkSession, input_dir: str, stop_words: str = DEFAULT_STOP_WORDS) -> DataFrame:
     """The frequent words per price category, found without counting the whole vocabulary."""
-    return frequent_words(_words(spark, input_dir, stop_words), "price_category")
+    words = words_of(use_all_cores(_texts(spark, input_dir)), parse_stop_words(stop_words))
+    return frequent_words(words, "price_category")
 
 
 def category_corpus(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +42,3 @@ def category_corpus(spark: SparkSession, input_dir: str, output_dir: str | None
 def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
     described = clean(read_table(spark, input_dir, "listings")).where(F.col("summary").isNotNull())
     return described.select("price_category", "record_id", "listing_text")
-
-
-def _words(spark: SparkSession, input_dir: str, stop_words: str) -> DataFrame:
-    return words_of(use_all_cores(_texts(spark, input_dir)), "price_category", parse_stop_words(stop_words))

@@ -9,6 +9,7 @@ from rentscope.operators import photos
 from rentscope.operators.clustering import cluster_embeddings
 from rentscope.operators.keyed import lookup
 from rentscope.operators.splits import DEFAULT_SEED, sample
+from rentscope.session import use_all_cores
 from rentscope.sources.photos import read_photos
 from rentscope.sources.tables import read_table
 
@@ -49,7 +50,7 @@ def cluster_image_embeddings(
 
 
 def _embedded(spark: SparkSession, photo_path: str, model_dir: str) -> DataFrame:
-    return photos.embed_photos(read_photos(spark, photo_path), onnx_encoder(spark, model_dir))
+    return photos.embed_photos(use_all_cores(read_photos(spark, photo_path)), onnx_encoder(spark, model_dir))
 
 
 def _per_listing(spark: SparkSession, input_dir: str, by_file: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from rentscope.operators.neighbours import Axes, Nearest, PlaceIndex
 from rentscope.operators.walk_score import NEIGHBOURS, POI_TIES, REACH_M, WalkScorer, distance_decay
 from rentscope.plans.geography.pois import load_pois
 from rentscope.plans.walkability.scoring import listing_locations
+from rentscope.session import side_by_side
 from rentscope.sources.tables import read_table
 
 
@@ -37,20 +38,17 @@ def distance_decay_curve(spark: SparkSession, input_dir: str, points: int = 500)
         .select(F.explode(F.sequence("first_point", F.lit(points - 1))).alias("point_no"), "count")
     )
     axis = spark.range(0, points, numPartitions=1).select(F.col("id").cast("int").alias("point_no"), F.lit(0))
+    curve = within.union(axis).groupBy("point_no").agg(F.sum("count").alias("listings_within"))
     distance = distance_at(F.col("point_no"))
-    return (
-        within.union(axis)
-        .groupBy("point_no", distance.alias("distance_m"), distance_decay(distance).alias("decay"))
-        .agg(F.sum("count").alias("listings_within"))
-    )
+    decay = distance_decay(distance)
+    return curve.select("point_no", distance.alias("distance_m"), decay.alias("decay"), "listings_within")
 
 
 def walkability_by_price_category(spark: SparkSession, input_dir: str) -> DataFrame:
     """How walkable cheap, average and expensive homes are, scored afresh from the raw listings and the map."""
-    homes = clean(read_table(spark, input_dir, "listings"))
-    scored = WalkScorer(load_pois(spark, input_dir)).score(
-        homes.select("record_id", "price", "price_category", "longitude", "latitude")
-    )
+    listings, pois = read_table(spark, input_dir, "listings"), load_pois(spark, input_dir)
+    homes, scorer = side_by_side(spark, lambda: clean(listings), lambda: WalkScorer(pois))
+    scored = scorer.score(homes.select("record_id", "price", "price_category", "longitude", "latitude"))
     return scored.groupBy("price_category").agg(
         F.count("*").alias("listing_count"),
         F.count("walk_score").alias("scored_count"),

@@ -17,6 +17,7 @@ from rentscope.operators.walk_score import (
 )
 from rentscope.plans.geography.pois import load_pois
 from rentscope.scratch import output_folder
+from rentscope.session import side_by_side
 from rentscope.sources.store import Store
 from rentscope.sources.tables import read_table
 
@@ -25,11 +26,20 @@ def score_new_listings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Score every listing that has no walk score yet, append the scores to the store, and return them."""
-    scores = Store.copy_of(spark, input_dir, output_folder(spark, output_dir), "walk_scores")
-    listings, scorer = read_table(spark, input_dir, "listings"), WalkScorer(load_pois(spark, input_dir))
+    scores, scorer = store_and_scorer(spark, input_dir, output_folder(spark, output_dir), "walk_scores")
+    listings = read_table(spark, input_dir, "listings")
     return append_missing_scores(listings, scores, scorer, run_time, run_stamp(run_time)).select("id", "scores.*")
 
 
+def store_and_scorer(spark: SparkSession, input_dir: str, output_dir: str, table: str) -> tuple[Store, WalkScorer]:
+    """Open the output folder's copy of a table while the input folder's POIs are prepared for scoring."""
+    return side_by_side(
+        spark,
+        lambda: Store.copy_of(spark, input_dir, output_dir, table),
+        lambda: WalkScorer(load_pois(spark, input_dir)),
+    )
+
+
 def append_missing_scores(
     listings: DataFrame, scores: Store, scorer: WalkScorer, run_time: datetime, label: str
 ) -> DataFrame:
@@ -59,8 +69,9 @@ def walk_score_simple(spark: SparkSession, input_dir: str) -> DataFrame:
 def walk_score_true_distance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every listing's score by real distances, beside the score that the stored convention gives it."""
     rows, pois = listing_locations(spark, input_dir), load_pois(spark, input_dir)
-    for name, axes in (("legacy_walk_score", Axes.EXCHANGED), ("true_walk_score", Axes.TRUE)):
-        scored = WalkScorer(pois, axes).score(rows)
+    scorers = side_by_side(spark, lambda: WalkScorer(pois, Axes.EXCHANGED), lambda: WalkScorer(pois, Axes.TRUE))
+    for name, scorer in zip(("legacy_walk_score", "true_walk_score"), scorers, strict=True):
+        scored = scorer.score(rows)
         rows = scored.select(*rows.columns, scored.walk_score.alias(name))
     return rows.drop("longitude", "latitude")
 

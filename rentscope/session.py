@@ -1,7 +1,15 @@
-"""Session defaults, and the partition counts that operators derive from a session."""
+"""Session defaults, and helpers that keep a session's cores busy."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet is split by row group, and a row group can be this large.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,10 +32,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of costly work per row.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects ``rows`` to have, from its input files. Nothing is computed."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
-    A large input already has enough splits and is returned as it is, without a shuffle.
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that may be too few to give every core a split, ahead of costly work per row.
+
+    A large input has enough splits and is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
+    """Run steps that do not depend on each other at once, so that one's stragglers leave no cores idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return tuple(future.result() for future in running)

@@ -27,6 +27,18 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(schemas.BY_TABLE[table]).option("recursiveFileLookup", True).parquet(folder)
 
 
+def first_arrivals(stream: DataFrame, key: str, order: str) -> DataFrame:
+    """Each key's row with the lowest ``order`` in the batch that first brings the key. Later batches give none.
+
+    ``dropDuplicates`` would keep any row of that batch, and send all rows of a hot key to one task. An aggregate does
+    neither. Spark logs each batch's time, so a batch that is redone finds the same keys to be new.
+    """
+    picked = (F.min_by(name, order).alias(name) for name in stream.columns if name != key)
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    firsts = stream.withColumn("batch_time", F.current_timestamp()).groupBy(key).agg(*picked, is_new)
+    return firsts.where("is_new").select(*stream.columns)
+
+
 def each_batch(
     stream: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:

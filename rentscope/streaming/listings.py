@@ -15,13 +15,11 @@ from rentscope.operators import crawl
 from rentscope.operators.edits import apply_edits, editable_fields
 from rentscope.operators.keyed import absent_from, next_key, present_in
 from rentscope.operators.listings import first_records, with_walk_score
-from rentscope.operators.walk_score import WalkScorer
 from rentscope.plans.crawl.ingest import parse_and_set_aside
-from rentscope.plans.geography.pois import load_pois
 from rentscope.plans.store.maintenance import set_aside_unknown_edits
-from rentscope.plans.walkability.scoring import append_missing_scores
+from rentscope.plans.walkability.scoring import append_missing_scores, store_and_scorer
 from rentscope.scratch import output_folder
-from rentscope.session import use_all_cores
+from rentscope.session import side_by_side, use_all_cores
 from rentscope.sources import schemas
 from rentscope.sources.store import COPIED, Store
 from rentscope.sources.tables import read_table
@@ -39,8 +37,8 @@ def ingest_writer(
     ``ingested_walk_scores``, stamped with ``run_time`` or, without one, the time of their batch.
     """
     spark = responses.sparkSession
-    listings = Store.copy_of(spark, input_dir, output_dir, "listings")
-    scores, scorer = _ingested_scores(spark, output_dir), WalkScorer(load_pois(spark, input_dir))
+    listings, scorer = store_and_scorer(spark, input_dir, output_dir, "listings")
+    scores = _ingested_scores(spark, output_dir)
 
     def ingest(batch: DataFrame, label: str) -> None:
         parsed, stored = parse_and_set_aside(use_all_cores(batch), output_dir, label), listings.read()
@@ -50,8 +48,11 @@ def ingest_writer(
             waiting.append_new(absent_from(halves, stored, ["id"]), ["id"], label)
             return waiting
 
-        hits = keep_first("first_hits", crawl.first_hits(parsed))
-        pages = keep_first("first_pages", crawl.first_usable_pages(parsed))
+        hits, pages = side_by_side(
+            spark,
+            lambda: keep_first("first_hits", crawl.first_hits(parsed)),
+            lambda: keep_first("first_pages", crawl.first_usable_pages(parsed)),
+        )
         arrived = hits.read(label).select("id").union(pages.read(label).select("id"))
         halves = (present_in(waiting.read(), arrived, ["id"]) for waiting in (hits, pages))
         listings.append(crawl.new_documents(*halves, stored), label)
@@ -86,7 +87,7 @@ def scoring_writer(
     """
     spark = listings.sparkSession
     first_seen = Store(spark, output_dir, "first_seen", _FIRST_SEEN)
-    scores, scorer = Store.copy_of(spark, input_dir, output_dir, "walk_scores"), WalkScorer(load_pois(spark, input_dir))
+    scores, scorer = store_and_scorer(spark, input_dir, output_dir, "walk_scores")
 
     def score(batch: DataFrame, label: str) -> None:
         first_seen.append_new(first_records(batch), ["id"], label)

@@ -8,11 +8,11 @@ from rentscope.functions.basics import is_true
 from rentscope.functions.times import minute_start, utc_date
 from rentscope.operators.history import RETRAIN_BELOW_R2
 from rentscope.operators.keyed import present_in
-from rentscope.operators.listings import first_records, flatten
+from rentscope.operators.listings import flatten
 from rentscope.operators.quality import performance_by_side
-from rentscope.scratch import output_folder
+from rentscope.scratch import materialise, output_folder
 from rentscope.sources.store import Store
-from rentscope.streaming.landing import DELIVERIES, Replay, each_batch
+from rentscope.streaming.landing import DELIVERIES, Replay, each_batch, first_arrivals
 
 NEW_LISTINGS = "visible_day date, outcode string, listing_count bigint, priced_count bigint, price_total double"
 MODEL_QUALITY = """
@@ -21,30 +21,30 @@ MODEL_QUALITY = """
 """
 CRAWL_HEALTH = "minute_start timestamp, kind string, request_count bigint, failed_count bigint, request_bytes bigint"
 
-_COUNTED = "id bigint, record_id bigint, update_reason string, first_visible timestamp, outcode string, price double"
 _DAY_AND_DISTRICT = ["visible_day", "outcode"]
 
 
 def new_listings_writer(listings: DataFrame, output_dir: str) -> DataStreamWriter:
     """Count new listings and sum their rents per day and district. Only an id's first row counts."""
-    counted = Store(listings.sparkSession, output_dir, "counted_ids", _COUNTED)
     totals = Store(listings.sparkSession, output_dir, "new_listings", NEW_LISTINGS)
+    rows = flatten(listings).select("id", "record_id", "update_reason", "first_visible", "outcode", "price")
+    new = first_arrivals(rows, "id", "record_id").where("update_reason = 'new' AND first_visible IS NOT NULL")
 
     def count(batch: DataFrame, label: str) -> None:
-        counted.append_new(first_records(batch), ["id"], label)
-        new = counted.read(label).where((F.col("update_reason") == "new") & F.col("first_visible").isNotNull())
-        added = new.select(
-            utc_date(F.col("first_visible")).alias("visible_day"),
-            F.coalesce("outcode", F.lit("unknown")).alias("outcode"),
-            F.lit(1).alias("listing_count"),
-            F.col("price").isNotNull().cast("int").alias("priced_count"),
-            F.col("price").alias("price_total"),
+        added = materialise(
+            batch.fillna({"outcode": "unknown"})
+            .groupBy(utc_date(F.col("first_visible")).alias("visible_day"), "outcode")
+            .agg(
+                F.count("*").alias("listing_count"),
+                F.count("price").alias("priced_count"),
+                F.sum("price").alias("price_total"),
+            )
         )
         before = present_in(totals.read_latest(_DAY_AND_DISTRICT), added, _DAY_AND_DISTRICT)
         sums = (F.sum(name).alias(name) for name in added.drop(*_DAY_AND_DISTRICT).columns)
         totals.append_once(before.unionByName(added).groupBy(*_DAY_AND_DISTRICT).agg(*sums), label)
 
-    return each_batch(flatten(listings).select(*counted.schema.names), output_dir, "new_listings", count)
+    return each_batch(new, output_dir, "new_listings", count)
 
 
 def stream_daily_new_listings(

@@ -10,16 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentscope.operators.neighbours import Axes, Nearest, PlaceIndex
-from rentscope.operators.walk_score import WEIGHTS, WalkScorer, points_per_category
-from rentscope.plans.walkability.scoring import approx_walk_scores, score_new_listings
+from rentscope.operators.walk_score import POI_TIES, WEIGHTS, WalkScorer, points_per_category
+from rentscope.plans.geography.pois import load_pois
+from rentscope.plans.walkability.scoring import approx_walk_scores, listing_locations, score_new_listings
 from rentscope.sources.tables import read_table
-from tests.support import assert_same_rows, expected, frame
+from tests.support import assert_same_rows, executed_plan, expected, frame
 
 POINTS = "id bigint, longitude double, latitude double"
 PLACES = "place_id bigint, category string, lon double, lat double"
 POIS = "feature_id bigint, poi_type string, category string, lon double, lat double"
 
 
+@pytest.fixture(params=[1_000, -1], ids=["broadcast", "shuffled"])
+def max_broadcast(request):
+    return request.param
+
+
 def scatter(seed, size):
     """A town, a dense street in it, one shared spot, the date line, a pole, and open country."""
     lots = random.Random(seed)
@@ -45,7 +51,7 @@ def brute_force(point, places, wanted):
     for distance, place_id, category in by_distance[: wanted.count]:
         taken[category] += 1
         if distance <= wanted.within_m and (not wanted.quotas or taken[category] <= wanted.quotas.get(category, 0)):
-            found.append((distance, place_id))
+            found.append((distance, place_id, category))
     return found
 
 
@@ -60,31 +66,46 @@ def brute_force(point, places, wanted):
         Nearest(1_000),
     ],
 )
-def test_join_equals_brute_force(spark, wanted):
+def test_join_equals_brute_force(spark, wanted, max_broadcast):
     places = [(number, "abc"[number % 3], *spot) for number, spot in enumerate(scatter(1, 600))]
     points = [(number, *spot) for number, spot in enumerate(scatter(2, 150))]
-    index = PlaceIndex(frame(spark, PLACES, places), ["place_id"], replace(wanted, ties=("place_id",)))
+    wanted = replace(wanted, ties=("place_id",), max_broadcast=max_broadcast)
+    index = PlaceIndex(frame(spark, PLACES, places), ["place_id"], wanted)
     rows = index.nearest_to(frame(spark, POINTS, points)).collect()
 
     assert sorted(row.id for row in rows) == list(range(len(points)))
     for row in rows:
         truth = brute_force((row.longitude, row.latitude), places, wanted)
-        assert [place.place_id for place in row.neighbours] == [place_id for _, place_id in truth]
-        assert [place.distance_m for place in row.neighbours] == pytest.approx([far for far, _ in truth], abs=1e-6)
+        for name in wanted.quotas:
+            assert row.neighbours[name] == pytest.approx([far for far, _, kind in truth if kind == name], abs=1e-6)
+        if not wanted.quotas:
+            assert [place.place_id for place in row.neighbours] == [place_id for _, place_id, _ in truth]
+            assert [place.distance_m for place in row.neighbours] == pytest.approx([far for far, *_ in truth], abs=1e-6)
 
 
-def test_unusable_points_and_places(spark):
+def test_unusable_points_and_places(spark, max_broadcast):
     places = frame(spark, PLACES, [(1, "a", None, 0.0), (2, "a", math.nan, 0.0), (3, "a", 0.0, 91.0)])
     points = frame(spark, POINTS, [(1, 0.0, 0.0), (2, None, 0.0), (3, 181.0, 0.0), (4, 0.0, math.nan)])
-    found = PlaceIndex(places, ["place_id"], Nearest(3)).nearest_to(points)
+    found = PlaceIndex(places, ["place_id"], Nearest(3, max_broadcast=max_broadcast)).nearest_to(points)
     assert {row.id: row.neighbours for row in found.collect()} == {1: [], 2: None, 3: None, 4: None}
 
 
-def test_no_points(spark):
-    index = PlaceIndex(frame(spark, PLACES, [(1, "a", 0.0, 0.0)]), ["place_id"], Nearest(3))
+def test_no_points(spark, max_broadcast):
+    places = frame(spark, PLACES, [(1, "a", 0.0, 0.0)])
+    index = PlaceIndex(places, ["place_id"], Nearest(3, max_broadcast=max_broadcast))
     assert index.nearest_to(frame(spark, POINTS, [])).count() == 0
 
 
+def test_places_are_broadcast_up_to_the_bound_and_shuffled_beyond_it(spark, sample_tables):
+    pois, homes = load_pois(spark, sample_tables), listing_locations(spark, sample_tables)
+    wanted, size = expected(sample_tables, "nearest_pois").select(["id", "nth", "feature_id"]), pois.count()
+    for bound, operator in ((size, "MapInArrow"), (size // 2, "FlatMapCoGroupsInArrow")):
+        search = Nearest(100, ties=POI_TIES, axes=Axes.EXCHANGED, max_broadcast=bound)
+        found = PlaceIndex(pois, ["feature_id"], search).nearest_to(homes).select("id", F.posexplode("neighbours"))
+        assert operator in executed_plan(found.groupBy().count())
+        assert_same_rows(found.selectExpr("id", "pos + 1 AS nth", "col.feature_id"), wanted)
+
+
 def test_a_full_set_of_amenities_at_the_door_scores_the_maximum(spark):
     pois = [(number, "any", category, -1.0, 52.0) for category in WEIGHTS for number in range(10)]
     scored = WalkScorer(frame(spark, POIS, pois)).score(frame(spark, POINTS, [(1, -1.0, 52.0), (2, -2.0, 52.0)]))

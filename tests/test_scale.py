@@ -38,6 +38,13 @@ def test_a_hot_key_is_split_in_joins(spark, skewed):
         assert "skew=true" in executed_plan(absent_from(skewed, skewed.where("id < 10"), ["key"]))
 
 
+def test_a_small_batch_is_checked_against_a_large_table_without_shuffling_it(spark):
+    batch = spark.range(2_999_998, 3_000_002)
+    new = absent_from(batch, spark.range(3_000_000), ["id"])
+    assert re.search("BroadcastHashJoin .*LeftSemi", executed_plan(new))
+    assert sorted(row.id for row in new.collect()) == [3_000_000, 3_000_001]
+
+
 def test_a_hot_key_shrinks_before_the_shuffle(skewed):
     assert "partial_min_by" in executed_plan(first_per_key(skewed, ["key"], "id"))
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(top_per_group(skewed, ["key"], ["id"], 200)))
