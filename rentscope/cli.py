@@ -1,55 +1,119 @@
-"""The command line of the scheduled jobs. Reports are called from Python."""
+"""The command line: one command per scheduled job, ``run`` for any other job or report, and ``stream``."""
 
 import argparse
+import importlib
 import inspect
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from rentscope.plans.crawl.ingest import daily_ingest_and_score
-from rentscope.plans.crawl.planning import resolve_outcodes
-from rentscope.plans.dashboard.extract import dashboard_extract
-from rentscope.plans.geography.boroughs import borough_stats, export_boundaries
-from rentscope.plans.geography.pois import build_poi_table
-from rentscope.plans.monitoring.daily import daily_monitoring_run
-from rentscope.plans.serving.requests import batch_predict_rent
-from rentscope.plans.store.maintenance import apply_listing_edits, load_documents
-from rentscope.plans.training.daily import train_and_register_model
+from pyspark.sql import DataFrame, SparkSession
+
+from rentscope import plans
 from rentscope.session import build_session
+from rentscope.streaming import listings, predictions, totals
+from rentscope.streaming.landing import read_landing
+
+Job = Callable[..., DataFrame]
 
-JOBS = {
-    "ingest": daily_ingest_and_score,
-    "extract": dashboard_extract,
-    "train": train_and_register_model,
-    "monitor": daily_monitoring_run,
-    "predict": batch_predict_rent,
-    "build-pois": build_poi_table,
-    "export-boundaries": export_boundaries,
-    "borough-map": borough_stats,
-    "resolve-outcodes": resolve_outcodes,
-    "load-documents": load_documents,
-    "apply-edits": apply_listing_edits,
+# The short command of each job that is run on a schedule.
+SCHEDULED = {
+    "ingest": "daily_ingest_and_score",
+    "extract": "dashboard_extract",
+    "train": "train_and_register_model",
+    "monitor": "daily_monitoring_run",
+    "predict": "batch_predict_rent",
 }
 
+# Each stream with the table whose rows arrive in its landing folder.
+STREAMS = {
+    "ingest": ("crawl_responses", listings.ingest_writer),
+    "scoring": ("listings", listings.scoring_writer),
+    "edits": ("listing_edits", listings.edits_writer),
+    "predictions": ("api_requests", predictions.prediction_writer),
+    "new_listings": ("listings", totals.new_listings_writer),
+    "model_quality": ("rent_predictions", totals.model_quality_writer),
+    "crawl_health": ("crawl_responses", totals.crawl_health_writer),
+}
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every public function in ``rentscope.plans`` that makes a DataFrame from just a session and an input folder."""
+    found = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
+    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result."""
-    options = vars(_parser().parse_args(arguments))
-    JOBS[options.pop("job")](build_session(), **options).show(30)
+    """Run one job, report or stream."""
+    options = _parser().parse_args(arguments)
+    settings = {name: getattr(options, name) for name in ("input_dir", "output_dir", "run_time")}
+    if options.command == "stream":
+        _run_stream(build_session(), options.name, options.landing, options.every, settings)
+    else:
+        _run_job(build_session(), all_jobs()[options.name], settings)
+
+
+def _run_job(spark: SparkSession, job: Job, settings: dict) -> None:
+    now = datetime.now(UTC).replace(microsecond=0)
+    accepted = _accepted_by(job, settings | {"run_time": settings["run_time"] or now})
+    result = job(spark, **accepted)
+    if settings["output_dir"] and "output_dir" not in accepted:
+        result.write.parquet(settings["output_dir"])
+    else:
+        result.show(30)
+
+
+def _run_stream(spark: SparkSession, name: str, landing: str, every: str | None, settings: dict) -> None:
+    table, make_writer = STREAMS[name]
+    writer = make_writer(read_landing(spark, landing, table), **_accepted_by(make_writer, settings))
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
+def _accepted_by(function: Callable, settings: dict) -> dict:
+    parameters = inspect.signature(function).parameters
+    return {name: value for name, value in settings.items() if name in parameters and value is not None}
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "input_dir"] and signature.return_annotation is DataFrame
 
 
 def _parser() -> argparse.ArgumentParser:
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
     parser = argparse.ArgumentParser(prog="rentscope", description="Rental-listing analytics on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True)
-    for name, job in JOBS.items():
-        purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("--input", dest="input_dir", required=True, help="the folder to read")
-        command.add_argument("--output", dest="output_dir", required=True, help="the folder to write")
-        if "run_time" in inspect.signature(job).parameters:
-            command.add_argument(
-                "--run-time",
-                type=datetime.fromisoformat,
-                default=datetime.now(UTC).replace(microsecond=0),
-                help="ISO-8601, in UTC unless it names a zone; give a retry the same time (default: now)",
-            )
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add_command(name: str, purpose: str, needs_output: bool = True, **layout: object) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose, **layout)
+        command.add_argument("--input", dest="input_dir", required=True, help="the folder of tables to read")
+        command.add_argument("--output", dest="output_dir", required=needs_output, help="the folder to write")
+        command.add_argument(
+            "--run-time",
+            type=datetime.fromisoformat,
+            help="ISO-8601, in UTC unless it names a zone; give a retry the same time (default: now)",
+        )
+        return command
+
+    for short, name in SCHEDULED.items():
+        add_command(short, purposes[name]).set_defaults(name=name)
+
+    run = add_command(
+        "run",
+        "Run any job or report by name. A report is shown, or written as Parquet to --output.",
+        needs_output=False,
+        epilog="\n".join(f"{name:30} {purpose}" for name, purpose in sorted(purposes.items())),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    run.add_argument("name", choices=purposes, metavar="NAME", help="one of the names below")
+
+    stream = add_command("stream", "Process the Parquet files that arrive in a landing folder.")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--landing", required=True, help="the folder to watch")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute' (default: stop when done)")
     return parser

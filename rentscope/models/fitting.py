@@ -55,9 +55,10 @@ def least_squares() -> LinearRegression:
 
 
 def forest(seed: int, trees: int = 100) -> RandomForestRegressor:
-    """The rent forest. Trying three of five features per split is both faster and more accurate than trying all.
+    """The rent forest. Deeper trees take twice as long per two levels and gain about one percent of the error.
 
-    Deeper trees take twice as long per two levels and gain about one percent of the error.
+    Every split tries all features. With a subset, MLlib would end a branch wherever the drawn features happen to be
+    constant, as the coordinates and the walk score are among the flats of one building.
     """
     return RandomForestRegressor(
         labelCol=TARGET,
@@ -65,7 +66,7 @@ def forest(seed: int, trees: int = 100) -> RandomForestRegressor:
         maxDepth=10,
         maxBins=64,
         minInstancesPerNode=5,
-        featureSubsetStrategy="0.6",
+        featureSubsetStrategy="all",
         cacheNodeIds=True,
         seed=seed,
     )

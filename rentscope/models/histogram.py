@@ -30,30 +30,34 @@ class Histogram:
 
 
 def joint_histogram(rows: DataFrame, features: Sequence[str], max_cells: int = MAX_CELLS) -> Histogram:
-    """Summarise all rows per ``fold``, with the finest quantile bins that leave at most ``max_cells`` cells."""
+    """Summarise all rows per ``fold``, with the finest quantile bins that leave at most ``max_cells`` cells.
+
+    The rows are grouped once. While there are too many cells, neighbouring bins are merged in pairs.
+    """
     quantiles = rows.agg(*(pivots(F.col(name).cast("double"), MAX_BINS - 1, 10_000) for name in features)).first()
-    for halvings in range(MAX_BINS.bit_length() - 1):
-        step = 2**halvings
-        edges = {name: sorted(set(found[step - 1 :: step])) for name, found in zip(features, quantiles)}
-        cells = materialise(_cells(rows, edges))
+    cells = rows.withColumns({"weight": F.lit(1.0), "mean": F.col(TARGET), "scatter": F.lit(0.0)})
+    finer = None
+    for step in (2**halvings for halvings in range(MAX_BINS.bit_length() - 1)):
+        edges = {name: sorted(set(found[step - 1 :: step])) for name, found in zip(features, quantiles, strict=True)}
+        cuts = {name: [finer[name].index(edge) + 1 for edge in edges[name]] for name in features} if finer else edges
+        cells, finer = materialise(_merged(cells, cuts)), edges
         if cells.count() <= max_cells:
             return Histogram(cells, edges)
     raise ValueError(f"even two bins per feature give more than {max_cells} cells")
 
 
-def _cells(rows: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
+def _merged(cells: DataFrame, cuts: dict[str, list[float]]) -> DataFrame:
+    """Merge the cells of a fold that lie between the same two cuts in every feature."""
     binner = Bucketizer(
-        splitsArray=[[-math.inf, *inner, math.inf] for inner in edges.values()],
-        inputCols=list(edges),
-        outputCols=[f"{name}_bin" for name in edges],
+        splitsArray=[[-math.inf, *inner, math.inf] for inner in cuts.values()],
+        inputCols=list(cuts),
+        outputCols=[f"{name}_bin" for name in cuts],
     )
-    bins = (F.col(f"{name}_bin").cast("short").alias(name) for name in edges)
+    weight, total = F.sum("weight"), F.sum(F.col("weight") * F.col("mean"))
+    squares = F.sum(F.col("scatter") + F.col("weight") * F.col("mean") * F.col("mean"))
+    scatter = F.greatest(squares - total * total / weight, F.lit(0.0))
     return (
-        binner.transform(rows)
-        .groupBy("fold", *bins)
-        .agg(
-            F.count("*").cast("double").alias("weight"),
-            F.avg(TARGET).alias("mean"),
-            (F.var_pop(TARGET) * F.count("*")).alias("scatter"),
-        )
+        binner.transform(cells)
+        .groupBy("fold", *(F.col(f"{name}_bin").cast("short").alias(name) for name in cuts))
+        .agg(weight.alias("weight"), (total / weight).alias("mean"), scatter.alias("scatter"))
     )

@@ -48,7 +48,9 @@ def research_table(listings: DataFrame, walk_scores: DataFrame, seed: int) -> Da
     return random_split(scored, ["id"], val=0.18, test=0.1, seed=seed)
 
 
-def recent_table(listings: DataFrame, walk_scores: DataFrame, run_time: datetime, period: timedelta = RECENT) -> DataFrame:
+def recent_table(
+    listings: DataFrame, walk_scores: DataFrame, run_time: datetime, period: timedelta = RECENT
+) -> DataFrame:
     """Model rows for the listings ingested shortly before a run, cleaned among themselves, with their fresh scores."""
     rows = clean(stored_since(listings, "extraction_timestamp", run_time, period))
     scores = stored_since(walk_scores, "processing_timestamp", run_time, period)

@@ -110,7 +110,8 @@ def sketch_largest_gaps(scored: DataFrame, columns: Sequence[str] = MONITORED, r
 
 def kolmogorov_p_value(statistic: Column) -> Column:
     """The tail of the Kolmogorov distribution. Below 0.15 it is 1 to double precision; above, 50 terms suffice."""
-    terms = F.transform(F.sequence(F.lit(1), F.lit(50)), lambda k: F.pow(-1, k - 1) * F.exp(-2 * F.pow(k * statistic, 2)))
+    steps = F.sequence(F.lit(1), F.lit(50))
+    terms = F.transform(steps, lambda k: F.pow(-1, k - 1) * F.exp(-2 * F.pow(k * statistic, 2)))
     tail = 2 * array_sum(terms)
     return F.when(statistic < 0.15, 1.0).when(statistic.isNotNull(), F.least(tail, F.lit(1.0)))
 

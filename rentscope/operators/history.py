@@ -48,10 +48,10 @@ def series(metrics: DataFrame, name: str, points: int | None = None) -> DataFram
 
 def feature_means(metrics: DataFrame, features: Sequence[str], points: int = PANEL_POINTS) -> DataFrame:
     """Each feature's current and reference mean side by side, at its newest ``points`` times."""
-    name = F.col("metric_name")
+    name, value = F.col("metric_name"), F.col("metric_value")
     rows = _named(metrics, [f"{feature}_{side}_mean" for feature in features for side in SIDES])
     means = rows.groupBy(F.regexp_replace(name, "_[a-z]+_mean$", "").alias("feature"), "created_at").agg(
-        *(F.max(F.when(name.endswith(mean), F.col("metric_value"))).alias(mean) for mean in ("current_mean", "reference_mean"))
+        *(F.max(F.when(name.endswith(mean), value)).alias(mean) for mean in ("current_mean", "reference_mean"))
     )
     return top_per_group(means, ["feature"], [F.desc("created_at")], points).drop("nth")
 

@@ -52,7 +52,7 @@ def assign_boroughs(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Each ``record_id`` with the id and name of its borough: the lowest id of several, and null for none."""
     boroughs = boroughs_of(boundaries)
     inside = containing_polygons(points.select("record_id", "longitude", "latitude"), boroughs)
-    options = inside.select("record_id", "boundary_id").unionByName(points.select("record_id"), allowMissingColumns=True)
+    options = inside.unionByName(points.select("record_id"), allowMissingColumns=True)
     chosen = options.groupBy("record_id").agg(F.min("boundary_id").alias("boundary_id"))
     names = boroughs.groupBy("boundary_id").agg(F.min("name").alias("borough_name"))
     return lookup(chosen, names, ["boundary_id"]).select("record_id", "boundary_id", "borough_name")

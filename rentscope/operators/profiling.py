@@ -48,7 +48,9 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*map(summary, columns)).alias("summaries")).select(F.inline("summaries"))
 
 
-def sketch_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 10_000) -> DataFrame:
+def sketch_quantiles(
+    rows: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
+) -> DataFrame:
     """Approximate percentiles in one pass. Each is a value of its column, at most 1/``accuracy`` of the ranks off."""
     shares = [percent / 100 for percent in percents]
     sketches = rows.agg(
@@ -76,12 +78,10 @@ def sketch_distinct(rows: DataFrame, group: str, column: str, precision: int = 1
 
     The estimates come from HyperLogLog sketches, whose standard error is below 1% at the default precision.
     """
-    groups = rows.groupBy(group).agg(F.count("*").alias("rows"), F.hll_sketch_agg(column, precision).alias("sketch"))
-    return groups.rollup(group).agg(
-        (F.grouping(group) == 1).alias("is_total"),
-        F.sum("rows").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_count"),
-    )
+    sketch = F.hll_sketch_agg(column, precision).alias("sketch")
+    groups = rows.groupBy(group).agg(F.count("*").alias("row_count"), sketch, F.lit(False).alias("is_total"))
+    total = groups.agg(F.lit(None), F.zeroifnull(F.sum("row_count")), F.hll_union_agg("sketch"), F.lit(True))
+    return groups.union(total).withColumn("distinct_count", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
@@ -118,7 +118,8 @@ def fixed_width_histograms(rows: DataFrame, widths: Mapping[str, int]) -> DataFr
     """Counts in bins that start at multiples of each column's width, from its lowest occupied bin to its highest."""
     binned = rows.select(
         stack_rows(
-            {"column_name": name, "width": width, "step": F.floor(F.col(name) / width)} for name, width in widths.items()
+            {"column_name": name, "width": width, "step": F.floor(F.col(name) / width)}
+            for name, width in widths.items()
         )
     )
     counts = fill_gaps(binned.groupBy("column_name", "width", "step").count(), "step", ["column_name", "width"])
@@ -129,7 +130,7 @@ def fixed_width_histograms(rows: DataFrame, widths: Mapping[str, int]) -> DataFr
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each non-null value occurs, as text, numbered by ``nth`` from the most frequent."""
-    values = rows.select(stack_rows({"column_name": name, "value_text": F.col(name).cast("string")} for name in columns))
+    values = rows.unpivot([], [F.col(name).cast("string").alias(name) for name in columns], "column_name", "value_text")
     counts = values.dropna().groupBy("column_name", "value_text").agg(F.count("*").alias("row_count"))
     ranked = number_rows(counts, ["column_name"], [F.desc("row_count"), "value_text"])
     return ranked.select(*counts.columns, F.col("nth").cast("int"))

@@ -60,20 +60,16 @@ def ingest_listings(
 def crawl_run_stats(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Append a statistics row for each crawl session that has none yet, and return what was appended."""
+    """A statistics row for each crawl session. Those that ``crawl_runs`` does not hold yet are appended to it."""
+    output_dir = output_folder(spark, output_dir)
     parsed = crawl.parse_responses(_responses(spark, input_dir, crawl.is_crawled()))
-    sessions = Store.copy_of(spark, input_dir, output_folder(spark, output_dir), "crawl_runs")
-    return sessions.append_new(crawl.session_statistics(parsed), ["crawl_id"], run_stamp(run_time)).select(
-        "crawl_id",
-        "start_time",
-        "finish_time",
-        "elapsed_time_seconds",
-        "downloader_request_count",
-        "downloader_response_count",
-        "downloader_request_bytes",
-        "item_scraped_count",
-        "log_count_error",
+    statistics, sessions = side_by_side(
+        spark,
+        lambda: materialise(crawl.session_statistics(parsed)),
+        lambda: Store.copy_of(spark, input_dir, output_dir, "crawl_runs"),
     )
+    sessions.append_new(statistics, ["crawl_id"], run_stamp(run_time))
+    return statistics.drop("log_count_debug", "log_count_info", "created_at")
 
 
 def daily_ingest_and_score(

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from rentscope.models.features import FEATURES, NUMERIC_FEATURES
 from rentscope.operators import profiling
-from rentscope.operators.listings import flatten, with_walk_score
+from rentscope.operators.keyed import lookup
+from rentscope.operators.listings import first_scores, flatten, with_walk_score
 from rentscope.operators.outliers import PLAUSIBLE_BELOW, SIZE_COLUMNS, below_limits, within_deviations
+from rentscope.operators.walk_score import CATEGORIES
 from rentscope.sources.tables import read_table
 
 NUMERIC_COLUMNS = (*NUMERIC_FEATURES, "price")
@@ -71,6 +73,13 @@ def numeric_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
     return before.unionByName(after)
 
 
+def listing_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Box plots of yearly rent, bedrooms and bathrooms before any cleaning, for choosing outlier limits."""
+    sizes = [F.col(name).cast("double").alias(name) for name in SIZE_COLUMNS]
+    values = _flat(spark, input_dir).unpivot([], sizes, "column_name", "value")
+    return profiling.box_statistics(values, ["column_name"], "value")
+
+
 def outliers_zscore(spark: SparkSession, input_dir: str) -> DataFrame:
     """The listings whose rent is within three standard deviations of the mean, with their z-score."""
     return typical_listings(spark, input_dir).select("record_id", "price", "price_zscore")
@@ -92,6 +101,14 @@ def trend_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return lines.withColumn("r2", F.pow("correlation", 2)).drop("correlation")
 
 
+def amenity_rent_trends(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which amenities go with higher rents: the line and correlation of yearly rent on each category's score."""
+    scores = first_scores(read_table(spark, input_dir, "walk_scores"))
+    scored = lookup(below_limits(_flat(spark, input_dir)), scores, ["id"], "inner")
+    lines = profiling.fit_lines(scored, [(category, "price") for category in CATEGORIES])
+    return lines.withColumnRenamed("x_name", "category").drop("y_name")
+
+
 def typical_listings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flat listings without those whose rent is more than three standard deviations from the mean."""
     return within_deviations(_flat(spark, input_dir))

@@ -18,6 +18,7 @@ from rentscope.scratch import output_folder
 from rentscope.sources import files
 from rentscope.sources.csv_files import read_csv, read_parts, write_parts
 from rentscope.sources.store import Store
+from rentscope.sources.tables import literal_table
 
 SCORED_SIDE = """
     record_id bigint, bedrooms double, bathrooms double, longitude double, latitude double, walk_score double,
@@ -58,3 +59,19 @@ def daily_monitoring_run(
     stored = Store.copy_of(spark, input_dir, output_dir, "model_metrics").append_once(metrics, run_stamp(run_time))
     retrain = F.lit(not alerts(stored).isEmpty()).alias("retrain")
     return stored.select("metric_name", "metric_category", "metric_value", "metric_status", "created_at", retrain)
+
+
+def monitor_and_retrain(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Run the daily monitoring, and put a freshly trained model into service if it raises an alert.
+
+    It returns one row: the alerts' ``reasons`` and the version now served. A run time is trained for at most once.
+    """
+    output_dir = output_folder(spark, output_dir)
+    metrics = daily_monitoring_run(spark, input_dir, output_dir, run_time)
+    reasons = sorted(alert.reason for alert in alerts(metrics).collect())
+    registry = serving_registry(spark, input_dir, output_dir, run_time, retrain=bool(reasons))
+    version = registry.served().model_version
+    verdict = {"run_at": as_utc(run_time), "reasons": ",".join(reasons), "served_version": version}
+    return literal_table(spark, [verdict], "run_at timestamp, reasons string, served_version bigint")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope.operators import drift, quality
-from rentscope.scratch import output_folder
+from rentscope.scratch import materialise, output_folder
+from rentscope.session import side_by_side
 from rentscope.sources.store import Store
 from rentscope.sources.tables import read_table
 
@@ -40,7 +41,12 @@ def approx_column_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def monitor_metric_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the metrics of each saved run that the history lacks, dated by that run, and return them."""
-    history = Store.copy_of(spark, input_dir, output_folder(spark, output_dir), "model_metrics")
-    metrics = quality.metric_rows(read_table(spark, input_dir, "rent_predictions"))
-    return history.append_new(metrics, ["created_at", "metric_name"], "backfilled").select(*metrics.columns)
+    """The metrics of each saved run, dated by that run. Those that the history lacks are appended to it."""
+    output_dir = output_folder(spark, output_dir)
+    metrics, history = side_by_side(
+        spark,
+        lambda: materialise(quality.metric_rows(read_table(spark, input_dir, "rent_predictions"))),
+        lambda: Store.copy_of(spark, input_dir, output_dir, "model_metrics"),
+    )
+    history.append_new(metrics, ["created_at", "metric_name"], "backfilled")
+    return metrics

@@ -45,11 +45,13 @@ def train_and_register_model(
     )
 
 
-def serving_registry(spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime) -> Registry:
-    """The registry to serve from. If no saved rent model is in Staging yet, the daily training runs first."""
+def serving_registry(
+    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, retrain: bool = False
+) -> Registry:
+    """The registry to serve from. The daily training runs first on request, or if no saved model is in Staging."""
     registry = Registry(spark, input_dir, output_dir)
     version = registry.served()
-    if version is None or version.model_path is None:
+    if retrain or version is None or version.model_path is None:
         _register_forest(start_experiment(spark, _EXPERIMENT, input_dir, output_dir, run_time, DEFAULT_SEED), registry)
     return registry
 

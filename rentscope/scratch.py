@@ -1,12 +1,17 @@
 """Scratch space in the cluster's shared checkpoint folder, where results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope.sources import files
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -21,12 +26,26 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """Make an empty folder that is removed when the application ends."""
+    """Make an empty folder that is removed when the application ends, or the enclosing ``short_lived`` block does."""
     path = f"{shared_root(spark)}/rentscope-{uuid4().hex}"
     files.make_temporary_folder(spark, path)
+    _made_in_block.get([]).append(path)
     return path
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that a stream does not pile them up."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for path in made:
+            files.remove_temporary_folder(spark, path)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or scratch space for a trial run."""
     return output_dir or new_folder(spark)

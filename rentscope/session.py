@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -49,5 +50,5 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     """Run steps that do not depend on each other at once, so that one's stragglers leave no cores idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return tuple(future.result() for future in running)

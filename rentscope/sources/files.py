@@ -43,6 +43,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early that this application made with ``make_temporary_folder``. Any other path is left alone."""
+    system, location = _locate(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken."""
     system, destination = _locate(spark, target)

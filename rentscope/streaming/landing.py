@@ -1,12 +1,13 @@
 """Landing folders: reading one as a stream, and replaying a stored table through one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rentscope.functions.basics import total_of
+from rentscope.scratch import short_lived
 from rentscope.sources import files, schemas
 from rentscope.sources.tables import read_table
 
@@ -43,18 +44,23 @@ def each_batch(
     stream: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
     """A writer that passes each micro-batch to ``handle``, with a label that stays the same if the batch is redone."""
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output_dir}/streams/{name}/checkpoint")
-        .foreachBatch(lambda batch, batch_no: handle(batch, f"{name}-{batch_no}"))
-    )
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        with short_lived(batch.sparkSession):
+            handle(batch, f"{name}-{batch_no}")
+
+    checkpoint = f"{output_dir}/streams/{name}/checkpoint"
+    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
 class Replay:
-    """Backfills a streaming job from a stored table, delivered to a landing folder in order of arrival."""
+    """Backfills a streaming job from a stored table, delivered to a landing folder in order of arrival.
+
+    If the job reads only some ``columns``, only those are delivered.
+    """
 
-    def __init__(self, spark: SparkSession, input_dir: str, table: str, folder: str):
-        self._rows, self._order = read_table(spark, input_dir, table), _ARRIVAL_ORDER[table]
+    def __init__(self, spark: SparkSession, input_dir: str, table: str, folder: str, columns: Sequence[str] = ("*",)):
+        self._rows, self._order = read_table(spark, input_dir, table).select(*columns), _ARRIVAL_ORDER[table]
         self._pending, self._landing = f"{folder}/pending", f"{folder}/landing"
         files.make_folder(spark, self._landing)
         self.stream = read_landing(spark, self._landing, table)

@@ -105,7 +105,7 @@ def stream_walk_scores(
 ) -> DataFrame:
     """Replay ``listings`` through ``scoring_writer``, and return the new scores with the rows they came from."""
     output_dir = output_folder(spark, output_dir)
-    replay = Replay(spark, input_dir, "listings", f"{output_dir}/streams/scoring")
+    replay = Replay(spark, input_dir, "listings", f"{output_dir}/streams/scoring", ("record_id", "id", "location"))
     replay.run(scoring_writer(replay.stream, input_dir, output_dir, run_time), deliveries)
     added = Store(spark, output_dir, "walk_scores").read_labelled().where(F.col("label").startswith("scoring-"))
     scored = Store(spark, output_dir, "first_seen", _FIRST_SEEN).read().join(added.select("id", "scores"), "id")

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,9 +18,16 @@ from rentscope.streaming.landing import DELIVERIES, Replay, each_batch
 ANSWERS = "request_id bigint, record_no int, received_at timestamp, prediction double"
 
 
-def prediction_writer(requests: DataFrame, model: PipelineModel, output_dir: str) -> DataStreamWriter:
-    """Append each prediction request to ``answers`` or to ``rejected_requests``, once however often it is delivered."""
-    answers = Store(requests.sparkSession, output_dir, "answers", ANSWERS)
+def prediction_writer(
+    requests: DataFrame, input_dir: str, output_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataStreamWriter:
+    """Append each prediction request to ``answers`` or to ``rejected_requests``, once however often it is delivered.
+
+    The served model is loaded before the stream starts, and answers until the stream is restarted.
+    """
+    spark = requests.sparkSession
+    model = serving_registry(spark, input_dir, output_dir, run_time).load_model()
+    answers = Store(spark, output_dir, "answers", ANSWERS)
 
     def answer(batch: DataFrame, label: str) -> None:
         records = accepted_records(check_and_set_aside(batch, output_dir))
@@ -39,7 +45,6 @@ def stream_predict_requests(
 ) -> DataFrame:
     """Replay ``api_requests`` through ``prediction_writer`` with the served model, and return the answers."""
     output_dir = output_folder(spark, output_dir)
-    model = serving_registry(spark, input_dir, output_dir, run_time).load_model()
     replay = Replay(spark, input_dir, "api_requests", f"{output_dir}/streams/predictions")
-    replay.run(prediction_writer(replay.stream, model, output_dir), deliveries)
+    replay.run(prediction_writer(replay.stream, input_dir, output_dir, run_time), deliveries)
     return Store(spark, output_dir, "answers", ANSWERS).read()

@@ -52,7 +52,8 @@ def stream_daily_new_listings(
 ) -> DataFrame:
     """Replay ``listings`` through ``new_listings_writer``, and return the counts and mean rents."""
     output_dir = output_folder(spark, output_dir)
-    replay = Replay(spark, input_dir, "listings", f"{output_dir}/streams/new_listings")
+    columns = ("record_id", "id", "outcode", "price", "listing_update", "first_visible_date")
+    replay = Replay(spark, input_dir, "listings", f"{output_dir}/streams/new_listings", columns)
     replay.run(new_listings_writer(replay.stream, output_dir), deliveries)
     totals = Store(spark, output_dir, "new_listings", NEW_LISTINGS).read_latest(_DAY_AND_DISTRICT)
     mean_price = F.try_divide("price_total", "priced_count").alias("mean_price")

@@ -52,7 +52,8 @@ def test_only_the_seed_decides(spark, tiny_tables, tmp_path, job):
 
 
 def test_equal_prices_share_one_bin(spark, tmp_path):
-    listings = [{"record_id": key, "id": key, "bedrooms": 1, "bathrooms": 1, "price": {"amount": 9.0}} for key in range(20)]
+    home = {"bedrooms": 1, "bathrooms": 1, "price": {"amount": 9.0}}
+    listings = [home | {"record_id": key, "id": key} for key in range(20)]
     tables = write_tables(tmp_path, listings=listings, walk_scores=[{"score_id": 1, "id": 1}])
     counts = build_training_splits(spark, tables).groupBy("price_bin", "split").count()
     assert sorted(counts.collect()) == [(0, "test", 2), (0, "train", 14), (0, "val", 4)]

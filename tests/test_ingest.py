@@ -99,7 +99,8 @@ def test_a_bad_value_harms_no_other_field_or_hit(spark, tmp_path):
         {"location": {"latitude": "52", "longitude": -1}, "listingUpdate": 3, "commercial": "no", "id": 3},
     ]
     found = parse_search_hits(spark, write_tables(tmp_path, crawl_responses=[search(1, *hits)]))
-    filled = [{name: value for name, value in row.asDict().items() if value is not None} for row in sorted(found.collect())]
+    rows = [row.asDict() for row in sorted(found.collect())]
+    filled = [{name: value for name, value in row.items() if value is not None} for row in rows]
     assert filled == [
         {"response_id": 1, "hit_no": 7, "id": 1, "bathrooms": 1, "frequency": "daily"},
         {"response_id": 1, "hit_no": 8, "id": 2},
@@ -148,12 +149,14 @@ def test_whole_documents_are_appended_once(spark, crawl, output_dir):
 def test_session_statistics_are_appended_once(spark, crawl, output_dir):
     (session,) = crawl_run_stats(spark, crawl, output_dir).collect()
     assert tuple(session)[3:] == (12.5, 11, 10, 110, 5, 3)
-    assert crawl_run_stats(spark, crawl, output_dir).count() == 0
+    assert crawl_run_stats(spark, crawl, output_dir).collect() == [session]
     (stored,) = read_table(spark, output_dir, "crawl_runs").collect()
     assert (stored.created_at, stored.log_count_info, stored.mem_usage_max) == (session.finish_time, 0, None)
 
 
-@pytest.mark.parametrize("stage", ["listings.parquet/batch=00000001", "crawl_runs", "walk_scores.parquet/batch=00000001"])
+@pytest.mark.parametrize(
+    "stage", ["listings.parquet/batch=00000001", "crawl_runs", "walk_scores.parquet/batch=00000001"]
+)
 def test_the_daily_job_resumes_after_a_stop(spark, crawl, output_dir, stage):
     with stopped_before_publishing(stage):
         daily_ingest_and_score(spark, crawl, output_dir)
@@ -163,7 +166,8 @@ def test_the_daily_job_resumes_after_a_stop(spark, crawl, output_dir, stage):
         (3, True, "none", None),
         (6, False, "computed", 3 * 6.67),
     ]
-    assert [read_table(spark, output_dir, name).count() for name in ("listings", "crawl_runs", "walk_scores")] == [4, 1, 3]
+    sizes = {"listings": 4, "crawl_runs": 1, "walk_scores": 3}
+    assert {name: read_table(spark, output_dir, name).count() for name in sizes} == sizes
 
 
 def test_the_next_day_finds_everything_stored(spark, crawl, output_dir):
@@ -189,7 +193,8 @@ def test_sample_crawl_against_a_plain_loop(spark, sample_tables):
     extracted = extract_detail_pages(spark, sample_tables)
     assert sorted(extracted.collect()) == [tuple(row[name] for name in extracted.columns) for row in pages]
 
-    hits = expected(sample_tables, "parse_search_hits").sort_by([("response_id", "descending"), ("hit_no", "descending")])
+    latest_first = [("response_id", "descending"), ("hit_no", "descending")]
+    hits = expected(sample_tables, "parse_search_hits").sort_by(latest_first)
     first_hits = {hit["id"]: hit for hit in hits.to_pylist()}
     first_pages = {row["id"]: row for row in reversed(pages) if row["summary"] is not None}
     stored = query_duckdb(sample_tables, "SELECT id FROM listings")["id"].to_pylist()
@@ -198,7 +203,8 @@ def test_sample_crawl_against_a_plain_loop(spark, sample_tables):
         for key in sorted((first_hits.keys() & first_pages.keys()) - set(stored))
     ]
     ingested = ingest_listings(spark, sample_tables)
-    assert documents and sorted(ingested.collect()) == [tuple(row[name] for name in ingested.columns) for row in documents]
+    assert documents
+    assert sorted(ingested.collect()) == [tuple(row[name] for name in ingested.columns) for row in documents]
 
     streamed = stream_ingest_listings(spark, sample_tables)
     scores = daily_ingest_and_score(spark, sample_tables).where("is_new")

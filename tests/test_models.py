@@ -101,7 +101,8 @@ def test_boosting_stops_fifty_trees_after_its_best_and_saves_that(spark, sample_
 
 
 def test_boosting_that_keeps_improving_ends_at_its_limit(spark):
-    rows = spark.range(2_000).select(F.col("id").alias("record_id"), *(F.rand(at).alias(name) for at, name in enumerate(FEATURES)))
+    features = {name: F.rand(seed) for seed, name in enumerate(FEATURES)}
+    rows = spark.range(2_000).toDF("record_id").withColumns(features)
     rows = rows.selectExpr("*", f"{' + '.join(FEATURES)} AS price", "if(record_id % 4 = 0, 'val', 'train') AS split")
     data = fitting.TrainingData.of(rows)
     boosting = boost_until_stale(data, FEATURES, fitting.boosted_trees(1).setMaxDepth(1), max_rounds=10, patience=4)

@@ -29,7 +29,8 @@ def max_broadcast(request):
 def scatter(seed, size):
     """A town, a dense street in it, one shared spot, the date line, a pole, and open country."""
     lots = random.Random(seed)
-    areas = [(-0.1, 51.5, 0.05), (-0.11, 51.51, 0.0005), (-0.1, 51.5, 0), (180, 10, 0.01), (40, 89.995, 0.004), (0, 0, 80)]
+    town = [(-0.1, 51.5, 0.05), (-0.11, 51.51, 0.0005), (-0.1, 51.5, 0)]
+    areas = [*town, (180, 10, 0.01), (40, 89.995, 0.004), (0, 0, 80)]
     spots = (
         (lon + lots.uniform(-spread, spread), lat + lots.uniform(-spread, spread))
         for lon, lat, spread in lots.choices(areas, k=size)

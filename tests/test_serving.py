@@ -2,7 +2,6 @@
 
 from datetime import UTC, datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from rentscope.clock import DEFAULT_RUN_TIME
@@ -11,7 +10,7 @@ from rentscope.models.fitting import predict
 from rentscope.models.registry import Registry
 from rentscope.operators.requests import accepted_records, check_requests, request_body
 from rentscope.plans.datasets.tables import build_training_splits
-from rentscope.plans.monitoring.daily import daily_monitoring_run, score_monitoring_batches
+from rentscope.plans.monitoring.daily import daily_monitoring_run, monitor_and_retrain, score_monitoring_batches
 from rentscope.plans.monitoring.reports import monitor_metric_rows
 from rentscope.plans.serving.requests import batch_predict_rent, rent_quotes, validate_requests
 from rentscope.sources.tables import read_table
@@ -27,8 +26,14 @@ RECORD_COUNTS = {
     ("category", '{"category": "Cheap", "bedrooms": "many"}'): 1,
 }
 INVALID = [
-    *(("predict", HOME.replace(": 2", f": {bad}")) for bad in ("null", "true", "[2]", '""', '"two"', "NaN", '"NaN"', "1e999")),
-    *(("predict", body) for body in (None, "", "null", f"[{HOME}]", f"{HOME},{HOME}", f"{HOME} x", HOME[:-1], HOME.title())),
+    *(
+        ("predict", HOME.replace(": 2", f": {bad}"))
+        for bad in ("null", "true", "[2]", '""', '"two"', "NaN", '"NaN"', "1e999")
+    ),
+    *(
+        ("predict", body)
+        for body in (None, "", "null", f"[{HOME}]", f"{HOME},{HOME}", f"{HOME} x", HOME[:-1], HOME.title())
+    ),
     *(("batch_predict", f"[{HOME}, {entry}]") for entry in ("{}", "null", "5", f"[{HOME}]", f"5, {HOME}", "")),
     ("batch_predict", HOME),
     ("walk_score", '{"longitude": 1}'),
@@ -39,7 +44,9 @@ INVALID = [
 
 def requests(bodies):
     sent = {"received_at": datetime(2024, 1, 1, tzinfo=UTC)}
-    return [sent | {"request_id": key, "endpoint": endpoint, "body": body} for key, (endpoint, body) in enumerate(bodies)]
+    return [
+        sent | {"request_id": key, "endpoint": endpoint, "body": body} for key, (endpoint, body) in enumerate(bodies)
+    ]
 
 
 def test_requests_are_sorted_into_accepted_and_rejected(spark, tmp_path, output_dir):
@@ -49,7 +56,8 @@ def test_requests_are_sorted_into_accepted_and_rejected(spark, tmp_path, output_
         verdicts = sorted(validate_requests(spark, tables, output_dir).collect())
         found = {body: (row.is_valid, row.record_count) for body, row in zip(bodies, verdicts, strict=True)}
         assert found == {body: (body in RECORD_COUNTS, RECORD_COUNTS.get(body, 0)) for body in bodies}
-    accepted, rejected = (spark.read.parquet(f"{output_dir}/{name}.parquet") for name in ("accepted_records", "rejected_requests"))
+    accepted = spark.read.parquet(f"{output_dir}/accepted_records.parquet")
+    rejected = spark.read.parquet(f"{output_dir}/rejected_requests.parquet")
     assert accepted.where("request_id = 0").select(*FEATURES).collect() == [(2, 1, -1, 52, 33.333)]
     assert [(row.endpoint, row.body) for row in sorted(rejected.collect()) if row.reason] == INVALID
 
@@ -81,7 +89,8 @@ def test_quotes_use_the_computed_score_where_there_is_one(spark, tmp_path, train
     quotes = sorted(rent_quotes(spark, tables, trained_dir).collect())
     assert [quote.walk_score for quote in quotes] == [8.34, 33.333]
 
-    homes = frame(spark, ", ".join(f"{name} double" for name in FEATURES), [(2, 1, -1, 52, 8.34), (2, 1, -1, 520, 33.333)])
+    schema = ", ".join(f"{name} double" for name in FEATURES)
+    homes = frame(spark, schema, [(2, 1, -1, 52, 8.34), (2, 1, -1, 520, 33.333)])
     rents = [row.prediction for row in predict(Registry(spark, tables, trained_dir).load_model(), homes).collect()]
     assert [quote[2:] for quote in quotes] == [(rent, f"£{rent / 12:,.2f} per month") for rent in rents]
 
@@ -105,7 +114,8 @@ def test_both_sides_are_scored_and_their_metrics_stored_once(spark, sample_table
     for _ in range(2):
         metrics = daily_monitoring_run(spark, sample_tables, trained_dir)
         assert_same_rows(metrics.select(wanted.column_names), wanted)
-    assert read_table(spark, trained_dir, "model_metrics").count() == read_table(spark, sample_tables, "model_metrics").count() + 26
+    before, after = (read_table(spark, folder, "model_metrics").count() for folder in (sample_tables, trained_dir))
+    assert after == before + 26
 
     by_name = {row.metric_name: row for row in metrics.collect()}
     drifted = by_name["dataset_drift_binary"].metric_status or by_name["target_drift_detected"].metric_status
@@ -117,5 +127,33 @@ def test_a_day_without_new_listings_has_no_metrics(spark, sample_tables, trained
 
 
 def test_saved_runs_enter_the_history_once(spark, tiny_tables, output_dir):
-    assert monitor_metric_rows(spark, tiny_tables, output_dir).count() > 0
-    assert monitor_metric_rows(spark, tiny_tables, output_dir).count() == 0
+    wanted, older = expected(tiny_tables, "monitor_metric_rows"), read_table(spark, tiny_tables, "model_metrics")
+    for _ in range(2):
+        assert_same_rows(monitor_metric_rows(spark, tiny_tables, output_dir), wanted)
+        assert read_table(spark, output_dir, "model_metrics").count() == older.count() + wanted.num_rows
+
+
+def test_a_new_model_is_trained_only_when_rents_have_moved(spark, tmp_path, output_dir):
+    def monitored(day, factors):
+        """A made-up market that gains 300 homes a day, whose rent is the day's factor times the bedrooms."""
+        homes = [
+            {
+                "record_id": number,
+                "id": number,
+                "bedrooms": number % 3 + 1,
+                "bathrooms": 1,
+                "location": {"latitude": 52.0, "longitude": -1.0},
+                "price": {"amount": factors[number // 300] * (number % 3 + 1)},
+                "extraction_timestamp": (DEFAULT_RUN_TIME + timedelta(days=number // 300)).timestamp(),
+            }
+            for number in range(300 * len(factors))
+        ]
+        score = {"score_id": 1, "scores": {"walk_score": 50.0}}
+        scores = [score | {"id": home["id"], "processing_timestamp": home["extraction_timestamp"]} for home in homes]
+        tables = write_tables(tmp_path / str(day), listings=homes, walk_scores=scores)
+        verdict = monitor_and_retrain(spark, tables, output_dir, DEFAULT_RUN_TIME + timedelta(days=day)).first()
+        return verdict.reasons, verdict.served_version
+
+    assert monitored(0, [5_000]) == ("", 1)
+    assert monitored(1, [5_000, 5_000]) == ("", 1)
+    assert monitored(2, [5_000, 5_000, 9_000]) == monitored(2, [5_000, 5_000, 9_000]) == ("low_r2,target_drift", 2)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rentscope import scratch
 from rentscope.plans.dashboard.word_cloud import category_corpus
 from rentscope.plans.geography.pois import build_poi_table, load_pois
+from rentscope.session import side_by_side
 from rentscope.sources import files
 from rentscope.sources.csv_files import read_outcode_csv, read_parts, write_outcode_csv, write_parts
 from rentscope.sources.geojson import polygon, publish_collections, read_collections
@@ -18,7 +19,8 @@ from rentscope.sources.tables import read_parquet
 from tests.support import assert_same_rows, expected, frame, settings, stopped_before_publishing, write_tables
 
 ENTRIES = "key int, text string"
-AWKWARD_TEXTS = [None, "", " a ", 'say "hi"', '"', "a,b", "a\nb", "a\r\nb\r", "\n", "back\\slash\\", "#x", "null", "é🙂\t ", "a\0b"]
+AWKWARD_TEXTS = [None, "", " a ", 'say "hi"', '"', "a,b", "a\nb", "a\r\nb\r", "\n"]
+AWKWARD_TEXTS += ["back\\slash\\", "#x", "null", "é🙂\t ", "a\0b"]
 AWKWARD_NAMES = ["north", "two words", "a/b", "_hidden", ".dot", "50%25", "a+b*", "Größe", "007", "k=v:1", ""]
 
 
@@ -66,6 +68,15 @@ def test_scratch_space_follows_the_checkpoint_setting(spark, tmp_path):
         files.make_temporary_folder(spark, str(tmp_path))
 
 
+def test_a_block_releases_only_the_scratch_tables_that_it_made(spark, tmp_path):
+    lasting = scratch.new_folder(spark)
+    with scratch.short_lived(spark):
+        made = side_by_side(spark, lambda: scratch.new_folder(spark), lambda: scratch.new_folder(spark))
+        assert all(files.exists(spark, path) for path in made)
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert [files.exists(spark, path) for path in (*made, lasting, str(tmp_path))] == [False, False, True, True]
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

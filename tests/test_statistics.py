@@ -113,14 +113,19 @@ def test_drift_of_a_shift_a_copy_and_a_gap(spark):
         for step in range(2_000)
     ]
     scored = frame(spark, "run_at timestamp, side string, shifted double, same double, missing double", rows)
-    found = {row.column_name: (row.drift_score, row.drifted) for row in drift_by_column(scored, scored.columns[2:]).collect()}
-    assert found == {"shifted": (pytest.approx(300 / np.arange(2_000).std()), True), "same": (0, False), "missing": (None, False)}
+    drift = drift_by_column(scored, scored.columns[2:]).collect()
+    assert {row.column_name: (row.drift_score, row.drifted) for row in drift} == {
+        "shifted": (pytest.approx(300 / np.arange(2_000).std()), True),
+        "same": (0, False),
+        "missing": (None, False),
+    }
     gaps = {row.column_name: row.max_gap for row in sketch_largest_gaps(scored, scored.columns[2:]).collect()}
     assert gaps == pytest.approx({"shifted": 0.15, "same": 0, "missing": None}, abs=0.01)
 
 
 def test_sketched_gaps_are_close(spark, sample_tables):
-    exact = {(row["run_at"], row["column_name"]): row for row in expected(sample_tables, "distribution_gaps").to_pylist()}
+    gaps = expected(sample_tables, "distribution_gaps").to_pylist()
+    exact = {(row["run_at"], row["column_name"]): row for row in gaps}
     sketched = approx_column_drift(spark, sample_tables).toArrow().to_pylist()
     assert len(sketched) == len(exact)
     for row in sketched:
@@ -155,6 +160,7 @@ def test_sketched_words_are_the_frequent_ones(spark, sample_tables):
     counts = expected(sample_tables, "word_counts").to_pandas().set_index(keys).word_count
     totals = counts.groupby("price_category").transform("sum")
     found = approx_top_words(spark, sample_tables).toPandas().set_index(keys)
-    assert set(counts.index[counts >= 0.002 * totals]) <= set(found.index) <= set(counts.index[counts >= 0.001 * totals])
+    needed, allowed = (set(counts.index[counts >= share * totals]) for share in (0.002, 0.001))
+    assert needed <= set(found.index) <= allowed
     assert (found.total_words == totals[found.index]).all()
     assert ((found.estimated_count - counts[found.index]).abs() <= 0.001 * found.total_words).all()

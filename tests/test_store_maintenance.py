@@ -18,7 +18,8 @@ def one_by_one(listings, edits):
     store = {}
     for row in sorted(listings, key=lambda row: row["record_id"]):
         store.setdefault(row["id"], {name: (row | (row["price"] or {})).get(name) for name in EDITABLE})
-    for edit in sorted({edit["edit_id"]: edit for edit in edits}.values(), key=lambda row: (row["edited_at"], row["edit_id"])):
+    distinct = {edit["edit_id"]: edit for edit in edits}.values()
+    for edit in sorted(distinct, key=lambda row: (row["edited_at"], row["edit_id"])):
         values = {name: edit[name] for name in EDITABLE}
         if edit["op"] == "insert":
             store.setdefault(edit["id"], values)
@@ -79,7 +80,8 @@ def test_an_update_keeps_the_rest_of_a_document_and_a_new_insert_does_not(spark)
     edits = [{"edit_id": number, "id": key, "op": op, "edited_at": START, "amount": 5.0} for number, (key, op) in steps]
     merged = apply_edits(listings, table(spark, "listing_edits", edits), first_record_id=3)
     updated, inserted = (find_listing(merged, key).first() for key in (1, 2))
-    assert (updated.record_id, updated.summary, updated.price.amount, updated.price.currency_code) == (1, "old", 5, "GBP")
+    assert (updated.record_id, updated.summary) == (1, "old")
+    assert (updated.price.amount, updated.price.currency_code) == (5, "GBP")
     assert (inserted.record_id, inserted.summary, inserted.price.currency_code) == (5, None, None)
 
 

@@ -28,7 +28,8 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, tiny_tabl
         return landing.each_batch(stream, folder, stream_name, handle_and_stop)
 
     job = getattr(module, name)
-    with patch.object(module, "each_batch", stopping_after_the_second_batch), pytest.raises(Exception, match="on purpose"):
+    stopping = patch.object(module, "each_batch", stopping_after_the_second_batch)
+    with stopping, pytest.raises(Exception, match="on purpose"):
         job(spark, tiny_tables, output_dir, deliveries=5)
     assert_same_rows(job(spark, tiny_tables, output_dir), expected(tiny_tables, name))
 
@@ -48,7 +49,8 @@ def test_a_running_stream_updates_its_table_as_files_land(spark, tmp_path, outpu
     store = Store(spark, output_dir, "new_listings", totals.NEW_LISTINGS)
     try:
         for number, (key, day, count) in enumerate([(1, "2099-01-01", 1), (2, "1999-01-01", 2), (1, "2024-01-01", 2)]):
-            row = {"record_id": number, "id": key, "first_visible_date": day, "listing_update": {"update_reason": "new"}}
+            row = {"record_id": number, "id": key, "first_visible_date": day}
+            row["listing_update"] = {"update_reason": "new"}
             table(spark, "listings", [row]).write.parquet(str(tmp_path / str(number)))
             (tmp_path / str(number)).rename(folder / str(number))
             while not store.has_batch(f"new_listings-{number}"):

@@ -26,7 +26,8 @@ def fitted_by_trying_every_split(grower, bins, weight, mean, depth=0):
     def leaf(chosen):
         total = (weight * mean)[chosen].sum()
         shrunk = np.sign(total) * max(abs(total) - grower.l1_penalty, 0)
-        return shrunk / (weight[chosen].sum() + grower.l2_penalty), shrunk**2 / (weight[chosen].sum() + grower.l2_penalty)
+        size = weight[chosen].sum() + grower.l2_penalty
+        return shrunk / size, shrunk**2 / size
 
     value, merit = leaf(weight > 0)
     sides = [feature <= cut for feature in bins for cut in np.unique(feature)[:-1]]
@@ -57,7 +58,8 @@ def test_cutting_a_tree_back_equals_growing_it_smaller(cells, max_depth, min_spl
 
 
 def test_the_histogram_stays_within_its_bound_and_counts_every_row(spark):
-    rows = spark.range(20_000).selectExpr("rand(1) AS x", "rand(2) AS y", "rand(3) * 100 AS price", "int(id % 2) AS fold")
+    columns = ("rand(1) AS x", "rand(2) AS y", "rand(3) * 100 AS price", "int(id % 2) AS fold")
+    rows = spark.range(20_000).selectExpr(*columns)
     found = joint_histogram(rows, ["x", "y"], max_cells=1_000).cells.toPandas()
     assert 250 < len(found) <= 1_000 and found.weight.sum() == 20_000
     squares = (found.scatter + found.weight * found["mean"] ** 2).sum()
