@@ -11,23 +11,7 @@ from rentscope.functions.basics import aliased
 from rentscope.functions.geometry import hexagon, hexagon_centre
 from rentscope.functions.rent import monthly_price
 from rentscope.operators.listings import clean, with_walk_score
-
-EXTRACT_COLUMNS = (
-    "record_id",
-    "id",
-    "bedrooms",
-    "bathrooms",
-    "price",
-    "longitude",
-    "latitude",
-    "price_category",
-    "update_reason",
-    "first_visible",
-    "summary",
-    "feature_list",
-    "listing_text",
-    "walk_score",
-)
+from rentscope.sources import schemas
 
 
 class RentRange(NamedTuple):
@@ -39,7 +23,7 @@ class RentRange(NamedTuple):
 
 def build_extract(listings: DataFrame, walk_scores: DataFrame) -> DataFrame:
     """Cleaned listings with their yearly rent, price category, text and walk score."""
-    return with_walk_score(clean(listings), walk_scores).select(*EXTRACT_COLUMNS)
+    return with_walk_score(clean(listings), walk_scores).select(*schemas.parsed(schemas.DASHBOARD_EXTRACT).names)
 
 
 def full_rent_range(rows: DataFrame) -> RentRange:

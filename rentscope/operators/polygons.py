@@ -11,6 +11,7 @@ from rentscope.functions.basics import evaluate_once
 from rentscope.functions.geometry import finite_vertices
 from rentscope.operators.keyed import lookup
 from rentscope.scratch import materialise
+from rentscope.session import side_by_side
 
 BOROUGH_LEVEL = 8
 
@@ -35,14 +36,17 @@ def containing_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
         .withColumn("cell_x", F.explode(F.sequence(_cell(F.col("west")), _cell(F.col("east")))))
         .withColumn("cell_y", F.explode(F.sequence(_cell(F.col("south")), _cell(F.col("north")))))
     )
+    by_cell, by_band = side_by_side(
+        points.sparkSession, lambda: materialise(cells), lambda: materialise(_edges_by_band(shapes))
+    )
     x, y = F.col("longitude"), F.col("latitude")
     return (
         points.where(x.isNotNull() & y.isNotNull())
         .withColumns({"cell_x": _cell(x), "cell_y": _cell(y)})
-        .join(materialise(cells), ["cell_x", "cell_y"])
+        .join(by_cell, ["cell_x", "cell_y"])
         .where(x.between(F.col("west"), F.col("east")) & y.between(F.col("south"), F.col("north")))
         .withColumn("band", _band(y))
-        .join(materialise(_edges_by_band(shapes)), ["shape_no", "band"])
+        .join(by_band, ["shape_no", "band"])
         .where(_is_inside(x, y, F.col("edges")))
         .select(*points.columns, "boundary_id")
     )

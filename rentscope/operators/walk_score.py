@@ -10,7 +10,6 @@ from rentscope.functions.basics import stack_rows, total_of
 from rentscope.functions.geometry import EARTH_RADIUS_M
 from rentscope.operators.keyed import lookup
 from rentscope.operators.neighbours import Axes, Nearest, PlaceIndex
-from rentscope.scratch import materialise
 
 Weights = Mapping[str, tuple[float, ...]]
 
@@ -86,7 +85,7 @@ def estimate_walk_scores(
     number of listings. Amenities beyond the default reach would add less than 0.06 points in all.
     """
     steps = (F.floor(F.radians(name) * (EARTH_RADIUS_M / plot_m)).alias(name) for name in ("longitude", "latitude"))
-    plotted = materialise(points.withColumn("plot", F.struct(*steps)))
+    plotted = points.withColumn("plot", F.struct(*steps))
     plots = plotted.groupBy("plot").agg(F.avg("longitude").alias("longitude"), F.avg("latitude").alias("latitude"))
     scores = WalkScorer(pois, reach_m=reach_m).score(plots).select("plot", "walk_score")
     return lookup(plotted, scores, ["plot"]).drop("plot")

@@ -1,13 +1,17 @@
 """What the crawler should fetch next. Nothing here touches the network."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.clock import DEFAULT_RUN_TIME
 from rentscope.operators import crawl
 from rentscope.scratch import output_folder
 from rentscope.session import use_all_cores
 from rentscope.sources import files
 from rentscope.sources.csv_files import read_outcode_csv, write_outcode_csv
+from rentscope.sources.runs import run_folder
 from rentscope.sources.store import Store
 from rentscope.sources.tables import read_table
 
@@ -22,7 +26,11 @@ def resolve_outcodes(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def search_request_plan(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, outcode_csv: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    outcode_csv: str | None = None,
 ) -> DataFrame:
     """The search address of every district and result page.
 
@@ -30,7 +38,7 @@ def search_request_plan(
     """
     if outcode_csv is None:
         outcodes = read_table(spark, input_dir, "outcodes")
-        outcode_csv = f"{output_folder(spark, output_dir)}/outcodes.csv"
+        outcode_csv = run_folder(output_folder(spark, output_dir), "outcode_csv", run_time)
         files.publish(spark, outcode_csv, lambda staging: write_outcode_csv(outcodes, staging))
     return crawl.plan_search_requests(read_outcode_csv(spark, outcode_csv))
 

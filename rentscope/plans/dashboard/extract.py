@@ -4,10 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentscope.clock import DEFAULT_RUN_TIME, run_stamp
+from rentscope.clock import DEFAULT_RUN_TIME
 from rentscope.operators.dashboards import build_extract
+from rentscope.operators.listings import clean
 from rentscope.scratch import output_folder
-from rentscope.sources.tables import publish_parquet, read_required_table, read_table
+from rentscope.sources import schemas
+from rentscope.sources.runs import newest_run, run_folder
+from rentscope.sources.tables import publish_parquet, read_parquet, read_required_table, read_table
 
 
 def dashboard_extract(
@@ -15,10 +18,19 @@ def dashboard_extract(
 ) -> DataFrame:
     """Write the cleaned, priced and scored listings to ``dashboard/<run time>``, and return them as read back."""
     listings, walk_scores = (read_required_table(spark, input_dir, name) for name in ("listings", "walk_scores"))
-    folder = f"{output_folder(spark, output_dir)}/dashboard/{run_stamp(run_time)}"
+    folder = run_folder(output_folder(spark, output_dir), "dashboard", run_time)
     return publish_parquet(build_extract(listings, walk_scores), folder)
 
 
 def extract_rows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The rows of the extract, computed from the stores without being written."""
+    """What the pages show: the folder's newest extract or, without one, the same rows computed from its stores."""
+    if saved := newest_run(spark, input_dir, "dashboard"):
+        return read_parquet(spark, schemas.DASHBOARD_EXTRACT, saved)
     return build_extract(read_table(spark, input_dir, "listings"), read_table(spark, input_dir, "walk_scores"))
+
+
+def unscored_extract_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The extract's rows for pages that show no walk score, and so need no table of scores."""
+    saved = newest_run(spark, input_dir, "dashboard")
+    rows = extract_rows(spark, input_dir) if saved else clean(read_table(spark, input_dir, "listings"))
+    return rows.select(*(name for name in schemas.parsed(schemas.DASHBOARD_EXTRACT).names if name != "walk_score"))

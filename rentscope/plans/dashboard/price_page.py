@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.functions.rent import monthly_price
 from rentscope.operators.dashboards import RentRange, by_hexagon, in_rent_range, with_colour_value
-from rentscope.operators.listings import clean
 from rentscope.operators.profiling import QUARTILES, box_statistics
-from rentscope.sources.tables import read_table
+from rentscope.plans.dashboard.extract import unscored_extract_rows
 
 
 def price_page_averages(spark: SparkSession, input_dir: str, rent_range: RentRange | None = None) -> DataFrame:
@@ -45,9 +45,10 @@ def hex_mean_rent(
 
 def price_colour_scale(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each listing's position and its colour on the price map, from 0 for no rent to 255 for the highest."""
-    rows = clean(read_table(spark, input_dir, "listings")).select("record_id", "longitude", "latitude", "monthly_price")
+    rent = monthly_price(F.col("price")).alias("monthly_price")
+    rows = unscored_extract_rows(spark, input_dir).select("record_id", "longitude", "latitude", rent)
     return with_colour_value(rows, "monthly_price")
 
 
 def _in_range(spark: SparkSession, input_dir: str, rent_range: RentRange | None) -> DataFrame:
-    return in_rent_range(clean(read_table(spark, input_dir, "listings")), rent_range)
+    return in_rent_range(unscored_extract_rows(spark, input_dir), rent_range)

@@ -1,15 +1,18 @@
 """The word cloud page: what listings of each price category say."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.clock import DEFAULT_RUN_TIME
 from rentscope.functions.text import parse_stop_words
-from rentscope.operators.listings import clean
 from rentscope.operators.words import corpus_sizes, frequent_words, top_words, words_of
+from rentscope.plans.dashboard.extract import unscored_extract_rows
 from rentscope.scratch import output_folder
 from rentscope.session import use_all_cores
 from rentscope.sources import files
-from rentscope.sources.tables import read_table
+from rentscope.sources.runs import run_folder
 
 DEFAULT_STOP_WORDS = "The, and ,A,of,to,in,one"
 
@@ -27,7 +30,9 @@ def approx_top_words(spark: SparkSession, input_dir: str, stop_words: str = DEFA
     return frequent_words(words, "price_category")
 
 
-def category_corpus(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def category_corpus(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Write each price category's texts into its own folder, and return the size of each corpus.
 
     A space follows every text, so a folder's files in order of name are the corpus in order of ``record_id``.
@@ -35,10 +40,10 @@ def category_corpus(spark: SparkSession, input_dir: str, output_dir: str | None
     texts, order = _texts(spark, input_dir), ("price_category", "record_id")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = ordered.drop("record_id").write.partitionBy("price_category").option("lineSep", " ")
-    files.publish(spark, f"{output_folder(spark, output_dir)}/corpus", writer.text)
+    files.publish(spark, run_folder(output_folder(spark, output_dir), "corpus", run_time), writer.text)
     return corpus_sizes(use_all_cores(texts), "price_category")
 
 
 def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
-    described = clean(read_table(spark, input_dir, "listings")).where(F.col("summary").isNotNull())
+    described = unscored_extract_rows(spark, input_dir).where(F.col("summary").isNotNull())
     return described.select("price_category", "record_id", "listing_text")

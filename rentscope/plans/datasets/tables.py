@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.clock import DEFAULT_RUN_TIME, run_stamp
+from rentscope.clock import DEFAULT_RUN_TIME
 from rentscope.operators import datasets
 from rentscope.operators.listings import first_records, first_scores, flatten
 from rentscope.operators.splits import DEFAULT_SEED
@@ -13,6 +13,7 @@ from rentscope.operators.words import tfidf
 from rentscope.scratch import output_folder
 from rentscope.sources import files
 from rentscope.sources.csv_files import read_parts, write_parts
+from rentscope.sources.runs import run_folder
 from rentscope.sources.tables import read_required_table, read_table
 
 
@@ -46,7 +47,7 @@ def listing_tfidf(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def splits_folder(output_dir: str, run_time: datetime) -> str:
     """Where a run keeps its ``train.csv``, ``val.csv`` and ``test.csv``."""
-    return f"{output_dir}/data/{run_stamp(run_time)}"
+    return run_folder(output_dir, "data", run_time)
 
 
 def build_training_splits(
@@ -76,6 +77,6 @@ def build_rich_dataset(
     """Write the wide research dataset, with text, flags and all category scores, and return it as read back."""
     listings, walk_scores = (read_table(spark, input_dir, name) for name in ("listings", "walk_scores"))
     rows = datasets.research_table(listings, walk_scores, seed)
-    folder = f"{output_folder(spark, output_dir)}/research/{run_stamp(run_time)}"
+    folder = run_folder(output_folder(spark, output_dir), "research", run_time)
     files.publish(spark, folder, lambda staging: write_parts(rows, staging))
     return read_parts(spark, folder, rows.drop("split").schema)

@@ -1,17 +1,23 @@
 """Boundaries for the maps, and the listings within them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.clock import DEFAULT_RUN_TIME
 from rentscope.operators.listings import flatten
 from rentscope.operators.polygons import assign_boroughs, summarise_boroughs
 from rentscope.plans.dashboard.extract import extract_rows
 from rentscope.scratch import output_folder
 from rentscope.sources.geojson import polygon, publish_collections
+from rentscope.sources.runs import run_folder
 from rentscope.sources.tables import read_table
 
 
-def export_boundaries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_boundaries(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Write each region's boundaries as ``<region>.geojson``, and return the size and extent of what was written."""
     features = read_table(spark, input_dir, "boundaries").select(
         F.col("region_file").alias("collection"),
@@ -20,7 +26,7 @@ def export_boundaries(spark: SparkSession, input_dir: str, output_dir: str | Non
         "admin_level",
         polygon(F.col("rings")).alias("geometry"),
     )
-    written = publish_collections(features, f"{output_folder(spark, output_dir)}/boundaries")
+    written = publish_collections(features, run_folder(output_folder(spark, output_dir), "boundaries", run_time))
     rings = F.col("geometry.coordinates")
     lons, lats = F.transform(F.flatten(rings), lambda at: at[0]), F.transform(F.flatten(rings), lambda at: at[1])
     return written.select(
@@ -43,9 +49,11 @@ def listing_boroughs(spark: SparkSession, input_dir: str) -> DataFrame:
     return assign_boroughs(listings, read_table(spark, input_dir, "boundaries"))
 
 
-def borough_stats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def borough_stats(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Listings, mean rent and mean walk score per borough, also written as GeoJSON for the walk-score map."""
     boroughs = summarise_boroughs(extract_rows(spark, input_dir), read_table(spark, input_dir, "boundaries"))
     features = boroughs.withColumns({"collection": F.lit("boroughs"), "geometry": polygon(F.col("rings"))})
-    written = publish_collections(features.drop("rings"), f"{output_folder(spark, output_dir)}/borough_map")
-    return written.drop("collection", "geometry")
+    folder = run_folder(output_folder(spark, output_dir), "borough_map", run_time)
+    return publish_collections(features.drop("rings"), folder).drop("collection", "geometry")

@@ -1,26 +1,32 @@
 """The table of points of interest (POIs), built from regional map extracts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rentscope.clock import DEFAULT_RUN_TIME
 from rentscope.operators.pois import points_of_interest, wanted_features
 from rentscope.scratch import output_folder
-from rentscope.sources import files
-from rentscope.sources.tables import publish_parquet, read_table, table_path
+from rentscope.sources import schemas
+from rentscope.sources.runs import newest_run, run_folder
+from rentscope.sources.tables import publish_parquet, read_parquet, read_table
 
 
-def build_poi_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_poi_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Turn the map features into categorised points, keeping the raw and the processed rows of each region."""
     output_dir = output_folder(spark, output_dir)
-    features = wanted_features(read_table(spark, input_dir, "map_features"))
-    raw = _publish_by_region(features.hint("rebalance", "region_file"), f"{output_dir}/regions/raw")
-    processed = _publish_by_region(points_of_interest(raw), f"{output_dir}/regions/processed")
-    return publish_parquet(processed, table_path(output_dir, "pois"))
+    features = wanted_features(read_table(spark, input_dir, "map_features")).hint("rebalance", "region_file")
+    raw = _publish_by_region(features, run_folder(output_dir, "regional_features", run_time))
+    processed = _publish_by_region(points_of_interest(raw), run_folder(output_dir, "regional_pois", run_time))
+    return publish_parquet(processed, run_folder(output_dir, "pois", run_time))
 
 
 def load_pois(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The folder's POI table if it has been built, and otherwise the POIs of its map features."""
-    if files.exists(spark, table_path(input_dir, "pois")):
-        return read_table(spark, input_dir, "pois")
+    """The newest POI table that was built into the folder or, without one, the POIs of its map features."""
+    if built := newest_run(spark, input_dir, "pois"):
+        return read_parquet(spark, schemas.POIS, built)
     return points_of_interest(read_table(spark, input_dir, "map_features"))
 
 

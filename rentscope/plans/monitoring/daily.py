@@ -17,6 +17,7 @@ from rentscope.plans.training.daily import serving_registry
 from rentscope.scratch import output_folder
 from rentscope.sources import files
 from rentscope.sources.csv_files import read_csv, read_parts, write_parts
+from rentscope.sources.runs import run_folder
 from rentscope.sources.store import Store
 from rentscope.sources.tables import literal_table
 
@@ -41,7 +42,7 @@ def score_monitoring_batches(
         )
         write_parts(predict(registry.load_model(), rows), staging, "side", SIDES)
 
-    folder = files.publish(spark, f"{output_dir}/predictions/{run_stamp(run_time)}", write)
+    folder = files.publish(spark, run_folder(output_dir, "predictions", run_time), write)
     scored = read_parts(spark, folder, SCORED_SIDE, "side", SIDES)
     return scored.select("side", *scored.drop("side").columns)
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.clock import DEFAULT_RUN_TIME, run_stamp
+from rentscope.clock import DEFAULT_RUN_TIME
 from rentscope.functions.rent import quote_text
 from rentscope.models.features import FEATURES, NUMERIC_FEATURES
 from rentscope.models.fitting import predict
@@ -21,6 +21,7 @@ from rentscope.operators.walk_score import WalkScorer
 from rentscope.plans.geography.pois import load_pois
 from rentscope.plans.training.daily import serving_registry
 from rentscope.scratch import materialise, output_folder
+from rentscope.sources.runs import run_folder
 from rentscope.sources.store import Store
 from rentscope.sources.tables import publish_parquet, read_table
 
@@ -46,7 +47,7 @@ def batch_predict_rent(
     output_dir = output_folder(spark, output_dir)
     model = serving_registry(spark, input_dir, output_dir, run_time).load_model()
     records = _records(spark, input_dir, output_dir, PREDICTION_ENDPOINTS).select("request_id", "record_no", *FEATURES)
-    return publish_parquet(predict(model, records), f"{output_dir}/answers/{run_stamp(run_time)}")
+    return publish_parquet(predict(model, records), run_folder(output_dir, "answers", run_time))
 
 
 def walk_score_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

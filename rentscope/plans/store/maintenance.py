@@ -10,8 +10,10 @@ from rentscope.operators.edits import apply_edits, editable_fields, unknown_edit
 from rentscope.operators.keyed import absent_from, next_key
 from rentscope.operators.listings import first_records
 from rentscope.scratch import materialise, output_folder
+from rentscope.session import side_by_side
 from rentscope.sources import schemas
 from rentscope.sources.json_documents import read_listing_documents
+from rentscope.sources.runs import run_folder
 from rentscope.sources.store import Store
 from rentscope.sources.tables import publish_parquet, read_table, table_path
 
@@ -60,11 +62,15 @@ def apply_listing_edits(
 
     The old store is left as it is and the new one appears all at once, so a retry applies no edit twice.
     """
-    output_dir, stamp = output_folder(spark, output_dir), run_stamp(run_time)
+    output_dir = output_folder(spark, output_dir)
     listings, edits = read_table(spark, input_dir, "listings"), read_table(spark, input_dir, "listing_edits")
-    set_aside_unknown_edits(edits, output_dir, stamp)
-    merged = apply_edits(listings, edits, next_key(listings, "record_id"))
-    return editable_fields(publish_parquet(merged, table_path(f"{output_dir}/edited/{stamp}", "listings")))
+    new_store = table_path(run_folder(output_dir, "edited", run_time), "listings")
+    merged, _ = side_by_side(
+        spark,
+        lambda: publish_parquet(apply_edits(listings, edits, next_key(listings, "record_id")), new_store),
+        lambda: set_aside_unknown_edits(edits, output_dir, run_stamp(run_time)),
+    )
+    return editable_fields(merged)
 
 
 def set_aside_unknown_edits(edits: DataFrame, output_dir: str, label: str) -> None:

@@ -34,7 +34,7 @@ def train_and_register_model(
     registry = Registry(spark, input_dir, experiment.output_dir)
     _register_forest(experiment, registry)
     version, saved = registry.registered(experiment), PipelineModel.load(experiment.model_path(_RUN))
-    return saved.transform(experiment.splits.dropna()).select(
+    return saved.transform(experiment.data.rows).select(
         "record_id",
         "split",
         "price",

@@ -31,7 +31,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read CSV by position. Files without text columns hold one row per line, so they can be split among tasks."""
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    declared = schemas.parsed(schema)
     texts = [field.name for field in declared if isinstance(field.dataType, StringType)]
     reader = spark.read.schema(declared).options(**_DIALECT)
     rows = reader.csv(path, multiLine=bool(texts), emptyValue=_EMPTY_TEXT, mode="FAILFAST")

@@ -1,5 +1,9 @@
 """The declared schema of every table. Nothing in the library infers one."""
 
+from functools import cache
+
+from pyspark.sql.types import StructType
+
 LISTINGS = """
     record_id bigint, id bigint, outcode string, bedrooms int, bathrooms int, summary string,
     feature_list array<string>, display_address string, property_sub_type string,
@@ -56,6 +60,12 @@ BOUNDARIES = """
     rings array<array<struct<lon: double, lat: double>>>
 """
 
+DASHBOARD_EXTRACT = """
+    record_id bigint, id bigint, bedrooms int, bathrooms int, price double, longitude double, latitude double,
+    price_category string, update_reason string, first_visible timestamp, summary string,
+    feature_list array<string>, listing_text string, walk_score int
+"""
+
 RENT_PREDICTIONS = """
     run_at timestamp, side string, row_no bigint, bedrooms double, bathrooms double,
     longitude double, latitude double, walk_score double, prediction double, target double
@@ -84,7 +94,6 @@ BY_TABLE = {
     "crawl_runs": CRAWL_RUNS,
     "outcodes": OUTCODES,
     "map_features": MAP_FEATURES,
-    "pois": POIS,
     "boundaries": BOUNDARIES,
     "rent_predictions": RENT_PREDICTIONS,
     "api_requests": API_REQUESTS,
@@ -92,3 +101,13 @@ BY_TABLE = {
     "model_runs": MODEL_RUNS,
     "embeddings": EMBEDDINGS,
 }
+
+
+def parsed(schema: str | StructType) -> StructType:
+    """A schema that may be given as text. The result is shared, so callers must not change it."""
+    return _from_text(schema) if isinstance(schema, str) else schema
+
+
+@cache
+def _from_text(schema: str) -> StructType:
+    return StructType.fromDDL(schema)

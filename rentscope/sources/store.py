@@ -22,10 +22,9 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str | StructType | None = None):
-        declared = schema or schemas.BY_TABLE[name]
         self.spark = spark
         self.path = table_path(folder, name)
-        self.schema = StructType.fromDDL(declared) if isinstance(declared, str) else declared.toNullable()
+        self.schema = schemas.parsed(schema or schemas.BY_TABLE[name]).toNullable()
 
     @classmethod
     def copy_of(cls, spark: SparkSession, input_dir: str, output_dir: str, name: str) -> "Store":

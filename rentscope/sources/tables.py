@@ -2,7 +2,6 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,7 +15,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, schema: str | StructType, *paths: str) -> DataFrame:
     """Exactly the declared columns of some Parquet paths, matched by name. A column that a file lacks is null."""
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    declared = schemas.parsed(schema)
     rows = spark.read.schema(declared).parquet(*paths)
     return rows if rows.columns == declared.names else rows.select(*declared.names)
 
@@ -43,11 +42,13 @@ def publish_parquet(rows: DataFrame, path: str, partition_by: tuple[str, ...] =
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema`` in its order and types. Those that ``rows`` lacks are null."""
-    missing = {name: F.lit(None) for name in schema.names if name not in rows.columns}
-    return rows.withColumns(missing).select([F.col(field.name).cast(field.dataType) for field in schema])
+    sources = {name: name if name in rows.columns else "NULL" for name in schema.names}
+    return rows.selectExpr(
+        *(f"CAST({sources[field.name]} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    )
 
 
 def literal_table(spark: SparkSession, rows: list[dict], schema: str | StructType) -> DataFrame:
     """A few rows of settings or log entries as a DataFrame."""
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    declared = schemas.parsed(schema)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)

@@ -45,7 +45,7 @@ def ingest_writer(
 
         def keep_first(name: str, halves: DataFrame) -> Store:
             waiting = Store(spark, output_dir, name, halves.schema)
-            waiting.append_new(absent_from(halves, stored, ["id"]), ["id"], label)
+            waiting.append(absent_from(halves, stored.select("id").union(waiting.read().select("id")), ["id"]), label)
             return waiting
 
         hits, pages = side_by_side(

@@ -1,13 +1,18 @@
 """Random splits and samples: their rows, their shares, and that only the seed decides them."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from rentscope.cli import main
+from rentscope.clock import DEFAULT_RUN_TIME
 from rentscope.operators.splits import quantile_edges, stratified_folds
 from rentscope.plans.dashboard.extract import dashboard_extract
+from rentscope.plans.dashboard.landing_page import landing_page_counts
+from rentscope.plans.dashboard.price_page import price_colour_scale
+from rentscope.plans.dashboard.word_cloud import word_frequencies
 from rentscope.plans.datasets.tables import baseline_dataset, build_rich_dataset, build_training_splits
 from rentscope.plans.images.photos import sample_listing_images
 from rentscope.sources.tables import read_table
@@ -94,3 +99,10 @@ def test_retries_from_the_command_line_leave_one_extract(spark, tiny_tables, out
     (folder,) = Path(output_dir, "dashboard").glob("2*")
     assert folder.name == "2024-07-02-03-05-06"
     assert_same_rows(spark.read.parquet(str(folder)), expected(tiny_tables, "dashboard_extract"))
+
+
+def test_pages_show_the_newest_saved_extract(spark, tiny_tables, sample_tables, output_dir):
+    dashboard_extract(spark, tiny_tables, output_dir)
+    dashboard_extract(spark, sample_tables, output_dir, DEFAULT_RUN_TIME - timedelta(days=1))
+    for page in (landing_page_counts, price_colour_scale, word_frequencies):
+        assert_same_rows(page(spark, output_dir), expected(tiny_tables, page.__name__))

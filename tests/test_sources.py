@@ -127,5 +127,5 @@ def test_corpus_files_join_up_in_record_order(spark, tiny_tables, output_dir):
         category_corpus(spark, tiny_tables, output_dir)
     listings = expected(tiny_tables, "cleaned_listings").to_pandas().sort_values("record_id")
     for category, texts in listings.groupby("price_category").listing_text:
-        pieces = sorted(Path(output_dir, "corpus", f"price_category={category}").glob("part-*"))
+        pieces = sorted(Path(output_dir, "corpus/2024-07-01-00-00-00", f"price_category={category}").glob("part-*"))
         assert b"".join(piece.read_bytes() for piece in pieces).decode() == " ".join(texts.dropna()) + " "
