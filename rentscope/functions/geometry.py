@@ -49,15 +49,15 @@ def centroid(geom_type: Column, vertices: Column) -> Column:
         lon, lat = first.lon + F.degrees(x), F.degrees(F.atan(F.sinh(_mercator_y(first.lat) + y)))
         return F.when(sums.length > 0, F.struct(lon.alias("lon"), lat.alias("lat"))).otherwise(first)
 
-    # Measuring from the first vertex keeps the area of a small building from drowning in rounding errors.
-    path = F.transform(
-        F.when(is_polygon, F.array_append(vertices, first)).otherwise(vertices),
-        lambda vertex: F.struct(
-            F.radians(vertex.lon - first.lon).alias("x"), (_mercator_y(vertex.lat) - _mercator_y(first.lat)).alias("y")
-        ),
-    )
-    has_extent = is_polygon | (geom_type == "LineString")
-    return F.when(has_extent, evaluate_once(evaluate_once(path, _path_moments), centre)).otherwise(first)
+    def path_from(origin_y: Column) -> Column:
+        """Measuring from the first vertex keeps the area of a small building from drowning in rounding errors."""
+        return F.transform(
+            F.when(is_polygon, F.array_append(vertices, first)).otherwise(vertices),
+            lambda at: F.struct(F.radians(at.lon - first.lon).alias("x"), (_mercator_y(at.lat) - origin_y).alias("y")),
+        )
+
+    sums = evaluate_once(evaluate_once(_mercator_y(first.lat), path_from), _path_moments)
+    return F.when(is_polygon | (geom_type == "LineString"), evaluate_once(sums, centre)).otherwise(first)
 
 
 def hexagon(longitude: Column, latitude: Column, radius_m: float) -> tuple[Column, Column]:

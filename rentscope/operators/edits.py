@@ -42,7 +42,8 @@ def apply_edits(listings: DataFrame, edits: DataFrame, first_record_id: int) ->
         moment.alias("created"),
     )
     never_deleted, created = F.col("deleted").isNull(), F.col("created")
-    lasting = lookup(inserts, history, ["id"]).where(never_deleted | (created > F.col("deleted")))
+    dated = lookup(inserts.distinct(), history, ["id"], salt_by="record_id")
+    lasting = dated.where(never_deleted | (created > F.col("deleted")))
     candidates = listings.unionByName(lasting.select(*inserts.columns), allowMissingColumns=True)
 
     # Whole documents are shuffled only here; the join after it finds them partitioned by id already.

@@ -1,14 +1,17 @@
 """Deduplication and joins by key that stay parallel when one key holds much of the table."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.session import estimated_bytes
+from rentscope.session import fits_broadcast, shuffle_partitions
 
-# Up to this size Spark broadcasts a side of a join, unless it is told otherwise.
-_SMALL_BYTES = 10 * 2**20
+_MAX_HOT_KEYS = 1_000
+
+# A hot key is cut into pieces this many times smaller than a partition, so that hashing spreads them evenly.
+_PIECES_PER_PARTITION = 16
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -24,17 +27,20 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> D
     return _one_per_key(rows, keys, order, F.max_by)
 
 
-def lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], salt_by: str, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a table with one row per key.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and a side that
-    was just grouped by the key does not. Joining on the key's hash as well gives that side a shuffle of its own.
+    Unless that table is small enough to broadcast, the hot keys are salted: their rows are cut into pieces by
+    ``salt_by``, a column that tells them apart, and each piece gets its own copy of the row to be looked up.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("key_hash", key_hash).join(
-        unique.withColumn("key_hash", key_hash), [*keys, "key_hash"], how
-    )
-    return joined.drop("key_hash")
+    hot = {} if fits_broadcast(unique) else _pieces_of_hot_keys(rows, keys)
+    if not hot:
+        return rows.join(unique, list(keys), how)
+    by_hash = F.create_map(*(F.lit(number).cast("bigint") for entry in hot.items() for number in entry))
+    pieces = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), pieces))
+    copied = unique.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
 def absent_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,14 +49,14 @@ def absent_from(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataF
     For a small batch, a large ``known`` is first cut down to the batch's keys, so it is scanned but never shuffled.
     """
     known, asked = known.select(*keys), rows.select(*keys)
-    if estimated_bytes(known) > _SMALL_BYTES >= estimated_bytes(asked):
+    if not fits_broadcast(known) and fits_broadcast(asked):
         known = known.join(asked, list(keys), "left_semi")
-    return lookup(rows, known.distinct(), keys, "left_anti").select(*rows.columns)
+    return _filter_by_key(rows, known, keys, "left_anti")
 
 
 def present_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``known``."""
-    return lookup(rows, known.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+    return _filter_by_key(rows, known.select(*keys), keys, "left_semi")
 
 
 def next_key(rows: DataFrame, column: str) -> int:
@@ -61,3 +67,30 @@ def next_key(rows: DataFrame, column: str) -> int:
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable) -> DataFrame:
     picked = [pick(name, order).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+
+
+def _pieces_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many pieces to cut each key that fills half a partition or more, by the key's hash.
+
+    The counts come from a sketch, which takes one pass over the keys and no shuffle.
+    """
+    leaders = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_MAX_HOT_KEYS))
+    total, counts = rows.agg(F.count("*"), leaders).first()
+    fair_share = max(total / shuffle_partitions(rows.sparkSession), _PIECES_PER_PARTITION)
+    return {
+        key_hash: math.ceil(count / fair_share * _PIECES_PER_PARTITION)
+        for key_hash, count in counts or []
+        if count >= fair_share / 2
+    }
+
+
+def _filter_by_key(rows: DataFrame, known: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join, shaped so that adaptive execution can split a hot key of ``rows``.
+
+    It does so only if both sides come straight from a shuffle, and a side that was just grouped by the key does not.
+    Joining on the key's hash as well gives that side a shuffle of its own.
+    """
+    if fits_broadcast(known):
+        return rows.join(known, list(keys), how).select(*rows.columns)
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, known.distinct()))
+    return left.join(right, [*keys, "key_hash"], how).select(*rows.columns)

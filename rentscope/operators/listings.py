@@ -53,7 +53,7 @@ def with_walk_score(rows: DataFrame, walk_scores: DataFrame, whole_points: bool
     """Add each id's first stored ``walk_score``, null without one, by default truncated to whole points."""
     score = F.col("walk_score").try_cast("int") if whole_points else F.col("walk_score")
     scores = first_scores(walk_scores.withColumn("scores", F.struct("scores.walk_score")))
-    return lookup(rows, scores.select("id", score.alias("walk_score")), ["id"])
+    return lookup(rows, scores.select("id", score.alias("walk_score")), ["id"], salt_by="record_id")
 
 
 def stored_since(documents: DataFrame, time_column: str, run_time: datetime, period: timedelta) -> DataFrame:

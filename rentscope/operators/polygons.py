@@ -59,7 +59,8 @@ def assign_boroughs(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     options = inside.unionByName(points.select("record_id"), allowMissingColumns=True)
     chosen = options.groupBy("record_id").agg(F.min("boundary_id").alias("boundary_id"))
     names = boroughs.groupBy("boundary_id").agg(F.min("name").alias("borough_name"))
-    return lookup(chosen, names, ["boundary_id"]).select("record_id", "boundary_id", "borough_name")
+    named = lookup(chosen, names, ["boundary_id"], salt_by="record_id")
+    return named.select("record_id", "boundary_id", "borough_name")
 
 
 def summarise_boroughs(listings: DataFrame, boundaries: DataFrame) -> DataFrame:

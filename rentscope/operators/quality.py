@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rentscope.functions.basics import aliased, all_of, is_finite, nan_to_null, stack_rows
 from rentscope.operators.drift import MONITORED, SIDES, drift_by_column, drift_by_run
 from rentscope.operators.keyed import lookup
+from rentscope.scratch import materialise
 
 PERFORMANCE_METRICS = ("r2", "rmse", "mean_error", "mean_abs_error")
 QUALITY_COLUMNS = ("walk_score", "bedrooms", "bathrooms")
@@ -39,7 +40,8 @@ def residuals(scored: DataFrame) -> DataFrame:
     """The complete reference rows with ``residual``, positive where the model guessed too low, and their run's RMSE."""
     complete = scored.where((F.col("side") == "reference") & all_of(is_finite(F.col(name)) for name in MONITORED))
     runs = performance_by_side(complete).select("run_at", F.col("rmse").alias("run_rmse"))
-    return lookup(complete.withColumn("residual", F.col("target") - F.col("prediction")), runs, ["run_at"])
+    rows = complete.withColumn("residual", F.col("target") - F.col("prediction"))
+    return lookup(rows, materialise(runs), ["run_at"], salt_by="row_no")
 
 
 def quality_by_column(scored: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def points_per_category(
 def estimate_walk_scores(
     points: DataFrame, pois: DataFrame, plot_m: float = 30.0, reach_m: float = 1_200.0
 ) -> DataFrame:
-    """Add an estimated ``walk_score``, shared by all the points of a square plot.
+    """Add an estimated ``walk_score`` to each ``id``, shared by all the points of a square plot.
 
     Each plot is scored once, at the mean of its points, so the search grows with the built-up area and not with the
     number of listings. Amenities beyond the default reach would add less than 0.06 points in all.
@@ -88,7 +88,7 @@ def estimate_walk_scores(
     plotted = points.withColumn("plot", F.struct(*steps))
     plots = plotted.groupBy("plot").agg(F.avg("longitude").alias("longitude"), F.avg("latitude").alias("latitude"))
     scores = WalkScorer(pois, reach_m=reach_m).score(plots).select("plot", "walk_score")
-    return lookup(plotted, scores, ["plot"]).drop("plot")
+    return lookup(plotted, scores, ["plot"], salt_by="id").drop("plot")
 
 
 def score_documents(scored: DataFrame, first_score_id: int, processing_timestamp: float) -> DataFrame:

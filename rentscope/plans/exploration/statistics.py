@@ -104,7 +104,7 @@ def trend_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def amenity_rent_trends(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which amenities go with higher rents: the line and correlation of yearly rent on each category's score."""
     scores = first_scores(read_table(spark, input_dir, "walk_scores"))
-    scored = lookup(below_limits(_flat(spark, input_dir)), scores, ["id"], "inner")
+    scored = lookup(below_limits(_flat(spark, input_dir)), scores, ["id"], salt_by="record_id", how="inner")
     lines = profiling.fit_lines(scored, [(category, "price") for category in CATEGORIES])
     return lines.withColumnRenamed("x_name", "category").drop("y_name")
 

@@ -55,5 +55,5 @@ def _embedded(spark: SparkSession, photo_path: str, model_dir: str) -> DataFrame
 
 def _per_listing(spark: SparkSession, input_dir: str, by_file: DataFrame) -> DataFrame:
     manifest = listing_image_urls(spark, input_dir).select("record_id", "image_no", "id", "file_name")
-    joined = lookup(manifest, by_file, ["file_name"], "inner")
+    joined = lookup(manifest, by_file, ["file_name"], salt_by="record_id", how="inner")
     return joined.select(*manifest.columns, *by_file.drop("file_name").columns)

@@ -33,9 +33,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark expects ``rows`` to have, from its input files. Nothing is computed."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark expects ``rows`` to be small enough to broadcast in a join. Nothing is computed."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     A large input has enough splits and is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
@@ -52,3 +52,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return tuple(future.result() for future in running)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

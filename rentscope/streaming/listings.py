@@ -124,7 +124,7 @@ def edits_writer(edits: DataFrame, input_dir: str, output_dir: str) -> DataStrea
     first_record_id = next_key(original, "record_id")
 
     def merge(batch: DataFrame, label: str) -> None:
-        arrived = log.append_once(batch, label)
+        arrived = log.append_once(batch.distinct(), label)
         set_aside_unknown_edits(arrived, output_dir, label)
         before, history = (present_in(rows, arrived, ["id"]) for rows in (original, log.read()))
         standing = apply_edits(before, history, first_record_id)

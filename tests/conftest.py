@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from rentscope.plans.training.daily import train_and_register_model
 from rentscope.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,11 @@ def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark: SparkSession, tiny_tables: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_tables(tiny_tables, tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture(scope="session")
 def trained_dir(spark: SparkSession, sample_tables: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """An output folder in which the daily training has run on the sample tables."""

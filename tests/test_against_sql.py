@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 
 import rentscope
-from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, expected
 
 STATEMENTS = {path.stem for path in Path(rentscope.__file__).parent.rglob("*.sql")}
@@ -24,11 +23,6 @@ JOBS = {
 }
 
 
-@pytest.fixture(scope="module")
-def odd_tables(spark, tiny_tables, tmp_path_factory):
-    return write_odd_tables(tiny_tables, tmp_path_factory.mktemp("odd"))
-
-
 def test_the_jobs_are_found():
     assert {"nearest_pois", "dashboard_extract", "stream_crawl_health"} <= set(JOBS)
 

@@ -5,14 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rentscope.operators.keyed import absent_from, first_per_key, lookup
+from rentscope.operators.keyed import absent_from, first_per_key, lookup, present_in
 from rentscope.operators.ranking import top_per_group
+from rentscope.plans.dashboard.extract import dashboard_extract
 from rentscope.plans.datasets.tables import latest_batch, listing_tfidf
 from rentscope.plans.geography.boroughs import listing_boroughs
 from rentscope.plans.monitoring.panels import panel_drift_series
 from rentscope.plans.monitoring.reports import column_drift, prediction_residuals
+from rentscope.plans.store.maintenance import apply_listing_edits
 from rentscope.plans.walkability.reports import nearest_pois
-from tests.support import executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, expected, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {
@@ -29,13 +31,28 @@ def skewed(spark):
     return spark.range(0, 90_000, numPartitions=8).select("id", key.alias("key"), F.rand(1).alias("payload"))
 
 
-def test_a_hot_key_is_split_in_joins(spark, skewed):
+def largest_share(rows):
+    return rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts(normalize=True).max()
+
+
+def test_a_hot_key_is_salted_in_lookups(spark, skewed):
+    with settings(spark, NO_BROADCASTS | SMALL_PARTITIONS | {"spark.sql.adaptive.enabled": "false"}):
+        counts = skewed.where("key % 2 = 0").groupBy("key").count()
+        plain, salted = skewed.join(counts, "key", "left"), lookup(skewed, counts, ["key"], salt_by="id")
+        assert largest_share(plain) > 1 / 3 and largest_share(salted) < 2 / 64
+        assert_same_rows(salted, plain)
+
+
+@pytest.mark.parametrize("keep", [absent_from, present_in])
+def test_a_hot_key_is_split_in_filters(spark, skewed, keep):
     with settings(spark, NO_BROADCASTS | SMALL_PARTITIONS):
-        counts = skewed.groupBy("key").count()
-        assert "skew=true" not in executed_plan(skewed.join(counts, "key", "left"))
-        assert "skew=true" in executed_plan(lookup(skewed, counts, ["key"]))
-        assert "skew=true" in executed_plan(first_per_key(lookup(skewed, counts, ["key"]), ["key"], "id"))
-        assert "skew=true" in executed_plan(absent_from(skewed, skewed.where("id < 10"), ["key"]))
+        assert "skew=true" in executed_plan(keep(skewed, skewed.where("id < 10"), ["key"]))
+
+
+@pytest.mark.parametrize("job", [dashboard_extract, apply_listing_edits, prediction_residuals, listing_boroughs])
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_tables, job):
+    with settings(spark, NO_BROADCASTS):
+        assert_same_rows(job(spark, odd_tables), expected(odd_tables, job.__name__))
 
 
 def test_a_small_batch_is_checked_against_a_large_table_without_shuffling_it(spark):
