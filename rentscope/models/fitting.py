@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.basics import aliased, all_of
 from rentscope.models.features import FEATURES, TARGET
+from rentscope.models.histogram import Edges, Histogram, bin_edges, binner, joint_histogram
 from rentscope.operators.quality import performance
 from rentscope.scratch import materialise
 from rentscope.session import shuffle_partitions
@@ -19,29 +20,33 @@ from rentscope.session import shuffle_partitions
 # Tree learners exchange one histogram per task and node, which outweighs the rows of a smaller task.
 _MIN_ROWS_PER_TASK = 2_000
 
+# A forest sees each cell as this many random parts, so that a tree's bootstrap sample hardly ever misses a full one.
+_BAGGED_PARTS = 8
+
+TreeLearner = RandomForestRegressor | GBTRegressor
+
 
 @dataclass(frozen=True)
 class TrainingData:
-    """The complete rows of a split table, and its train rows laid out for repeatable fits."""
+    """The complete rows of a split table."""
 
     rows: DataFrame
-    train: DataFrame
     train_count: int
     train_mean: float
 
     @classmethod
     def of(cls, splits: DataFrame) -> "TrainingData":
-        """Drop incomplete rows and compute the rest once, since learners read them many times.
-
-        MLlib draws its samples by partition and position, so both are fixed here by ``record_id``.
-        """
+        """Drop incomplete rows and compute the rest once, since every fit reads them."""
         rows = materialise(splits.dropna(subset=[*FEATURES, TARGET]))
-        train = rows.where(F.col("split") == "train")
-        count, mean = train.agg(F.count("*"), F.avg(TARGET)).first()
+        count, mean = rows.where(F.col("split") == "train").agg(F.count("*"), F.avg(TARGET)).first()
         if not count:
             raise ValueError("no complete rows are left to train on")
-        tasks = min(math.ceil(count / _MIN_ROWS_PER_TASK), shuffle_partitions(splits.sparkSession))
-        return cls(rows, train.repartition(tasks, "record_id").sortWithinPartitions("record_id"), count, mean)
+        return cls(rows, count, mean)
+
+    @property
+    def train(self) -> DataFrame:
+        """The train rows."""
+        return self.rows.where(F.col("split") == "train")
 
     @property
     def val(self) -> DataFrame:
@@ -91,6 +96,42 @@ def fit(
     return Pipeline(stages=[*preparation, assembler(inputs), regressor]).fit(train)
 
 
+def fit_trees(
+    data: TrainingData, inputs: Sequence[str], regressor: TreeLearner, preparation: Sequence[Transformer] = ()
+) -> PipelineModel:
+    """Like ``fit``, but the learner reads the train rows' joint histogram, whose size does not grow with theirs."""
+    train = PipelineModel(list(preparation)).transform(data.train)
+    edges = bin_edges(train, data.train_count, inputs, regressor.getMaxBins())
+    parts = _BAGGED_PARTS if isinstance(regressor, RandomForestRegressor) else 1
+    histogram = joint_histogram(train.withColumn("fold", F.pmod(F.xxhash64("record_id"), F.lit(parts))), edges)
+    trees = for_cells(regressor, data.train_count).fit(weighted_cells(histogram))
+    return PipelineModel([*preparation, *binning_stages(edges), trees])
+
+
+def binning_stages(edges: Edges) -> list[Transformer]:
+    """The stages that turn raw features into the vector that a model of ``weighted_cells`` reads."""
+    stage = binner(edges)
+    return [stage, assembler(stage.getOutputCols())]
+
+
+def weighted_cells(histogram: Histogram) -> DataFrame:
+    """A histogram's cells as input for MLlib, each standing for ``weight`` rows."""
+    cells = in_fixed_order(histogram.cells, [*histogram.edges, "fold"], histogram.size)
+    return assembler(list(histogram.edges)).transform(cells.withColumnRenamed("mean", TARGET))
+
+
+def for_cells[Learner: TreeLearner](regressor: Learner, row_count: int) -> Learner:
+    """The same learner for ``weighted_cells``, with the size of a leaf still counted in rows."""
+    share = min((regressor.getMinInstancesPerNode() - 0.5) / row_count, 0.49)
+    return regressor.copy().setParams(weightCol="weight", minInstancesPerNode=1, minWeightFractionPerNode=share)
+
+
+def in_fixed_order(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Lay out ``count`` rows by their keys. MLlib draws its samples by partition and position."""
+    tasks = min(math.ceil(count / _MIN_ROWS_PER_TASK), shuffle_partitions(rows.sparkSession))
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+
 def standardiser(train: DataFrame, features: Sequence[str]) -> SQLTransformer:
     """A stage that adds ``z_<feature>``, scaled by the train rows' mean and population standard deviation.
 

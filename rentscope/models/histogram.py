@@ -1,63 +1,83 @@
-"""The joint histogram of a training table, from which the parameter searches grow their trees.
+"""The joint histogram of a training table, from which the tree models learn.
 
 A tree on binned features cannot tell apart rows that share all their bins. Under squared error, the count, mean and
 scatter of each such cell therefore say everything about its rows, for fitting and for measuring errors alike. Spark
-reduces any number of rows to a bounded number of cells once, and thousands of trees then cost no further pass.
+reduces any number of rows to a bounded number of cells once, and the learners' many passes read only the cells.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.models.features import TARGET
-from rentscope.operators.quantiles import pivots
+from rentscope.operators.splits import draw
 from rentscope.scratch import materialise
 
-MAX_BINS = 256
-MAX_CELLS = 2_000_000
+# Each feature's rising bin edges. Bin i ends before edge i.
+Edges = dict[str, list[float]]
+
+_EDGE_SAMPLE = 20_000
+_EDGE_QUANTILES = np.linspace(0, 1, 2_001)
 
 
 @dataclass(frozen=True)
 class Histogram:
-    """``cells`` has ``fold``, a bin per feature, ``weight``, ``mean`` and ``scatter``. Bin i ends before edge i."""
+    """``size`` cells, each with its ``fold``, a bin per feature, and its rows' ``weight``, ``mean`` and ``scatter``."""
 
     cells: DataFrame
-    edges: dict[str, list[float]]
+    size: int
+    edges: Edges
 
 
-def joint_histogram(rows: DataFrame, features: Sequence[str], max_cells: int = MAX_CELLS) -> Histogram:
-    """Summarise all rows per ``fold``, with the finest quantile bins that leave at most ``max_cells`` cells.
+def bin_edges(rows: DataFrame, row_count: int, features: Sequence[str], bins: int) -> Edges:
+    """Edges for up to ``bins`` bins of about equal weight. A feature with few values gets a bin for each.
 
-    The rows are grouped once. While there are too many cells, neighbouring bins are merged in pairs.
+    As in MLlib, a sample is enough to place the edges. This one depends on the rows alone, not on their layout.
     """
-    quantiles = rows.agg(*(pivots(F.col(name).cast("double"), MAX_BINS - 1, 10_000) for name in features)).first()
-    cells = rows.withColumns({"weight": F.lit(1.0), "mean": F.col(TARGET), "scatter": F.lit(0.0)})
-    finer = None
-    for step in (2**halvings for halvings in range(MAX_BINS.bit_length() - 1)):
-        edges = {name: sorted(set(found[step - 1 :: step])) for name, found in zip(features, quantiles, strict=True)}
-        cuts = {name: [finer[name].index(edge) + 1 for edge in edges[name]] for name in features} if finer else edges
-        cells, finer = materialise(_merged(cells, cuts)), edges
-        if cells.count() <= max_cells:
-            return Histogram(cells, edges)
-    raise ValueError(f"even two bins per feature give more than {max_cells} cells")
-
-
-def _merged(cells: DataFrame, cuts: dict[str, list[float]]) -> DataFrame:
-    """Merge the cells of a fold that lie between the same two cuts in every feature."""
-    binner = Bucketizer(
-        splitsArray=[[-math.inf, *inner, math.inf] for inner in cuts.values()],
-        inputCols=list(cuts),
-        outputCols=[f"{name}_bin" for name in cuts],
+    sample = rows.where(draw(["record_id", *features], 0) < _EDGE_SAMPLE / row_count).select(*features).toArrow()
+    quantiles = {name: np.quantile(sample[name].to_numpy(), _EDGE_QUANTILES, method="lower") for name in features}
+    return {name: _thinned(np.unique(found).astype(float).tolist(), bins) for name, found in quantiles.items()}
+
+
+def binner(edges: Edges) -> Bucketizer:
+    """The stage that adds ``<feature>_bin`` for each feature."""
+    return Bucketizer(
+        splitsArray=[[-math.inf, *inner, math.inf] for inner in edges.values()],
+        inputCols=list(edges),
+        outputCols=[f"{name}_bin" for name in edges],
     )
-    weight, total = F.sum("weight"), F.sum(F.col("weight") * F.col("mean"))
-    squares = F.sum(F.col("scatter") + F.col("weight") * F.col("mean") * F.col("mean"))
+
+
+def joint_histogram(rows: DataFrame, edges: Edges, max_cells: float = math.inf) -> Histogram:
+    """Summarise all rows per ``fold``. While that leaves more than ``max_cells``, the finest bins are merged."""
+    cells = _merged(rows.withColumns({"weight": F.lit(1.0), "mean": F.col(TARGET), "scatter": F.lit(0.0)}), edges)
+    while (size := cells.count()) > max_cells:
+        bins = (max(map(len, edges.values())) + 1) // 2
+        if bins < 2:
+            raise ValueError(f"even the coarsest bins give more than {max_cells} cells")
+        finer, edges = edges, {name: _thinned(inner, bins) for name, inner in edges.items()}
+        cells = _merged(cells, {name: [finer[name].index(edge) + 1 for edge in edges[name]] for name in edges})
+    return Histogram(cells, size, edges)
+
+
+def _thinned(edges: list[float], bins: int) -> list[float]:
+    return edges if len(edges) < bins else [edges[step * len(edges) // bins] for step in range(1, bins)]
+
+
+def _merged(cells: DataFrame, cuts: Edges) -> DataFrame:
+    """Merge the cells of a fold that lie between the same two cuts in every feature."""
+    # Decimals add up the same in any order, so the same rows always give the same trees.
+    total = F.sum((F.col("weight") * F.col("mean")).cast("decimal(38, 12)")).cast("double")
+    weight, squares = F.sum("weight"), F.sum(F.col("scatter") + F.col("weight") * F.col("mean") * F.col("mean"))
     scatter = F.greatest(squares - total * total / weight, F.lit(0.0))
-    return (
-        binner.transform(cells)
+    return materialise(
+        binner(cuts)
+        .transform(cells)
         .groupBy("fold", *(F.col(f"{name}_bin").cast("short").alias(name) for name in cuts))
         .agg(weight.alias("weight"), (total / weight).alias("mean"), scatter.alias("scatter"))
     )

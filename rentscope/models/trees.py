@@ -7,6 +7,9 @@ import numpy as np
 # MLlib, which serves the saved trees, accepts none deeper than this.
 MAX_DEPTH = 30
 
+# A bin's number takes up one byte of a sort key.
+MAX_BINS = 256
+
 # A smaller drop in squared error is rounding noise.
 _LEAST_GAIN = 1e-6
 

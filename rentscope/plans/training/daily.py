@@ -68,5 +68,5 @@ def start_experiment(
 def _register_forest(experiment: Experiment, registry: Registry) -> None:
     if not registry.is_logged(experiment):
         regressor = fitting.forest(experiment.seed)
-        model = fitting.fit(experiment.data.train, FEATURES, regressor)
+        model = fitting.fit_trees(experiment.data, FEATURES, regressor)
         registry.register(experiment, experiment.save_run(_RUN, FEATURES, regressor, model), RENT_MODEL)

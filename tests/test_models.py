@@ -110,6 +110,15 @@ def test_boosting_that_keeps_improving_ends_at_its_limit(spark):
     assert fitting.evaluate(boosting.model, data.val).rmse == pytest.approx(boosting.val_rmse[-1])
 
 
+def test_boosting_on_cells_equals_boosting_on_their_rows(spark):
+    features = {name: F.floor(F.rand(seed) * 3) for seed, name in enumerate(FEATURES)}
+    rows = spark.range(5_000).toDF("record_id").withColumns(features)
+    rows = rows.selectExpr("*", "bedrooms * latitude + bathrooms + randn(9) AS price", "'train' AS split")
+    data, regressor = fitting.TrainingData.of(rows), fitting.boosted_trees(1, rounds=3).setMaxDepth(3)
+    models = fitting.fit_trees(data, FEATURES, regressor), fitting.fit(data.train, FEATURES, regressor)
+    assert_same_rows(*(fitting.predict(model, data.rows) for model in models))
+
+
 def test_scaling_is_learnt_from_the_train_rows_only(spark, sample_tables):
     rows = experiments.standardised_rent_model(spark, sample_tables).toPandas()
     scaled = rows[rows.split == "train"].filter(like="z_")

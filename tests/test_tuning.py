@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rentscope.models import fitting
-from rentscope.models.histogram import joint_histogram
+from rentscope.models.histogram import bin_edges, joint_histogram
 from rentscope.models.trees import Grower
 from rentscope.plans.datasets.tables import build_training_splits
 from rentscope.plans.training.tuning import DEFAULT_GRID, boosting_parameter_search, forest_grid_search
@@ -58,14 +58,20 @@ def test_cutting_a_tree_back_equals_growing_it_smaller(cells, max_depth, min_spl
 
 
 def test_the_histogram_stays_within_its_bound_and_counts_every_row(spark):
-    columns = ("rand(1) AS x", "rand(2) AS y", "rand(3) * 100 AS price", "int(id % 2) AS fold")
+    columns = ("id AS record_id", "rand(1) AS x", "rand(2) AS y", "rand(3) * 100 AS price", "int(id % 2) AS fold")
     rows = spark.range(20_000).selectExpr(*columns)
-    found = joint_histogram(rows, ["x", "y"], max_cells=1_000).cells.toPandas()
+    found = joint_histogram(rows, bin_edges(rows, 20_000, ["x", "y"], 256), max_cells=1_000).cells.toPandas()
     assert 250 < len(found) <= 1_000 and found.weight.sum() == 20_000
     squares = (found.scatter + found.weight * found["mean"] ** 2).sum()
     assert squares == pytest.approx(rows.agg(F.sum(F.pow("price", 2))).first()[0])
 
 
+def test_bins_keep_rare_values_apart_and_waste_none_on_a_hot_one(spark):
+    columns = ("id AS record_id", "if(id % 200 = 0, 6, id % 3) AS rooms", "if(id % 3 = 0, 0.5, rand(1)) AS pin")
+    edges = bin_edges(spark.range(100_000).selectExpr(*columns), 100_000, ["rooms", "pin"], 32)
+    assert edges["rooms"] == [0, 1, 2, 6] and len(set(edges["pin"])) == 31
+
+
 def test_forest_grid(spark, sample_tables, output_dir):
     found = forest_grid_search(spark, sample_tables, output_dir).collect()
     assert sorted(row[:4] for row in found) == sorted(product(*DEFAULT_GRID))
