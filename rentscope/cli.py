@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentscope import plans
 from rentscope.session import build_session
 from rentscope.streaming import listings, predictions, totals
-from rentscope.streaming.landing import read_landing
+from rentscope.streaming.landing import read_landing, start
 
 Job = Callable[..., DataFrame]
 
@@ -68,7 +68,7 @@ def _run_stream(spark: SparkSession, name: str, landing: str, every: str | None,
     table, make_writer = STREAMS[name]
     writer = make_writer(read_landing(spark, landing, table), **_accepted_by(make_writer, settings))
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    start(spark, writer.trigger(**trigger)).awaitTermination()
 
 
 def _accepted_by(function: Callable, settings: dict) -> dict:

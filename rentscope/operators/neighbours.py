@@ -1,7 +1,7 @@
 """An exact k-nearest-neighbour join on the sphere, between two tables of any size.
 
-Both sides become points of the unit sphere, where a cubic grid has no trouble with poles or the date line. The places
-are counted first. Up to a million are broadcast, and the points are then searched where they lie.
+Both sides become points of the unit sphere, where a cubic grid has no trouble with poles or the date line. If there
+prove to be at most a million places, they are broadcast and the points are searched where they lie.
 
 With more places than that, both sides are shuffled by the grid. A grid cube of points is a tile, one of places a cell.
 

@@ -28,7 +28,17 @@ WEIGHTS = {
 CATEGORIES = tuple(WEIGHTS)
 
 # The simplified score gives a category's whole weight to its nearest amenity.
-SIMPLE_WEIGHTS = {category: (round(sum(weights)),) for category, weights in WEIGHTS.items()}
+SIMPLE_WEIGHTS = {
+    "grocery": (3,),
+    "restaurants": (3,),
+    "shopping": (2,),
+    "coffee": (2,),
+    "banks": (1,),
+    "parks": (1,),
+    "schools": (1,),
+    "books": (1,),
+    "entertainment": (1,),
+}
 
 # The weights add up to 15, which this factor stretches to about 100.
 POINTS_PER_WEIGHT = 6.67

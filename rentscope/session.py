@@ -8,8 +8,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Parquet is split by row group, and a row group can be this large.
-_ROW_GROUP_BYTES = 128 * 2**20
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Parquet is split into row groups of up to 128 MB. With less input per core than this, most cores may get none.
+_SCANT_BYTES_PER_CORE = 32 * 2**20
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,14 +30,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all of its tasks on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle should have: the configured number, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark expects ``rows`` to be small enough to broadcast in a join. Nothing is computed."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -44,7 +52,9 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     A large input has enough splits and is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+    return rows.repartition(cores) if input_bytes < cores * _SCANT_BYTES_PER_CORE else rows
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
@@ -52,7 +62,3 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return tuple(future.result() for future in running)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

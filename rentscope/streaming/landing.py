@@ -4,10 +4,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rentscope.functions.basics import total_of
 from rentscope.scratch import short_lived
+from rentscope.session import SHUFFLE_PARTITIONS, is_local
 from rentscope.sources import files, schemas
 from rentscope.sources.tables import read_table
 
@@ -53,6 +54,20 @@ def each_batch(
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream. On a single machine its state has one partition per core, unless a number is configured.
+
+    Adaptive execution cannot merge state partitions, and Spark's default of 200 would each write files per batch.
+    """
+    if not is_local(spark) or spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return writer.start()
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 class Replay:
     """Backfills a streaming job from a stored table, delivered to a landing folder in order of arrival.
 
@@ -73,10 +88,10 @@ class Replay:
         spark, writer = self._rows.sparkSession, writer.trigger(availableNow=True)
         files.publish(spark, self._pending, lambda staging: self._cut(staging, deliveries))
         if files.list_names(spark, self._landing):
-            writer.start().awaitTermination()
+            start(spark, writer).awaitTermination()
         for delivery in files.list_names(spark, self._pending):
             files.rename(spark, f"{self._pending}/{delivery}", f"{self._landing}/{delivery}")
-            writer.start().awaitTermination()
+            start(spark, writer).awaitTermination()
 
     def _cut(self, folder: str, deliveries: int) -> None:
         shares = [number / deliveries for number in range(1, deliveries + 1)]
