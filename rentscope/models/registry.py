@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from hashlib import sha256
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.clock import as_utc
@@ -17,16 +17,18 @@ from rentscope.sources.tables import literal_table
 
 RENT_MODEL = "rent-forest"
 
+_TABLE = "model_runs"
 _MODEL_LOCATION = "model_uri"
 _SPLIT_CONTEXTS = {"train": "training", "val": "validation", "test": "test"}
 
 
 class Registry:
-    """The output folder's copy of ``model_runs``, or a new log if the input folder has none."""
+    """The input folder's ``model_runs``, if any. Once a run is logged, the output folder has a copy of its own."""
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         self._spark = spark
-        self._store = Store.copy_of(spark, input_dir, output_dir, "model_runs")
+        self._folders = input_dir, output_dir
+        self._store = Store(spark, output_dir, _TABLE)
 
     def is_logged(self, experiment: Experiment) -> bool:
         """Whether an earlier attempt got as far as logging this experiment."""
@@ -38,8 +40,7 @@ class Registry:
 
     def register(self, experiment: Experiment, run: Run, model_name: str, stage: str = SERVED_STAGE) -> None:
         """Log a run as the next version of a model, only once. Older versions keep their stage."""
-        versions = self._store.read().where(F.col("model_name") == model_name)
-        highest = versions.agg(F.max("model_version")).first()[0]
+        highest = self._versions(model_name).agg(F.max("model_version")).first()[0]
         entry = {"model_name": model_name, "model_version": (highest or 0) + 1, "stage": stage}
         self._append(experiment, [_log_entry(experiment, run) | entry])
 
@@ -49,7 +50,7 @@ class Registry:
 
     def served(self, model_name: str = RENT_MODEL, stage: str = SERVED_STAGE) -> Row | None:
         """The ``model_version``, ``model_path`` and ``test_uri`` of the newest version in a stage, if there is one."""
-        newest = newest_versions(self._store.read().where(F.col("model_name") == model_name), stage)
+        newest = newest_versions(self._versions(model_name), stage)
         located = with_dataset_locations(newest)
         return located.select("model_version", setting(_MODEL_LOCATION).alias("model_path"), "test_uri").first()
 
@@ -60,9 +61,12 @@ class Registry:
             raise LookupError(f"no saved version of {model_name} is in stage {stage}")
         return PipelineModel.load(version.model_path)
 
+    def _versions(self, model_name: str) -> DataFrame:
+        return Store.read_copy_of(self._spark, *self._folders, _TABLE).where(F.col("model_name") == model_name)
+
     def _append(self, experiment: Experiment, entries: list[dict]) -> None:
         rows = literal_table(self._spark, entries, self._store.schema)
-        self._store.append_once(rows.coalesce(1), experiment.label)
+        Store.copy_of(self._spark, *self._folders, _TABLE).append_once(rows.coalesce(1), experiment.label)
 
 
 def _log_entry(experiment: Experiment, run: Run) -> dict:

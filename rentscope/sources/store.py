@@ -30,10 +30,16 @@ class Store:
     def copy_of(cls, spark: SparkSession, input_dir: str, output_dir: str, name: str) -> "Store":
         """The output folder's own copy of an input table, made by the first run. Without one it starts empty."""
         store = cls(spark, output_dir, name)
-        if not store._batches() and files.exists(spark, table_path(input_dir, name)):
+        if store._awaits_copy(input_dir, name):
             store.append(read_table(spark, input_dir, name), COPIED)
         return store
 
+    @classmethod
+    def read_copy_of(cls, spark: SparkSession, input_dir: str, output_dir: str, name: str) -> DataFrame:
+        """The rows of ``copy_of`` without making the copy, so that a job which only reads keeps following its input."""
+        store = cls(spark, output_dir, name)
+        return read_table(spark, input_dir, name) if store._awaits_copy(input_dir, name) else store.read()
+
     def has_batch(self, label: str) -> bool:
         """Whether a batch with this label has been written."""
         return bool(self._batches(label))
@@ -66,6 +72,9 @@ class Store:
         """Add the rows whose key is not stored yet, and return them."""
         return self.append(absent_from(rows, self.read(), keys) if self._batches() else rows, label)
 
+    def _awaits_copy(self, input_dir: str, name: str) -> bool:
+        return not self._batches() and files.exists(self.spark, table_path(input_dir, name))
+
     def _with_batch(self) -> DataFrame:
         schema = StructType([*self.schema, StructField("batch", StringType())])
         return read_parquet(self.spark, schema, self.path) if self._batches() else literal_table(self.spark, [], schema)

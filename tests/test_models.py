@@ -20,7 +20,15 @@ from rentscope.plans.training import experiments
 from rentscope.plans.training.daily import train_and_register_model
 from rentscope.plans.training.log import model_dataset_lineage
 from rentscope.sources.tables import read_table
-from tests.support import assert_same_rows, frame, logged_runs, query_duckdb, rmse, stopped_before_publishing
+from tests.support import (
+    assert_same_rows,
+    frame,
+    logged_runs,
+    query_duckdb,
+    rmse,
+    stopped_before_publishing,
+    write_tables,
+)
 
 
 def error_share(rows, prediction="prediction"):
@@ -60,6 +68,13 @@ def test_a_retry_registers_one_version_and_the_next_day_another(spark, tiny_tabl
     assert Registry(spark, tiny_tables, output_dir).served().model_version == second == first + 1
 
 
+def test_a_folder_that_only_serves_follows_the_registry_of_its_input(spark, tmp_path, output_dir):
+    for version in (1, 2):
+        run = {"run_id": "a", "model_name": "rent-forest", "model_version": version, "stage": "Staging"}
+        tables = write_tables(tmp_path / str(version), model_runs=[run])
+        assert Registry(spark, tables, output_dir).served().model_version == version
+
+
 def test_training_does_not_depend_on_how_the_input_is_laid_out(spark, tiny_tables, tmp_path):
     for name in ("listings", "walk_scores"):
         read_table(spark, tiny_tables, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
