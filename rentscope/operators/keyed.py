@@ -37,7 +37,8 @@ def lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], salt_by: str
     if not hot:
         return rows.join(unique, list(keys), how)
     by_hash = F.create_map(*(F.lit(number).cast("bigint") for entry in hot.items() for number in entry))
-    pieces = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    pieces = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), pieces))
     copied = unique.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, "salt"], how).drop("salt")

@@ -143,7 +143,7 @@ def box_statistics(rows: DataFrame, keys: Sequence[str], column: str) -> DataFra
     value, spread = F.col("value"), 1.5 * (F.col("q75") - F.col("q25"))
     within_fences = value.between(F.col("q25") - spread, F.col("q75") + spread)
     return (
-        lookup(counts, grouped_quantiles(counts, keys, QUARTILES), keys, salt_by="value")
+        lookup(counts, materialise(grouped_quantiles(counts, keys, QUARTILES)), keys, salt_by="value")
         .groupBy(*keys, *QUARTILES)
         .agg(
             F.sum("row_count").alias("row_count"),

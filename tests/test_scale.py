@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from rentscope.operators.keyed import absent_from, first_per_key, lookup, present_in
 from rentscope.operators.ranking import top_per_group
+from rentscope.operators.walk_score import estimate_walk_scores
 from rentscope.plans.dashboard.extract import dashboard_extract
 from rentscope.plans.datasets.tables import latest_batch, listing_tfidf
 from rentscope.plans.geography.boroughs import listing_boroughs
+from rentscope.plans.geography.pois import load_pois
 from rentscope.plans.monitoring.panels import panel_drift_series
 from rentscope.plans.monitoring.reports import column_drift, prediction_residuals
 from rentscope.plans.store.maintenance import apply_listing_edits
 from rentscope.plans.walkability.reports import nearest_pois
+from rentscope.plans.walkability.scoring import listing_locations
 from tests.support import assert_same_rows, executed_plan, expected, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -37,7 +40,7 @@ def largest_share(rows):
 
 def test_a_hot_key_is_salted_in_lookups(spark, skewed):
     with settings(spark, NO_BROADCASTS | SMALL_PARTITIONS | {"spark.sql.adaptive.enabled": "false"}):
-        counts = skewed.where("key % 2 = 0").groupBy("key").count()
+        counts = skewed.where("key % 2 = 0").groupBy(F.col("key").cast("int").alias("key")).count()
         plain, salted = skewed.join(counts, "key", "left"), lookup(skewed, counts, ["key"], salt_by="id")
         assert largest_share(plain) > 1 / 3 and largest_share(salted) < 2 / 64
         assert_same_rows(salted, plain)
@@ -55,6 +58,18 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, o
         assert_same_rows(job(spark, odd_tables), expected(odd_tables, job.__name__))
 
 
+def test_estimated_scores_are_the_same_when_a_crowded_plot_is_salted(spark, tiny_tables):
+    is_pinned = F.col("id") % 3 == 0
+    pois, homes = load_pois(spark, tiny_tables), listing_locations(spark, tiny_tables)
+    pin = homes.first()
+    homes = homes.withColumns({at: F.when(is_pinned, pin[at]).otherwise(homes[at]) for at in ("longitude", "latitude")})
+    usual = estimate_walk_scores(homes, pois).select("id", "walk_score").toArrow()
+    with settings(spark, NO_BROADCASTS):
+        salted = estimate_walk_scores(homes, pois).select("id", "walk_score")
+        assert "salt" in executed_plan(salted)
+        assert_same_rows(salted, usual)
+
+
 def test_a_small_batch_is_checked_against_a_large_table_without_shuffling_it(spark):
     batch = spark.range(2_999_998, 3_000_002)
     new = absent_from(batch, spark.range(3_000_000), ["id"])
