@@ -10,7 +10,7 @@ from rentscope.functions.basics import aliased
 from rentscope.functions.html_pages import page_content
 from rentscope.functions.json_text import STANDARD_JSON, parse_whole_json
 from rentscope.functions.times import epoch_seconds_of
-from rentscope.operators.keyed import absent_from, first_per_key, next_key
+from rentscope.operators.keyed import absent_from, first_per_key
 
 PAGE_OFFSETS = (0, 25, 50, 75)
 REJECTED_RESPONSES = "response_id bigint, crawl_id bigint, kind string, url string, problem string, body string"
@@ -91,10 +91,10 @@ def first_usable_pages(parsed: DataFrame) -> DataFrame:
     return first_per_key(usable, ["id"], "response_id").drop("response_id")
 
 
-def new_documents(hits: DataFrame, pages: DataFrame, stored: DataFrame) -> DataFrame:
+def new_documents(hits: DataFrame, pages: DataFrame, stored: DataFrame, first_record_id: int) -> DataFrame:
     """A listing document for each id that has both a hit and a page and is not stored yet."""
     documents = hits.join(absent_from(pages, stored, ["id"]), "id")
-    return documents.withColumn("record_id", next_key(stored, "record_id") + F.monotonically_increasing_id())
+    return documents.withColumn("record_id", first_record_id + F.monotonically_increasing_id())
 
 
 def session_statistics(parsed: DataFrame) -> DataFrame:

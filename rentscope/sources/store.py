@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rentscope.operators.keyed import absent_from, last_per_key
+from rentscope.operators.keyed import absent_from, last_per_key, present_in
+from rentscope.session import fits_broadcast
 from rentscope.sources import files, schemas
 from rentscope.sources.tables import conform, literal_table, read_parquet, read_table, table_path
 
@@ -54,6 +55,17 @@ class Store:
         """The stored rows with the ``label`` of their batch."""
         return self._with_batch().withColumn("label", F.regexp_replace("batch", r"^\d+-", "")).drop("batch")
 
+    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key occurs in ``wanted``.
+
+        Of a large store only the keys are scanned in full. The other columns are read from the batches with a match.
+        """
+        rows = self._with_batch()
+        if not fits_broadcast(rows):
+            holders = present_in(rows, wanted, keys).select("batch").distinct().collect()
+            rows = rows.where(F.col("batch").isin([holder.batch for holder in holders]))
+        return present_in(rows.drop("batch"), wanted, keys)
+
     def read_latest(self, keys: Sequence[str]) -> DataFrame:
         """Each key's row from the newest batch that has one, which makes every append an upsert."""
         return last_per_key(self._with_batch(), keys, "batch").drop("batch")

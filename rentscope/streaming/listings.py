@@ -5,10 +5,12 @@ lacks, so a batch that is redone after a stop changes nothing twice.
 """
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from rentscope.clock import DEFAULT_RUN_TIME
 from rentscope.operators import crawl
@@ -18,13 +20,14 @@ from rentscope.operators.listings import first_records, with_walk_score
 from rentscope.plans.crawl.ingest import parse_and_set_aside
 from rentscope.plans.store.maintenance import set_aside_unknown_edits
 from rentscope.plans.walkability.scoring import append_missing_scores, store_and_scorer
-from rentscope.scratch import output_folder
+from rentscope.scratch import materialise, output_folder
 from rentscope.session import side_by_side, use_all_cores
 from rentscope.sources import schemas
 from rentscope.sources.store import COPIED, Store
 from rentscope.sources.tables import read_table
 from rentscope.streaming.landing import DELIVERIES, Replay, each_batch
 
+_EDITED_FIELDS = ("record_id", "id", "bedrooms", "bathrooms", "price")
 _FIRST_SEEN = "id bigint, record_id bigint, location struct<latitude: double, longitude: double>"
 
 
@@ -42,20 +45,22 @@ def ingest_writer(
 
     def ingest(batch: DataFrame, label: str) -> None:
         parsed, stored = parse_and_set_aside(use_all_cores(batch), output_dir, label), listings.read()
-
-        def keep_first(name: str, halves: DataFrame) -> Store:
-            waiting = Store(spark, output_dir, name, halves.schema)
-            waiting.append(absent_from(halves, stored.select("id").union(waiting.read().select("id")), ["id"]), label)
-            return waiting
-
-        hits, pages = side_by_side(
+        hits, pages = crawl.first_hits(parsed), crawl.first_usable_pages(parsed)
+        known, first_record_id = side_by_side(
             spark,
-            lambda: keep_first("first_hits", crawl.first_hits(parsed)),
-            lambda: keep_first("first_pages", crawl.first_usable_pages(parsed)),
+            lambda: materialise(present_in(_ids(stored), _ids(hits, pages), ["id"])),
+            lambda: next_key(stored, "record_id"),
         )
-        arrived = hits.read(label).select("id").union(pages.read(label).select("id"))
-        halves = (present_in(waiting.read(), arrived, ["id"]) for waiting in (hits, pages))
-        listings.append(crawl.new_documents(*halves, stored), label)
+
+        def keep_first(name: str, halves: DataFrame) -> Store:
+            store = Store(spark, output_dir, name, halves.schema)
+            store.append(absent_from(halves, _ids(known, store.read()), ["id"]), label)
+            return store
+
+        waiting = side_by_side(spark, lambda: keep_first("first_hits", hits), lambda: keep_first("first_pages", pages))
+        arrived = _ids(*(store.read(label) for store in waiting))
+        both_halves = (store.read_matching(arrived, ["id"]) for store in waiting)
+        listings.append(crawl.new_documents(*both_halves, known, first_record_id), label)
         append_missing_scores(listings.read(label), scores, scorer, run_time or datetime.now(UTC), label)
 
     return each_batch(responses.where(crawl.is_crawled()), output_dir, "ingest", ingest)
@@ -116,26 +121,32 @@ def edits_writer(edits: DataFrame, input_dir: str, output_dir: str) -> DataStrea
     """Keep ``edited_listings`` equal to the stored listings after all the edits that have arrived.
 
     A late edit can change what earlier ones did, so all are kept in ``edit_log``. Each batch replays the log for the
-    ids that it touches and upserts their documents.
+    ids that it touches and upserts them. Only the fields that edits change are kept, so no batch reads texts or photos.
     """
     spark = edits.sparkSession
-    log, documents = Store(spark, output_dir, "edit_log", schemas.LISTING_EDITS), _edited_listings(spark, output_dir)
-    original = documents.append_once(first_records(read_table(spark, input_dir, "listings")), COPIED)
-    first_record_id = next_key(original, "record_id")
+    listings, documents = read_table(spark, input_dir, "listings"), _edited_listings(spark, output_dir)
+    original = documents.append_once(first_records(listings.select(*_EDITED_FIELDS)), COPIED)
+    log, first_record_id = Store(spark, output_dir, "edit_log", schemas.LISTING_EDITS), next_key(listings, "record_id")
 
     def merge(batch: DataFrame, label: str) -> None:
         arrived = log.append_once(batch.distinct(), label)
-        set_aside_unknown_edits(arrived, output_dir, label)
-        before, history = (present_in(rows, arrived, ["id"]) for rows in (original, log.read()))
-        standing = apply_edits(before, history, first_record_id)
-        documents.append_once(arrived.select("id").distinct().join(standing, "id", "left"), label)
+        standing = apply_edits(
+            present_in(original, arrived, ["id"]), log.read_matching(arrived, ["id"]), first_record_id
+        )
+        side_by_side(
+            spark,
+            lambda: set_aside_unknown_edits(arrived, output_dir, label),
+            lambda: documents.append_once(_ids(arrived).distinct().join(standing, "id", "left"), label),
+        )
 
     return each_batch(edits, output_dir, "edits", merge)
 
 
-def current_listings(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The documents that ``edits_writer`` holds now. A deleted id's newest row has nothing but the id."""
-    return _edited_listings(spark, output_dir).read_latest(["id"]).where(F.col("record_id").isNotNull())
+def current_listings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Whole documents as they stand after the edits that ``edits_writer`` has merged so far."""
+    listings = read_table(spark, input_dir, "listings")
+    untouched = listings.drop(*(name for name in _EDITED_FIELDS if name != "record_id"))
+    return _standing(spark, output_dir).join(untouched, "record_id", "left").select(*listings.columns)
 
 
 def stream_listing_edits(
@@ -145,7 +156,7 @@ def stream_listing_edits(
     output_dir = output_folder(spark, output_dir)
     replay = Replay(spark, input_dir, "listing_edits", f"{output_dir}/streams/edits")
     replay.run(edits_writer(replay.stream, input_dir, output_dir), deliveries)
-    return editable_fields(current_listings(spark, output_dir))
+    return editable_fields(_standing(spark, output_dir))
 
 
 def _ingested_scores(spark: SparkSession, output_dir: str) -> Store:
@@ -153,4 +164,14 @@ def _ingested_scores(spark: SparkSession, output_dir: str) -> Store:
 
 
 def _edited_listings(spark: SparkSession, output_dir: str) -> Store:
-    return Store(spark, output_dir, "edited_listings", schemas.LISTINGS)
+    fields = [schemas.parsed(schemas.LISTINGS)[name] for name in _EDITED_FIELDS]
+    return Store(spark, output_dir, "edited_listings", StructType(fields))
+
+
+def _standing(spark: SparkSession, output_dir: str) -> DataFrame:
+    """A deleted id's newest row has nothing but the id."""
+    return _edited_listings(spark, output_dir).read_latest(["id"]).where(F.col("record_id").isNotNull())
+
+
+def _ids(*tables: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, (table.select("id") for table in tables))

@@ -1,6 +1,7 @@
 """Stores, scratch space and file formats. The awkward texts and broken files are made up."""
 
 import json
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +17,15 @@ from rentscope.sources.csv_files import read_outcode_csv, read_parts, write_outc
 from rentscope.sources.geojson import polygon, publish_collections, read_collections
 from rentscope.sources.store import Store
 from rentscope.sources.tables import read_parquet
-from tests.support import assert_same_rows, expected, frame, settings, stopped_before_publishing, write_tables
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    expected,
+    frame,
+    settings,
+    stopped_before_publishing,
+    write_tables,
+)
 
 ENTRIES = "key int, text string"
 AWKWARD_TEXTS = [None, "", " a ", 'say "hi"', '"', "a,b", "a\nb", "a\r\nb\r", "\n"]
@@ -35,6 +44,16 @@ def test_a_store_appends_each_key_and_label_once(spark, output_dir):
     assert sorted(store.read_latest(["key"]).collect()) == [(1, None), (2, "b")]
 
 
+def test_only_batches_with_a_wanted_key_are_read_in_full(spark, output_dir):
+    store = Store(spark, output_dir, "entries", ENTRIES)
+    for key, label in enumerate(["old", "middle", "new"]):
+        store.append(frame(spark, ENTRIES, [(key, label), (9, label)]), label)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found, nothing = (store.read_matching(frame(spark, "key int", [(key,)]), ["key"]) for key in (1, 5))
+        assert found.collect() == [(1, "middle")] and nothing.collect() == []
+        assert re.search(r"PartitionFilters: \[[^]]*00000001-middle", executed_plan(found))
+
+
 def test_a_stopped_append_leaves_nothing_visible(spark, output_dir):
     store = Store(spark, output_dir, "entries", ENTRIES)
     store.append(frame(spark, ENTRIES, [(1, "a")]), "first")

@@ -8,8 +8,10 @@ import pytest
 
 from rentscope.operators.edits import EDITABLE, apply_edits, find_listing
 from rentscope.plans.store.maintenance import apply_listing_edits, load_documents
-from rentscope.streaming.listings import stream_listing_edits
-from tests.support import stopped_before_publishing, table, write_tables
+from rentscope.sources.runs import newest_run
+from rentscope.sources.tables import read_table
+from rentscope.streaming.listings import current_listings, stream_listing_edits
+from tests.support import assert_same_rows, stopped_before_publishing, table, write_tables
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -73,6 +75,13 @@ def test_streamed_edits_equal_a_loop_wherever_they_are_cut(spark, history, outpu
     assert sorted(stream_listing_edits(spark, tables, output_dir, deliveries).collect()) == wanted
 
 
+def test_the_stream_and_the_batch_job_end_with_the_same_whole_documents(spark, tiny_tables, output_dir):
+    stream_listing_edits(spark, tiny_tables, output_dir)
+    apply_listing_edits(spark, tiny_tables, output_dir)
+    merged = read_table(spark, newest_run(spark, output_dir, "edited"), "listings")
+    assert_same_rows(current_listings(spark, tiny_tables, output_dir), merged)
+
+
 def test_an_update_keeps_the_rest_of_a_document_and_a_new_insert_does_not(spark):
     stored = {"summary": "old", "price": {"amount": 1.0, "currency_code": "GBP"}}
     listings = table(spark, "listings", [stored | {"record_id": key, "id": key} for key in (1, 2)])
