@@ -91,6 +91,17 @@ def test_no_plan_needs_a_broadcast_a_product_or_a_single_task(spark, tiny_tables
     assert not re.search("Broadcast|CartesianProduct|SinglePartition|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize("job", [nearest_pois, listing_tfidf, column_drift, panel_drift_series])
+def test_a_result_can_be_recomputed_after_all_that_the_executor_held_is_lost(spark, tiny_tables, job):
+    result = job(spark, tiny_tables)
+    before = result.toArrow()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result, before)
+
+
 def test_time_filters_and_nested_fields_reach_the_scan(spark, tiny_tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         plan = executed_plan(latest_batch(spark, tiny_tables))
