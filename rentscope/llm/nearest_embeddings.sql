@@ -1,7 +1,7 @@
 WITH usable AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS levels
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS levels
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.levels, other.levels)::BIGINT AS score
     FROM usable AS query JOIN usable AS other ON query.vec_id <> other.vec_id
