@@ -42,7 +42,8 @@ def sift(stretches: DataFrame, window_bytes: int, anchor_bytes: int) -> DataFram
             for found in _tiles(*flat_bytes(batch["bytes"]), window_bytes, anchor_bytes):
                 yield _combined(found, batch["doc_id"].to_numpy(), batch["origin"].to_numpy())
 
-    tiles = stretches.mapInArrow(
+    # What a task can judge depends on the order of its rows. Sorting makes a repeated task send the same rows again.
+    tiles = stretches.sortWithinPartitions("doc_id", "origin").mapInArrow(
         tile, "doc_id bigint, origin int, start int, windows int, anchor bigint, content bigint, verdict tinyint"
     )
     is_open = F.col("verdict") == _OPEN
