@@ -23,13 +23,16 @@ UNDETERMINED = "und"
 # Bounds the model, which every task gets.
 MAX_LANGUAGES = 256
 
+# A long text is counted in parts of this size, which bounds the memory that its n-grams take.
+_PART_CHARACTERS = 2**16
+
 _CODE_POINT_BITS = 21
 _LETTER, _MARK = 1, 2
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``ranks[i, j]`` is the place of ``ngrams[i]`` in the profile of ``languages[j]``, or -1. Both lists are sorted."""
+    """``ranks[i, j]`` is the place of ``ngrams[i]`` in the profile of ``languages[j]``, or -1. Both are sorted."""
 
     languages: list[str]
     ngrams: np.ndarray
@@ -116,14 +119,25 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _ngram_counts(text: str, classes: CharacterClasses) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in rising order, and their counts. An n-gram is its code points in one number."""
-    points = code_points(f" {text.lower()} ")
+    points = code_points(f" {text.lower()}  ")
     kinds = classes.of_code_points(points)
     in_word = (kinds > 0) & (kinds == _LETTER).any()
+    parts = (slice(start, start + _PART_CHARACTERS + 2) for start in range(0, len(points) - 2, _PART_CHARACTERS))
+    counted = [np.unique(_ngrams(points[part], in_word[part]), return_counts=True) for part in parts]
+    if len(counted) == 1:
+        return counted[0]
+    ngrams, counts = map(np.concatenate, zip(*counted, strict=True))
+    distinct, places = np.unique(ngrams, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
+
+
+def _ngrams(points: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+    """Each character but the outer two: alone, with the one before it, and with both of its neighbours."""
     singles = np.where(in_word, points, np.int64(ord(" ")))
-    pairs = singles[:-1] << _CODE_POINT_BITS | singles[1:]
-    triples = pairs[:-1] << _CODE_POINT_BITS | singles[2:]
-    ngrams = np.concatenate([singles[in_word], pairs[in_word[:-1] | in_word[1:]], triples[in_word[1:-1]]])
-    return np.unique(ngrams, return_counts=True)
+    pairs = singles[:-2] << _CODE_POINT_BITS | singles[1:-1]
+    triples = pairs << _CODE_POINT_BITS | singles[2:]
+    inside = in_word[1:-1]
+    return np.concatenate([singles[1:-1][inside], pairs[in_word[:-2] | inside], triples[inside]])
 
 
 def _class_of(character: str) -> int:

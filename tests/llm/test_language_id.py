@@ -46,7 +46,9 @@ def test_held_out_labels_are_not_learned(spark, tiny_tables, tmp_path):
     assert by_id(document_languages(spark, str(tmp_path))) == by_id(document_languages(spark, tiny_tables))
 
 
-def test_scores_are_out_of_place_distances(spark):
+@pytest.mark.parametrize("part_characters", [7, 1_000])
+def test_scores_are_out_of_place_distances(spark, monkeypatch, part_characters):
+    monkeypatch.setattr("rentscope.llm.language_id._PART_CHARACTERS", part_characters)
     texts = ["The garden is near the kitchen.", "Eine GROSSE Küche, die schön ist", "кухня рядом 42"]
     profiles = train_language_profiles(labelled(spark, LESSONS.items()), profile_size=60)
     found = by_id(identify_language(documents(spark, texts), profiles, document_ngrams=25))
@@ -60,8 +62,9 @@ def test_odd_rows(spark):
     lessons = [*LESSONS.items(), ("zz", LESSONS["en"]), (None, "unlabelled"), ("xx", None), ("yy", "123")]
     profiles = train_language_profiles(with_extras(labelled(spark, lessons), "ngram", "count", "nth"))
     assert profiles.languages == ["de", "en", "ru", "zz"]
-    texts = [None, "", "12 ² -- ́", "中文", LESSONS["en"], LESSONS["en"] * 50 + LESSONS["de"] * 20_000]
-    docs = with_extras(document_rows(spark, [*enumerate(texts), (4, texts[4]), (None, LESSONS["ru"])]), "score", "guess")
+    texts = [None, "", "12 ² -- \u0301", "中文", LESSONS["en"], LESSONS["en"] * 50 + LESSONS["de"] * 20_000]
+    rows = [*enumerate(texts), (4, texts[4]), (None, LESSONS["ru"])]
+    docs = with_extras(document_rows(spark, rows), "score", "guess")
     found = {row.doc_id: row for row in identify_language(docs, profiles).collect()}
     assert [found[key].lang_pred for key in (0, 1, 2, 3, 4, 5, None)] == ["und", "und", "und", "de", "en", "de", "ru"]
     assert [found[key].score for key in range(5)] == [0, 0, 0, 0, 1]
