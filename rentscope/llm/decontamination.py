@@ -58,7 +58,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: ContainmentSearch = Co
 
     Words are runs of letters and digits in any script, compared in lower case. An item's shingles may lie anywhere in
     the document. A document or item that is null or shorter than a shingle matches nothing, and a containment equal to
-    the threshold counts. Every document row is treated on its own, whatever its id or length. Repeated items count once.
+    the threshold counts. Every document is treated on its own, whatever its id or length. Repeated items count once.
     """
     marked = _with_leaks(use_all_cores(docs.select("doc_id", "text")), items, search)
     return marked.select("row.doc_id", F.sort_array(F.array_distinct("leaks")).alias("leaks"))
@@ -106,7 +106,7 @@ def _leaks(text: Column, items: DataFrame, search: ContainmentSearch) -> Column:
 
 @dataclass(frozen=True)
 class _ItemPartition:
-    """Items of similar size. ``shingles`` holds their sets back to back, and ``keys`` the same hashes in rising order."""
+    """Items of similar size. ``shingles`` holds their sets back to back, and ``keys`` the same hashes, sorted."""
 
     number: int
     item_ids: list[int | None]
@@ -118,7 +118,7 @@ class _ItemPartition:
     key_leads: np.ndarray
 
     def contained_in(self, document: np.ndarray, search: ContainmentSearch) -> list[tuple[int | None, float]]:
-        """The items that share a band with a document's shingle set and pass the exact check, with their containment."""
+        """The items that share a band with a document and pass the exact check, with their containment."""
         candidates = self._candidates(document, search.bin_width(len(document).bit_length(), self.number))
         if not len(candidates):
             return []

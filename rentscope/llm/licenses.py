@@ -20,7 +20,7 @@ _SIGNATURES = "array<struct<label: string, keywords: array<string>, pattern: str
 def scan_licenses(
     docs: DataFrame, rules: Sequence[Rule] = RULES, base_phrases: Mapping[str, str] = BASE_PHRASES
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_words``, the places of the base ``phrases``, the rules' ``detections`` and a ``score``.
+    """Each row's ``doc_id``, ``n_words``, places of the base ``phrases``, ``detections`` by the rules, and ``score``.
 
     Words are runs of ASCII letters, digits and characters outside ASCII, in lower case. Both arrays are in text order,
     and hold a ``label``, a ``priority``, and ``start`` and exclusive ``end`` in words from 0. A detection is suppressed

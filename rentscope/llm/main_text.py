@@ -27,6 +27,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
+# Python refuses to convert thousands of digits, and eight already exceed every code point.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
@@ -121,7 +124,7 @@ class _TreeBuilder:
 
     def text(self, raw: str) -> None:
         if not self._furniture:
-            self._run.append(html.unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", raw) if "&#" in raw else raw))
+            self._run.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
             if self._open_counts["a"]:
                 self._run_link_chars += len(self._run[-1].strip())
 
@@ -186,7 +189,7 @@ def _describe(attributes: str) -> tuple[str, bool]:
 
 def _parse(markup: str) -> list[_Element]:
     tree = _TreeBuilder()
-    first, *parts = _MARKUP.split(markup.removeprefix("﻿"))
+    first, *parts = _MARKUP.split(markup.removeprefix("\ufeff"))
     tree.text(first)
     for slash, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5], strict=True):
         if slash:

@@ -41,7 +41,7 @@ class SecretModel:
     log_ratios: np.ndarray
 
     def score(self, token: str) -> float:
-        """The mean log-likelihood ratio of a run of letters, digits and ``+/_-``. Above 0 speaks for a random string."""
+        """The mean log-likelihood ratio of a run of letters, digits and ``+/_-``. A random one scores above 0."""
         places = np.frombuffer(token.encode().translate(_PLACES), np.uint8)
         return float(self.log_ratios[places[:-1], places[1:]].mean())
 

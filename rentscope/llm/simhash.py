@@ -61,7 +61,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 
 def hamming_links(prints: DataFrame, max_distance: int, crowded_size: int | None = None) -> DataFrame:
-    """All pairs of ``node`` and ``other`` whose distinct ``fingerprint`` values differ in at most ``max_distance`` bits.
+    """All pairs of ``node`` and ``other`` whose distinct ``fingerprint`` values are within ``max_distance`` bits.
 
     Such a pair is close in one of the two halves of the fingerprint. So each half is a hash table, in which a
     fingerprint looks up a small Hamming ball around its own half, and checks the whole distance of what it finds.
@@ -72,7 +72,8 @@ def hamming_links(prints: DataFrame, max_distance: int, crowded_size: int | None
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
-    high, low = F.shiftrightunsigned("fingerprint", _SEGMENT_BITS), F.col("fingerprint").bitwiseAND(2**_SEGMENT_BITS - 1)
+    high = F.shiftrightunsigned("fingerprint", _SEGMENT_BITS)
+    low = F.col("fingerprint").bitwiseAND(2**_SEGMENT_BITS - 1)
     halves = F.array(*(F.struct(key.alias("key"), rest.alias("rest")) for key, rest in ((high, low), (low, high))))
     entries = prints.select("node", F.posexplode(halves).alias("segment", "half")).select("node", "segment", "half.*")
     tables = entries.withColumnsRenamed({"node": "other", "rest": "other_rest"})

@@ -55,11 +55,9 @@ def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
     # A null, infinite or NaN component makes the sum so too, and Spark orders NaN above all numbers.
     usable = array_sum(F.transform(scaled, lambda component: component * component)) < 2.0**62
-    return (
-        one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id")
-        .where(usable)
-        .select(F.col("vec_id").cast("bigint"), F.transform(scaled, lambda component: F.floor(component)).alias("levels"))
-    )
+    levels = F.transform(scaled, lambda component: F.floor(component))
+    distinct = one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id")
+    return distinct.where(usable).select(F.col("vec_id").cast("bigint"), levels.alias("levels"))
 
 
 def _in_blocks(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:

@@ -49,7 +49,8 @@ def test_sample_documents(spark, sample_tables, sample_texts):
     for doc_id, row in report.items():
         words, places = words_and_places(sample_texts[doc_id])
         starts, labels = [at for at, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        first, last = min(starts, default=None), max(starts, default=None)
+        assert row[1:6] == (len(words), len(places), first, last, ",".join(labels))
         assert set(labels) <= set(row.labels.split(",")) and 0 <= row.score <= 1 and bool(row.labels) == bool(row.score)
     assert {"mit", "apache-2.0", "cc-by,cc-by-nc"} <= {row.labels for row in report.values()}
 
@@ -61,8 +62,8 @@ def test_statements_get_their_most_specific_label(spark):
 
 def test_every_rule_fires_through_its_gate(spark):
     found = by_id(scan_licenses(documents(spark, [f"x {shortest_example(rule.pattern)} x" for rule in RULES])))
-    missed = [rule for number, rule in enumerate(RULES) if [hit.label for hit in found[number].detections] != [rule.label]]
-    assert len(RULES) > 200 and not missed
+    labels = [[hit.label for hit in found[number].detections] for number in sorted(found)]
+    assert len(RULES) > 200 and labels == [[rule.label] for rule in RULES]
 
 
 @pytest.mark.parametrize(

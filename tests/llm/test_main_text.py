@@ -17,6 +17,7 @@ from tests.support import frame
 FIRST = "Rents rose again this spring, and in some towns, agents say, they rose faster than wages did."
 SECOND = "Small flats, which students favour, were let within a week, often without a viewing."
 OTHER = "Readers, as ever, disagree, and they say so at length, with many commas, again and again."
+SOUP = "<p> </p> <li> <td> <tr> <h1> <h2> <nav> <main> <form> <article> </div> <a> x &".split()
 
 
 def test_sample_pages_give_their_article(spark, sample_tables):
@@ -70,7 +71,7 @@ def test_siblings_that_read_like_the_best_element_are_kept():
         ("<header>Site</header><article><header><h1>Title</h1></header><p>Text</article>", "Title\nText"),
         ("<form><div class=has-sidebar><article><p>Inside</article></div></form>", "Inside"),
         ("<head><title>Tab</title></head><p>Cut off in a <a href='", "Cut off in a"),
-        ("<p>&#" + "9" * 5000 + ";</p>", "�"),
+        ("<p>&#" + "9" * 5000 + ";</p>", "\ufffd"),
         ("<div><article>first</article></div><div><article>other</article></div>", "first"),
         ("<nav>Menu</nav><footer>Foot</footer>", ""),
         ("plain text", "plain text"),
@@ -88,7 +89,7 @@ def test_long_and_deep_pages_take_linear_time(part):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <h1> <h2> <nav> <main> <form> <article> </div> <a> x &".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     assert all(line and line == line.strip() for line in main_text("".join(parts)).splitlines())
 

@@ -47,7 +47,7 @@ def test_known_shapes_at_their_edges(spark, model):
         f'"api_key":"AKIA{"Q" * 16}" AKIA{"Q" * 15}',
         f"token = {'ab12' * 6} then {'f' * 23}",
         "token=token=abcdef secret=a secret=abcdef",
-        "toKen=abcdef paſswd=abcdef token\t=abcdef",
+        "to\u212aen=abcdef pa\u017fswd=abcdef token\t=abcdef",
     ]
     found = by_id(find_secrets(documents(spark, texts), model))
     assert [found[number].secrets for number in range(len(texts))] == list(map(known_shapes, texts))

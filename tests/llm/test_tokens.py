@@ -13,7 +13,7 @@ from rentscope.llm.queries import document_token_counts
 from rentscope.llm.token_counts import count_tokens
 from tests.llm.corpora import by_id, document_rows, prose, with_extras
 
-TRICKY = [*" \n\t\r\x00\x1c\x85\xa0 　'stredvmlS1²٣.é中😀́", "  ", "'ll", "'re", "<|endoftext|>", "<|end"]
+TRICKY = [*" \n\t\r\x00\x1c\x85\xa0\u2003\u3000'stredvmlS1²٣.é中😀\u0301", "  ", "'ll", "'re", "<|endoftext|>", "<|end"]
 
 
 @pytest.fixture(scope="module")
