@@ -75,15 +75,14 @@ class PlaceIndex:
         )
         # No grid separates places at one spot, but only the first few of them can be anyone's neighbours.
         contenders = top_per_group(layered, ["lon", "lat", "layer"], [*kept, "quota_no"], max(wanted.layers))
-        positioned = self._positioned(contenders, "lon", "lat").drop("lon", "lat", "nth")
+        positioned = materialise(self._positioned(contenders, "lon", "lat").drop("lon", "lat", "nth"))
 
         search = TileSearch(tuple(columns), wanted.ties, wanted.layers, wanted.quotas, wanted.reach)
-        first = positioned.limit(wanted.max_broadcast + 1).toArrow()
-        if first.num_rows <= wanted.max_broadcast:
-            shared = places.sparkSession.sparkContext.broadcast(search.in_tie_order(first))
+        if positioned.count() <= wanted.max_broadcast:
+            shared = places.sparkSession.sparkContext.broadcast(search.in_tie_order(positioned.toArrow()))
             self._strategy = _BroadcastJoin(shared, search, wanted.max_points)
         else:
-            self._strategy = GridJoin(materialise(positioned), search, wanted.max_candidates, wanted.max_points)
+            self._strategy = GridJoin(positioned, search, wanted.max_candidates, wanted.max_points)
 
     def nearest_to(self, points: DataFrame) -> DataFrame:
         """Add ``neighbours`` to distinct rows with ``longitude`` and ``latitude``; null where those are unusable.

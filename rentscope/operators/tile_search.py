@@ -20,6 +20,9 @@ SLACK = 1e-12
 # Distances computed at once; small enough for the processor's cache.
 _BLOCK = 16_384
 
+# Places ready to be searched: their table, their coordinates by axis, and the row numbers of each layer.
+Places = tuple[pa.Table, np.ndarray, list[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class TileSearch:
@@ -31,19 +34,24 @@ class TileSearch:
     quotas: Mapping[str, int]
     reach: float
 
-    def in_tie_order(self, places: pa.Table) -> pa.Table:
+    def in_tie_order(self, places: pa.Table) -> Places:
         """The places as ``run`` needs them: of two at the same distance, the winner comes first."""
         order = [(name, "ascending") for name in (*self.ties, *self.place_columns, "quota_no")]
-        return places.sort_by(order, null_placement="at_start")
-
-    def run(self, points: pa.Table, places: pa.Table) -> pa.Table:
-        """The points with their ``neighbours``."""
-        origins, targets = (np.array([side[axis].to_numpy() for axis in XYZ]) for side in (points, places))
+        places = places.sort_by(order, null_placement="at_start").combine_chunks()
         layer = places["layer"].to_numpy()
-        by_layer = [
-            self._nearest(origins, targets, np.flatnonzero(layer == number), count)
-            for number, count in enumerate(self.layers)
-        ]
+        members = [np.flatnonzero(layer == number) for number in range(len(self.layers))]
+        return places.drop_columns(list(XYZ)), _coordinates(places), members
+
+    def run(self, points: pa.Table, places: Places) -> pa.Table:
+        """The points with their ``neighbours``. Points at one spot are searched once."""
+        origins = _coordinates(points)
+        _, firsts, spots = np.unique(origins.T.copy().view("V24").ravel(), return_index=True, return_inverse=True)
+        return points.append_column("neighbours", self._neighbours(origins.take(firsts, 1), *places).take(spots))
+
+    def _neighbours(
+        self, origins: np.ndarray, places: pa.Table, targets: np.ndarray, members: list[np.ndarray]
+    ) -> pa.Array:
+        by_layer = [self._nearest(origins, targets, *layer) for layer in zip(members, self.layers, strict=True)]
         found, chords = map(np.hstack, zip(*by_layer, strict=True))
         point, nth = np.nonzero(np.isfinite(chords) & (chords <= self.reach))
         place, chord = found[point, nth], chords[point, nth]
@@ -53,11 +61,11 @@ class TileSearch:
             lists = []
             for number, quota in enumerate(self.quotas.values()):
                 chosen = _first_of_each(point, np.flatnonzero(quota_no == number), quota)
-                lists.append(_per_point(point[chosen], _metres(chord[chosen]), points.num_rows))
-            return points.append_column("neighbours", pa.StructArray.from_arrays(lists, list(self.quotas)))
+                lists.append(_per_point(point[chosen], _metres(chord[chosen]), len(found)))
+            return pa.StructArray.from_arrays(lists, list(self.quotas))
         reported = (places[name].take(place).combine_chunks() for name in self.place_columns)
         entries = pa.StructArray.from_arrays([_metres(chord), *reported], ["distance_m", *self.place_columns])
-        return points.append_column("neighbours", _per_point(point, entries, points.num_rows))
+        return _per_point(point, entries, len(found))
 
     def _nearest(
         self, origins: np.ndarray, targets: np.ndarray, places: np.ndarray, count: int
@@ -102,6 +110,10 @@ class TileSearch:
         return places[chords <= min(np.partition(chords, count - 1)[count - 1] + radius, self.reach) + radius + SLACK]
 
 
+def _coordinates(rows: pa.Table) -> np.ndarray:
+    return np.array([rows[axis].to_numpy() for axis in XYZ])
+
+
 def _chords(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
     sides = origins[:, :, None] - targets[:, None, :]
     return np.sqrt(np.square(sides, out=sides).sum(axis=0))
