@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rentscope.clock import DEFAULT_RUN_TIME
 from rentscope.functions.text import parse_stop_words
+from rentscope.operators.keyed import last_per_key
 from rentscope.operators.words import corpus_sizes, frequent_words, top_words, words_of
 from rentscope.plans.dashboard.extract import unscored_extract_rows
 from rentscope.scratch import output_folder
@@ -35,12 +36,20 @@ def category_corpus(
 ) -> DataFrame:
     """Write each price category's texts into its own folder, and return the size of each corpus.
 
-    A space follows every text, so a folder's files in order of name are the corpus in order of ``record_id``.
+    A folder's files in order of name are the corpus: its texts in order of ``record_id``, joined by single spaces.
     """
     texts, order = _texts(spark, input_dir), ("price_category", "record_id")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = ordered.drop("record_id").write.partitionBy("price_category").option("lineSep", " ")
-    files.publish(spark, run_folder(output_folder(spark, output_dir), "corpus", run_time), writer.text)
+
+    def write(staging: str) -> None:
+        # Spark ends every text with the separator, so the last one of each of the three categories is written apart.
+        endings = last_per_key(texts, ["price_category"], "record_id").collect()
+        others = texts.where(~F.col("record_id").isin([ending.record_id for ending in endings]))
+        ordered = others.repartitionByRange(*order).sortWithinPartitions(*order).drop("record_id")
+        ordered.write.partitionBy("price_category").option("lineSep", " ").text(staging)
+        for category, _, text in endings:
+            files.write_text(spark, f"{staging}/price_category={category}/part-last.txt", text)
+
+    files.publish(spark, run_folder(output_folder(spark, output_dir), "corpus", run_time), write)
     return corpus_sizes(use_all_cores(texts), "price_category")
 
 

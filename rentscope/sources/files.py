@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can write to."""
 
 from collections.abc import Callable
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -18,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark's readers skip. A missing folder has none."""
     system, location = _locate(spark, folder)
@@ -34,6 +41,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not make {path}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file in UTF-8."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that is removed when the application ends. An existing path is refused, not adopted."""
     system, location = _locate(spark, path)
