@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentscope.functions.json_text import parse_whole_json
 from rentscope.sources import schemas
 
 
 def read_listing_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in a folder, with its ``file_path``.
 
-    ``is_readable`` is false where a file is not JSON, or a document breaks the schema or lacks its keys.
+    ``is_readable`` is false for a file that is not JSON, and for a document that breaks the schema or lacks its keys.
+    Each document is typed on its own, so a bad one does not spoil the others in its file.
     """
-    reader = spark.read.schema(f"{schemas.LISTINGS}, unparsed string")
-    rows = reader.json(folder, multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord="unparsed")
+    content = F.btrim("value", F.lit("\ufeff \t\r\n"))
+    as_array = F.when(content.startswith("["), content).otherwise(F.concat(F.lit("["), content, F.lit("]")))
+    contents = spark.read.text(folder, wholetext=True).select("_metadata.file_path", as_array.alias("content"))
+    entries = F.coalesce(parse_whole_json(F.col("content"), "array<string>"), F.array(F.lit(None)))
+    document = F.from_json("entry", f"{schemas.LISTINGS}, unparsed string", {"columnNameOfCorruptRecord": "unparsed"})
+    texts = contents.select("file_path", F.explode(entries).alias("entry"))
+    rows = texts.select(F.inline(F.array(document)), "file_path")
     readable = F.col("unparsed").isNull() & F.col("id").isNotNull() & F.col("record_id").isNotNull()
-    return rows.select("*", "_metadata.file_path", readable.alias("is_readable")).drop("unparsed")
+    return rows.withColumn("is_readable", readable).drop("unparsed")
