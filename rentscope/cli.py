@@ -19,6 +19,7 @@ Job = Callable[..., DataFrame]
 # The short command of each job that is run on a schedule.
 SCHEDULED = {
     "ingest": "daily_ingest_and_score",
+    "refresh": "daily_store_refresh",
     "extract": "dashboard_extract",
     "train": "train_and_register_model",
     "monitor": "daily_monitoring_run",

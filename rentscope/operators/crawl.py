@@ -14,6 +14,7 @@ from rentscope.operators.keyed import absent_from, first_per_key
 
 PAGE_OFFSETS = (0, 25, 50, 75)
 REJECTED_RESPONSES = "response_id bigint, crawl_id bigint, kind string, url string, problem string, body string"
+_REJECTED_FIELDS = ("response_id", "crawl_id", "kind", "url", "problem", "body")
 
 # A search hit in the site's spelling. Its lists stay JSON text until a document is made of the hit.
 _HIT = """
@@ -60,7 +61,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def rejected_responses(parsed: DataFrame) -> DataFrame:
     """The answered responses that are of no use, once each."""
     rejected = parsed.where(F.col("problem").isNotNull())
-    return rejected.select("response_id", "crawl_id", "kind", "url", "problem", "body").distinct()
+    return rejected.select(*_REJECTED_FIELDS).distinct()
 
 
 def search_hits(parsed: DataFrame) -> DataFrame:
@@ -91,10 +92,29 @@ def first_usable_pages(parsed: DataFrame) -> DataFrame:
     return first_per_key(usable, ["id"], "response_id").drop("response_id")
 
 
-def new_documents(hits: DataFrame, pages: DataFrame, stored: DataFrame, first_record_id: int) -> DataFrame:
-    """A listing document for each id that has both a hit and a page and is not stored yet."""
-    documents = hits.join(absent_from(pages, stored, ["id"]), "id")
-    return documents.withColumn("record_id", first_record_id + F.monotonically_increasing_id())
+def new_documents(hits: DataFrame, pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """A listing document, still without its ``record_id``, for each id that has a hit and a page and is not stored."""
+    return hits.join(absent_from(pages, stored, ["id"]), "id")
+
+
+def document_parts(parsed: DataFrame) -> DataFrame:
+    """One row per ``hit``, usable ``page`` or ``rejection``, made in a single pass so that it serves a stream."""
+    page = F.struct("feature_list", "summary", epoch_seconds_of(F.col("fetched_at")).alias("extraction_timestamp"))
+    is_usable_page = is_answered("detail") & F.col("summary").isNotNull()
+    parts = parsed.select("*", F.posexplode_outer("hits").alias("hit_no", "hit")).select(
+        "response_id",
+        "hit_no",
+        F.coalesce("hit.id", F.when(is_usable_page, listing_id_in(F.col("url")))).alias("id"),
+        "hit",
+        F.when(is_usable_page, page).alias("page"),
+        F.when(F.col("problem").isNotNull(), F.struct(*_REJECTED_FIELDS)).alias("rejection"),
+    )
+    return parts.where(F.col("id").isNotNull() | F.col("rejection").isNotNull())
+
+
+def whole_documents(paired: DataFrame) -> DataFrame:
+    """The listing documents of rows that hold an id's ``hit`` and ``page`` from ``document_parts``."""
+    return paired.select("id", *_in_store_spelling(), "page.*")
 
 
 def session_statistics(parsed: DataFrame) -> DataFrame:

@@ -2,16 +2,16 @@
 
 Whatever came before it, an id's last delete wipes the slate. The document that stands at the end is therefore the
 stored one if the id was never deleted, and otherwise that of the first insert after the last delete. Each field then
-takes its last update, if that came after the document did. No task ever holds the history of an id.
+takes its last update, if that came after the document did. These few edits are the id's net edit, so no task ever
+holds the history of an id.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rentscope.operators.keyed import lookup
+from rentscope.operators.keyed import lookup, present_in
 from rentscope.operators.listings import first_records
-from rentscope.sources.tables import conform
 
 OPERATIONS = ("insert", "update", "delete")
 EDITABLE = ("bedrooms", "bathrooms", "amount", "frequency")
@@ -28,53 +28,64 @@ def apply_edits(listings: DataFrame, edits: DataFrame, first_record_id: int) ->
     An insert of an existing id and an update of an absent one do nothing. An inserted document's ``record_id`` is
     its ``edit_id`` counted from ``first_record_id``.
     """
-    op, moment = F.col("op"), F.struct("edited_at", "edit_id")
-    history = edits.groupBy("id").agg(
-        F.max(F.when(op == "delete", moment)).alias("deleted"),
-        *(_last_update(name, moment).alias(f"last_{name}") for name in EDITABLE),
-    )
-    inserts = edits.where(op == "insert").select(
-        "id",
-        (first_record_id + F.col("edit_id")).alias("record_id"),
-        "bedrooms",
-        "bathrooms",
-        _price(listings.schema["price"].dataType, F.col("amount"), F.col("frequency")).alias("price"),
-        moment.alias("created"),
-    )
-    never_deleted, created = F.col("deleted").isNull(), F.col("created")
-    dated = lookup(inserts.distinct(), history, ["id"], salt_by="record_id")
-    lasting = dated.where(never_deleted | (created > F.col("deleted")))
-    candidates = listings.unionByName(lasting.select(*inserts.columns), allowMissingColumns=True)
-
-    # Whole documents are shuffled only here; the join after it finds them partitioned by id already.
-    document = F.struct(*candidates.drop("id").columns)
-    firsts = candidates.groupBy("id").agg(
-        F.min_by(document, F.when(created.isNull(), F.col("record_id"))).alias("stored"),
-        F.min_by(document, created).alias("inserted"),
-    )
-    standing = (
-        firsts.join(history, "id", "left")
-        .withColumn("document", F.coalesce(F.when(never_deleted, F.col("stored")), "inserted"))
-        .where(F.col("document").isNotNull())
-        .select(*history.columns, "document.*")
-    )
+    changes = edits.groupBy("id").agg(*last_changes())
+    net_edits = changes.join(lasting_inserts(edits, changes), "id", "left")
+    return apply_net_edits(listings, net_edits, first_record_id)
+
+
+def last_changes() -> list[Column]:
+    """Aggregates for the moment at which an id was last ``deleted``, and for the last update of each field."""
+
+    def last_update(name: str) -> Column:
+        sets_value = (F.col("op") == "update") & F.col(name).isNotNull()
+        return F.max(F.when(sets_value, F.struct(_moment(), F.col(name).alias("value")))).alias(f"last_{name}")
+
+    return [F.max(F.when(F.col("op") == "delete", _moment())).alias("deleted"), *map(last_update, EDITABLE)]
+
+
+def insertion() -> Column:
+    """An insert's ``moment`` and values, which sort by the moment. It is null for any other edit."""
+    return F.when(F.col("op") == "insert", F.struct(_moment(), *EDITABLE))
+
+
+def lasting_inserts(edits: DataFrame, changes: DataFrame) -> DataFrame:
+    """For the ids in ``changes``, the first insertion after they were last ``deleted``, as ``inserted``."""
+    inserts = edits.where(F.col("op") == "insert").select("id", insertion().alias("inserted")).distinct()
+    dated = lookup(inserts, changes.select("id", "deleted"), ["id"], salt_by="inserted", how="inner")
+    lasting = dated.where(F.col("deleted").isNull() | (F.col("inserted.moment") > F.col("deleted")))
+    return lasting.groupBy("id").agg(F.min("inserted").alias("inserted"))
+
+
+def apply_net_edits(listings: DataFrame, net_edits: DataFrame, first_record_id: int) -> DataFrame:
+    """Like ``apply_edits``, for edits that have been reduced to ``last_changes`` and ``lasting_inserts``."""
+    price_type, insert = listings.schema["price"].dataType, F.col("inserted")
+    keeps_stored = F.col("record_id").isNotNull() & F.col("deleted").isNull()
+    inserted = {
+        "id": F.col("id"),
+        "record_id": first_record_id + insert.moment.edit_id,
+        "bedrooms": insert.bedrooms,
+        "bathrooms": insert.bathrooms,
+        "price": _price(price_type, insert.amount, insert.frequency),
+    }
+    fields = {name: F.when(keeps_stored, F.col(name)).otherwise(inserted.get(name)) for name in listings.columns}
 
     def final(name: str, original: Column) -> Column:
         update = F.col(f"last_{name}")
-        applies = update.isNotNull() & (created.isNull() | (update.moment > created))
+        applies = update.isNotNull() & (keeps_stored | (update.moment > insert.moment))
         return F.when(applies, update.value).otherwise(original)
 
-    price = F.col("price")
+    price = fields["price"]
     amount, frequency = final("amount", price.amount), final("frequency", price.frequency)
-    updated = {
-        "bedrooms": final("bedrooms", F.col("bedrooms")),
-        "bathrooms": final("bathrooms", F.col("bathrooms")),
+    fields |= {
+        "bedrooms": final("bedrooms", fields["bedrooms"]),
+        "bathrooms": final("bathrooms", fields["bathrooms"]),
         "price": F.coalesce(
-            price.withField("amount", amount).withField("frequency", frequency),
-            _price(listings.schema["price"].dataType, amount, frequency),
+            price.withField("amount", amount).withField("frequency", frequency), _price(price_type, amount, frequency)
         ),
     }
-    return conform(standing.withColumns(updated), listings.schema.toNullable())
+    # Whole documents are shuffled only once; the join finds them partitioned by id already.
+    standing = first_records(listings).join(net_edits, "id", "full").where(keeps_stored | insert.isNotNull())
+    return standing.select(*(value.alias(name) for name, value in fields.items()))
 
 
 def editable_fields(listings: DataFrame) -> DataFrame:
@@ -87,9 +98,15 @@ def find_listing(listings: DataFrame, listing_id: int) -> DataFrame:
     return first_records(listings.where(F.col("id") == listing_id))
 
 
-def _last_update(name: str, moment: Column) -> Column:
-    sets_value = (F.col("op") == "update") & F.col(name).isNotNull()
-    return F.max(F.when(sets_value, F.struct(moment.alias("moment"), F.col(name).alias("value"))))
+def find_listings(listings: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each distinct ``id`` of a table of any size, its first stored document and whether one was ``found``."""
+    asked = ids.select("id").distinct()
+    documents = first_records(present_in(listings, asked, ["id"]))
+    return asked.join(documents, "id", "left").withColumn("found", F.col("record_id").isNotNull())
+
+
+def _moment() -> Column:
+    return F.struct("edited_at", "edit_id").alias("moment")
 
 
 def _price(price_type: StructType, amount: Column, frequency: Column) -> Column:

@@ -1,12 +1,17 @@
 """Ranks and running totals within groups of any size."""
 
+import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentscope.scratch import materialise
 
+# The low bits of a monotonically increasing id count the rows of a partition, and the others name the partition.
+_PLACE_BITS = 33
+
 
 def running_totals(
     rows: DataFrame,
@@ -47,6 +52,16 @@ def number_rows(
     return running_totals(rows, keys, order, {"nth": F.lit(1)}, stretch)
 
 
+def with_consecutive_keys(rows: DataFrame, name: str, first_key: int) -> tuple[DataFrame, int]:
+    """Number the rows in any order, without gaps and without shuffling them. Also returns the next free key."""
+    rows = materialise(rows.withColumn(name, F.monotonically_increasing_id()))
+    partition, place = F.shiftright(name, _PLACE_BITS).cast("int"), F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
+    sizes = dict(rows.groupBy(partition).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=first_key))
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), partition)
+    return rows.withColumn(name, start + place), starts[-1]
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered by ``nth``. Spark applies the limit before the shuffle too."""
     nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

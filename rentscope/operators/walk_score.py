@@ -101,10 +101,9 @@ def estimate_walk_scores(
     return lookup(plotted, scores, ["plot"], salt_by="id").drop("plot")
 
 
-def score_documents(scored: DataFrame, first_score_id: int, processing_timestamp: float) -> DataFrame:
-    """Scored listings as the nested documents that the walk-score store holds."""
+def score_documents(scored: DataFrame, processing_timestamp: float) -> DataFrame:
+    """Scored listings as the nested documents that the walk-score store holds. The store adds ``score_id``."""
     return scored.select(
-        (first_score_id + F.monotonically_increasing_id()).alias("score_id"),
         "id",
         F.struct("latitude", "longitude").alias("location"),
         F.struct(*CATEGORIES, "walk_score").alias("scores"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rentscope.clock import DEFAULT_RUN_TIME, run_stamp
 from rentscope.operators import crawl
-from rentscope.operators.keyed import first_per_key, next_key
+from rentscope.operators.keyed import first_per_key
 from rentscope.operators.walk_score import WalkScorer
 from rentscope.plans.geography.pois import load_pois
 from rentscope.plans.walkability.scoring import append_missing_scores
@@ -116,5 +116,5 @@ def _responses(spark: SparkSession, input_dir: str, wanted: Column) -> DataFrame
 
 
 def _append_listings(parsed: DataFrame, store: Store, label: str) -> DataFrame:
-    hits, pages, stored = crawl.first_hits(parsed), crawl.first_usable_pages(parsed), store.read()
-    return store.append(crawl.new_documents(hits, pages, stored, next_key(stored, "record_id")), label)
+    hits, pages = crawl.first_hits(parsed), crawl.first_usable_pages(parsed)
+    return store.append(crawl.new_documents(hits, pages, store.read()), label)

@@ -1,4 +1,4 @@
-"""Jobs that keep one document per listing id."""
+"""Jobs that keep one document per listing id, and keep stores quick to read."""
 
 from datetime import datetime
 
@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.clock import DEFAULT_RUN_TIME, run_stamp
-from rentscope.operators.edits import apply_edits, editable_fields, unknown_edits
+from rentscope.operators.edits import apply_edits, editable_fields, find_listings, unknown_edits
 from rentscope.operators.keyed import absent_from, next_key
 from rentscope.operators.listings import first_records
 from rentscope.scratch import materialise, output_folder
 from rentscope.session import side_by_side
-from rentscope.sources import schemas
+from rentscope.sources import files, schemas
 from rentscope.sources.json_documents import read_listing_documents
-from rentscope.sources.runs import run_folder
 from rentscope.sources.store import Store
-from rentscope.sources.tables import publish_parquet, read_table, table_path
+from rentscope.sources.tables import STREAMED_EDITS, generations, literal_table, read_table, table_path
 
 
 def load_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of JSON listing files into a store that allows each id once, and summarise the store.
 
     Of the documents with one id, the lowest ``record_id`` is stored and the others are noted as refused.
-    Unreadable files are noted too. Loading a folder again changes nothing.
+    Files with an unreadable part are noted too. Loading a folder again changes nothing.
     """
     output_dir = output_folder(spark, output_dir)
     store = Store(spark, output_dir, "listings")
@@ -58,22 +57,69 @@ def load_documents(spark: SparkSession, input_dir: str, output_dir: str | None =
 def apply_listing_edits(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Merge the edit log into a new version of the listing store, and return each id's final values.
+    """Merge the edit log into the output folder's listing store, and return each id's final values.
 
-    The old store is left as it is and the new one appears all at once, so a retry applies no edit twice.
+    The merged documents replace the old ones all at once, so a retry applies no edit twice.
+    """
+    return editable_fields(merge_edits(spark, input_dir, output_folder(spark, output_dir), run_time))
+
+
+def find_listings_by_id(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    ids: DataFrame | None = None,
+) -> DataFrame:
+    """Fetch the document of each id asked for once the edit log is merged, and say which ids the store does not hold.
+
+    Without a table of ``ids`` it shows what became of every id in the edit log. To look into a store without merging
+    anything first, pass ``read_table`` of it to ``find_listings``.
     """
     output_dir = output_folder(spark, output_dir)
-    listings, edits = read_table(spark, input_dir, "listings"), read_table(spark, input_dir, "listing_edits")
-    new_store = table_path(run_folder(output_dir, "edited", run_time), "listings")
-    merged, _ = side_by_side(
-        spark,
-        lambda: publish_parquet(apply_edits(listings, edits, next_key(listings, "record_id")), new_store),
-        lambda: set_aside_unknown_edits(edits, output_dir, run_stamp(run_time)),
+    merge_edits(spark, input_dir, output_dir, run_time)
+    asked = read_table(spark, input_dir, "listing_edits") if ids is None else ids
+    return find_listings(read_table(spark, output_dir, "listings"), asked).select(
+        *("id", "found", "bedrooms", "bathrooms", "price.amount", "price.frequency", "outcode", "display_address"),
+        *("location.latitude", "location.longitude", "summary", "feature_list"),
     )
-    return editable_fields(merged)
 
 
-def set_aside_unknown_edits(edits: DataFrame, output_dir: str, label: str) -> None:
-    """Keep the edits whose operation is not understood in ``rejected_edits``."""
-    rejected = Store(edits.sparkSession, output_dir, "rejected_edits", schemas.LISTING_EDITS)
-    rejected.append_new(unknown_edits(edits), ["edit_id"], label)
+def compact_stores(
+    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME, min_batches: int = 100
+) -> DataFrame:
+    """Rewrite each store of a folder that has ``min_batches`` or more as one batch of large files, and list those.
+
+    Edits that a stream has merged count as batches, and become part of the documents. Stop the streams first.
+    """
+    compacted = []
+    for entry in files.list_names(spark, input_dir):
+        if not (folders := generations(spark, f"{input_dir}/{entry}")):
+            continue
+        name, streamed = entry.removesuffix(".parquet"), generations(spark, table_path(folders[-1], STREAMED_EDITS))
+        batches = sum(len(files.list_names(spark, folder)) for folder in (folders[-1], *streamed))
+        if batches >= max(min_batches, 2):
+            store = Store(spark, input_dir, name, spark.read.parquet(folders[-1]).drop("batch").schema)
+            rows = read_table(spark, input_dir, name) if streamed else store.read()
+            store.replace_once(rows.hint("rebalance"), f"compacted-{run_stamp(run_time)}")
+            compacted.append({"store": name, "batches": batches})
+    return literal_table(spark, compacted, "store string, batches int")
+
+
+def edits_label(run_time: datetime) -> str:
+    """The label under which a run stores the listings that it merged its edits into."""
+    return f"edited-{run_stamp(run_time)}"
+
+
+def merge_edits(spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime) -> DataFrame:
+    """Replace the output folder's listings by their edited documents, once per run time, and return those."""
+    edits = read_table(spark, input_dir, "listing_edits")
+    listings = Store.read_copy_of(spark, input_dir, output_dir, "listings")
+    merged = apply_edits(listings, edits, next_key(listings, "record_id"))
+    rejected = Store(spark, output_dir, "rejected_edits", schemas.LISTING_EDITS)
+    stored, _ = side_by_side(
+        spark,
+        lambda: Store(spark, output_dir, "listings").replace_once(merged, edits_label(run_time)),
+        lambda: rejected.append_new(unknown_edits(edits), ["edit_id"], run_stamp(run_time)),
+    )
+    return stored

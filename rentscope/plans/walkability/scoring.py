@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope.clock import DEFAULT_RUN_TIME, epoch_seconds, run_stamp
-from rentscope.operators.keyed import absent_from, next_key
+from rentscope.operators.keyed import absent_from
 from rentscope.operators.listings import locations
 from rentscope.operators.neighbours import Axes
 from rentscope.operators.walk_score import (
@@ -26,16 +26,16 @@ def score_new_listings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Score every listing that has no walk score yet, append the scores to the store, and return them."""
-    scores, scorer = store_and_scorer(spark, input_dir, output_folder(spark, output_dir), "walk_scores")
+    scores, scorer = store_and_scorer(spark, input_dir, output_folder(spark, output_dir))
     listings = read_table(spark, input_dir, "listings")
     return append_missing_scores(listings, scores, scorer, run_time, run_stamp(run_time)).select("id", "scores.*")
 
 
-def store_and_scorer(spark: SparkSession, input_dir: str, output_dir: str, table: str) -> tuple[Store, WalkScorer]:
-    """Open the output folder's copy of a table while the input folder's POIs are prepared for scoring."""
+def store_and_scorer(spark: SparkSession, input_dir: str, output_dir: str) -> tuple[Store, WalkScorer]:
+    """Open the output folder's copy of the scores while the input folder's POIs are prepared for scoring."""
     return side_by_side(
         spark,
-        lambda: Store.copy_of(spark, input_dir, output_dir, table),
+        lambda: Store.copy_of(spark, input_dir, output_dir, "walk_scores"),
         lambda: WalkScorer(load_pois(spark, input_dir)),
     )
 
@@ -44,9 +44,8 @@ def append_missing_scores(
     listings: DataFrame, scores: Store, scorer: WalkScorer, run_time: datetime, label: str
 ) -> DataFrame:
     """Append a score document for each locatable id that has none, and return the new documents."""
-    stored = scores.read()
-    scored = scorer.score(absent_from(locations(listings), stored, ["id"]))
-    return scores.append(score_documents(scored, next_key(stored, "score_id"), epoch_seconds(run_time)), label)
+    scored = scorer.score(absent_from(locations(listings), scores.read(), ["id"]))
+    return scores.append(score_documents(scored, epoch_seconds(run_time)), label)
 
 
 def listing_locations(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -29,6 +29,16 @@ LISTING_EDITS = """
     bedrooms int, bathrooms int, amount double, frequency string
 """
 
+_MOMENT = "struct<edited_at: timestamp, edit_id: bigint>"
+
+# What all edits of an id come to.
+NET_EDITS = f"""
+    id bigint, deleted {_MOMENT},
+    inserted struct<moment: {_MOMENT}, bedrooms: int, bathrooms: int, amount: double, frequency: string>,
+    last_bedrooms struct<moment: {_MOMENT}, value: int>, last_bathrooms struct<moment: {_MOMENT}, value: int>,
+    last_amount struct<moment: {_MOMENT}, value: double>, last_frequency struct<moment: {_MOMENT}, value: string>
+"""
+
 CRAWL_RESPONSES = """
     response_id bigint, crawl_id bigint, kind string, outcode string, url string,
     fetched_at timestamp, status int, request_bytes bigint, body string
@@ -84,6 +94,10 @@ MODEL_RUNS = """
     inputs array<struct<source_type: string, context: string, dataset_source: string>>
 """
 
+LISTING_PHOTOS = "download_id bigint, file_name string, content binary"
+
+PHOTO_MODEL = "model_id bigint, image_encoder binary, text_encoder binary"
+
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
 BY_TABLE = {
@@ -99,6 +113,8 @@ BY_TABLE = {
     "api_requests": API_REQUESTS,
     "model_metrics": MODEL_METRICS,
     "model_runs": MODEL_RUNS,
+    "listing_photos": LISTING_PHOTOS,
+    "photo_model": PHOTO_MODEL,
     "embeddings": EMBEDDINGS,
 }
 

@@ -1,4 +1,4 @@
-"""Append-only Parquet tables that a retried job cannot write to twice."""
+"""Parquet tables that change one whole batch at a time, and that a retried job cannot write to twice."""
 
 from collections.abc import Sequence
 
@@ -6,26 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rentscope.operators.keyed import absent_from, last_per_key, present_in
-from rentscope.session import fits_broadcast
+from rentscope.operators.keyed import absent_from, next_key
+from rentscope.operators.ranking import with_consecutive_keys
 from rentscope.sources import files, schemas
-from rentscope.sources.tables import conform, literal_table, read_parquet, read_table, table_path
+from rentscope.sources.tables import (
+    conform,
+    generation_path,
+    generations,
+    literal_table,
+    read_parquet,
+    read_table,
+    table_path,
+)
 
 # The label of the batch that a store starts from.
 COPIED = "copied"
 
+# The tables that number their rows, with the column that holds the number.
+_KEY_COLUMNS = {"listings": "record_id", "walk_scores": "score_id"}
+_KEY_MARKS = "_keys_below"
+
 
 class Store:
-    """A table partitioned by batch: ``<name>.parquet/batch=<number>-<label>/``.
+    """A table laid out as ``<name>.parquet/generation=<number>/batch=<number>-<label>/``.
 
-    Each batch appears all or nothing, and its label names the run that wrote it. Any Parquet reader can read the
-    table, so one job's output folder is the next one's input. A store has one writer at a time.
+    Each batch appears all or nothing, and its label names the run that wrote it. The table is the newest generation:
+    merging edits or compacting starts a new one, and leaves the older ones to the jobs that are still reading them.
+    ``read_table`` reads a store, so one job's output folder is the next one's input. A store has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str | StructType | None = None):
         self.spark = spark
         self.path = table_path(folder, name)
         self.schema = schemas.parsed(schema or schemas.BY_TABLE[name]).toNullable()
+        self._key = _KEY_COLUMNS.get(name)
+        self._free_key: int | None = None
 
     @classmethod
     def copy_of(cls, spark: SparkSession, input_dir: str, output_dir: str, name: str) -> "Store":
@@ -39,42 +54,47 @@ class Store:
     def read_copy_of(cls, spark: SparkSession, input_dir: str, output_dir: str, name: str) -> DataFrame:
         """The rows of ``copy_of`` without making the copy, so that a job which only reads keeps following its input."""
         store = cls(spark, output_dir, name)
-        return read_table(spark, input_dir, name) if store._awaits_copy(input_dir, name) else store.read()
+        if store._awaits_copy(input_dir, name):
+            return read_table(spark, input_dir, name)
+        return read_table(spark, output_dir, name) if store.batches() else store.read()
+
+    @property
+    def generation(self) -> str:
+        """The folder that holds the table now."""
+        return self._generations()[-1]
+
+    def batches(self) -> list[str]:
+        """The folders of the batches that make up the table now."""
+        return self._batches_in(self.generation)
 
     def has_batch(self, label: str) -> bool:
-        """Whether a batch with this label has been written."""
-        return bool(self._batches(label))
+        """Whether a batch with this label has ever been written."""
+        return bool(self._labelled(label))
 
     def read(self, label: str | None = None) -> DataFrame:
-        """The rows stored at this moment, or only those written under ``label``."""
-        if label is None:
-            return self._with_batch().drop("batch")
-        return self.read_labelled().where(F.col("label") == label).drop("label")
-
-    def read_labelled(self) -> DataFrame:
-        """The stored rows with the ``label`` of their batch."""
-        return self._with_batch().withColumn("label", F.regexp_replace("batch", r"^\d+-", "")).drop("batch")
-
-    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key occurs in ``wanted``.
-
-        Of a large store only the keys are scanned in full. The other columns are read from the batches with a match.
-        """
-        rows = self._with_batch()
-        if not fits_broadcast(rows):
-            holders = present_in(rows, wanted, keys).select("batch").distinct().collect()
-            rows = rows.where(F.col("batch").isin([holder.batch for holder in holders]))
-        return present_in(rows.drop("batch"), wanted, keys)
-
-    def read_latest(self, keys: Sequence[str]) -> DataFrame:
-        """Each key's row from the newest batch that has one, which makes every append an upsert."""
-        return last_per_key(self._with_batch(), keys, "batch").drop("batch")
+        """The rows stored at this moment, or all that were ever written under ``label``."""
+        return self.read_labelled().drop("label") if label is None else self.read_batches(self._labelled(label))
+
+    def read_labelled(self, replaced_by: str | None = None) -> DataFrame:
+        """The stored rows with the ``label`` of their batch, now or just before the replacement of that label."""
+        generation = self.generation
+        if replaced_by:
+            folders = self._generations()
+            generation = folders[folders.index(self._labelled(replaced_by)[0].rpartition("/")[0]) - 1]
+        schema = StructType([*self.schema, StructField("batch", StringType())])
+        is_written = files.exists(self.spark, generation)
+        rows = read_parquet(self.spark, schema, generation) if is_written else literal_table(self.spark, [], schema)
+        return rows.withColumn("label", F.regexp_replace("batch", r"^\w+-", "")).drop("batch")
+
+    def read_batches(self, batches: Sequence[str]) -> DataFrame:
+        """The rows in some batch folders."""
+        if not batches:
+            return literal_table(self.spark, [], self.schema)
+        return read_parquet(self.spark, self.schema, *batches)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add a batch and return it as read back."""
-        batch = f"{self.path}/batch={len(self._batches()):08d}-{label}"
-        files.publish(self.spark, batch, conform(rows, self.schema).write.parquet)
-        return read_parquet(self.spark, self.schema, batch)
+        """Add a batch and return it as read back. Rows without the table's key column get the next free keys."""
+        return self._publish(rows, f"batch={len(self.batches()):08d}-{label}")
 
     def append_once(self, rows: DataFrame, label: str) -> DataFrame:
         """Add a batch unless its label is taken, and return what is stored under the label."""
@@ -82,17 +102,53 @@ class Store:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them."""
-        return self.append(absent_from(rows, self.read(), keys) if self._batches() else rows, label)
+        return self.append(absent_from(rows, self.read(), keys) if self.batches() else rows, label)
+
+    def append_micro_batch(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like ``append_once``, for streams. The batch is named by its label alone, so no other one is looked at."""
+        name = f"batch=stream-{label}"
+        written = [path for folder in self._generations() if files.exists(self.spark, path := f"{folder}/{name}")]
+        return self.read_batches(written) if written else self._publish(rows, name)
+
+    def replace_once(self, rows: DataFrame, label: str) -> DataFrame:
+        """Make ``rows`` the whole table unless the label is taken, and return what is stored under the label."""
+        if self.has_batch(label) or not self.batches():
+            return self.append_once(rows, label)
+        generation = generation_path(self.path, int(self.generation.rpartition("=")[2]) + 1)
+        files.publish(self.spark, generation, lambda staging: self._write(rows, f"{staging}/batch={0:08d}-{label}"))
+        return self.read(label)
+
+    def _publish(self, rows: DataFrame, name: str) -> DataFrame:
+        batch = files.publish(self.spark, f"{self.generation}/{name}", lambda staging: self._write(rows, staging))
+        return self.read_batches([batch])
+
+    def _write(self, rows: DataFrame, batch: str) -> None:
+        """Write a batch, and before it is published note in its generation a number above every key."""
+        needs_keys = self._key and self._key not in rows.columns
+        if needs_keys:
+            rows, self._free_key = with_consecutive_keys(rows, self._key, self._next_key())
+        conform(rows, self.schema).write.parquet(batch)
+        if self._key:
+            if not needs_keys:
+                self._free_key = max(self._next_key(), next_key(self.read_batches([f"{batch}/part-*"]), self._key))
+            files.make_folder(self.spark, f"{batch.rpartition('/')[0]}/{_KEY_MARKS}/{self._free_key}")
+
+    def _next_key(self) -> int:
+        marks = [self._free_key] if self._free_key else files.list_names(self.spark, f"{self.generation}/{_KEY_MARKS}")
+        return max(map(int, marks), default=1)
 
     def _awaits_copy(self, input_dir: str, name: str) -> bool:
-        return not self._batches() and files.exists(self.spark, table_path(input_dir, name))
-
-    def _with_batch(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField("batch", StringType())])
-        return read_parquet(self.spark, schema, self.path) if self._batches() else literal_table(self.spark, [], schema)
+        return not self.batches() and files.exists(self.spark, table_path(input_dir, name))
 
-    def _batches(self, label: str | None = None) -> list[str]:
-        names = files.list_names(self.spark, self.path)
-        if not all(name.startswith("batch=") for name in names):
+    def _generations(self) -> list[str]:
+        folders = generations(self.spark, self.path)
+        if not folders and files.list_names(self.spark, self.path):
             raise ValueError(f"{self.path} is a plain table, not a store; choose another output folder")
-        return [name for name in names if label is None or name.partition("-")[2] == label]
+        return folders or [generation_path(self.path, 0)]
+
+    def _batches_in(self, generation: str) -> list[str]:
+        return [f"{generation}/{name}" for name in files.list_names(self.spark, generation)]
+
+    def _labelled(self, label: str) -> list[str]:
+        batches = (batch for generation in self._generations() for batch in self._batches_in(generation))
+        return [batch for batch in batches if batch.rpartition("/")[2].partition("-")[2] == label]

@@ -1,18 +1,35 @@
-"""Parquet tables. A table is ``<folder>/<name>.parquet``: one file, or a folder of them."""
+"""Parquet tables. A table is ``<folder>/<name>.parquet``: one file, a folder of them, or a store."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rentscope.operators.edits import apply_net_edits
+from rentscope.operators.keyed import absent_from, last_per_key, next_key, present_in
 from rentscope.sources import files, schemas
 
+# The table within a generation of the listing store that holds the edits which a stream has merged since.
+STREAMED_EDITS = "_streamed_edits"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the named table."""
     return f"{folder}/{name}.parquet"
 
 
+def generation_path(path: str, number: int) -> str:
+    """Where a store keeps one of its generations."""
+    return f"{path}/generation={number:08d}"
+
+
+def generations(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a store's generations, oldest first. A plain table has none, and is not listed."""
+    if files.is_folder(spark, path) and files.exists(spark, generation_path(path, 0)):
+        return [f"{path}/{name}" for name in files.list_names(spark, path)]
+    return []
+
+
 def read_parquet(spark: SparkSession, schema: str | StructType, *paths: str) -> DataFrame:
     """Exactly the declared columns of some Parquet paths, matched by name. A column that a file lacks is null."""
     declared = schemas.parsed(schema)
@@ -21,8 +38,18 @@ def read_parquet(spark: SparkSession, schema: str | StructType, *paths: str) ->
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the known tables, with its declared schema."""
-    return read_parquet(spark, schemas.BY_TABLE[name], table_path(folder, name))
+    """One of the known tables as it stands now, with its declared schema. Every job reads its input through this.
+
+    Of a store that is the newest generation, after the edits that a stream has merged into it.
+    """
+    if not (folders := generations(spark, table_path(folder, name))):
+        return read_parquet(spark, schemas.BY_TABLE[name], table_path(folder, name))
+    rows = read_parquet(spark, schemas.BY_TABLE[name], folders[-1])
+    if not (streamed := generations(spark, table_path(folders[-1], STREAMED_EDITS))):
+        return rows
+    net_edits = last_per_key(read_parquet(spark, f"{schemas.NET_EDITS}, batch string", *streamed), ["id"], "batch")
+    edited = apply_net_edits(present_in(rows, net_edits, ["id"]), net_edits, next_key(rows, "record_id"))
+    return absent_from(rows, net_edits, ["id"]).unionByName(edited)
 
 
 def read_required_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

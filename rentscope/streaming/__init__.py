@@ -3,5 +3,6 @@
 Each ``*_writer`` function turns a stream into a writer that the caller starts with any trigger. Each ``stream_*``
 function replays a stored table through that writer and returns the final result.
 
-None of them sets a watermark: in these tables a row counts however late it comes.
+None of them sets a watermark: in these tables a row counts however late it comes. Their state therefore keeps every
+key, but a micro-batch touches only its own.
 """

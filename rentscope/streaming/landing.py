@@ -1,19 +1,28 @@
 """Landing folders: reading one as a stream, and replaying a stored table through one."""
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rentscope.functions.basics import total_of
-from rentscope.scratch import short_lived
+from rentscope.scratch import materialise, short_lived
 from rentscope.session import SHUFFLE_PARTITIONS, is_local
 from rentscope.sources import files, schemas
+from rentscope.sources.store import Store
 from rentscope.sources.tables import read_table
 
 DELIVERIES = 3
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # The column of each table that rises as its rows arrive.
 _ARRIVAL_ORDER = {
     "listings": "record_id",
@@ -29,43 +38,85 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(schemas.BY_TABLE[table]).option("recursiveFileLookup", True).parquet(folder)
 
 
+def stored_ids(store: Store, output_dir: str, name: str) -> DataFrame:
+    """The ids that others have put into a store, as a stream from which the named stream's state learns of them.
+
+    Each batch of the store is delivered at the first start after it was written, so no micro-batch searches the store.
+    """
+    spark, folder = store.spark, f"{output_dir}/streams/{name}"
+    delivered = set(files.list_names(spark, f"{folder}/known_batches"))
+    batches = {".".join(path.split("/")[-2:]): path for path in store.batches() if f"=stream-{name}-" not in path}
+    files.make_folder(spark, f"{folder}/known_ids")
+    if waiting := batches.keys() - delivered:
+        ids = store.read_batches([batches[mark] for mark in waiting]).select("id")
+        files.publish(spark, f"{folder}/known_ids/{uuid4().hex}", ids.write.parquet)
+        for mark in waiting:
+            files.make_folder(spark, f"{folder}/known_batches/{mark}")
+    return spark.readStream.schema("id bigint").option("recursiveFileLookup", True).parquet(f"{folder}/known_ids")
+
+
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add the column that ``arrives_first`` needs. Spark logs a batch's time, so a batch that is redone keeps it."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
+
+def arrives_first(condition: Column) -> Column:
+    """An aggregate that is true in the batch which brings a group's first row that meets the condition."""
+    return F.min(F.when(condition, F.col("batch_time"))).eqNullSafe(F.max("batch_time"))
+
+
 def first_arrivals(stream: DataFrame, key: str, order: str) -> DataFrame:
     """Each key's row with the lowest ``order`` in the batch that first brings the key. Later batches give none.
 
     ``dropDuplicates`` would keep any row of that batch, and send all rows of a hot key to one task. An aggregate does
-    neither. Spark logs each batch's time, so a batch that is redone finds the same keys to be new.
+    neither.
     """
     picked = (F.min_by(name, order).alias(name) for name in stream.columns if name != key)
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    firsts = stream.withColumn("batch_time", F.current_timestamp()).groupBy(key).agg(*picked, is_new)
+    firsts = with_batch_time(stream).groupBy(key).agg(*picked, arrives_first(F.lit(True)).alias("is_new"))
     return firsts.where("is_new").select(*stream.columns)
 
 
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """One of the rows that share a key, for rows too large to keep: the state holds nothing but keys.
+
+    Copies are first dropped per input partition, so those of a hot key do not all go to one task.
+    """
+    per_partition = stream.withColumn("partition_no", F.spark_partition_id()).dropDuplicates([key, "partition_no"])
+    return per_partition.dropDuplicates([key]).drop("partition_no")
+
+
 def each_batch(
     stream: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
-    """A writer that passes each micro-batch to ``handle``, with a label that stays the same if the batch is redone."""
+    """A writer that passes each micro-batch to ``handle``, with a label that stays the same if the batch is redone.
+
+    The batch is computed exactly once, so the state moves on even if ``handle`` finds its work already done.
+    """
 
     def run(batch: DataFrame, batch_no: int) -> None:
         with short_lived(batch.sparkSession):
-            handle(batch, f"{name}-{batch_no}")
+            handle(materialise(batch), f"{name}-{batch_no:08d}")
 
     checkpoint = f"{output_dir}/streams/{name}/checkpoint"
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream. On a single machine its state has one partition per core, unless a number is configured.
+    """Start a stream with its state in RocksDB, where a batch touches only its own keys. The session's settings win.
 
-    Adaptive execution cannot merge state partitions, and Spark's default of 200 would each write files per batch.
+    On a single machine the state has one partition per core. Adaptive execution cannot merge state partitions, and
+    Spark's default of 200 would each write files per batch.
     """
-    if not is_local(spark) or spark.conf.get(SHUFFLE_PARTITIONS, None):
-        return writer.start()
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    defaults = _STATE_SETTINGS | ({SHUFFLE_PARTITIONS: cores} if is_local(spark) else {})
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         return writer.start()
     finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 class Replay:

@@ -1,34 +1,38 @@
 """Streams that fill and maintain the listing and walk-score stores.
 
-They keep what they must remember in stores, not in Spark's state. Every step of a batch appends only what its store
-lacks, so a batch that is redone after a stop changes nothing twice.
+What they must remember of an id is an aggregate in Spark's state, so a micro-batch reads nothing but its own rows,
+and a hot id shrinks to one row per task before the shuffle. A batch that is redone after a stop writes nothing twice.
 """
 
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from rentscope.clock import DEFAULT_RUN_TIME
+from rentscope.clock import DEFAULT_RUN_TIME, epoch_seconds
+from rentscope.functions.basics import is_true
 from rentscope.operators import crawl
-from rentscope.operators.edits import apply_edits, editable_fields
-from rentscope.operators.keyed import absent_from, next_key, present_in
-from rentscope.operators.listings import first_records, with_walk_score
-from rentscope.plans.crawl.ingest import parse_and_set_aside
-from rentscope.plans.store.maintenance import set_aside_unknown_edits
-from rentscope.plans.walkability.scoring import append_missing_scores, store_and_scorer
-from rentscope.scratch import materialise, output_folder
-from rentscope.session import side_by_side, use_all_cores
+from rentscope.operators.edits import editable_fields, insertion, last_changes, lasting_inserts, unknown_edits
+from rentscope.operators.listings import first_records, locations, with_walk_score
+from rentscope.operators.walk_score import WalkScorer, score_documents
+from rentscope.plans.walkability.scoring import store_and_scorer
+from rentscope.scratch import output_folder
+from rentscope.session import side_by_side
 from rentscope.sources import schemas
-from rentscope.sources.store import COPIED, Store
-from rentscope.sources.tables import read_table
-from rentscope.streaming.landing import DELIVERIES, Replay, each_batch
+from rentscope.sources.store import Store
+from rentscope.sources.tables import STREAMED_EDITS, read_table
+from rentscope.streaming.landing import (
+    DELIVERIES,
+    Replay,
+    arrives_first,
+    each_batch,
+    first_arrivals,
+    stored_ids,
+    with_batch_time,
+)
 
-_EDITED_FIELDS = ("record_id", "id", "bedrooms", "bathrooms", "price")
-_FIRST_SEEN = "id bigint, record_id bigint, location struct<latitude: double, longitude: double>"
+_LOCATED = ("record_id", "id", "location")
 
 
 def ingest_writer(
@@ -36,34 +40,42 @@ def ingest_writer(
 ) -> DataStreamWriter:
     """Store and score each listing as soon as both a search hit and a usable page for it have arrived.
 
-    Whichever half comes first waits in ``first_hits`` or ``first_pages`` for as long as it takes. Scores go to
-    ``ingested_walk_scores``, stamped with ``run_time`` or, without one, the time of their batch.
+    Whichever half comes first waits for as long as it takes. Scores are stamped with ``run_time`` or, without one,
+    the time of their batch.
     """
     spark = responses.sparkSession
-    listings, scorer = store_and_scorer(spark, input_dir, output_dir, "listings")
-    scores = _ingested_scores(spark, output_dir)
+    listings, (scores, scorer) = side_by_side(
+        spark,
+        lambda: Store.copy_of(spark, input_dir, output_dir, "listings"),
+        lambda: store_and_scorer(spark, input_dir, output_dir),
+    )
+    rejected = Store(spark, output_dir, "rejected_responses", crawl.REJECTED_RESPONSES)
+
+    parts = crawl.document_parts(crawl.parse_responses(responses.where(crawl.is_crawled())))
+    stored = stored_ids(listings, output_dir, "ingest").withColumn("is_stored", F.lit(True))
+    has_hit, has_page, is_rejected = (F.col(name).isNotNull() for name in ("hit", "page", "rejection"))
+    gathered = (
+        with_batch_time(parts.unionByName(stored, allowMissingColumns=True))
+        .groupBy("id", F.col("rejection.response_id").alias("rejected_id"))
+        .agg(
+            F.min_by("hit", F.when(has_hit, F.struct("response_id", "hit_no"))).alias("hit"),
+            F.min_by("page", F.when(has_page, F.col("response_id"))).alias("page"),
+            F.first("rejection").alias("rejection"),
+            F.bool_or("is_stored").alias("is_stored"),
+            (arrives_first(has_hit) | arrives_first(has_page) | arrives_first(is_rejected)).alias("is_news"),
+        )
+    )
+    news = gathered.where(F.col("is_news") & F.col("is_stored").isNull() & ((has_hit & has_page) | is_rejected))
 
     def ingest(batch: DataFrame, label: str) -> None:
-        parsed, stored = parse_and_set_aside(use_all_cores(batch), output_dir, label), listings.read()
-        hits, pages = crawl.first_hits(parsed), crawl.first_usable_pages(parsed)
-        known, first_record_id = side_by_side(
+        appended, _ = side_by_side(
             spark,
-            lambda: materialise(present_in(_ids(stored), _ids(hits, pages), ["id"])),
-            lambda: next_key(stored, "record_id"),
+            lambda: listings.append_micro_batch(crawl.whole_documents(batch.where(~is_rejected)), label),
+            lambda: rejected.append_micro_batch(batch.where(is_rejected).select("rejection.*"), label),
         )
+        scores.append_micro_batch(_scores_of(appended, scorer, run_time), label)
 
-        def keep_first(name: str, halves: DataFrame) -> Store:
-            store = Store(spark, output_dir, name, halves.schema)
-            store.append(absent_from(halves, _ids(known, store.read()), ["id"]), label)
-            return store
-
-        waiting = side_by_side(spark, lambda: keep_first("first_hits", hits), lambda: keep_first("first_pages", pages))
-        arrived = _ids(*(store.read(label) for store in waiting))
-        both_halves = (store.read_matching(arrived, ["id"]) for store in waiting)
-        listings.append(crawl.new_documents(*both_halves, known, first_record_id), label)
-        append_missing_scores(listings.read(label), scores, scorer, run_time or datetime.now(UTC), label)
-
-    return each_batch(responses.where(crawl.is_crawled()), output_dir, "ingest", ingest)
+    return each_batch(news, output_dir, "ingest", ingest)
 
 
 def stream_ingest_listings(
@@ -77,8 +89,8 @@ def stream_ingest_listings(
     output_dir = output_folder(spark, output_dir)
     replay = Replay(spark, input_dir, "crawl_responses", f"{output_dir}/streams/ingest")
     replay.run(ingest_writer(replay.stream, input_dir, output_dir, run_time), deliveries)
-    ingested = Store(spark, output_dir, "listings").read_labelled().where(F.col("label").startswith("ingest-"))
-    return with_walk_score(ingested, _ingested_scores(spark, output_dir).read(), whole_points=False).select(
+    ingested, scores = (_appended_by("ingest", Store(spark, output_dir, name)) for name in ("listings", "walk_scores"))
+    return with_walk_score(ingested, scores, whole_points=False).select(
         "id", "bedrooms", "price.amount", "price.frequency", "summary", "extraction_timestamp", "walk_score"
     )
 
@@ -86,19 +98,17 @@ def stream_ingest_listings(
 def scoring_writer(
     listings: DataFrame, input_dir: str, output_dir: str, run_time: datetime | None = None
 ) -> DataStreamWriter:
-    """Score each id that has no score yet when its first row arrives.
-
-    ``first_seen`` remembers every id, so that a later row cannot score one whose first row could not be located.
-    """
-    spark = listings.sparkSession
-    first_seen = Store(spark, output_dir, "first_seen", _FIRST_SEEN)
-    scores, scorer = store_and_scorer(spark, input_dir, output_dir, "walk_scores")
+    """Score each id that has no score yet when its first row arrives. No later row scores an id, or scores it again."""
+    scores, scorer = store_and_scorer(listings.sparkSession, input_dir, output_dir)
+    # An id that has a score enters as if its first row had come without a location.
+    scored = stored_ids(scores, output_dir, "scoring").withColumn("record_id", F.lit(-(2**63)))
+    rows = listings.select(*_LOCATED).unionByName(scored, allowMissingColumns=True)
+    new = first_arrivals(rows, "id", "record_id").where(F.col("location").isNotNull())
 
     def score(batch: DataFrame, label: str) -> None:
-        first_seen.append_new(first_records(batch), ["id"], label)
-        append_missing_scores(first_seen.read(label), scores, scorer, run_time or datetime.now(UTC), label)
+        scores.append_micro_batch(_scores_of(batch, scorer, run_time), label)
 
-    return each_batch(listings.select(*first_seen.schema.names), output_dir, "scoring", score)
+    return each_batch(new, output_dir, "scoring", score)
 
 
 def stream_walk_scores(
@@ -110,43 +120,52 @@ def stream_walk_scores(
 ) -> DataFrame:
     """Replay ``listings`` through ``scoring_writer``, and return the new scores with the rows they came from."""
     output_dir = output_folder(spark, output_dir)
-    replay = Replay(spark, input_dir, "listings", f"{output_dir}/streams/scoring", ("record_id", "id", "location"))
+    replay = Replay(spark, input_dir, "listings", f"{output_dir}/streams/scoring", _LOCATED)
     replay.run(scoring_writer(replay.stream, input_dir, output_dir, run_time), deliveries)
-    added = Store(spark, output_dir, "walk_scores").read_labelled().where(F.col("label").startswith("scoring-"))
-    scored = Store(spark, output_dir, "first_seen", _FIRST_SEEN).read().join(added.select("id", "scores"), "id")
+    first_rows = first_records(read_table(spark, input_dir, "listings").select("id", "record_id"))
+    scored = _appended_by("scoring", Store(spark, output_dir, "walk_scores")).join(first_rows, "id")
     return scored.select("id", "record_id", "location.longitude", "location.latitude", "scores.walk_score")
 
 
 def edits_writer(edits: DataFrame, input_dir: str, output_dir: str) -> DataStreamWriter:
-    """Keep ``edited_listings`` equal to the stored listings after all the edits that have arrived.
+    """Keep the output folder's listings equal to the stored ones after all the edits that have arrived.
 
-    A late edit can change what earlier ones did, so all are kept in ``edit_log``. Each batch replays the log for the
-    ids that it touches and upserts them. Only the fields that edits change are kept, so no batch reads texts or photos.
+    Each batch upserts the net edit of the ids that it touches into a table inside the store, which ``read_table``
+    lays over the documents. So no batch reads or rewrites a document, and a late edit still takes effect at its own
+    time. Compacting the store makes the edits so far final.
     """
     spark = edits.sparkSession
-    listings, documents = read_table(spark, input_dir, "listings"), _edited_listings(spark, output_dir)
-    original = documents.append_once(first_records(listings.select(*_EDITED_FIELDS)), COPIED)
-    log, first_record_id = Store(spark, output_dir, "edit_log", schemas.LISTING_EDITS), next_key(listings, "record_id")
+    generation = Store.copy_of(spark, input_dir, output_dir, "listings").generation
+    net_edits = Store(spark, generation, STREAMED_EDITS, schemas.NET_EDITS)
+    inserts = Store(spark, generation, "_streamed_inserts", schemas.LISTING_EDITS)
+    rejected = Store(spark, output_dir, "rejected_edits", schemas.LISTING_EDITS)
+
+    # Besides its id's group, an insert or unknown edit forms a group of its own, from which it is logged once.
+    own_key = F.when(~F.col("op").isin("update", "delete"), F.col("edit_id"))
+    grouped = (
+        with_batch_time(edits)
+        .withColumn("own_key", F.explode(F.array_distinct(F.array(F.lit(None), own_key))))
+        .withColumn("generation", F.lit(generation.rpartition("=")[2]))
+        .groupBy(F.struct("generation", "id", "own_key").alias("group"))
+        .agg(
+            *last_changes(),
+            F.min(insertion()).alias("first_insert"),
+            F.max(insertion()).alias("last_insert"),
+            F.when(arrives_first(F.col("own_key").isNotNull()), F.first(F.struct(*edits.columns))).alias("to_log"),
+        )
+    )
 
     def merge(batch: DataFrame, label: str) -> None:
-        arrived = log.append_once(batch.distinct(), label)
-        standing = apply_edits(
-            present_in(original, arrived, ["id"]), log.read_matching(arrived, ["id"]), first_record_id
-        )
+        logged = batch.where(F.col("to_log").isNotNull()).select("to_log.*")
         side_by_side(
             spark,
-            lambda: set_aside_unknown_edits(arrived, output_dir, label),
-            lambda: documents.append_once(_ids(arrived).distinct().join(standing, "id", "left"), label),
+            lambda: inserts.append_micro_batch(logged.where(F.col("op") == "insert"), label),
+            lambda: rejected.append_micro_batch(unknown_edits(logged), label),
         )
+        changes = batch.where(F.col("group.own_key").isNull()).withColumn("id", F.col("group.id"))
+        net_edits.append_micro_batch(_with_lasting_insert(changes, inserts), label)
 
-    return each_batch(edits, output_dir, "edits", merge)
-
-
-def current_listings(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Whole documents as they stand after the edits that ``edits_writer`` has merged so far."""
-    listings = read_table(spark, input_dir, "listings")
-    untouched = listings.drop(*(name for name in _EDITED_FIELDS if name != "record_id"))
-    return _standing(spark, output_dir).join(untouched, "record_id", "left").select(*listings.columns)
+    return each_batch(grouped, output_dir, "edits", merge)
 
 
 def stream_listing_edits(
@@ -156,22 +175,27 @@ def stream_listing_edits(
     output_dir = output_folder(spark, output_dir)
     replay = Replay(spark, input_dir, "listing_edits", f"{output_dir}/streams/edits")
     replay.run(edits_writer(replay.stream, input_dir, output_dir), deliveries)
-    return editable_fields(_standing(spark, output_dir))
-
+    return editable_fields(first_records(read_table(spark, output_dir, "listings")))
 
-def _ingested_scores(spark: SparkSession, output_dir: str) -> Store:
-    return Store(spark, output_dir, "ingested_walk_scores", schemas.WALK_SCORES)
 
+def _with_lasting_insert(changes: DataFrame, inserts: Store) -> DataFrame:
+    """Add each id's first insert after its last delete.
 
-def _edited_listings(spark: SparkSession, output_dir: str) -> Store:
-    fields = [schemas.parsed(schemas.LISTINGS)[name] for name in _EDITED_FIELDS]
-    return Store(spark, output_dir, "edited_listings", StructType(fields))
+    The log is consulted only for ids with inserts on both sides of that delete, and only from that time on.
+    """
+    deleted, first = F.col("deleted"), F.col("first_insert")
+    is_open = is_true((first.moment < deleted) & (deleted < F.col("last_insert.moment")))
+    settled = changes.where(~is_open).withColumn("inserted", F.when(deleted.isNull() | (first.moment > deleted), first))
+    since = changes.where(is_open).agg(F.min(F.unix_micros(deleted.edited_at))).first()[0]
+    if since is None:
+        return settled
+    recent = inserts.read().where(F.col("edited_at") >= F.timestamp_micros(F.lit(since)))
+    return settled.unionByName(changes.where(is_open).join(lasting_inserts(recent, changes.where(is_open)), "id"))
 
 
-def _standing(spark: SparkSession, output_dir: str) -> DataFrame:
-    """A deleted id's newest row has nothing but the id."""
-    return _edited_listings(spark, output_dir).read_latest(["id"]).where(F.col("record_id").isNotNull())
+def _scores_of(listings: DataFrame, scorer: WalkScorer, run_time: datetime | None) -> DataFrame:
+    return score_documents(scorer.score(locations(listings)), epoch_seconds(run_time or datetime.now(UTC)))
 
 
-def _ids(*tables: DataFrame) -> DataFrame:
-    return reduce(DataFrame.union, (table.select("id") for table in tables))
+def _appended_by(stream_name: str, store: Store) -> DataFrame:
+    return store.read_labelled().where(F.col("label").startswith(f"{stream_name}-"))

@@ -8,12 +8,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rentscope.clock import DEFAULT_RUN_TIME
 from rentscope.models.fitting import predict
-from rentscope.operators.requests import PREDICTION_ENDPOINTS, accepted_records
-from rentscope.plans.serving.requests import check_and_set_aside
+from rentscope.operators.requests import (
+    PREDICTION_ENDPOINTS,
+    REJECTED_REQUESTS,
+    accepted_records,
+    check_requests,
+    rejected_requests,
+)
 from rentscope.plans.training.daily import serving_registry
 from rentscope.scratch import output_folder
 from rentscope.sources.store import Store
-from rentscope.streaming.landing import DELIVERIES, Replay, each_batch
+from rentscope.streaming.landing import DELIVERIES, Replay, each_batch, without_copies
 
 ANSWERS = "request_id bigint, record_no int, received_at timestamp, prediction double"
 
@@ -28,12 +33,14 @@ def prediction_writer(
     spark = requests.sparkSession
     model = serving_registry(spark, input_dir, output_dir, run_time).load_model()
     answers = Store(spark, output_dir, "answers", ANSWERS)
+    rejected = Store(spark, output_dir, "rejected_requests", REJECTED_REQUESTS)
 
-    def answer(batch: DataFrame, label: str) -> None:
-        records = accepted_records(check_and_set_aside(batch, output_dir))
-        answers.append_new(predict(model, records), ["request_id"], label)
+    def answer(checked: DataFrame, label: str) -> None:
+        rejected.append_micro_batch(rejected_requests(checked), label)
+        answers.append_micro_batch(predict(model, accepted_records(checked)), label)
 
-    return each_batch(requests.where(F.col("endpoint").isin(*PREDICTION_ENDPOINTS)), output_dir, "predictions", answer)
+    new = without_copies(requests.where(F.col("endpoint").isin(*PREDICTION_ENDPOINTS)), "request_id")
+    return each_batch(check_requests(new), output_dir, "predictions", answer)
 
 
 def stream_predict_requests(

@@ -1,4 +1,4 @@
-"""Streams that keep running totals. Each batch appends the totals that it changed, and the newest of each counts."""
+"""Streams that keep running totals. A batch appends what it adds or changes, and reads no earlier batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from rentscope.functions.basics import is_true
 from rentscope.functions.times import minute_start, utc_date
 from rentscope.operators.history import RETRAIN_BELOW_R2
-from rentscope.operators.keyed import present_in
+from rentscope.operators.keyed import last_per_key
 from rentscope.operators.listings import flatten
 from rentscope.operators.quality import performance_by_side
-from rentscope.scratch import materialise, output_folder
+from rentscope.scratch import output_folder
 from rentscope.sources.store import Store
 from rentscope.streaming.landing import DELIVERIES, Replay, each_batch, first_arrivals
 
@@ -21,8 +21,6 @@ MODEL_QUALITY = """
 """
 CRAWL_HEALTH = "minute_start timestamp, kind string, request_count bigint, failed_count bigint, request_bytes bigint"
 
-_DAY_AND_DISTRICT = ["visible_day", "outcode"]
-
 
 def new_listings_writer(listings: DataFrame, output_dir: str) -> DataStreamWriter:
     """Count new listings and sum their rents per day and district. Only an id's first row counts."""
@@ -31,7 +29,7 @@ def new_listings_writer(listings: DataFrame, output_dir: str) -> DataStreamWrite
     new = first_arrivals(rows, "id", "record_id").where("update_reason = 'new' AND first_visible IS NOT NULL")
 
     def count(batch: DataFrame, label: str) -> None:
-        added = materialise(
+        added = (
             batch.fillna({"outcode": "unknown"})
             .groupBy(utc_date(F.col("first_visible")).alias("visible_day"), "outcode")
             .agg(
@@ -40,13 +38,20 @@ def new_listings_writer(listings: DataFrame, output_dir: str) -> DataStreamWrite
                 F.sum("price").alias("price_total"),
             )
         )
-        before = present_in(totals.read_latest(_DAY_AND_DISTRICT), added, _DAY_AND_DISTRICT)
-        sums = (F.sum(name).alias(name) for name in added.drop(*_DAY_AND_DISTRICT).columns)
-        totals.append_once(before.unionByName(added).groupBy(*_DAY_AND_DISTRICT).agg(*sums), label)
+        totals.append_micro_batch(added, label)
 
     return each_batch(new, output_dir, "new_listings", count)
 
 
+def new_listing_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts and mean rents after the batches that ``new_listings_writer`` has written to a folder so far."""
+    added = Store(spark, folder, "new_listings", NEW_LISTINGS).read()
+    return added.groupBy("visible_day", "outcode").agg(
+        F.sum("listing_count").alias("listing_count"),
+        F.try_divide(F.sum("price_total"), F.sum("priced_count")).alias("mean_price"),
+    )
+
+
 def stream_daily_new_listings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
@@ -55,9 +60,7 @@ def stream_daily_new_listings(
     columns = ("record_id", "id", "outcode", "price", "listing_update", "first_visible_date")
     replay = Replay(spark, input_dir, "listings", f"{output_dir}/streams/new_listings", columns)
     replay.run(new_listings_writer(replay.stream, output_dir), deliveries)
-    totals = Store(spark, output_dir, "new_listings", NEW_LISTINGS).read_latest(_DAY_AND_DISTRICT)
-    mean_price = F.try_divide("price_total", "priced_count").alias("mean_price")
-    return totals.select(*_DAY_AND_DISTRICT, "listing_count", mean_price)
+    return new_listing_totals(spark, output_dir)
 
 
 def model_quality_writer(
@@ -67,7 +70,12 @@ def model_quality_writer(
     is_poor = is_true((F.col("side") == "current") & (F.col("r2") < r2_threshold))
     totals = performance_by_side(scored).withColumn("needs_retraining", is_poor)
     store = Store(scored.sparkSession, output_dir, "model_quality", MODEL_QUALITY)
-    return each_batch(totals, output_dir, "model_quality", store.append)
+    return each_batch(totals, output_dir, "model_quality", store.append_micro_batch)
+
+
+def model_quality_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each side's latest performance that ``model_quality_writer`` has written: that which covers the most rows."""
+    return last_per_key(Store(spark, folder, "model_quality", MODEL_QUALITY).read(), ["run_at", "side"], "row_count")
 
 
 def stream_model_quality(
@@ -77,23 +85,29 @@ def stream_model_quality(
     output_dir = output_folder(spark, output_dir)
     replay = Replay(spark, input_dir, "rent_predictions", f"{output_dir}/streams/model_quality")
     replay.run(model_quality_writer(replay.stream, output_dir), deliveries)
-    return Store(spark, output_dir, "model_quality", MODEL_QUALITY).read_latest(["run_at", "side"])
+    return model_quality_totals(spark, output_dir)
 
 
 def crawl_health_writer(responses: DataFrame, output_dir: str) -> DataStreamWriter:
     """Count the crawler's requests, failures and bytes per minute and kind. A repeated response counts once."""
-    totals = (
-        responses.select("response_id", "fetched_at", "kind", "status", "request_bytes")
-        .dropDuplicates(["response_id"])
-        .groupBy(minute_start(F.col("fetched_at")).alias("minute_start"), "kind")
-        .agg(
+    totals = Store(responses.sparkSession, output_dir, "crawl_health", CRAWL_HEALTH)
+    rows = responses.select("response_id", "fetched_at", "kind", "status", "request_bytes")
+
+    def count(batch: DataFrame, label: str) -> None:
+        added = batch.groupBy(minute_start(F.col("fetched_at")).alias("minute_start"), "kind").agg(
             F.count("*").alias("request_count"),
             F.count_if(~F.col("status").eqNullSafe(200)).alias("failed_count"),
             F.zeroifnull(F.sum("request_bytes")).alias("request_bytes"),
         )
-    )
-    store = Store(responses.sparkSession, output_dir, "crawl_health", CRAWL_HEALTH)
-    return each_batch(totals, output_dir, "crawl_health", store.append)
+        totals.append_micro_batch(added, label)
+
+    return each_batch(first_arrivals(rows, "response_id", "fetched_at"), output_dir, "crawl_health", count)
+
+
+def crawl_health_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals of every minute after the batches that ``crawl_health_writer`` has written to a folder so far."""
+    sums = (F.sum(name).alias(name) for name in ("request_count", "failed_count", "request_bytes"))
+    return Store(spark, folder, "crawl_health", CRAWL_HEALTH).read().groupBy("minute_start", "kind").agg(*sums)
 
 
 def stream_crawl_health(
@@ -103,4 +117,4 @@ def stream_crawl_health(
     output_dir = output_folder(spark, output_dir)
     replay = Replay(spark, input_dir, "crawl_responses", f"{output_dir}/streams/crawl_health")
     replay.run(crawl_health_writer(replay.stream, output_dir), deliveries)
-    return Store(spark, output_dir, "crawl_health", CRAWL_HEALTH).read_latest(["minute_start", "kind"])
+    return crawl_health_totals(spark, output_dir)

@@ -96,12 +96,12 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def stopped_before_publishing(fragment: str) -> Iterator[None]:
-    """Expect the enclosed job to stop just before it completes the first path that contains ``fragment``."""
+def stopped_before_publishing(*fragments: str) -> Iterator[None]:
+    """Expect the enclosed job to stop just before it completes the first path that contains all ``fragments``."""
     rename = files.rename
 
     def interrupt(spark: SparkSession, source: str, target: str) -> None:
-        if fragment in target:
+        if all(fragment in target for fragment in fragments):
             raise OSError("stopped on purpose")
         rename(spark, source, target)
 

@@ -5,8 +5,7 @@ import shutil
 import pytest
 
 from rentscope import cli
-from rentscope.sources.store import Store
-from rentscope.streaming.totals import CRAWL_HEALTH
+from rentscope.streaming.totals import crawl_health_totals
 from tests.support import assert_same_rows, expected
 
 
@@ -35,5 +34,4 @@ def test_a_stream_processes_what_has_landed_and_counts_a_second_delivery_once(sp
     for name in ("first", "again"):
         shutil.copy(f"{tiny_tables}/crawl_responses.parquet", landing / f"{name}.parquet")
         cli.main(["stream", "crawl_health", "--landing", str(landing), "--input", tiny_tables, "--output", output_dir])
-    totals = Store(spark, output_dir, "crawl_health", CRAWL_HEALTH).read_latest(["minute_start", "kind"])
-    assert_same_rows(totals, expected(tiny_tables, "stream_crawl_health"))
+    assert_same_rows(crawl_health_totals(spark, output_dir), expected(tiny_tables, "stream_crawl_health"))

@@ -155,10 +155,10 @@ def test_session_statistics_are_appended_once(spark, crawl, output_dir):
 
 
 @pytest.mark.parametrize(
-    "stage", ["listings.parquet/batch=00000001", "crawl_runs", "walk_scores.parquet/batch=00000001"]
+    "stage", [("listings.parquet", "batch=00000001"), ("crawl_runs",), ("walk_scores.parquet", "batch=00000001")]
 )
 def test_the_daily_job_resumes_after_a_stop(spark, crawl, output_dir, stage):
-    with stopped_before_publishing(stage):
+    with stopped_before_publishing(*stage):
         daily_ingest_and_score(spark, crawl, output_dir)
     assert sorted(daily_ingest_and_score(spark, crawl, output_dir).collect()) == [
         (1, False, "stored", None),
@@ -177,7 +177,7 @@ def test_the_next_day_finds_everything_stored(spark, crawl, output_dir):
 
 
 def test_the_stream_pairs_halves_across_batches_and_a_stop(spark, crawl, output_dir):
-    with stopped_before_publishing("ingested_walk_scores.parquet/batch=00000002"):
+    with stopped_before_publishing("walk_scores.parquet", "ingest-00000002"):
         stream_ingest_listings(spark, crawl, output_dir, deliveries=4)
     found = stream_ingest_listings(spark, crawl, output_dir).select("id", "bedrooms", "summary", "walk_score")
     assert sorted(found.collect()) == [(2, 2, "first usable page", 3 * 6.67), (3, None, "page before its hit", None)]

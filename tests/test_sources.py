@@ -1,7 +1,6 @@
 """Stores, scratch space and file formats. The awkward texts and broken files are made up."""
 
 import json
-import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,15 +16,7 @@ from rentscope.sources.csv_files import read_outcode_csv, read_parts, write_outc
 from rentscope.sources.geojson import polygon, publish_collections, read_collections
 from rentscope.sources.store import Store
 from rentscope.sources.tables import read_parquet
-from tests.support import (
-    assert_same_rows,
-    executed_plan,
-    expected,
-    frame,
-    settings,
-    stopped_before_publishing,
-    write_tables,
-)
+from tests.support import assert_same_rows, expected, frame, settings, stopped_before_publishing, table, write_tables
 
 ENTRIES = "key int, text string"
 AWKWARD_TEXTS = [None, "", " a ", 'say "hi"', '"', "a,b", "a\nb", "a\r\nb\r", "\n"]
@@ -35,23 +26,39 @@ AWKWARD_NAMES = ["north", "two words", "a/b", "_hidden", ".dot", "50%25", "a+b*"
 
 def test_a_store_appends_each_key_and_label_once(spark, output_dir):
     store = Store(spark, output_dir, "entries", ENTRIES)
-    assert store.read().count() == store.read_latest(["key"]).count() == 0
+    assert store.read().count() == 0
     store.append_once(frame(spark, ENTRIES, [(1, "a")]), "first")
     assert store.append_once(frame(spark, ENTRIES, [(9, "z")]), "first").collect() == [(1, "a")]
     assert store.append_new(frame(spark, ENTRIES, [(1, "b"), (2, "b")]), ["key"], "1-second").collect() == [(2, "b")]
     assert store.read("1-second").collect() == [(2, "b")]
     store.append(frame(spark, "key int", [(1,)]), "again")
-    assert sorted(store.read_latest(["key"]).collect()) == [(1, None), (2, "b")]
+    assert set(store.read().collect()) == {(1, "a"), (2, "b"), (1, None)}
 
 
-def test_only_batches_with_a_wanted_key_are_read_in_full(spark, output_dir):
+def test_a_store_is_replaced_at_once_and_remembers_earlier_labels(spark, output_dir):
     store = Store(spark, output_dir, "entries", ENTRIES)
-    for key, label in enumerate(["old", "middle", "new"]):
-        store.append(frame(spark, ENTRIES, [(key, label), (9, label)]), label)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found, nothing = (store.read_matching(frame(spark, "key int", [(key,)]), ["key"]) for key in (1, 5))
-        assert found.collect() == [(1, "middle")] and nothing.collect() == []
-        assert re.search(r"PartitionFilters: \[[^]]*00000001-middle", executed_plan(found))
+    old, new = (frame(spark, ENTRIES, [(1, text)]) for text in ("old", "new"))
+    store.append_micro_batch(old, "feed-0")
+    with stopped_before_publishing("generation=00000001"):
+        store.replace_once(new, "merged")
+    still_reading = store.read()
+    for rows in (new, old):
+        assert store.replace_once(rows, "merged").collect() == [(1, "new")]
+    assert store.append_micro_batch(new, "feed-0").collect() == still_reading.collect() == [(1, "old")]
+    assert store.read().collect() == [(1, "new")]
+    assert store.read_labelled(replaced_by="merged").collect() == [(1, "old", "feed-0")]
+
+
+def test_new_rows_get_consecutive_keys_that_are_never_given_twice(spark, output_dir):
+    def store():
+        return Store(spark, output_dir, "listings")
+
+    store().append(table(spark, "listings", [{"record_id": 99, "id": 0}]), "loaded")
+    for count in (30, 0, 20):
+        store().append(spark.range(0, 100, numPartitions=7).where(F.col("id") >= 100 - count), "new")
+    assert sorted(row.record_id for row in store().read().collect()) == list(range(99, 150))
+    store().replace_once(table(spark, "listings", []), "emptied")
+    assert store().append(spark.range(1), "new").first().record_id == 150
 
 
 def test_a_stopped_append_leaves_nothing_visible(spark, output_dir):
@@ -143,8 +150,9 @@ def test_region_names_survive_as_folders(spark, tmp_path, output_dir):
 
 def test_corpus_files_join_up_in_record_order(spark, tiny_tables, output_dir):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        category_corpus(spark, tiny_tables, output_dir)
+        sizes = dict(category_corpus(spark, tiny_tables, output_dir).select("price_category", "char_count").collect())
     listings = expected(tiny_tables, "cleaned_listings").to_pandas().sort_values("record_id")
     for category, texts in listings.groupby("price_category").listing_text:
         pieces = sorted(Path(output_dir, "corpus/2024-07-01-00-00-00", f"price_category={category}").glob("part-*"))
-        assert b"".join(piece.read_bytes() for piece in pieces).decode() == " ".join(texts.dropna()) + " "
+        corpus = b"".join(piece.read_bytes() for piece in pieces).decode()
+        assert corpus == " ".join(texts.dropna()) and len(corpus) == sizes[category]

@@ -7,10 +7,14 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from rentscope.operators.edits import EDITABLE, apply_edits, find_listing
-from rentscope.plans.store.maintenance import apply_listing_edits, load_documents
-from rentscope.sources.runs import newest_run
-from rentscope.sources.tables import read_table
-from rentscope.streaming.listings import current_listings, stream_listing_edits
+from rentscope.operators.listings import first_records
+from rentscope.plans.dashboard.extract import dashboard_extract
+from rentscope.plans.datasets.tables import build_training_splits
+from rentscope.plans.store.maintenance import apply_listing_edits, compact_stores, find_listings_by_id, load_documents
+from rentscope.plans.store.refresh import daily_store_refresh
+from rentscope.sources.store import Store
+from rentscope.sources.tables import STREAMED_EDITS, read_table
+from rentscope.streaming.listings import stream_ingest_listings, stream_listing_edits
 from tests.support import assert_same_rows, stopped_before_publishing, table, write_tables
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -70,16 +74,77 @@ def test_edits_equal_a_loop_also_after_a_stop(spark, history, output_dir):
 @pytest.mark.parametrize("deliveries", [2, 5])
 def test_streamed_edits_equal_a_loop_wherever_they_are_cut(spark, history, output_dir, deliveries):
     tables, wanted = history
-    with stopped_before_publishing("edited_listings.parquet/batch=00000002"):
+    with stopped_before_publishing(f"{STREAMED_EDITS}.parquet", "edits-00000001"):
         stream_listing_edits(spark, tables, output_dir, deliveries)
     assert sorted(stream_listing_edits(spark, tables, output_dir, deliveries).collect()) == wanted
+    unknown = read_table(spark, tables, "listing_edits").where("op = 'DELETE'").distinct()
+    assert_same_rows(spark.read.parquet(f"{output_dir}/rejected_edits.parquet").select(*unknown.columns), unknown)
 
 
-def test_the_stream_and_the_batch_job_end_with_the_same_whole_documents(spark, tiny_tables, output_dir):
-    stream_listing_edits(spark, tiny_tables, output_dir)
-    apply_listing_edits(spark, tiny_tables, output_dir)
-    merged = read_table(spark, newest_run(spark, output_dir, "edited"), "listings")
-    assert_same_rows(current_listings(spark, tiny_tables, output_dir), merged)
+def test_the_stream_and_the_batch_job_end_with_the_same_whole_documents(spark, tiny_tables, tmp_path):
+    stream_listing_edits(spark, tiny_tables, f"{tmp_path}/streamed")
+    apply_listing_edits(spark, tiny_tables, f"{tmp_path}/merged")
+    streamed, merged = (read_table(spark, f"{tmp_path}/{name}", "listings") for name in ("streamed", "merged"))
+    assert_same_rows(first_records(streamed), merged)
+
+
+@pytest.fixture
+def one_day(tmp_path):
+    """Ids 1 to 3 are stored, and 4 and 5 crawled. Then 1 is updated, 2, 3 and 5 are deleted, and 3 and 6 inserted."""
+    home = {"bedrooms": 1, "bathrooms": 1, "location": {"latitude": 52.0, "longitude": -1.0}}
+    home["price"] = {"amount": 600.0}
+    arrived = {"crawl_id": 1, "status": 200, "fetched_at": START}
+    hits = [home | {"id": key} for key in (4, 5)]
+    search = {"response_id": 0, "kind": "search", "body": json.dumps({"properties": hits})}
+    page = {"kind": "detail", "body": '<div class="full-description">crawled</div>'}
+    pages = (page | {"response_id": key, "url": f"https://lettings.example/properties/{key}"} for key in (4, 5))
+    steps = [(1, "update"), (2, "delete"), (3, "delete"), (5, "delete"), (3, "insert"), (6, "insert"), (7, "upsert")]
+    values = {"edited_at": START, "bedrooms": 1, "bathrooms": 1, "amount": 700.0}
+    shop = {"feature_id": 1, "region_file": "r", "shop": "supermarket", "geom_type": "Point", "coords": [(-1.0, 52.0)]}
+    return write_tables(
+        tmp_path / "in",
+        listings=[home | {"record_id": key, "id": key, "summary": "stored"} for key in (1, 2, 3)],
+        walk_scores=[{"score_id": key, "id": key, "scores": {"walk_score": 50.5}} for key in (1, 2, 3)],
+        crawl_responses=[arrived | response for response in (search, *pages)],
+        listing_edits=[values | {"edit_id": number, "id": key, "op": op} for number, (key, op) in enumerate(steps)],
+        map_features=[shop],
+    )
+
+
+@pytest.mark.parametrize("edit", [apply_listing_edits, stream_listing_edits])
+def test_edits_and_streamed_listings_reach_the_other_jobs(spark, one_day, output_dir, edit):
+    stream_ingest_listings(spark, one_day, output_dir, deliveries=2)
+    edit(spark, one_day, output_dir)
+    wanted = [(1, 700, 50), (3, 700, 50), (4, 600, 20), (6, 700, None)]
+    extract, splits = (job(spark, output_dir) for job in (dashboard_extract, build_training_splits))
+    assert sorted(extract.select("id", "price", "walk_score").collect()) == wanted
+    assert_same_rows(*(rows.select("record_id", "price", "walk_score") for rows in (extract, splits)))
+
+    assert "walk_scores" in dict(compact_stores(spark, output_dir, min_batches=2).collect())
+    assert [len(Store(spark, output_dir, name).batches()) for name in ("listings", "walk_scores")] == [1, 1]
+    assert_same_rows(dashboard_extract(spark, output_dir), extract)
+
+
+@pytest.mark.parametrize("stage", ["listings.parquet/generation=00000001", "dashboard"])
+def test_the_whole_day_resumes_after_a_stop(spark, one_day, output_dir, stage):
+    with stopped_before_publishing(stage):
+        daily_store_refresh(spark, one_day, output_dir)
+    refreshed = daily_store_refresh(spark, one_day, output_dir)
+    assert sorted(refreshed.select("id", "origin", "price", "listing_text", "walk_score").collect()) == [
+        (1, "stored", 700, " , stored", 50),
+        (3, "inserted", 700, None, 50),
+        (4, "crawled", 600, " , crawled", 20),
+        (6, "inserted", 700, None, None),
+    ]
+    stored = (read_table(spark, output_dir, name).collect() for name in ("listings", "walk_scores"))
+    assert [sorted(row.id for row in rows) for rows in stored] == [[1, 3, 4, 6], [1, 2, 3, 4]]
+
+
+def test_any_table_of_ids_can_be_looked_up(spark, one_day):
+    ids = table(spark, "listings", [{"id": key} for key in (1, 1, 2, 3, 99)])
+    found = find_listings_by_id(spark, one_day, ids=ids).select("id", "found", "amount", "summary")
+    wanted = [(1, True, 700, "stored"), (2, False, None, None), (3, True, 700, None), (99, False, None, None)]
+    assert sorted(found.collect()) == wanted
 
 
 def test_an_update_keeps_the_rest_of_a_document_and_a_new_insert_does_not(spark):
@@ -109,3 +174,12 @@ def test_loading_files_refuses_repeats_and_sets_broken_ones_aside(spark, tmp_pat
         assert sorted(found.collect()) == [(7, 1, " é\n", [], 2, 1), (8, 3, None, None, 0, 0)]
     unreadable = spark.read.parquet(f"{output_dir}/unreadable_files.parquet").collect()
     assert sorted(row.file_path.rpartition("/")[2] for row in unreadable) == ["cut.json", "text.json"]
+
+
+def test_a_bad_document_does_not_spoil_the_others_in_its_file(spark, tmp_path, output_dir):
+    documents = [{"record_id": key, "id": key, "bedrooms": rooms} for key, rooms in enumerate([1, "two", 3])]
+    (tmp_path / "documents").mkdir()
+    (tmp_path / "documents/mixed.json").write_text(json.dumps([*documents, 5, None], indent=2))
+    loaded = load_documents(spark, f"{tmp_path}/documents", output_dir)
+    assert sorted(loaded.select("id", "bedrooms").collect()) == [(0, 1), (2, 3)]
+    assert spark.read.parquet(f"{output_dir}/unreadable_files.parquet").count() == 1

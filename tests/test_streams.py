@@ -3,8 +3,12 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 
+from rentscope.plans.crawl.ingest import ingest_listings
+from rentscope.sources import files
 from rentscope.sources.store import Store
+from rentscope.sources.tables import read_table
 from rentscope.streaming import landing, listings, totals
 from tests.support import assert_same_rows, expected, table, write_tables
 
@@ -22,7 +26,7 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, tiny_tabl
     def stopping_after_the_second_batch(stream, folder, stream_name, handle):
         def handle_and_stop(batch, label):
             handle(batch, label)
-            if label.endswith("-1"):
+            if label.endswith("01"):
                 raise OSError("stopped on purpose")
 
         return landing.each_batch(stream, folder, stream_name, handle_and_stop)
@@ -53,8 +57,58 @@ def test_a_running_stream_updates_its_table_as_files_land(spark, tmp_path, outpu
             row["listing_update"] = {"update_reason": "new"}
             table(spark, "listings", [row]).write.parquet(str(tmp_path / str(number)))
             (tmp_path / str(number)).rename(folder / str(number))
-            while not store.has_batch(f"new_listings-{number}"):
+            while not store.has_batch(f"new_listings-{number:08d}"):
                 query.processAllAvailable()
-            assert store.read_latest(["visible_day", "outcode"]).groupBy().sum("listing_count").first()[0] == count
+            assert totals.new_listing_totals(spark, output_dir).groupBy().sum("listing_count").first()[0] == count
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(
+    ("module", "name"),
+    [
+        (listings, "stream_ingest_listings"),
+        (listings, "stream_walk_scores"),
+        (totals, "stream_daily_new_listings"),
+        (totals, "stream_crawl_health"),
+    ],
+)
+def test_a_batch_reads_and_lists_no_more_as_batches_pile_up(spark, tiny_tables, output_dir, module, name):
+    touched, per_batch = set(), []
+    read, list_names = DataFrameReader.parquet, files.list_names
+
+    def watched_read(reader, *paths):
+        rows = read(reader, *paths)
+        touched.update(path.rpartition("/")[0] for path in rows.inputFiles() if output_dir in path)
+        return rows
+
+    def watched_listing(session, folder):
+        names = list_names(session, folder)
+        touched.update(f"{folder}/{entry}" for entry in names)
+        return names
+
+    def watched_batches(stream, folder, stream_name, handle):
+        def watch(batch, label):
+            touched.clear()
+            handle(batch, label)
+            per_batch.append(len(touched))
+
+        return landing.each_batch(stream, folder, stream_name, watch)
+
+    with (
+        patch.object(DataFrameReader, "parquet", watched_read),
+        patch.object(files, "list_names", watched_listing),
+        patch.object(module, "each_batch", watched_batches),
+    ):
+        getattr(module, name)(spark, tiny_tables, output_dir, deliveries=4)
+    assert per_batch[1] == per_batch[2] == per_batch[3] > 0
+
+
+def test_a_restarted_stream_learns_what_a_batch_job_stored_meanwhile(spark, tiny_tables, output_dir):
+    replay = landing.Replay(spark, tiny_tables, "crawl_responses", f"{output_dir}/streams/ingest")
+    writer = listings.ingest_writer(replay.stream, tiny_tables, output_dir)
+    landing.start(spark, writer.trigger(availableNow=True)).awaitTermination()
+    added = ingest_listings(spark, tiny_tables, output_dir).count()
+    assert added and listings.stream_ingest_listings(spark, tiny_tables, output_dir, deliveries=1).count() == 0
+    before, after = (read_table(spark, folder, "listings").count() for folder in (tiny_tables, output_dir))
+    assert after == before + added
