@@ -36,7 +36,7 @@ class Run:
 
 @dataclass(frozen=True)
 class Experiment:
-    """``splits`` are the rows of the CSV files in ``dataset_dir``."""
+    """``splits`` are the rows of the CSV files in ``dataset_dir``, which ``key`` tells apart."""
 
     name: str
     run_time: datetime
@@ -44,6 +44,7 @@ class Experiment:
     output_dir: str
     dataset_dir: str
     splits: DataFrame
+    key: str = "record_id"
 
     @property
     def label(self) -> str:
@@ -53,7 +54,7 @@ class Experiment:
     @cached_property
     def data(self) -> TrainingData:
         """The complete rows of the splits, prepared for fitting."""
-        return TrainingData.of(self.splits)
+        return TrainingData.of(self.splits, self.key)
 
     def model_path(self, run_name: str) -> str:
         """Where a run's model is kept."""

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -12,41 +13,50 @@ from pyspark.sql import functions as F
 
 from rentscope.functions.basics import aliased, all_of
 from rentscope.models.features import FEATURES, TARGET
-from rentscope.models.histogram import Edges, Histogram, bin_edges, binner, joint_histogram
 from rentscope.operators.quality import performance
 from rentscope.scratch import materialise
-from rentscope.session import shuffle_partitions
 
-# Tree learners exchange one histogram per task and node, which outweighs the rows of a smaller task.
-_MIN_ROWS_PER_TASK = 2_000
+# A table of this many rows is fitted in one task, and one of n times as many in the square root of n tasks.
+_ROWS_OF_ONE_TASK = 2_000
 
-# A forest sees each cell as this many random parts, so that a tree's bootstrap sample hardly ever misses a full one.
-_BAGGED_PARTS = 8
 
-TreeLearner = RandomForestRegressor | GBTRegressor
+class TreeShape(NamedTuple):
+    """How fine a model's trees are: their depth, the bins per feature, and the fewest rows in a leaf.
+
+    A bin of the coordinates should not span several towns, so a larger map needs more bins and deeper trees.
+    """
+
+    max_depth: int
+    max_bins: int
+    min_leaf: int
+
+
+FOREST_SHAPE = TreeShape(max_depth=10, max_bins=64, min_leaf=5)
+BOOSTED_SHAPE = TreeShape(max_depth=5, max_bins=128, min_leaf=10)
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """The complete rows of a split table."""
+    """The complete rows of a split table, in which ``key`` tells the rows apart."""
 
     rows: DataFrame
+    key: str
     train_count: int
     train_mean: float
 
     @classmethod
-    def of(cls, splits: DataFrame) -> "TrainingData":
+    def of(cls, splits: DataFrame, key: str = "record_id") -> "TrainingData":
         """Drop incomplete rows and compute the rest once, since every fit reads them."""
         rows = materialise(splits.dropna(subset=[*FEATURES, TARGET]))
         count, mean = rows.where(F.col("split") == "train").agg(F.count("*"), F.avg(TARGET)).first()
         if not count:
             raise ValueError("no complete rows are left to train on")
-        return cls(rows, count, mean)
+        return cls(rows, key, count, mean)
 
     @property
     def train(self) -> DataFrame:
-        """The train rows."""
-        return self.rows.where(F.col("split") == "train")
+        """The train rows, laid out for a repeatable fit."""
+        return in_fixed_order(self.rows.where(F.col("split") == "train"), [self.key], self.train_count)
 
     @property
     def val(self) -> DataFrame:
@@ -59,8 +69,8 @@ def least_squares() -> LinearRegression:
     return LinearRegression(labelCol=TARGET, solver="normal", regParam=0.0, tol=1e-12, maxIter=1_000)
 
 
-def forest(seed: int, trees: int = 100) -> RandomForestRegressor:
-    """The rent forest. Deeper trees take twice as long per two levels and gain about one percent of the error.
+def forest(seed: int, trees: int = 100, shape: TreeShape = FOREST_SHAPE) -> RandomForestRegressor:
+    """The rent forest, each of whose trees learns from a bootstrap sample of the rows.
 
     Every split tries all features. With a subset, MLlib would end a branch wherever the drawn features happen to be
     constant, as the coordinates and the walk score are among the flats of one building.
@@ -68,19 +78,25 @@ def forest(seed: int, trees: int = 100) -> RandomForestRegressor:
     return RandomForestRegressor(
         labelCol=TARGET,
         numTrees=trees,
-        maxDepth=10,
-        maxBins=64,
-        minInstancesPerNode=5,
+        maxDepth=shape.max_depth,
+        maxBins=shape.max_bins,
+        minInstancesPerNode=shape.min_leaf,
         featureSubsetStrategy="all",
         cacheNodeIds=True,
         seed=seed,
     )
 
 
-def boosted_trees(seed: int, rounds: int = 100) -> GBTRegressor:
+def boosted_trees(seed: int, rounds: int = 100, shape: TreeShape = BOOSTED_SHAPE, step: float = 0.15) -> GBTRegressor:
     """Gradient-boosted trees under squared error."""
     return GBTRegressor(
-        labelCol=TARGET, maxIter=rounds, maxDepth=5, maxBins=128, minInstancesPerNode=10, stepSize=0.15, seed=seed
+        labelCol=TARGET,
+        maxIter=rounds,
+        maxDepth=shape.max_depth,
+        maxBins=shape.max_bins,
+        minInstancesPerNode=shape.min_leaf,
+        stepSize=step,
+        seed=seed,
     )
 
 
@@ -96,39 +112,12 @@ def fit(
     return Pipeline(stages=[*preparation, assembler(inputs), regressor]).fit(train)
 
 
-def fit_trees(
-    data: TrainingData, inputs: Sequence[str], regressor: TreeLearner, preparation: Sequence[Transformer] = ()
-) -> PipelineModel:
-    """Like ``fit``, but the learner reads the train rows' joint histogram, whose size does not grow with theirs."""
-    train = PipelineModel(list(preparation)).transform(data.train)
-    edges = bin_edges(train, data.train_count, inputs, regressor.getMaxBins())
-    parts = _BAGGED_PARTS if isinstance(regressor, RandomForestRegressor) else 1
-    histogram = joint_histogram(train.withColumn("fold", F.pmod(F.xxhash64("record_id"), F.lit(parts))), edges)
-    trees = for_cells(regressor, data.train_count).fit(weighted_cells(histogram))
-    return PipelineModel([*preparation, *binning_stages(edges), trees])
-
-
-def binning_stages(edges: Edges) -> list[Transformer]:
-    """The stages that turn raw features into the vector that a model of ``weighted_cells`` reads."""
-    stage = binner(edges)
-    return [stage, assembler(stage.getOutputCols())]
-
-
-def weighted_cells(histogram: Histogram) -> DataFrame:
-    """A histogram's cells as input for MLlib, each standing for ``weight`` rows."""
-    cells = in_fixed_order(histogram.cells, [*histogram.edges, "fold"], histogram.size)
-    return assembler(list(histogram.edges)).transform(cells.withColumnRenamed("mean", TARGET))
-
-
-def for_cells[Learner: TreeLearner](regressor: Learner, row_count: int) -> Learner:
-    """The same learner for ``weighted_cells``, with the size of a leaf still counted in rows."""
-    share = min((regressor.getMinInstancesPerNode() - 0.5) / row_count, 0.49)
-    return regressor.copy().setParams(weightCol="weight", minInstancesPerNode=1, minWeightFractionPerNode=share)
-
-
 def in_fixed_order(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Lay out ``count`` rows by their keys. MLlib draws its samples by partition and position."""
-    tasks = min(math.ceil(count / _MIN_ROWS_PER_TASK), shuffle_partitions(rows.sparkSession))
+    """Lay out ``count`` rows in a way that depends on them alone, since MLlib draws by partition and position.
+
+    Tree learners exchange one histogram per task and node, so tasks grow in size as fast as in number.
+    """
+    tasks = max(math.ceil(math.sqrt(count / _ROWS_OF_ONE_TASK)), 1)
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from rentscope.clock import as_utc
 from rentscope.models.experiment import Experiment, Run
 from rentscope.operators.experiments import SERVED_STAGE, newest_versions, setting, with_dataset_locations
+from rentscope.sources import files
 from rentscope.sources.csv_files import part_path
 from rentscope.sources.store import Store
 from rentscope.sources.tables import literal_table
 
 RENT_MODEL = "rent-forest"
+LATEST = "latest"
 
 _TABLE = "model_runs"
 _MODEL_LOCATION = "model_uri"
@@ -50,9 +52,19 @@ class Registry:
 
     def served(self, model_name: str = RENT_MODEL, stage: str = SERVED_STAGE) -> Row | None:
         """The ``model_version``, ``model_path`` and ``test_uri`` of the newest version in a stage, if there is one."""
-        newest = newest_versions(self._versions(model_name), stage)
-        located = with_dataset_locations(newest)
-        return located.select("model_version", setting(_MODEL_LOCATION).alias("model_path"), "test_uri").first()
+        return _locations(newest_versions(self._versions(model_name), stage))
+
+    def saved_version(self, model_name: str = RENT_MODEL, version: int | str = LATEST) -> Row:
+        """Like ``served``, for the version of a number or the latest one, in any stage. Its files must exist."""
+        versions = self._versions(model_name).dropna(subset=["model_version"])
+        matching = versions if version == LATEST else versions.where(F.col("model_version") == int(version))
+        found = _locations(matching.orderBy(F.desc("model_version"), "run_id"))
+        if found is None:
+            raise LookupError(f"{model_name} has no version {version}")
+        for part, path in (("model", found.model_path), ("test split", found.test_uri)):
+            if not (path and files.exists(self._spark, path)):
+                raise LookupError(f"the {part} of {model_name} version {found.model_version} is missing: {path}")
+        return found
 
     def load_model(self, model_name: str = RENT_MODEL, stage: str = SERVED_STAGE) -> PipelineModel:
         """The newest version of a model in a stage."""
@@ -69,6 +81,11 @@ class Registry:
         Store.copy_of(self._spark, *self._folders, _TABLE).append_once(rows.coalesce(1), experiment.label)
 
 
+def _locations(versions: DataFrame) -> Row | None:
+    located = with_dataset_locations(versions)
+    return located.select("model_version", setting(_MODEL_LOCATION).alias("model_path"), "test_uri").first()
+
+
 def _log_entry(experiment: Experiment, run: Run) -> dict:
     params = {"features": ",".join(run.features), **run.params, _MODEL_LOCATION: run.model_path}
     return {

@@ -50,6 +50,11 @@ def splits_folder(output_dir: str, run_time: datetime) -> str:
     return run_folder(output_dir, "data", run_time)
 
 
+def research_folder(output_dir: str, run_time: datetime) -> str:
+    """Where a run keeps the three parts of the research dataset."""
+    return run_folder(output_dir, "research", run_time)
+
+
 def build_training_splits(
     spark: SparkSession,
     input_dir: str,
@@ -77,6 +82,6 @@ def build_rich_dataset(
     """Write the wide research dataset, with text, flags and all category scores, and return it as read back."""
     listings, walk_scores = (read_table(spark, input_dir, name) for name in ("listings", "walk_scores"))
     rows = datasets.research_table(listings, walk_scores, seed)
-    folder = run_folder(output_folder(spark, output_dir), "research", run_time)
+    folder = research_folder(output_folder(spark, output_dir), run_time)
     files.publish(spark, folder, lambda staging: write_parts(rows, staging))
     return read_parts(spark, folder, rows.drop("split").schema)

@@ -12,8 +12,9 @@ from rentscope.operators.datasets import TRAINING_SPLIT
 from rentscope.operators.drift import SIDES
 from rentscope.operators.history import alerts
 from rentscope.operators.quality import metric_rows
+from rentscope.operators.splits import DEFAULT_SEED
 from rentscope.plans.datasets.tables import latest_batch
-from rentscope.plans.training.daily import serving_registry
+from rentscope.plans.training.daily import register_forest, serving_registry, start_experiment
 from rentscope.scratch import output_folder
 from rentscope.sources import files
 from rentscope.sources.csv_files import read_csv, read_parts, write_parts
@@ -26,6 +27,8 @@ SCORED_SIDE = """
     target double, prediction double
 """
 
+_VERSION_FILE = "model_version.txt"
+
 
 def score_monitoring_batches(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
@@ -35,12 +38,14 @@ def score_monitoring_batches(
 
     def write(staging: str) -> None:
         registry = serving_registry(spark, input_dir, output_dir, run_time)
+        version = registry.served()
         current = latest_batch(spark, input_dir, run_time).withColumn("side", F.lit("current"))
-        reference = read_csv(spark, registry.served().test_uri, TRAINING_SPLIT).withColumn("side", F.lit("reference"))
+        reference = read_csv(spark, version.test_uri, TRAINING_SPLIT).withColumn("side", F.lit("reference"))
         rows = current.unionByName(reference.drop("price_bin")).select(
             "side", "record_id", *(F.col(name).cast("double") for name in FEATURES), F.col(TARGET).alias("target")
         )
         write_parts(predict(registry.load_model(), rows), staging, "side", SIDES)
+        files.write_text(spark, f"{staging}/{_VERSION_FILE}", str(version.model_version))
 
     folder = files.publish(spark, run_folder(output_dir, "predictions", run_time), write)
     scored = read_parts(spark, folder, SCORED_SIDE, "side", SIDES)
@@ -67,12 +72,22 @@ def monitor_and_retrain(
 ) -> DataFrame:
     """Run the daily monitoring, and put a freshly trained model into service if it raises an alert.
 
-    It returns one row: the alerts' ``reasons`` and the version now served. A run time is trained for at most once.
+    It returns one row: the alerts' ``reasons``, the version that was monitored, the one now served, and whether this
+    run ``retrained``. A run time retrains at most once, and a retry gives the same row.
     """
     output_dir = output_folder(spark, output_dir)
     metrics = daily_monitoring_run(spark, input_dir, output_dir, run_time)
     reasons = sorted(alert.reason for alert in alerts(metrics).collect())
-    registry = serving_registry(spark, input_dir, output_dir, run_time, retrain=bool(reasons))
-    version = registry.served().model_version
-    verdict = {"run_at": as_utc(run_time), "reasons": ",".join(reasons), "served_version": version}
-    return literal_table(spark, [verdict], "run_at timestamp, reasons string, served_version bigint")
+    registry = Registry(spark, input_dir, output_dir)
+    if reasons:
+        register_forest(start_experiment(spark, "retraining", input_dir, output_dir, run_time, DEFAULT_SEED), registry)
+    monitored = spark.read.text(f"{run_folder(output_dir, 'predictions', run_time)}/{_VERSION_FILE}").first().value
+    verdict = {
+        "run_at": as_utc(run_time),
+        "reasons": ",".join(reasons),
+        "monitored_version": int(monitored),
+        "served_version": registry.served().model_version,
+        "retrained": bool(reasons),
+    }
+    schema = "run_at timestamp, reasons string, monitored_version bigint, served_version bigint, retrained boolean"
+    return literal_table(spark, [verdict], schema)

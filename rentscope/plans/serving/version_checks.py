@@ -1,0 +1,62 @@
+"""Checking registered models end to end, through the path that requests take."""
+
+import math
+from collections.abc import Sequence
+from functools import partial, reduce
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rentscope.models.features import TARGET
+from rentscope.models.fitting import predict
+from rentscope.models.registry import LATEST, RENT_MODEL, Registry
+from rentscope.operators.datasets import TRAINING_SPLIT
+from rentscope.operators.requests import accepted_records, check_requests, request_body
+from rentscope.scratch import materialise
+from rentscope.session import side_by_side
+from rentscope.sources.csv_files import read_csv
+
+
+def check_versions(
+    spark: SparkSession,
+    input_dir: str,
+    versions: Sequence[int | str] = (LATEST,),
+    model_name: str = RENT_MODEL,
+    records_per_request: int = 500,
+) -> DataFrame:
+    """Send each model version its own test split as batch requests, and return every answer, residual and the RMSE.
+
+    A version is a number or ``latest``, in any stage. One that is unknown or has lost its files raises ``LookupError``.
+    """
+    registry = Registry(spark, input_dir, input_dir)
+
+    def check(wanted: int | str) -> DataFrame:
+        version = registry.saved_version(model_name, wanted)
+        held_out = read_csv(spark, version.test_uri, TRAINING_SPLIT).dropna()
+        answers = _answers(PipelineModel.load(version.model_path), held_out, records_per_request)
+        return answers.select(F.lit(version.model_version).cast("bigint").alias("model_version"), "*")
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(check, wanted) for wanted in versions)))
+
+
+def _answers(model: PipelineModel, rows: DataFrame, records_per_request: int) -> DataFrame:
+    row_count = rows.count()
+    request_id = F.pmod(F.xxhash64("record_id"), F.lit(math.ceil(row_count / records_per_request) or 1))
+    record = F.struct("record_id", request_body().alias("request_body"), TARGET)
+    batches = rows.groupBy(request_id.alias("request_id")).agg(F.sort_array(F.collect_list(record)).alias("sent"))
+    requests = batches.select(
+        "request_id",
+        F.current_timestamp().alias("received_at"),
+        F.lit("batch_predict").alias("endpoint"),
+        F.concat(F.lit("["), F.array_join("sent.request_body", ","), F.lit("]")).alias("body"),
+    )
+    predicted = predict(model, accepted_records(check_requests(requests)))
+    sent = batches.select("request_id", F.posexplode("sent").alias("record_no", "record"))
+    paired = sent.join(predicted, ["request_id", "record_no"], "full").select("record.*", "prediction")
+    answers = materialise(paired.withColumn("residual", F.col(TARGET) - F.col("prediction")))
+
+    pairs, answered, rmse = answers.agg(F.count("*"), F.count("residual"), F.sqrt(F.avg(F.pow("residual", 2)))).first()
+    if not pairs == answered == row_count:
+        raise RuntimeError(f"{row_count} records were sent, but {answered} of {pairs} pairs have an answer")
+    return answers.withColumn("test_rmse", F.lit(rmse).cast("double"))

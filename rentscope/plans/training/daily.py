@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.clock import DEFAULT_RUN_TIME
@@ -25,6 +25,7 @@ def train_and_register_model(
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     seed: int = DEFAULT_SEED,
+    shape: fitting.TreeShape = fitting.FOREST_SHAPE,
 ) -> DataFrame:
     """Write the splits, fit the rent forest, and register it as the next version in Staging.
 
@@ -32,8 +33,8 @@ def train_and_register_model(
     """
     experiment = start_experiment(spark, _EXPERIMENT, input_dir, output_dir, run_time, seed)
     registry = Registry(spark, input_dir, experiment.output_dir)
-    _register_forest(experiment, registry)
-    version, saved = registry.registered(experiment), PipelineModel.load(experiment.model_path(_RUN))
+    version = register_forest(experiment, registry, shape)
+    saved = PipelineModel.load(experiment.model_path(_RUN))
     return saved.transform(experiment.data.rows).select(
         "record_id",
         "split",
@@ -45,14 +46,12 @@ def train_and_register_model(
     )
 
 
-def serving_registry(
-    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, retrain: bool = False
-) -> Registry:
-    """The registry to serve from. The daily training runs first on request, or if no saved model is in Staging."""
+def serving_registry(spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime) -> Registry:
+    """The registry to serve from. The daily training runs first if no saved model is in Staging."""
     registry = Registry(spark, input_dir, output_dir)
     version = registry.served()
-    if retrain or version is None or version.model_path is None:
-        _register_forest(start_experiment(spark, _EXPERIMENT, input_dir, output_dir, run_time, DEFAULT_SEED), registry)
+    if version is None or version.model_path is None:
+        register_forest(start_experiment(spark, _EXPERIMENT, input_dir, output_dir, run_time, DEFAULT_SEED), registry)
     return registry
 
 
@@ -65,8 +64,10 @@ def start_experiment(
     return Experiment(name, run_time, seed, output_dir, splits_folder(output_dir, run_time), splits)
 
 
-def _register_forest(experiment: Experiment, registry: Registry) -> None:
+def register_forest(experiment: Experiment, registry: Registry, shape: fitting.TreeShape = fitting.FOREST_SHAPE) -> Row:
+    """Fit the rent forest and put it into service, unless an earlier attempt did. Returns its log entry."""
     if not registry.is_logged(experiment):
-        regressor = fitting.forest(experiment.seed)
-        model = fitting.fit_trees(experiment.data, FEATURES, regressor)
+        regressor = fitting.forest(experiment.seed, shape=shape)
+        model = fitting.fit(experiment.data.train, FEATURES, regressor)
         registry.register(experiment, experiment.save_run(_RUN, FEATURES, regressor, model), RENT_MODEL)
+    return registry.registered(experiment)

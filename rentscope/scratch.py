@@ -52,14 +52,6 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, keeping their partitions and their order."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_root(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table.
 

@@ -57,8 +57,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if input_bytes < cores * _SCANT_BYTES_PER_CORE else rows
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
-    """Run steps that do not depend on each other at once, so that one's stragglers leave no cores idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> tuple:
+    """Run steps that do not depend on each other together, so that one's stragglers leave no cores idle."""
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return tuple(future.result() for future in running)

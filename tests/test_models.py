@@ -14,18 +14,21 @@ from rentscope.models.early_stopping import best_round, boost_until_stale
 from rentscope.models.features import FEATURE_SETS, FEATURES
 from rentscope.models.registry import Registry
 from rentscope.models.text_features import TEXT_WEIGHTS, tfidf_stages
+from rentscope.operators.walk_score import CATEGORIES
 from rentscope.operators.words import tfidf
-from rentscope.plans.datasets.tables import build_training_splits
+from rentscope.plans.datasets.tables import build_training_splits, listing_tfidf
 from rentscope.plans.training import experiments
 from rentscope.plans.training.daily import train_and_register_model
 from rentscope.plans.training.log import model_dataset_lineage
 from rentscope.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
+    expected,
     frame,
     logged_runs,
     query_duckdb,
     rmse,
+    settings,
     stopped_before_publishing,
     write_tables,
 )
@@ -58,7 +61,7 @@ def test_the_daily_forest_is_accurate_and_registered(spark, sample_tables, train
 
 
 def test_a_retry_registers_one_version_and_the_next_day_another(spark, tiny_tables, output_dir):
-    with stopped_before_publishing("model_runs.parquet/batch=00000001"):
+    with stopped_before_publishing("model_runs.parquet", "batch=00000001"):
         train_and_register_model(spark, tiny_tables, output_dir)
     with pytest.raises(LookupError, match="no saved version"):
         Registry(spark, tiny_tables, output_dir).load_model()
@@ -109,7 +112,10 @@ def test_boosting_stops_fifty_trees_after_its_best_and_saves_that(spark, sample_
 
     (run,) = logged_runs(spark, output_dir)
     splits = build_training_splits(spark, sample_tables, output_dir).dropna()
-    rows = fitting.predict(PipelineModel.load(dict(run.params)["model_uri"]), splits).toPandas()
+    logged = dict(run.params)
+    model = PipelineModel.load(logged["model_uri"])
+    assert model.stages[-1].treeWeights == [1, *[float(logged["stepSize"])] * (int(logged["maxIter"]) - 1)]
+    rows = fitting.predict(model, splits).toPandas()
     assert error_share(rows) <= 0.55
     for name, part in rows[rows.split != "test"].groupby("split"):
         assert rmse(part.prediction, part.price) == pytest.approx(curve[f"{name}_rmse"][best])
@@ -120,18 +126,25 @@ def test_boosting_that_keeps_improving_ends_at_its_limit(spark):
     rows = spark.range(2_000).toDF("record_id").withColumns(features)
     rows = rows.selectExpr("*", f"{' + '.join(FEATURES)} AS price", "if(record_id % 4 = 0, 'val', 'train') AS split")
     data = fitting.TrainingData.of(rows)
-    boosting = boost_until_stale(data, FEATURES, fitting.boosted_trees(1).setMaxDepth(1), max_rounds=10, patience=4)
-    assert boosting.best_round == len(boosting.val_rmse) == 10
-    assert fitting.evaluate(boosting.model, data.val).rmse == pytest.approx(boosting.val_rmse[-1])
+    regressor = fitting.boosted_trees(1, step=0.7).setMaxDepth(1)
+    boosting = boost_until_stale(data, FEATURES, regressor, max_rounds=20, patience=4)
+    assert boosting.best_round == len(boosting.val_rmse) == 20
+    model = fitting.fit(data.train, FEATURES, regressor.setMaxIter(20))
+    assert fitting.evaluate(model, data.val).rmse == pytest.approx(boosting.val_rmse[-1])
 
 
-def test_boosting_on_cells_equals_boosting_on_their_rows(spark):
-    features = {name: F.floor(F.rand(seed) * 3) for seed, name in enumerate(FEATURES)}
-    rows = spark.range(5_000).toDF("record_id").withColumns(features)
-    rows = rows.selectExpr("*", "bedrooms * latitude + bathrooms + randn(9) AS price", "'train' AS split")
-    data, regressor = fitting.TrainingData.of(rows), fitting.boosted_trees(1, rounds=3).setMaxDepth(3)
-    models = fitting.fit_trees(data, FEATURES, regressor), fitting.fit(data.train, FEATURES, regressor)
-    assert_same_rows(*(fitting.predict(model, data.rows) for model in models))
+def test_a_forest_of_several_tasks_does_not_depend_on_the_session(spark):
+    def fitted(partitions):
+        features = {name: F.hash("record_id", F.lit(name)) / 2**31 for name in FEATURES}
+        rows = spark.range(0, 60_000, numPartitions=partitions).toDF("record_id").withColumns(features)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            data = fitting.TrainingData.of(rows.selectExpr("*", "bedrooms * latitude AS price", "'train' AS split"))
+            assert data.train.rdd.getNumPartitions() == 6
+            model = fitting.fit(data.train, FEATURES, fitting.forest(1, 5, fitting.TreeShape(5, 16, 5)))
+        predictions = fitting.predict(model, rows.where("record_id < 500")).collect()
+        return sorted(predictions), model.stages[-1].featureImportances
+
+    assert fitted(4) == fitted(8)
 
 
 def test_scaling_is_learnt_from_the_train_rows_only(spark, sample_tables):
@@ -157,6 +170,38 @@ def test_the_text_stages_weigh_terms_as_the_tfidf_table_does(spark):
     assert found == pytest.approx({(row.id, row.term): row.tfidf for row in tfidf(texts).collect()})
 
 
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_weights(spark, tiny_tables, monkeypatch):
+    monkeypatch.setattr("rentscope.operators.words._COMMON_TERMS", 50)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(listing_tfidf(spark, tiny_tables), expected(tiny_tables, "listing_tfidf"))
+
+
+def test_every_common_term_is_in_the_vocabulary(spark):
+    common = [f"term{number}" for number in range(2_500)]
+    texts = frame(spark, "listing_text string", [(" ".join(common),), (" ".join([*common, "rare"]),), ("",), ("",)])
+    assert sorted(tfidf_stages(texts, min_share=0.5)[1].vocabulary) == sorted(common)
+
+
+def test_the_rich_model_finds_a_planted_effect_of_parks_and_students(spark, tmp_path, output_dir):
+    home = {"bedrooms": 1, "bathrooms": 1, "location": {"latitude": 52.0, "longitude": -1.0}}
+    homes = [
+        home | {"record_id": key, "id": key, "students": key % 2 == 0, "price": {"amount": 9.0 + key % 5 + key % 2}}
+        for key in range(400)
+    ]
+    homes[0] |= {"bedrooms": 50}
+    scores = [
+        {"score_id": key, "id": key, "scores": dict.fromkeys([*CATEGORIES, "walk_score"], 1.0) | {"parks": key % 5 / 5}}
+        for key in range(400)
+    ]
+    tables = write_tables(tmp_path / "in", listings=homes, walk_scores=scores)
+    rows = experiments.rich_rent_model(spark, tables, output_dir).toPandas()
+    plain, rich = (rows[rows.feature_set == name] for name in ("walk_score", "rich"))
+    assert sorted(plain.id) == sorted(rich.id) == list(range(1, 400))
+    assert error_share(rich) < 0.05 and error_share(plain) > 0.95
+    logged = {len(dict(run.params)["features"].split(",")): run.rmse for run in logged_runs(spark, output_dir)}
+    assert logged == {5: plain.val_rmse.max(), 17: rich.val_rmse.max()}
+
+
 def test_both_text_experiments_are_accurate(spark, sample_tables):
     rows = experiments.text_rent_model(spark, sample_tables).toPandas()
     for name in ("prediction_numeric", "prediction_text"):

@@ -1,7 +1,9 @@
 """The prediction service and the monitoring of its model. The request bodies are made up, broken ones included."""
 
+import json
 from datetime import UTC, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentscope.clock import DEFAULT_RUN_TIME
@@ -13,6 +15,8 @@ from rentscope.plans.datasets.tables import build_training_splits
 from rentscope.plans.monitoring.daily import daily_monitoring_run, monitor_and_retrain, score_monitoring_batches
 from rentscope.plans.monitoring.reports import monitor_metric_rows
 from rentscope.plans.serving.requests import batch_predict_rent, rent_quotes, validate_requests
+from rentscope.plans.serving.version_checks import check_versions
+from rentscope.plans.training.daily import train_and_register_model
 from rentscope.sources.tables import read_table
 from rentscope.streaming.predictions import stream_predict_requests
 from tests.support import assert_same_rows, expected, frame, rmse, stopped_before_publishing, write_tables
@@ -76,7 +80,7 @@ def test_batch_and_stream_give_the_same_answers_also_after_a_stop(spark, sample_
     by_size = dict(answers.groupBy("bedrooms").avg("prediction").collect())
     assert by_size[3] > by_size[1]
 
-    with stopped_before_publishing("answers.parquet/batch=00000001"):
+    with stopped_before_publishing("answers.parquet", "predictions-00000001"):
         stream_predict_requests(spark, sample_tables, trained_dir)
     streamed = stream_predict_requests(spark, sample_tables, trained_dir).drop("received_at")
     assert_same_rows(streamed, answers.select(*streamed.columns))
@@ -96,7 +100,7 @@ def test_quotes_use_the_computed_score_where_there_is_one(spark, tmp_path, train
 
 
 def test_both_sides_are_scored_and_their_metrics_stored_once(spark, sample_tables, trained_dir, tmp_path):
-    with stopped_before_publishing("model_metrics.parquet/batch=00000001"):
+    with stopped_before_publishing("model_metrics.parquet", "batch=00000001"):
         daily_monitoring_run(spark, sample_tables, trained_dir)
     scored = score_monitoring_batches(spark, sample_tables, trained_dir)
     current, reference = (scored.where(F.col("side") == side) for side in ("current", "reference"))
@@ -152,8 +156,31 @@ def test_a_new_model_is_trained_only_when_rents_have_moved(spark, tmp_path, outp
         scores = [score | {"id": home["id"], "processing_timestamp": home["extraction_timestamp"]} for home in homes]
         tables = write_tables(tmp_path / str(day), listings=homes, walk_scores=scores)
         verdict = monitor_and_retrain(spark, tables, output_dir, DEFAULT_RUN_TIME + timedelta(days=day)).first()
-        return verdict.reasons, verdict.served_version
+        return verdict[1:]
 
-    assert monitored(0, [5_000]) == ("", 1)
-    assert monitored(1, [5_000, 5_000]) == ("", 1)
-    assert monitored(2, [5_000, 5_000, 9_000]) == monitored(2, [5_000, 5_000, 9_000]) == ("low_r2,target_drift", 2)
+    assert monitored(0, [5_000]) == ("", 1, 1, False)
+    assert monitored(1, [5_000, 5_000]) == ("", 1, 1, False)
+    for _ in range(2):
+        assert monitored(2, [5_000, 5_000, 9_000]) == ("low_r2,target_drift", 1, 2, True)
+
+
+def test_an_alert_replaces_even_a_model_of_the_same_run_time(spark, tiny_tables):
+    verdict = monitor_and_retrain(spark, tiny_tables).first()
+    assert verdict.reasons and verdict.retrained and verdict.served_version == verdict.monitored_version + 1
+
+
+def test_a_version_answers_its_whole_test_split_as_its_training_run_did(spark, sample_tables, trained_dir):
+    trained = train_and_register_model(spark, sample_tables, trained_dir).where("split = 'test'")
+    checked = check_versions(spark, trained_dir, records_per_request=20)
+    shared = ("model_version", "record_id", "price", "prediction")
+    assert_same_rows(checked.select(*shared), trained.select(*shared))
+    rows = checked.toPandas()
+    assert (rows.residual == rows.price - rows.prediction).all() and tuple(json.loads(rows.request_body[0])) == FEATURES
+    assert rows.test_rmse.tolist() == pytest.approx([rmse(rows.prediction, rows.price)] * len(rows))
+
+
+@pytest.mark.parametrize(("version", "problem"), [(1, "has no version 1"), (2, "is missing"), ("latest", "version 3")])
+def test_an_unknown_or_lost_version_is_refused(spark, tmp_path, version, problem):
+    runs = [{"run_id": str(number), "model_name": "rent-forest", "model_version": number} for number in (2, 3)]
+    with pytest.raises(LookupError, match=problem):
+        check_versions(spark, write_tables(tmp_path, model_runs=runs), [version])

@@ -1,5 +1,6 @@
-"""The parameter searches: their trees against exhaustive search, and their saved models against MLlib."""
+"""The parameter searches: cut-back forests against MLlib's own, and the searches' results and saved models."""
 
+import random
 from itertools import product
 
 import numpy as np
@@ -8,89 +9,67 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rentscope.models import fitting
-from rentscope.models.histogram import bin_edges, joint_histogram
-from rentscope.models.trees import Grower
+from rentscope.models.pruned_forest import LEAVES, Cut, PrunedForest
+from rentscope.models.search import ForestGrid, Trial, draw_trial
 from rentscope.plans.datasets.tables import build_training_splits
 from rentscope.plans.training.tuning import DEFAULT_GRID, boosting_parameter_search, forest_grid_search
-from tests.support import logged_runs
+from tests.support import frame, logged_runs, rmse
 
 
-@pytest.fixture
-def cells():
-    lots = np.random.default_rng(5)
-    bins = lots.integers(0, [[4], [256], [30]], (3, 200))
-    return bins, lots.integers(1, 4, 200).astype(float), bins[0] * 3.0 + lots.normal(size=200)
+def test_cutting_a_forest_back_equals_growing_it_smaller(spark, output_dir):
+    rows = spark.range(0, 600, numPartitions=3).selectExpr("id", "rand(1) AS x", "rand(2) AS y", "rand(3) AS price")
+    deep, shallow = (
+        fitting.fit(rows, ["x", "y"], fitting.forest(1, 4, fitting.TreeShape(depth, 32, 2)).setLeafCol(LEAVES))
+        for depth in (12, 3)
+    )
+    deep.save(output_dir)
+    cut = dict(PrunedForest.saved_at(spark, output_dir).predict(rows, ["id"], [Cut(30, 2), Cut(3, 2)]).collect())
+    for place, model in enumerate((deep, shallow)):
+        grown = dict(model.transform(rows).select("id", "prediction").collect())
+        assert {key: predictions[place] for key, predictions in cut.items()} == pytest.approx(grown)
 
 
-def fitted_by_trying_every_split(grower, bins, weight, mean, depth=0):
-    def leaf(chosen):
-        total = (weight * mean)[chosen].sum()
-        shrunk = np.sign(total) * max(abs(total) - grower.l1_penalty, 0)
-        size = weight[chosen].sum() + grower.l2_penalty
-        return shrunk / size, shrunk**2 / size
-
-    value, merit = leaf(weight > 0)
-    sides = [feature <= cut for feature in bins for cut in np.unique(feature)[:-1]]
-    allowed = [left for left in sides if min(weight[left].sum(), weight[~left].sum()) >= grower.min_leaf]
-    gains = [leaf(left)[1] + leaf(~left)[1] - merit for left in allowed]
-    fitted = np.full(len(weight), value)
-    if depth < grower.max_depth and weight.sum() >= grower.min_split and max(gains, default=0) > 1e-6:
-        left = allowed[np.argmax(gains)]
-        for side in (left, ~left):
-            fitted[side] = fitted_by_trying_every_split(grower, bins[:, side], weight[side], mean[side], depth + 1)
-    return fitted
-
-
-@pytest.mark.parametrize(
-    "grower", [Grower(), Grower(max_depth=3), Grower(min_leaf=4.5, min_split=20), Grower(l1_penalty=2, l2_penalty=0.5)]
-)
-def test_a_tree_equals_exhaustive_search(cells, grower):
-    tree = grower.grow(*cells)
-    np.testing.assert_allclose(tree.value[tree.leaves_of(cells[0])], fitted_by_trying_every_split(grower, *cells))
-
-
-@pytest.mark.parametrize(("max_depth", "min_split"), [(2, 2), (30, 10), (6, 25)])
-def test_cutting_a_tree_back_equals_growing_it_smaller(cells, max_depth, min_split):
-    full, small = Grower(min_leaf=2).grow(*cells), Grower(max_depth, 2, min_split).grow(*cells)
-    unseen = np.random.default_rng(6).integers(0, [[4], [256], [30]], (3, 500))
-    cut = full.cut_back(full.leaves_of(unseen), max_depth, min_split)
-    np.testing.assert_allclose(full.value[cut], small.value[small.leaves_of(unseen)])
-
-
-def test_the_histogram_stays_within_its_bound_and_counts_every_row(spark):
-    columns = ("id AS record_id", "rand(1) AS x", "rand(2) AS y", "rand(3) * 100 AS price", "int(id % 2) AS fold")
-    rows = spark.range(20_000).selectExpr(*columns)
-    found = joint_histogram(rows, bin_edges(rows, 20_000, ["x", "y"], 256), max_cells=1_000).cells.toPandas()
-    assert 250 < len(found) <= 1_000 and found.weight.sum() == 20_000
-    squares = (found.scatter + found.weight * found["mean"] ** 2).sum()
-    assert squares == pytest.approx(rows.agg(F.sum(F.pow("price", 2))).first()[0])
-
-
-def test_bins_keep_rare_values_apart_and_waste_none_on_a_hot_one(spark):
-    columns = ("id AS record_id", "if(id % 200 = 0, 6, id % 3) AS rooms", "if(id % 3 = 0, 0.5, rand(1)) AS pin")
-    edges = bin_edges(spark.range(100_000).selectExpr(*columns), 100_000, ["rooms", "pin"], 32)
-    assert edges["rooms"] == [0, 1, 2, 6] and len(set(edges["pin"])) == 31
+def test_a_node_with_too_few_rows_is_not_split(spark, output_dir):
+    rows = frame(spark, "x double, price double", [(0.0, 0.0), (1.0, 2.0), (2.0, 100.0), (3.0, 100.0), (4.0, 130.0)])
+    regressor = fitting.forest(1, 1, fitting.TreeShape(30, 32, 1)).setBootstrap(False).setLeafCol(LEAVES)
+    fitting.fit(rows, ["x"], regressor).save(output_dir)
+    cut = PrunedForest.saved_at(spark, output_dir).predict(rows, ["x"], [Cut(30, size) for size in (2, 3, 5, 6)])
+    assert sorted(cut.where("x IN (0, 4)").collect()) == [(0, [0, 1, 1, 66.4]), (4, [130, 130, 110, 66.4])]
 
 
 def test_forest_grid(spark, sample_tables, output_dir):
-    found = forest_grid_search(spark, sample_tables, output_dir).collect()
-    assert sorted(row[:4] for row in found) == sorted(product(*DEFAULT_GRID))
+    grid = ForestGrid(trees=(10, 20), min_leaf=(1, 4))
+    found = forest_grid_search(spark, sample_tables, output_dir, grid=grid, folds=3).collect()
+    assert sorted(row[:4] for row in found) == sorted(product(*grid)) and len(list(product(*DEFAULT_GRID))) == 108
     (best,) = (row for row in found if row.is_best)
     splits = build_training_splits(spark, sample_tables, output_dir).dropna()
     assert best.cv_rmse == min(row.cv_rmse for row in found) <= 0.6 * splits.agg(F.stddev("price")).first()[0]
+    errors = {row[:4]: row.cv_rmse for row in found}
+    assert errors[20, 0, 2, 1] == errors[20, 30, 2, 1] < errors[10, 30, 2, 1] != errors[10, 30, 10, 1]
+
+    runs = [dict(run.params) for run in logged_runs(spark, output_dir)]
+    (saved,) = (PrunedForest.saved_at(spark, run["model_uri"]) for run in runs if "model_uri" in run)
+    assert len(runs) == len(found) and saved.model.stages[-1].getNumTrees == best.trees
+    cuts = [Cut(best.max_depth or 30, best.min_split)]
+    tested = saved.predict(splits.where("split = 'test'"), ["record_id", "price"], cuts).toPandas()
+    assert rmse(np.concatenate(tested.predictions), tested.price) == pytest.approx(best.cv_rmse, rel=0.25)
+
 
-    runs = logged_runs(spark, output_dir)
-    model = PipelineModel.load(dict(min(runs, key=lambda run: "model_uri" not in dict(run.params)).params)["model_uri"])
-    assert len(runs) == 108 and model.stages[-1].getNumTrees == best.trees
-    assert fitting.evaluate(model, splits.where("split = 'test'")).rmse == pytest.approx(best.cv_rmse, rel=0.25)
+@pytest.mark.parametrize("best", [None, Trial(1, 4, 0.05, 0.37), Trial(1, 100, 1.0, 20.0)])
+def test_trials_stay_within_their_ranges(best):
+    lots = random.Random(0)
+    _, depths, rates, leaf_weights = np.array([draw_trial(1, best, lots) for _ in range(500)]).T
+    for values, low, high in ((depths, 4, 100), (np.log(rates), -3, 0), (np.log(leaf_weights), -1, 3)):
+        assert low <= values.min() < values.max() <= high
 
 
 def test_boosting_search(spark, sample_tables, output_dir):
-    trials = boosting_parameter_search(spark, sample_tables, output_dir).toPandas().set_index("trial_no")
-    assert list(trials.index) == list(range(1, 51)) and list(trials.index[trials.is_best]) == [trials.val_rmse.idxmin()]
-    assert trials.max_depth.between(4, 100).all() and np.log(trials.learning_rate).between(-3, 0).all()
+    found = boosting_parameter_search(spark, sample_tables, output_dir, trials=7, max_rounds=20, patience=5)
+    trials = found.toPandas().set_index("trial_no")
+    assert list(trials.index) == list(range(1, 8)) and list(trials.index[trials.is_best]) == [trials.val_rmse.idxmin()]
 
     val = build_training_splits(spark, sample_tables, output_dir).dropna().where("split = 'val'")
-    best = min(logged_runs(spark, output_dir), key=lambda run: run.rmse)
-    served = fitting.evaluate(PipelineModel.load(dict(best.params)["model_uri"]), val).rmse
+    runs = sorted(logged_runs(spark, output_dir), key=lambda run: run.rmse)
+    assert [run.rmse for run in runs] == sorted(trials.val_rmse)
+    served = fitting.evaluate(PipelineModel.load(dict(runs[0].params)["model_uri"]), val).rmse
     assert served == pytest.approx(trials.val_rmse.min()) and served <= 0.55 * val.agg(F.stddev_pop("price")).first()[0]
