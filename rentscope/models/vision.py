@@ -1,8 +1,8 @@
 """A pretrained vision model in ONNX format, as an encoder for ``embed_photos``.
 
-A model folder holds ``image_encoder.onnx``, which maps a batch of RGB images (channels first, values from 0 to 1)
-to one vector or one token sequence each. For labelling it also holds ``prompts.json``, with one line of ``label`` and
-``embedding`` per candidate label.
+The image encoder maps a batch of RGB images (channels first, values from 0 to 1) to one vector or one token sequence
+each. It comes from the ``photo_model`` table, together with a text encoder that maps strings into the same space.
+Or it is ``image_encoder.onnx`` in a folder, beside ``prompts.json`` with one line of ``label`` and ``embedding`` each.
 """
 
 import io
@@ -10,29 +10,32 @@ import re
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentscope.operators.photos import Encoder
+from rentscope.sources import png
 
-MAX_MODEL_BYTES = 1_500_000_000
+MAX_MODEL_BYTES = 1_000_000_000
 
 _DEFAULT_SIDE = 224
 _PIXMAP_HEADER = re.compile(rb"P6\s+([1-9]\d*)\s+([1-9]\d*)\s+255\s")
 
 
-def onnx_encoder(spark: SparkSession, model_dir: str) -> Callable[[], Encoder]:
+def model_bytes(rows: DataFrame, column: str) -> bytes:
+    """The ONNX file in a binary column of the first row, fetched only if it is small enough to broadcast."""
+    found = rows.select(F.when(F.length(column) <= MAX_MODEL_BYTES, F.col(column))).first()
+    if found is None or found[0] is None:
+        raise ValueError("no model is small enough to broadcast; give embed_photos a loader that reads it in place")
+    return bytes(found[0])
+
+
+def onnx_encoder(spark: SparkSession, image_encoder: bytes) -> Callable[[], Encoder]:
     """Send the model to the executors, and return the function with which a task loads it."""
-    model_file = spark.read.format("binaryFile").load(f"{model_dir}/image_encoder.onnx")
-    if model_file.select("length").first().length > MAX_MODEL_BYTES:
-        raise ValueError("the model is too large to broadcast; give embed_photos a loader that reads it in place")
-    weights = spark.sparkContext.broadcast(bytes(model_file.first().content))
+    weights = spark.sparkContext.broadcast(image_encoder)
 
     def load() -> Encoder:
-        import onnxruntime
-
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        model = onnxruntime.InferenceSession(weights.value, options, providers=["CPUExecutionProvider"])
+        model = _session(weights.value)
         (feed,) = model.get_inputs()
         height, width = (side if isinstance(side, int) else _DEFAULT_SIDE for side in feed.shape[2:])
 
@@ -51,8 +54,15 @@ def onnx_encoder(spark: SparkSession, model_dir: str) -> Callable[[], Encoder]:
     return load
 
 
+def encode_prompts(text_encoder: bytes, labels: Sequence[str]) -> dict[str, list[float]]:
+    """The vector that a text encoder gives each label."""
+    model = _session(text_encoder)
+    vectors = model.run(None, {model.get_inputs()[0].name: np.array(labels, object)})[0]
+    return dict(zip(labels, vectors.tolist(), strict=True))
+
+
 def read_prompts(spark: SparkSession, model_dir: str, labels: Sequence[str]) -> dict[str, list[float]]:
-    """The prompt vector of each label."""
+    """The vector that a model folder holds for each label."""
     prompts = spark.read.schema("label string, embedding array<double>").json(f"{model_dir}/prompts.json")
     known = dict(prompts.where(prompts.label.isin(*labels)).dropDuplicates(["label"]).collect())
     return {label: known[label] for label in labels}
@@ -61,19 +71,32 @@ def read_prompts(spark: SparkSession, model_dir: str, labels: Sequence[str]) ->
 def decode_image(content: bytes, height: int, width: int) -> np.ndarray | None:
     """An image file as model input, or None if it is damaged or no image.
 
-    Binary pixmaps are read directly. JPEG and PNG files need Pillow on the executors.
+    Binary pixmaps and ordinary PNG files are read directly. JPEG and other PNG files need Pillow on the executors.
     """
     try:
-        if header := _PIXMAP_HEADER.match(content):
-            columns, rows = map(int, header.groups())
-            pixels = np.frombuffer(content, np.uint8, offset=header.end()).reshape(rows, columns, 3)
-            pixels = pixels[np.arange(height) * rows // height][:, np.arange(width) * columns // width]
-        elif content.startswith((b"\xff\xd8", b"\x89PNG")):
-            from PIL import Image
-
-            pixels = np.asarray(Image.open(io.BytesIO(content)).convert("RGB").resize((width, height)))
-        else:
-            return None
+        pixels = _pixels(content)
     except (OSError, ValueError):
         return None
-    return pixels.transpose(2, 0, 1).astype(np.float32) / 255
+    rows, columns = np.arange(height) * pixels.shape[0] // height, np.arange(width) * pixels.shape[1] // width
+    return pixels.transpose(2, 0, 1).take(columns, axis=2).take(rows, axis=1) / np.float32(255)
+
+
+def _pixels(content: bytes) -> np.ndarray:
+    if header := _PIXMAP_HEADER.match(content):
+        columns, rows = map(int, header.groups())
+        return np.frombuffer(content, np.uint8, offset=header.end()).reshape(rows, columns, 3)
+    if content.startswith(png.SIGNATURE) and (pixels := png.read_png(content)) is not None:
+        return pixels
+    if not content.startswith((b"\xff\xd8", png.SIGNATURE)):
+        raise ValueError("not an image")
+    from PIL import Image
+
+    return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
+
+
+def _session(model: bytes):
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    return onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentscope.models.vision import onnx_encoder, read_prompts
+from rentscope.models.vision import encode_prompts, model_bytes, onnx_encoder, read_prompts
 from rentscope.operators import photos
 from rentscope.operators.clustering import cluster_embeddings
-from rentscope.operators.keyed import lookup
+from rentscope.operators.keyed import last_per_key, lookup
 from rentscope.operators.splits import DEFAULT_SEED, sample
 from rentscope.session import use_all_cores
 from rentscope.sources.photos import read_photos
@@ -24,8 +25,23 @@ def sample_listing_images(spark: SparkSession, input_dir: str, size: int = 100,
     return sample(photos.distinct_jpegs(read_table(spark, input_dir, "listings")), ["src_url"], size, seed)
 
 
+def embed_listing_images(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ``photo_model``'s embedding of each manifest entry that is in ``listing_photos``.
+
+    Of a file's downloads the newest readable one counts, and without any the embedding is null.
+    """
+    return _per_listing(spark, input_dir, _embedded_downloads(spark, input_dir))
+
+
+def label_room_images(spark: SparkSession, input_dir: str, labels: Sequence[str] = photos.ROOMS) -> DataFrame:
+    """The room that each photo of ``embed_listing_images`` most likely shows, and how sure the zero-shot model is."""
+    prompts = encode_prompts(model_bytes(_newest_model_first(spark, input_dir), "text_encoder"), labels)
+    labelled = photos.label_by_similarity(_embedded_downloads(spark, input_dir), prompts)
+    return _per_listing(spark, input_dir, labelled.drop("embedding"))
+
+
 def embed_downloaded_photos(spark: SparkSession, input_dir: str, photo_path: str, model_dir: str) -> DataFrame:
-    """A pretrained model's ``embedding`` for each manifest entry that has been downloaded; null for a damaged file.
+    """Like ``embed_listing_images``, for photos and a model that lie in folders of their own.
 
     A photo that many listings share is embedded once.
     """
@@ -35,7 +51,7 @@ def embed_downloaded_photos(spark: SparkSession, input_dir: str, photo_path: str
 def label_downloaded_photos(
     spark: SparkSession, input_dir: str, photo_path: str, model_dir: str, labels: Sequence[str] = photos.ROOMS
 ) -> DataFrame:
-    """The room that each downloaded photo most likely shows, and how sure the zero-shot model is."""
+    """Like ``label_room_images``, for photos and a model that lie in folders of their own."""
     prompts = read_prompts(spark, model_dir, labels)
     labelled = photos.label_by_similarity(_embedded(spark, photo_path, model_dir), prompts)
     return _per_listing(spark, input_dir, labelled.drop("embedding"))
@@ -50,7 +66,20 @@ def cluster_image_embeddings(
 
 
 def _embedded(spark: SparkSession, photo_path: str, model_dir: str) -> DataFrame:
-    return photos.embed_photos(use_all_cores(read_photos(spark, photo_path)), onnx_encoder(spark, model_dir))
+    model = model_bytes(spark.read.format("binaryFile").load(f"{model_dir}/image_encoder.onnx"), "content")
+    return photos.embed_photos(use_all_cores(read_photos(spark, photo_path)), onnx_encoder(spark, model))
+
+
+def _newest_model_first(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "photo_model").orderBy(F.desc("model_id"))
+
+
+def _embedded_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Downloads are embedded where they lie, so vectors are shuffled and photos are not."""
+    encoder = onnx_encoder(spark, model_bytes(_newest_model_first(spark, input_dir), "image_encoder"))
+    embedded = photos.embed_photos(use_all_cores(read_table(spark, input_dir, "listing_photos")), encoder)
+    readable_then_newest = F.struct(F.col("embedding").isNotNull(), "download_id")
+    return last_per_key(embedded, ["file_name"], readable_then_newest).drop("download_id")
 
 
 def _per_listing(spark: SparkSession, input_dir: str, by_file: DataFrame) -> DataFrame:

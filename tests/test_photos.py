@@ -2,16 +2,26 @@
 
 import json
 import math
+import struct
+import zlib
 
 import numpy as np
 import pytest
 
+from rentscope.models.vision import decode_image
 from rentscope.operators.clustering import cluster_embeddings
-from rentscope.operators.photos import embed_photos
-from rentscope.plans.images.photos import cluster_image_embeddings, embed_downloaded_photos, label_downloaded_photos
+from rentscope.operators.photos import ROOMS, embed_photos
+from rentscope.plans.images.photos import (
+    cluster_image_embeddings,
+    embed_downloaded_photos,
+    embed_listing_images,
+    label_downloaded_photos,
+    label_room_images,
+)
+from rentscope.sources.png import SIGNATURE, read_png
 from rentscope.sources.tables import read_table
 from tests.onnx_graph import quadrant_mean_model
-from tests.support import frame, write_tables
+from tests.support import expected, frame, query_duckdb, write_tables
 
 RED, BLUE = [1.0] * 4 + [0.0] * 8, [0.0] * 8 + [1.0] * 4
 PHOTOS = {
@@ -47,6 +57,51 @@ def test_photos_get_the_label_of_the_closest_prompt(spark, folders):
     assert [(row.label, row.confidence) for row in rows] == [("kitchen", 1), ("bathroom", 1), *[(None, None)] * 3]
 
 
+def png_file(pixels, colour_type, palette=b""):
+    """Encode pixels by row, column and channel, taking the five filters in turn."""
+    padded = np.pad(pixels.astype(int), ((1, 0), (1, 0), (0, 0)))
+    left, above, corner = near = np.array([padded[1:, :-1], padded[:-1, 1:], padded[:-1, :-1]])
+    paeth = np.choose(abs(left + above - corner - near).argmin(axis=0), near)
+    filtered = (pixels - np.array([0 * left, left, above, (left + above) // 2, paeth])).astype(np.uint8)
+    lines = b"".join(bytes([row % 5]) + filtered[row % 5, row].tobytes() for row in range(len(pixels)))
+    header, data = struct.pack(">IIBBBBB", *pixels.shape[1::-1], 8, colour_type, 0, 0, 0), zlib.compress(lines)
+    chunks = (b"IHDR" + header, b"PLTE" + palette, b"IDAT" + data[:9], b"IDAT" + data[9:], b"IEND")
+    return SIGNATURE + b"".join((len(part) - 4).to_bytes(4) + part + zlib.crc32(part).to_bytes(4) for part in chunks)
+
+
+@pytest.mark.parametrize(("colour_type", "channels"), [(0, 1), (2, 3), (3, 1), (4, 2), (6, 4)])
+def test_png_files_read_back_unless_they_are_cut_off(colour_type, channels):
+    draw = np.random.default_rng(0)
+    pixels, palette = draw.integers(0, 256, (11, 7, channels), np.uint8), draw.integers(0, 256, (256, 3), np.uint8)
+    content = png_file(pixels, colour_type, palette.tobytes())
+    wanted = palette[pixels[..., 0]] if colour_type == 3 else pixels[..., [0, 1, 2] if channels > 2 else [0, 0, 0]]
+    np.testing.assert_array_equal(read_png(content), wanted)
+    assert all(decode_image(content[:end], 4, 4) is None for end in range(len(content) - 4))
+
+
+def test_the_newest_readable_download_counts(spark, tmp_path):
+    contents = [("a", PHOTOS["black.jpeg"]), ("a", PHOTOS["red.jpeg"]), ("a", None), ("b", b""), ("unlisted", None)]
+    images = [{"src_url": f"https://media.example/{name}"} for name in "abc"]
+    tables = write_tables(
+        tmp_path,
+        listings=[{"record_id": 1, "id": 1, "property_images": {"images": images}}],
+        listing_photos=[
+            {"download_id": key, "file_name": name, "content": content} for key, (name, content) in enumerate(contents)
+        ],
+        photo_model=[{"model_id": 1, "image_encoder": quadrant_mean_model()}],
+    )
+    assert dict(embed_listing_images(spark, tables).select("file_name", "embedding").collect()) == {"a": RED, "b": None}
+
+
+def test_sample_photos_are_mostly_labelled_as_their_captions_say(spark, sample_tables):
+    manifest = expected(sample_tables, "listing_image_urls").to_pandas()
+    downloaded = query_duckdb(sample_tables, "SELECT file_name FROM listing_photos")["file_name"].to_pylist()
+    rows = label_room_images(spark, sample_tables).toPandas().merge(manifest)
+    assert len(rows) == manifest.file_name.isin(downloaded).sum() and rows.label.notna().mean() > 0.9
+    captioned = rows[rows.caption.str.lower().isin(ROOMS)].dropna()
+    assert len(captioned) > 30 and (captioned.label == captioned.caption.str.lower()).mean() > 0.7
+
+
 def test_the_encoder_gets_batches_of_32(spark):
     photos = spark.range(0, 70, numPartitions=1).selectExpr("binary('x') AS content")
     embedded = embed_photos(photos, lambda: lambda batch: [np.array([len(batch)], np.float32)] * len(batch))
