@@ -54,9 +54,8 @@ class Store:
     def read_copy_of(cls, spark: SparkSession, input_dir: str, output_dir: str, name: str) -> DataFrame:
         """The rows of ``copy_of`` without making the copy, so that a job which only reads keeps following its input."""
         store = cls(spark, output_dir, name)
-        if store._awaits_copy(input_dir, name):
-            return read_table(spark, input_dir, name)
-        return read_table(spark, output_dir, name) if store.batches() else store.read()
+        folder = output_dir if output_dir != input_dir and store.batches() else input_dir
+        return read_table(spark, folder, name) if files.exists(spark, table_path(folder, name)) else store.read()
 
     @property
     def generation(self) -> str:
