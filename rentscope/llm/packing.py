@@ -1,5 +1,6 @@
 """Packs tokenised documents into training sequences of a fixed capacity, cutting only those that cannot fit one."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from rentscope.llm.packing_plan import Pattern, plan_patterns
 from rentscope.llm.tables import constant, text_of
 from rentscope.operators.ranking import number_rows
 from rentscope.scratch import materialise
-from rentscope.session import shuffle_partitions, use_all_cores
+from rentscope.session import use_all_cores
 
 CAPACITY = 2048
 
@@ -56,9 +57,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     pieces = materialise(pieces.drop("sequence_id", "offset"))
     histogram = _histogram(pieces, capacity)
 
-    fair_share = histogram.sum() // (4 * shuffle_partitions(pieces.sparkSession)) + 1
-    stretches = F.get(constant((histogram // fair_share + 1).tolist(), "array<int>"), F.col("length").cast("int"))
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), stretches)
+    # The pieces of a length are numbered in groups, which grow in size as fast as in number.
+    groups = constant([math.isqrt(count) // 4 + 1 for count in histogram.tolist()], "array<int>")
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.get(groups, F.col("length").cast("int")))
     wrapped = pieces.select("length", salt.alias("salt"), F.struct("*").alias("row"))
     numbered = number_rows(wrapped, ["length"], ["salt", "row.doc_id", "row.piece"], F.col("salt"))
     place = _place(plan_patterns(histogram), histogram, F.col("length"), F.col("nth"))

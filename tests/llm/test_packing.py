@@ -15,6 +15,7 @@ from rentscope.llm.packing_plan import exact_fills, fit_repeats, plan_patterns
 from rentscope.llm.queries import packed_documents
 from tests.llm.corpora import document_rows, prose, with_extras
 from tests.support import frame
+from tests.support import settings as session_settings
 
 
 def count_gapless_sequences(pieces, capacity):
@@ -91,6 +92,15 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark):
     assert read == wanted
 
 
+def test_places_do_not_depend_on_the_session(spark):
+    def placed(partitions):
+        pieces = spark.range(0, 3_000, numPartitions=partitions).selectExpr("id AS doc_id", "0 AS piece")
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return sorted(pack_pieces(pieces.withColumn("length", pieces.doc_id % 7 + 1), capacity=8).collect())
+
+    assert placed(3) == placed(20)
+
+
 def test_no_documents(spark):
     assert packing_manifest(document_rows(spark, [])).collect() == []
 
