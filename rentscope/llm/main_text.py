@@ -46,7 +46,7 @@ _ENDED_BY |= {"tr": ("td", "th", "tr")} | dict.fromkeys(_HEADINGS, _HEADINGS)
 
 # Words in a class, id or role that tell what an element is for.
 _FURNITURE_NAME = re.compile(
-    r"""(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?:ad|advert\w*|adsbygoogle|alert|banner|breadcrumb|comment(?:list)?
+    r"""(?<![a-z])(?:ad|advert\w*|adsbygoogle|alert|banner|breadcrumb|comment(?:list)?
     |complementary|consent|contentinfo|cookie\w*|dialog|disqus|footer|gdpr|login|masthead|menu(?:bar)?|modal
     |nav(?:bar|igation)?|newsletter|notice|pager|pagination|popup|promo|related|replies|reply|search|share|sharing
     |sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)s?(?![a-z])""",
@@ -54,6 +54,7 @@ _FURNITURE_NAME = re.compile(
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 _CONTENT_NAME = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story)(?![a-z])")
+_TOPIC_OR_LAYOUT = re.compile(r"\b(?:category|tag|has|no|with)-\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -184,7 +185,8 @@ def _describe(attributes: str) -> tuple[str, bool]:
     """An element's class, id and role in one string, and whether the element is hidden."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}", bool(hidden)
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    return _TOPIC_OR_LAYOUT.sub("", names), bool(hidden)
 
 
 def _parse(markup: str) -> list[_Element]:

@@ -69,7 +69,7 @@ def test_siblings_that_read_like_the_best_element_are_kept():
         ("<p>un<b>bro</b>ken, 1 < 2, <a href='x>y'>linked</a> too</p>", "unbroken, 1 < 2, linked too"),
         ("<article>one<br>two<ul><li>three<li>four</ul>five</span></div>", "one\ntwo\nthree\nfour\nfive"),
         ("<header>Site</header><article><header><h1>Title</h1></header><p>Text</article>", "Title\nText"),
-        ("<form><div class=has-sidebar><article><p>Inside</article></div></form>", "Inside"),
+        ("<form><div class=has-sidebar><article class='tag-social-ads'><p>Inside</article></div></form>", "Inside"),
         ("<head><title>Tab</title></head><p>Cut off in a <a href='", "Cut off in a"),
         ("<p>&#" + "9" * 5000 + ";</p>", "\ufffd"),
         ("<div><article>first</article></div><div><article>other</article></div>", "first"),
