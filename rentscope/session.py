@@ -49,12 +49,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows that may be too few to give every core a split, ahead of costly work per row.
 
-    A large input has enough splits and is returned as it is, without a shuffle.
+    An input that is large, or has a file for every core, has enough splits and is returned without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     input_bytes = sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
-    return rows.repartition(cores) if input_bytes < cores * _SCANT_BYTES_PER_CORE else rows
+    is_scant = input_bytes < cores * _SCANT_BYTES_PER_CORE and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_scant else rows
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> tuple:
