@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentscope.functions.basics import array_sum
 from rentscope.llm.bit_slices import BitSlicedIndex
 from rentscope.llm.tables import one_row_per_id
 from rentscope.operators.ranking import top_per_group
@@ -26,8 +25,8 @@ def top_inner_products(
     exact integer inner product. Ties go to the smaller id. A query never finds the vector with its own id, and gets
     all others if they are fewer than ``count``. A shorter vector is padded with zeros.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the quantised vector's
-    norm is 2^31 or more, since its scores might not fit 64 bits. Of rows that share an id, one stands for all.
+    A row takes no part if its id or vector is null, or if a component is null, not finite, or quantised to 2^62 or
+    more. A score beyond 64 bits is reported as the nearest one within. Of rows that share an id, one stands for all.
 
     Both sides are dealt by id into blocks of about ``block_rows``. A task indexes one block of vectors for one block
     of queries and passes on ``count`` rows per query, so neither side is broadcast and equal vectors cause no skew.
@@ -53,8 +52,8 @@ def top_inner_products(
 
 def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    # A null, infinite or NaN component makes the sum so too, and Spark orders NaN above all numbers.
-    usable = array_sum(F.transform(scaled, lambda component: component * component)) < 2.0**62
+    # Spark orders NaN above all numbers, and a null component makes the answer null.
+    usable = F.forall(scaled, lambda component: F.abs(component) < 2.0**62)
     levels = F.transform(scaled, lambda component: F.floor(component))
     distinct = one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id")
     return distinct.where(usable).select(F.col("vec_id").cast("bigint"), levels.alias("levels"))
@@ -76,7 +75,8 @@ def _search_block(vectors: pa.Table, queries: pa.Table, count: int) -> pa.Table:
         for first in range(0, len(queries), _QUERIES_PER_STEP):
             step = slice(first, first + _QUERIES_PER_STEP)
             query, row = np.nonzero(index.top_rows(weights[step], query_ids[step, None] != ids, count))
-            found.append(np.stack([query_ids[step][query], ids[row], np.vecdot(weights[step][query], rows[row])]))
+            scores = (weights[step][query].astype(object) * rows[row]).sum(axis=1).clip(-(2**63), 2**63 - 1)
+            found.append(np.array([query_ids[step][query], ids[row], scores], np.int64))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
 
 

@@ -49,3 +49,10 @@ def test_odd_rows(spark):
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert top_inner_products(vectors.limit(0), vectors).collect() == []
     assert top_inner_products(vectors.limit(0), vectors.limit(0)).collect() == []
+
+
+def test_huge_components_score_exactly_or_at_the_limit(spark):
+    vectors = frame(spark, EMBEDDINGS, [(0, [1.0, 1 / 256]), (1, [2.0**45, 1 / 256]), (2, [-(2.0**45), 0.0])])
+    found = top_inner_products(vectors, vectors.where("vec_id < 2"))
+    wanted = [(0, 1, 1, 2**61 + 1), (0, 2, 2, -(2**61)), (1, 1, 0, 2**61 + 1), (1, 2, 2, -(2**63))]
+    assert sorted(found.collect()) == wanted
