@@ -22,7 +22,8 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rentscope-"))
+    files.make_temporary_folder(spark, own := f"{tempfile.gettempdir()}/rentscope-{uuid4().hex}")
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
