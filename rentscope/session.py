@@ -40,10 +40,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes the session lets a join broadcast; negative if none."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark expects ``rows`` to be small enough to broadcast in a join. Nothing is computed."""
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes <= broadcast_limit(rows.sparkSession)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

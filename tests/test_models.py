@@ -170,9 +170,8 @@ def test_the_text_stages_weigh_terms_as_the_tfidf_table_does(spark):
     assert found == pytest.approx({(row.id, row.term): row.tfidf for row in tfidf(texts).collect()})
 
 
-def test_a_vocabulary_too_large_to_broadcast_gives_the_same_weights(spark, tiny_tables, monkeypatch):
-    monkeypatch.setattr("rentscope.operators.words._COMMON_TERMS", 50)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_weights(spark, tiny_tables):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert_same_rows(listing_tfidf(spark, tiny_tables), expected(tiny_tables, "listing_tfidf"))
 
 

@@ -96,7 +96,7 @@ def one_day(tmp_path):
     arrived = {"crawl_id": 1, "status": 200, "fetched_at": START}
     hits = [home | {"id": key} for key in (4, 5)]
     search = {"response_id": 0, "kind": "search", "body": json.dumps({"properties": hits})}
-    page = {"kind": "detail", "body": '<div class="full-description">crawled</div>'}
+    page = {"kind": "detail", "body": '<div class="full-description"><div>crawled</div></div>'}
     pages = (page | {"response_id": key, "url": f"https://lettings.example/properties/{key}"} for key in (4, 5))
     steps = [(1, "update"), (2, "delete"), (3, "delete"), (5, "delete"), (3, "insert"), (6, "insert"), (7, "upsert")]
     values = {"edited_at": START, "bedrooms": 1, "bathrooms": 1, "amount": 700.0}
