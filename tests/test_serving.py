@@ -15,7 +15,7 @@ from rentscope.plans.datasets.tables import build_training_splits
 from rentscope.plans.monitoring.daily import daily_monitoring_run, monitor_and_retrain, score_monitoring_batches
 from rentscope.plans.monitoring.reports import monitor_metric_rows
 from rentscope.plans.serving.requests import batch_predict_rent, rent_quotes, validate_requests
-from rentscope.plans.serving.version_checks import check_versions
+from rentscope.plans.serving.versions import check_versions
 from rentscope.plans.training.daily import train_and_register_model
 from rentscope.sources.tables import read_table
 from rentscope.streaming.predictions import stream_predict_requests
