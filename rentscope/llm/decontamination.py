@@ -20,10 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.byte_arrays import GOLDEN, CharacterClasses, chunks, flat_bytes, mix, ranges, slice_hashes
-from rentscope.llm.tables import text_of
+from rentscope.llm.tables import for_python, limit_batches, text_of
 from rentscope.operators.ranking import running_totals
 from rentscope.scratch import materialise
-from rentscope.session import use_all_cores
 
 
 @dataclass(frozen=True)
@@ -60,12 +59,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: ContainmentSearch = Co
     the document. A document or item that is null or shorter than a shingle matches nothing, and a containment equal to
     the threshold counts. Every document is treated on its own, whatever its id or length. Repeated items count once.
     """
-    marked = _with_leaks(use_all_cores(docs.select("doc_id", "text")), items, search)
+    marked = _with_leaks(for_python(docs.select("doc_id", "text")), items, search)
     return marked.select("row.doc_id", F.sort_array(F.array_distinct("leaks")).alias("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: ContainmentSearch = ContainmentSearch()) -> DataFrame:
     """The rows, unchanged, in which ``find_leaks`` finds nothing. Documents are never shuffled."""
+    limit_batches(docs.sparkSession)
     return _with_leaks(docs, items, search).where(F.size("leaks") == 0).select("row.*")
 
 

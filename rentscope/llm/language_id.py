@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.byte_arrays import CharacterClasses, chunks, code_points, each_text
-from rentscope.llm.tables import text_of
+from rentscope.llm.tables import for_python, limit_batches, text_of
 from rentscope.operators.ranking import top_per_group
-from rentscope.session import use_all_cores
 
 UNDETERMINED = "und"
 
@@ -58,7 +57,7 @@ def train_language_profiles(labelled: DataFrame, profile_size: int = 1_000) -> L
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     counts = (
-        use_all_cores(labelled)
+        for_python(labelled)
         .mapInArrow(_count_by_language, "lang string, ngram bigint, count bigint")
         .groupBy("lang", "ngram")
         .agg(F.sum("count").alias("count"))
@@ -80,13 +79,14 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, document_ngra
     Every row is treated on its own, whatever its id.
     """
     guess = _guess(profiles, document_ngrams).alias("guess")
-    return use_all_cores(docs.select("doc_id", "text")).select("doc_id", guess).select("doc_id", "guess.*")
+    return for_python(docs.select("doc_id", "text")).select("doc_id", guess).select("doc_id", "guess.*")
 
 
 def keep_known_languages(
     docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5, document_ngrams: int = 300
 ) -> DataFrame:
     """The rows, unchanged, to which ``identify_language`` gives a language and a score of ``min_score`` or more."""
+    limit_batches(docs.sparkSession)
     guess = _guess(profiles, document_ngrams)
     return docs.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
 

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.byte_arrays import each_text
-from rentscope.llm.tables import text_of
-from rentscope.session import use_all_cores
+from rentscope.llm.tables import for_python, text_of
 
 # No part can backtrack, and an unclosed construct runs to the end, so broken pages take linear time too.
 _MARKUP = re.compile(
@@ -79,7 +78,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     def main_texts(markup: pa.Array) -> pa.Array:
         return pa.array(map(main_text, each_text(markup)), pa.string())
 
-    extracted = use_all_cores(pages).withColumn("text", main_texts(text_of(html_column)))
+    extracted = for_python(pages).withColumn("text", main_texts(text_of(html_column)))
     return extracted if html_column == "text" else extracted.drop(html_column)
 
 

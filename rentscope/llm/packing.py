@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from rentscope.llm.bpe import ID_BYTES, encoder_factory, load_tokenizer
 from rentscope.llm.byte_arrays import byte_strings, chunks, flat_bytes, ranges
 from rentscope.llm.packing_plan import Pattern, plan_patterns
-from rentscope.llm.tables import constant, text_of
+from rentscope.llm.tables import constant, for_python, text_of
 from rentscope.operators.ranking import number_rows
 from rentscope.scratch import materialise
-from rentscope.session import use_all_cores
 
 CAPACITY = 2048
 
@@ -40,7 +39,7 @@ def cut_into_pieces(
                 yield _pieces(batch["doc_id"].slice(done, len(texts)), encoder.token_ids(texts), capacity, end_id)
                 done += len(texts)
 
-    texts = use_all_cores(docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")))
+    texts = for_python(docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, token_ids binary")
 
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from rentscope.llm.byte_arrays import each_text
 from rentscope.llm.prefix_doubling import repeated_windows
-from rentscope.llm.tables import materialise_round, one_row_per_id
+from rentscope.llm.tables import for_python, materialise_round, one_row_per_id
 from rentscope.llm.tiles import sift
-from rentscope.session import use_all_cores
 
 MAX_WINDOW_BYTES = 4096
 
@@ -38,7 +37,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         F.lit(0).alias("origin"),
         F.coalesce("text", F.lit("")).cast("binary").alias("bytes"),
     )
-    coarse = sift(use_all_cores(texts), min_bytes, max(min_bytes // 3, 1))
+    coarse = sift(for_python(texts), min_bytes, max(min_bytes // 3, 1))
     undecided = _cut_out(texts, _joined_runs(coarse.where("NOT repeated"), ["doc_id", "origin"], 0), min_bytes)
     fine = sift(undecided, min_bytes, min_bytes * 5 // 6)
     ranked = repeated_windows(_cut_out(undecided, fine.where("NOT repeated"), min_bytes), min_bytes)

@@ -15,9 +15,8 @@ from xxhash import xxh64_intdigest
 
 from rentscope.llm.byte_arrays import each_text
 from rentscope.llm.components import connected_components
-from rentscope.llm.tables import constant, join_on_hot_key, one_row_per_id
+from rentscope.llm.tables import constant, for_python, join_on_hot_key, one_row_per_id
 from rentscope.scratch import materialise
-from rentscope.session import use_all_cores
 
 # Beyond this distance, the Hamming balls of 32-bit segments grow too large to enumerate.
 MAX_DISTANCE = 4
@@ -114,7 +113,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
         return pa.array(np.array([simhash(text, shingle_words) for text in each_text(texts)], np.uint64).view(np.int64))
 
     fingerprint = fingerprints(F.coalesce("text", F.lit("")).cast("binary"))
-    printed = materialise(use_all_cores(docs).select("doc_id", fingerprint.alias("fingerprint")))
+    printed = materialise(for_python(docs).select("doc_id", fingerprint.alias("fingerprint")))
     # Equal fingerprints become one node before the search, however many documents have them.
     distinct = materialise(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     rooted = distinct.join(connected_components(hamming_links(distinct, max_distance)), "node", "left")

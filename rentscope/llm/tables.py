@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.scratch import materialise
+from rentscope.session import use_all_cores
 from rentscope.sources.schemas import EMBEDDINGS
 from rentscope.sources.tables import read_parquet, table_path
 
@@ -16,6 +17,7 @@ SCHEMAS = {
     "embeddings": EMBEDDINGS,
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -24,6 +26,21 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, SCHEMAS[name], table_path(folder, name))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make Spark hand texts to Python in small batches, unless the session has chosen a size.
+
+    A task holds several copies of its batch, which at Spark's default size adds hundreds of megabytes per executor.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
+def for_python(rows: DataFrame) -> DataFrame:
+    """Texts that are about to be worked on in Python: on all cores, and in small batches."""
+    limit_batches(rows.sparkSession)
+    return use_all_cores(rows)
+
+
 def text_of(column: str = "text") -> Column:
     """A text column that Python can decode: null is empty, and a damaged byte is the replacement character."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from rentscope.llm.bpe import ID_BYTES, Encoder, encoder_factory, load_tokenizer
 from rentscope.llm.byte_arrays import GOLDEN, LOW_BYTES, byte_strings, chunks, eight_bytes, flat_bytes, mix
-from rentscope.llm.tables import text_of
-from rentscope.session import use_all_cores
+from rentscope.llm.tables import for_python, text_of
 
 # A key is the pre-token itself and its size in two 64-bit words, so different pre-tokens are never confused.
 _KEY_BYTES = 15
@@ -41,7 +40,7 @@ def count_tokens(
             yield pa.array(np.concatenate([_count(chunk, frequent.value, encoder) for chunk in chunks(texts)]))
 
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    spread = use_all_cores(docs.select("doc_id", "text"))
+    spread = for_python(docs.select("doc_id", "text"))
     return spread.select("doc_id", n_bytes.alias("n_bytes"), n_tokens(text_of()).alias("n_tokens"))
 
 
