@@ -63,7 +63,8 @@ def test_trials_stay_within_their_ranges(best):
         assert low <= values.min() < values.max() <= high
 
 
-def test_boosting_search(spark, sample_tables, output_dir):
+def test_boosting_search(spark, sample_tables, output_dir, monkeypatch):
+    monkeypatch.setattr("rentscope.models.search._TRIALS_AT_ONCE", 5)
     found = boosting_parameter_search(spark, sample_tables, output_dir, trials=7, max_rounds=20, patience=5)
     trials = found.toPandas().set_index("trial_no")
     assert list(trials.index) == list(range(1, 8)) and list(trials.index[trials.is_best]) == [trials.val_rmse.idxmin()]
