@@ -53,7 +53,9 @@ _FURNITURE_NAME = re.compile(
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 _CONTENT_NAME = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story)(?![a-z])")
-_TOPIC_OR_LAYOUT = re.compile(r"\b(?:category|tag|has|no|with)-\S*")
+_TOPIC_OR_LAYOUT = re.compile(
+    r"\b(?:(?:category|tag|has|no|with)-\S*|content-sidebar\S*|(?:comments|menu|modal|nav|sidebar)-(?:open|closed)\b)"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -119,6 +121,7 @@ class _TreeBuilder:
         self._furniture = ""
         self._open: list[tuple[str, _Element, str]] = []
         self._open_counts: Counter[str] = Counter()
+        self._block_tags = [""]
         self._run: list[str] = []
         self._run_link_chars = 0
 
@@ -132,15 +135,17 @@ class _TreeBuilder:
         if tag in _BLOCKS:
             self.end("p")
             self.end_run()
-            while not self._furniture and self._block.tag in _ENDED_BY.get(tag, ()):
-                self.end(self._block.tag)
+            while self._block_tags[-1] in _ENDED_BY.get(tag, ()):
+                self.end(self._block_tags[-1])
         elif tag == "a":
             self.end("a")
         if tag in _VOID or (tag == "svg" and attributes.endswith("/")):
             return
         self._open.append((tag, self._block, self._furniture))
         self._open_counts[tag] += 1
-        names, hidden = _describe(attributes) if attributes else ("", False)
+        if tag in _BLOCKS:
+            self._block_tags.append(tag)
+        names, hidden = _describe(attributes, self._block_tags[-1] in _HEADINGS) if attributes else ("", False)
         # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
         if tag == "main" or (tag == "article" and self._furniture == "form"):
             self._furniture = ""
@@ -156,6 +161,7 @@ class _TreeBuilder:
             closed, outer_block, self._furniture = self._open.pop()
             self._open_counts[closed] -= 1
             if closed in _BLOCKS:
+                self._block_tags.pop()
                 self.end_run()
             self._block = outer_block
 
@@ -166,7 +172,8 @@ class _TreeBuilder:
             self._run, self._run_link_chars = [], 0
 
     def _is_furniture(self, tag: str, names: str) -> bool:
-        if tag in ("html", "body", "main"):
+        is_highlighted_code = tag == "span" and (self._open_counts["pre"] or self._open_counts["code"])
+        if tag in ("html", "body", "main") or is_highlighted_code:
             return False
         if _FURNITURE_NAME.search(names):
             return True
@@ -180,9 +187,14 @@ class _TreeBuilder:
         return element
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's class, id and role in one string, and whether the element is hidden."""
+def _describe(attributes: str, in_heading: bool) -> tuple[str, bool]:
+    """An element's class, id and role in one string, and whether the element is hidden.
+
+    An id in a heading usually repeats the heading's words, so it counts only if it is a furniture name and no more.
+    """
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    if in_heading and not _FURNITURE_NAME.fullmatch(values.get("id", "")):
+        values.pop("id", None)
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     return _TOPIC_OR_LAYOUT.sub("", names), bool(hidden)

@@ -81,6 +81,37 @@ def test_odd_markup(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article><ul><li>one<li class=ad>Buy <b>now<li>two</ul></article>", "one\ntwo"),
+        ("<article><ul><li class=ad>Buy<ul><li>this<li>that</ul><li>one</ul></article>", "one"),
+        ("<article><dl><dt hidden>Old<dd>one</dl></article>", "one"),
+        (f"<table><tr><td class=sidebar>{OTHER}<td>{FIRST}</table>", FIRST),
+        (f"<table><tr class=menu><td>{OTHER}<td>{OTHER}<tr><td>{FIRST}</table>", FIRST),
+    ],
+)
+def test_furniture_without_an_end_tag_ends_where_its_next_sibling_starts(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article><h2 id=social-housing>Social housing</h2><p>Text</article>", "Social housing\nText"),
+        ("<article><h2><span id=Related_work>Related work</span></h2><p>Text</article>", "Related work\nText"),
+        ("<article><h2 id=rents>Rents<span class=share>Share</span></h2><p>Text</article>", "Rents\nText"),
+        ("<article><p>Text</p><h2 id=comments>3 comments</h2></article>", "Text"),
+        ("<article><pre>x = 1 <span class='token comment'># one</span></pre></article>", "x = 1 # one"),
+        ("<article><pre>x = 1<button>Copy</button></pre></article>", "x = 1"),
+        ("<div class=content-sidebar-wrap><article>Text</article><div class=sidebar>More</div></div>", "Text"),
+        ("<div class=menu-closed><article class='post comments-open'>Text</article></div>", "Text"),
+    ],
+)
+def test_anchors_highlighted_code_and_page_states_are_not_furniture(page, text):
+    assert main_text(page) == text
+
+
 @pytest.mark.parametrize("part", ["<div>x", "<p><b>word, ", "<a b='", "<!--", "<script>", "</i>", "<li><ul>", "<"])
 def test_long_and_deep_pages_take_linear_time(part):
     began = time.process_time()
