@@ -82,6 +82,16 @@ def test_the_model_passes_unseen_identifiers(model, identifier):
     assert model.score(identifier) < 0.5
 
 
+def test_ordinary_words_around_a_key_do_not_hide_it(spark, model):
+    settings = [
+        "https://hooks.example.com/services/notifications/incoming/messages/{}/deliveries",
+        "production_database_connection_string_for_the_reporting_service_{}==",
+        "https://example.com/articles/2024/how-to-rent-a-flat/AbstractSingletonProxyFactoryBean",
+    ]
+    masked = redact_secrets(documents(spark, [setting.format(RANDOM_KEY) for setting in settings]), model)
+    assert [row.text for row in masked.collect()] == [setting.format("<SECRET>").rstrip("=") for setting in settings]
+
+
 def test_the_labels_decide_what_is_random(spark):
     rows = [("abababab", True), ("cdcdcdcd", False), (None, True), ("abab", None)] * 5
     samples = frame(spark, "sample string, is_random boolean", rows)
