@@ -12,6 +12,7 @@ import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentscope.llm.byte_arrays import GOLDEN, CharacterClasses, chunks, flat_bytes, mix, ranges, slice_hashes
-from rentscope.llm.tables import for_python, limit_batches, text_of
+from rentscope.llm.tables import for_python, join_on_hot_key, limit_batches, text_of
 from rentscope.operators.ranking import running_totals
 from rentscope.scratch import materialise
 
@@ -31,7 +32,7 @@ class ContainmentSearch:
 
     ``miss_rate`` is the chance, by design, that a pair right at the threshold shares no band. Pairs above it are missed
     far more rarely. At most ``index_bytes`` of item text, plus one item, is indexed and broadcast at a time.
-    A larger benchmark takes several passes over the documents and gives the same result.
+    A larger benchmark takes several passes over the documents, which write only what they find. The result is the same.
     """
 
     shingle_words: int = 5
@@ -64,7 +65,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: ContainmentSearch = Co
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: ContainmentSearch = ContainmentSearch()) -> DataFrame:
-    """The rows, unchanged, in which ``find_leaks`` finds nothing. Documents are never shuffled."""
+    """The rows, unchanged, in which ``find_leaks`` finds nothing.
+
+    Documents are shuffled only if the benchmark takes several passes and these find too much to broadcast.
+    """
     limit_batches(docs.sparkSession)
     return _with_leaks(docs, items, search).where(F.size("leaks") == 0).select("row.*")
 
@@ -72,9 +76,22 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: ContainmentSear
 def _with_leaks(docs: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
     first, *others = _shards(items.select(F.col("item_id").cast("bigint"), text_of().alias("text")), search.index_bytes)
     marked = docs.select(F.struct("*").alias("row"), _leaks(text_of(), first, search).alias("leaks"))
-    for shard in others:
-        marked = materialise(marked).withColumn("leaks", F.concat("leaks", _leaks(text_of("row.text"), shard, search)))
-    return marked
+    if not others:
+        return marked
+    found = reduce(DataFrame.union, (_findings(docs, shard, search) for shard in others))
+    later = materialise(found.groupBy("digest").agg(F.collect_list("leak").alias("later")))
+    joined = join_on_hot_key(marked.withColumn("digest", _digest("row.text")), later, "digest", "left")
+    return joined.select("row", F.coalesce(F.concat("leaks", "later"), "leaks").alias("leaks"))
+
+
+def _findings(docs: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """One pass: each ``leak`` with the ``digest`` of its text, which unlike an id is never missing or ambiguous."""
+    leaking = docs.select("text", F.explode(_leaks(text_of(), items, search)).alias("leak"))
+    return materialise(leaking.select(_digest("text").alias("digest"), "leak").distinct())
+
+
+def _digest(column: str) -> Column:
+    return F.unhex(F.sha2(text_of(column), 256))
 
 
 def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
