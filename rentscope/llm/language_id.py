@@ -47,6 +47,11 @@ class LanguageProfiles:
         return np.where(listed, displaced, self.size).mean(axis=0) / self.size
 
 
+def has_letter() -> Column:
+    """Whether ``text`` holds a letter of any script. A null text does not."""
+    return text_of().rlike(r"\p{L}")
+
+
 def train_language_profiles(labelled: DataFrame, profile_size: int = 1_000) -> LanguageProfiles:
     """Rank the ``profile_size`` most frequent n-grams of each ``lang``, counted over every whole ``text``.
 
@@ -57,7 +62,7 @@ def train_language_profiles(labelled: DataFrame, profile_size: int = 1_000) -> L
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     counts = (
-        for_python(labelled)
+        for_python(labelled.where(has_letter()))
         .mapInArrow(_count_by_language, "lang string, ngram bigint, count bigint")
         .groupBy("lang", "ngram")
         .agg(F.sum("count").alias("count"))

@@ -82,3 +82,12 @@ def test_without_lessons_nothing_is_identified(spark):
 def test_a_label_column_of_unbounded_size_is_refused(spark):
     with pytest.raises(ValueError, match="more than"):
         train_language_profiles(labelled(spark, [(str(number), "text") for number in range(MAX_LANGUAGES + 1)]))
+
+
+def test_marks_without_a_letter_teach_nothing_whatever_stands_beside_them(spark):
+    rows = [("a", "plain words"), ("a", "\N{HEAVY BLACK HEART}\N{VARIATION SELECTOR-16} " * 9)]
+    alone, together = (
+        train_language_profiles(frame(spark, "lang string, text string", part).repartition(1))
+        for part in (rows[:1] * 50, [rows[0]] * 50 + [rows[1]] * 50)
+    )
+    assert together.ngrams.tolist() == alone.ngrams.tolist()
