@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.llm.decontamination import drop_contaminated
-from rentscope.llm.language_id import keep_known_languages, train_language_profiles
+from rentscope.llm.language_id import has_letter, keep_known_languages, train_language_profiles
 from rentscope.llm.packing import packing_manifest
 from rentscope.llm.secret_model import labelled_samples, train_secret_model
 from rentscope.llm.secret_scan import redact_secrets
@@ -25,9 +25,11 @@ from rentscope.sources.tables import table_path
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letter, or resemble none of the languages that the corpus is labelled with.
 
-    A document without a label is judged like any other. A corpus without any label has no known language.
+    A document without a label is judged like any other. If no language can be learned, there is nothing to resemble,
+    and every document with a letter stays.
     """
-    return keep_known_languages(docs, train_language_profiles(docs))
+    profiles = train_language_profiles(docs)
+    return keep_known_languages(docs, profiles) if profiles.languages else docs.where(has_letter())
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

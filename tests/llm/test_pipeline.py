@@ -2,9 +2,10 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rentscope.llm.tables import SCHEMAS
+from rentscope.llm.tables import SCHEMAS, read_corpus_table
 from rentscope.sources.tables import literal_table
 from tests.llm.corpora import with_extras
 from tests.support import stopped_before_publishing
@@ -59,6 +60,13 @@ def test_each_stage_catches_its_cases_and_a_stopped_run_resumes(spark, planted,
     assert masked[SECRET]["text"].endswith("'<SECRET>'") and masked[SECRET]["n_chars"] == len(masked[SECRET]["text"])
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_a_letter(spark, planted):
+    folder, _ = planted
+    docs = read_corpus_table(spark, folder, "documents").withColumn("lang", F.lit(None).cast("string"))
+    dropped = docs.exceptAll(corpus_pipeline.filter_languages(spark, docs, folder))
+    assert sorted(row.doc_id for row in dropped.collect()) == [NO_TEXT, NO_LETTER]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_none(spark, planted, name, stage):
     folder, clean = planted
