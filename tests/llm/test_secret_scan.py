@@ -24,7 +24,7 @@ def model(spark, sample_tables):
 
 def known_shapes(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: (span[1], ["assign", "access", "hex"].index(span[0])))
@@ -51,7 +51,13 @@ def test_known_shapes_at_their_edges(spark, model):
     ]
     found = by_id(find_secrets(documents(spark, texts), model))
     assert [found[number].secrets for number in range(len(texts))] == list(map(known_shapes, texts))
-    assert found[0].secrets == [("assign", 14, 22)] and found[2].secrets == [("assign", 8, 32), ("hex", 8, 32)]
+    assert found[0].secrets == [("assign", 2, 22)] and found[2].secrets == [("assign", 0, 32), ("hex", 8, 32)]
+
+
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark, model):
+    docs = documents(spark, [f"{'0' * 23}api_key='hunter22'"])
+    assert find_secrets(docs, model, min_score=99).first().secrets == [("hex", 0, 24), ("assign", 23, 40)]
+    assert redact_secrets(docs, model, min_score=99).first().text == "<SECRET>pi_key='<SECRET>'"
 
 
 @pytest.mark.parametrize(
