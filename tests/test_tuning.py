@@ -9,8 +9,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rentscope.models import fitting
+from rentscope.models.features import FEATURES
 from rentscope.models.pruned_forest import LEAVES, Cut, PrunedForest
-from rentscope.models.search import ForestGrid, Trial, draw_trial
+from rentscope.models.search import ForestGrid, Trial, draw_trial, search_boosting
 from rentscope.plans.datasets.tables import build_training_splits
 from rentscope.plans.training.tuning import DEFAULT_GRID, boosting_parameter_search, forest_grid_search
 from tests.support import frame, logged_runs, rmse
@@ -74,3 +75,13 @@ def test_boosting_search(spark, sample_tables, output_dir, monkeypatch):
     assert [run.rmse for run in runs] == sorted(trials.val_rmse)
     served = fitting.evaluate(PipelineModel.load(dict(runs[0].params)["model_uri"]), val).rmse
     assert served == pytest.approx(trials.val_rmse.min()) and served <= 0.55 * val.agg(F.stddev_pop("price")).first()[0]
+
+
+def test_only_the_best_trial_keeps_its_model(spark, monkeypatch):
+    monkeypatch.setattr("rentscope.models.search._TRIALS_AT_ONCE", 2)
+    rows = spark.range(200).toDF("record_id").withColumns({name: F.rand(seed) for seed, name in enumerate(FEATURES)})
+    rows = rows.selectExpr("*", "bedrooms + latitude AS price", "if(record_id % 4 = 0, 'val', 'train') AS split")
+    data = fitting.TrainingData.of(rows)
+    curves = search_boosting(data, count=3, max_bins=8, seed=1, max_rounds=2, patience=1).values()
+    (kept,) = (curve.model for curve in curves if curve.model)
+    assert fitting.evaluate(kept, data.val).rmse == pytest.approx(min(min(curve.val_rmse) for curve in curves))
