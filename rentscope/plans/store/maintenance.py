@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rentscope.clock import DEFAULT_RUN_TIME, run_stamp
 from rentscope.operators.edits import apply_edits, editable_fields, find_listings, unknown_edits
-from rentscope.operators.keyed import absent_from, next_key
+from rentscope.operators.keyed import absent_from, next_key, present_in
 from rentscope.operators.listings import first_records
 from rentscope.scratch import materialise, output_folder
-from rentscope.session import side_by_side
+from rentscope.session import fits_broadcast, side_by_side
 from rentscope.sources import files, schemas
 from rentscope.sources.json_documents import read_listing_documents
 from rentscope.sources.store import Store
@@ -31,7 +31,7 @@ def load_documents(spark: SparkSession, input_dir: str, output_dir: str | None =
     found = materialise(read_listing_documents(spark, input_dir))
     documents = found.where("is_readable")
     unreadable.append_new(found.where("NOT is_readable").select("file_path").distinct(), ["file_path"], "loaded")
-    store.append_new(first_records(documents), ["id"], "loaded")
+    store.append_new(_first_documents(documents), ["id"], "loaded")
     others = absent_from(documents.select(*refused.schema.names), store.read(), ["record_id", "id"])
     refused.append_new(others, refused.schema.names, "loaded")
 
@@ -123,3 +123,11 @@ def merge_edits(spark: SparkSession, input_dir: str, output_dir: str, run_time:
         lambda: rejected.append_new(unknown_edits(edits), ["edit_id"], run_stamp(run_time)),
     )
     return stored
+
+
+def _first_documents(documents: DataFrame) -> DataFrame:
+    """The first document of each id. If the ids that repeat can be broadcast, only their documents are shuffled."""
+    repeated = materialise(documents.groupBy("id").count().where("count > 1").select("id"))
+    if not fits_broadcast(repeated):
+        return first_records(documents)
+    return absent_from(documents, repeated, ["id"]).unionByName(first_records(present_in(documents, repeated, ["id"])))

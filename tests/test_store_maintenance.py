@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import UTC, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
@@ -15,7 +16,7 @@ from rentscope.plans.store.refresh import daily_store_refresh
 from rentscope.sources.store import Store
 from rentscope.sources.tables import STREAMED_EDITS, read_table
 from rentscope.streaming.listings import stream_ingest_listings, stream_listing_edits
-from tests.support import assert_same_rows, stopped_before_publishing, table, write_tables
+from tests.support import assert_same_rows, settings, stopped_before_publishing, table, write_tables
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -183,3 +184,14 @@ def test_a_bad_document_does_not_spoil_the_others_in_its_file(spark, tmp_path, o
     loaded = load_documents(spark, f"{tmp_path}/documents", output_dir)
     assert sorted(loaded.select("id", "bedrooms").collect()) == [(0, 1), (2, 3)]
     assert spark.read.parquet(f"{output_dir}/unreadable_files.parquet").count() == 1
+
+
+@pytest.mark.parametrize(("broadcast_limit", "compared"), [("10m", 2), ("-1", 20)])
+def test_only_documents_of_repeated_ids_are_compared(spark, tmp_path, monkeypatch, broadcast_limit, compared):
+    (tmp_path / "many.json").write_text(json.dumps([{"record_id": key, "id": key % 19} for key in range(20)], indent=2))
+    spy = Mock(wraps=first_records)
+    monkeypatch.setattr("rentscope.plans.store.maintenance.first_records", spy)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        loaded = load_documents(spark, str(tmp_path)).select("id", "record_id", "refused")
+        assert sorted(loaded.collect()) == [(key, key, int(key == 0)) for key in range(19)]
+    assert spy.call_args.args[0].count() == compared
