@@ -1,9 +1,12 @@
 """How fits are arranged on large tables."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import functions as F
 
 from rentscope.models import fitting
-from tests.support import settings
+from rentscope.plans.training.experiments import compare_rent_models
+from tests.support import logged_runs, settings
 
 
 def homes(spark, count, partitions):
@@ -28,3 +31,12 @@ def test_a_large_table_is_cut_into_equal_runs_of_similar_homes_in_any_session(sp
 
 def test_tasks_multiply_only_once_they_are_full():
     assert [fitting.task_count(rows) for rows in (0, 60_000, 1_600_000, 9_600_000)] == [1, 6, 12, 24]
+
+
+def test_the_comparison_boosts_on_pools_and_saves_their_bins(spark, tiny_tables, output_dir, monkeypatch):
+    monkeypatch.setattr("rentscope.models.boosting.LARGE_TABLE", 0)
+    stumps = fitting.TreeShape(1, 8, 1)
+    compare_rent_models(spark, tiny_tables, output_dir, forest_shape=stumps, boosted_shape=stumps)
+    logged = [dict(run.params) for run in logged_runs(spark, output_dir)]
+    saved = [PipelineModel.load(run["model_uri"]) for run in logged if "stepSize" in run]
+    assert [(type(model.stages[0]), model.stages[-1].getNumTrees) for model in saved] == [(Bucketizer, 100)] * 2
