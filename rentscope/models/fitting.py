@@ -27,6 +27,9 @@ _AMPLE_TASKS, _MOST_ROWS_PER_TASK = 12, 400_000
 # With more rows than this, it pays to arrange a table for the learner first.
 LARGE_TABLE = 100_000
 
+# Trees up to this depth are quick to walk down, and small enough to send to every task.
+_SHORT_WAY = 10
+
 
 class TreeShape(NamedTuple):
     """How fine a model's trees are: their depth, the bins per feature, and the fewest rows in a leaf.
@@ -86,6 +89,9 @@ def forest(seed: int, trees: int = 100, shape: TreeShape = FOREST_SHAPE) -> Rand
 
     Every split tries all features. With a subset, MLlib would end a branch wherever the drawn features happen to be
     constant, as the coordinates and the walk score are among the flats of one building.
+
+    Only deep forests remember each row's node in every tree. For a hundred trees that takes 400 bytes per row, cached
+    anew in every pass, and a short way down from the root is found again almost as fast.
     """
     return RandomForestRegressor(
         labelCol=TARGET,
@@ -94,7 +100,7 @@ def forest(seed: int, trees: int = 100, shape: TreeShape = FOREST_SHAPE) -> Rand
         maxBins=shape.max_bins,
         minInstancesPerNode=shape.min_leaf,
         featureSubsetStrategy="all",
-        cacheNodeIds=True,
+        cacheNodeIds=shape.max_depth > _SHORT_WAY,
         seed=seed,
     )
 

@@ -40,3 +40,13 @@ def test_the_comparison_boosts_on_pools_and_saves_their_bins(spark, tiny_tables,
     logged = [dict(run.params) for run in logged_runs(spark, output_dir)]
     saved = [PipelineModel.load(run["model_uri"]) for run in logged if "stepSize" in run]
     assert [(type(model.stages[0]), model.stages[-1].getNumTrees) for model in saved] == [(Bucketizer, 100)] * 2
+
+
+def test_a_shallow_forest_keeps_no_node_per_row_and_is_the_same(spark):
+    rows, regressor = homes(spark, 600, 2), fitting.forest(1, 3, fitting.TreeShape(4, 16, 2))
+    assert not fitting.forest(1).getCacheNodeIds() and not regressor.getCacheNodeIds()
+    lean, remembering = (
+        fitting.fit(rows, ["bedrooms", "latitude"], learner).transform(rows).collect()
+        for learner in (regressor, regressor.copy().setCacheNodeIds(True))
+    )
+    assert lean == remembering
