@@ -28,11 +28,16 @@ def load_documents(spark: SparkSession, input_dir: str, output_dir: str | None =
     refused = Store(spark, output_dir, "refused_documents", "record_id bigint, id bigint, file_path string")
     unreadable = Store(spark, output_dir, "unreadable_files", "file_path string")
 
-    found = materialise(read_listing_documents(spark, input_dir))
+    numbered = read_listing_documents(spark, input_dir).withColumn("document_no", F.monotonically_increasing_id())
+    found = materialise(numbered)
     documents = found.where("is_readable")
     unreadable.append_new(found.where("NOT is_readable").select("file_path").distinct(), ["file_path"], "loaded")
-    store.append_new(_first_documents(documents), ["id"], "loaded")
-    others = absent_from(documents.select(*refused.schema.names), store.read(), ["record_id", "id"])
+    is_first_load = not store.batches()
+    first, others = _first_documents(documents)
+    store.append_new(first, ["id"], "loaded")
+    if not is_first_load:
+        # A document that was stored before wins whatever its record_id.
+        others = absent_from(documents.select(*refused.schema.names), store.read(), ["record_id", "id"])
     refused.append_new(others, refused.schema.names, "loaded")
 
     return (
@@ -125,9 +130,20 @@ def merge_edits(spark: SparkSession, input_dir: str, output_dir: str, run_time:
     return stored
 
 
-def _first_documents(documents: DataFrame) -> DataFrame:
-    """The first document of each id. If the ids that repeat can be broadcast, only their documents are shuffled."""
-    repeated = materialise(documents.groupBy("id").count().where("count > 1").select("id"))
-    if not fits_broadcast(repeated):
-        return first_records(documents)
-    return absent_from(documents, repeated, ["id"]).unionByName(first_records(present_in(documents, repeated, ["id"])))
+def _first_documents(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first document of each id, and the keys of those with a higher ``record_id``.
+
+    If the ids that repeat can be broadcast, only their keys are compared, so whole documents are read once and never
+    shuffled. ``document_no`` tells the copies of a document apart.
+    """
+    ids = documents.groupBy("id").agg(F.min("record_id").alias("record_id"), F.count("*").alias("count"))
+    repeated = materialise(ids.where("count > 1").drop("count"))
+    rivals = present_in(documents.select("record_id", "id", "file_path", "document_no"), repeated, ["id"])
+    if fits_broadcast(repeated.select("id")):
+        rivals = materialise(rivals)
+        kept = first_records(rivals).select("id", "document_no").toDF("kept_id", "kept_no")
+        loses = (F.col("id") == F.col("kept_id")) & (F.col("document_no") != F.col("kept_no"))
+        first = documents.join(F.broadcast(kept), loses, "left_anti")
+    else:
+        first = first_records(documents)
+    return first, absent_from(rivals, repeated, ["record_id", "id"])

@@ -2,8 +2,9 @@
 
 import json
 import random
+import re
 from datetime import UTC, datetime, timedelta
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -16,7 +17,7 @@ from rentscope.plans.store.refresh import daily_store_refresh
 from rentscope.sources.store import Store
 from rentscope.sources.tables import STREAMED_EDITS, read_table
 from rentscope.streaming.listings import stream_ingest_listings, stream_listing_edits
-from tests.support import assert_same_rows, settings, stopped_before_publishing, table, write_tables
+from tests.support import assert_same_rows, executed_plan, settings, stopped_before_publishing, table, write_tables
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -195,3 +196,48 @@ def test_only_documents_of_repeated_ids_are_compared(spark, tmp_path, monkeypatc
         loaded = load_documents(spark, str(tmp_path)).select("id", "record_id", "refused")
         assert sorted(loaded.collect()) == [(key, key, int(key == 0)) for key in range(19)]
     assert spy.call_args.args[0].count() == compared
+
+
+def write_documents(folder, **keys_by_file):
+    """A file for each list of (id, record_id)."""
+    folder.mkdir()
+    for name, keys in keys_by_file.items():
+        documents = [{"id": key, "record_id": number, "bedrooms": number} for key, number in keys]
+        (folder / name).write_text(json.dumps(documents, indent=2))
+    return str(folder)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_copies_are_stored_once_and_earlier_loads_win(spark, tmp_path, output_dir, broadcast_limit):
+    early = write_documents(
+        tmp_path / "early",
+        a=[(1, 12), (1, 11), (2, 20), (2, 20), (3, 30), (4, 30)],
+        b=[(1, 11), (1, 12), (1, 12), (None, 50), (None, 51), (3, None)],
+    )
+    late = write_documents(tmp_path / "late", c=[(1, 10), (1, 11), (3, 29), (5, 61), (5, 60)])
+
+    def load(folder):
+        loaded = load_documents(spark, folder, output_dir)
+        return sorted(loaded.select("id", "record_id", "bedrooms", "refused").collect())
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert load(early) == load(early) == [(1, 11, 11, 3), (2, 20, 20, 0), (3, 30, 30, 0), (4, 30, 30, 0)]
+        assert load(late) == [(1, 11, 11, 4), (2, 20, 20, 0), (3, 30, 30, 1), (4, 30, 30, 0), (5, 60, 60, 1)]
+    refused = spark.read.parquet(f"{output_dir}/refused_documents.parquet").collect()
+    wanted = [("a", 12), ("b", 12), ("b", 12), ("c", 10), ("c", 29), ("c", 61)]
+    assert sorted((row.file_path.rpartition("/")[2], row.record_id) for row in refused) == wanted
+
+
+def test_files_without_documents_give_an_empty_store(spark, tmp_path):
+    assert load_documents(spark, write_documents(tmp_path / "documents", a=[], b=[(None, None)])).collect() == []
+
+
+def test_a_first_load_reads_whole_documents_once_and_finds_the_refused_without_the_store(spark, tmp_path):
+    folder = write_documents(tmp_path / "documents", a=[(number % 19, number) for number in range(20)])
+    with patch.object(Store, "append", autospec=True, side_effect=Store.append) as append:
+        load_documents(spark, folder)
+    appended = {call.args[0].path.rpartition("/")[2]: call.args[1] for call in append.call_args_list}
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = executed_plan(appended["listings.parquet"].select("summary"))
+    assert len(re.findall("ReadSchema: .*summary", plan)) == 1
+    assert not any("listings.parquet" in path for path in appended["refused_documents.parquet"].inputFiles())
