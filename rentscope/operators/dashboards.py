@@ -21,9 +21,10 @@ class RentRange(NamedTuple):
     high: int | None
 
 
-def build_extract(listings: DataFrame, walk_scores: DataFrame) -> DataFrame:
+def build_extract(listings: DataFrame, walk_scores: DataFrame, unique_ids: bool = False) -> DataFrame:
     """Cleaned listings with their yearly rent, price category, text and walk score."""
-    return with_walk_score(clean(listings), walk_scores).select(*schemas.parsed(schemas.DASHBOARD_EXTRACT).names)
+    scored = with_walk_score(clean(listings), walk_scores, unique_ids=unique_ids)
+    return scored.select(*schemas.parsed(schemas.DASHBOARD_EXTRACT).names)
 
 
 def full_rent_range(rows: DataFrame) -> RentRange:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rentscope.session import fits_broadcast, shuffle_partitions
@@ -27,13 +27,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> D
     return _one_per_key(rows, keys, order, F.max_by)
 
 
-def lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], salt_by: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, unique: DataFrame, keys: Sequence[str], salt_by: str | None, how: str = "left"
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a table with one row per key.
 
     Unless that table is small enough to broadcast, the hot keys are salted: their rows are cut into pieces by
     ``salt_by``, a column that tells them apart, and each piece gets its own copy of the row to be looked up.
+    Rows whose keys never repeat need no ``salt_by``, which saves the pass that looks for hot keys.
     """
-    hot = {} if fits_broadcast(unique) else _pieces_of_hot_keys(rows, keys)
+    hot = {} if salt_by is None or fits_broadcast(unique) else _pieces_of_hot_keys(rows, keys)
     if not hot:
         return rows.join(unique, list(keys), how)
     by_hash = F.create_map(*(F.lit(number).cast("bigint") for entry in hot.items() for number in entry))
@@ -60,9 +63,19 @@ def present_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFr
     return _filter_by_key(rows, known.select(*keys), keys, "left_semi")
 
 
-def next_key(rows: DataFrame, column: str) -> int:
-    """The lowest number above every value of a key column."""
-    return (rows.agg(F.max(column)).first()[0] or 0) + 1
+def next_key(rows: DataFrame, column: str, write: Callable[[DataFrame], None] | None = None) -> int:
+    """The lowest number above every value of a key column.
+
+    With ``write`` the rows are written, and the number is found on the way instead of by a pass of its own.
+    """
+    highest = F.max(column).alias("highest")
+    if write is None:
+        found = rows.agg(highest).first()
+    else:
+        observation = Observation()
+        write(rows.observe(observation, highest))
+        found = observation.get
+    return (found["highest"] or 0) + 1
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable) -> DataFrame:

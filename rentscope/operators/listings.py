@@ -49,11 +49,17 @@ def first_scores(walk_scores: DataFrame) -> DataFrame:
     return flat.groupBy("id").agg(*first, F.count("*").alias("stored_rows"))
 
 
-def with_walk_score(rows: DataFrame, walk_scores: DataFrame, whole_points: bool = True) -> DataFrame:
-    """Add each id's first stored ``walk_score``, null without one, by default truncated to whole points."""
+def with_walk_score(
+    rows: DataFrame, walk_scores: DataFrame, whole_points: bool = True, unique_ids: bool = False
+) -> DataFrame:
+    """Add each id's first stored ``walk_score``, null without one, by default truncated to whole points.
+
+    Rows with ``unique_ids`` are not searched for hot ones. The result is the same either way.
+    """
     score = F.col("walk_score").try_cast("int") if whole_points else F.col("walk_score")
     scores = first_scores(walk_scores.withColumn("scores", F.struct("scores.walk_score")))
-    return lookup(rows, scores.select("id", score.alias("walk_score")), ["id"], salt_by="record_id")
+    salt_by = None if unique_ids else "record_id"
+    return lookup(rows, scores.select("id", score.alias("walk_score")), ["id"], salt_by)
 
 
 def stored_since(documents: DataFrame, time_column: str, run_time: datetime, period: timedelta) -> DataFrame:

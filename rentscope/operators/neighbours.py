@@ -11,7 +11,7 @@ from enum import Enum
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
@@ -75,10 +75,11 @@ class PlaceIndex:
         )
         # No grid separates places at one spot, but only the first few of them can be anyone's neighbours.
         contenders = top_per_group(layered, ["lon", "lat", "layer"], [*kept, "quota_no"], max(wanted.layers))
-        positioned = materialise(self._positioned(contenders, "lon", "lat").drop("lon", "lat", "nth"))
+        positioned, size = self._positioned(contenders, "lon", "lat").drop("lon", "lat", "nth"), Observation()
+        positioned = materialise(positioned.observe(size, F.count("*").alias("places")))
 
         search = TileSearch(tuple(columns), wanted.ties, wanted.layers, wanted.quotas, wanted.reach)
-        if positioned.count() <= wanted.max_broadcast:
+        if size.get["places"] <= wanted.max_broadcast:
             shared = places.sparkSession.sparkContext.broadcast(search.in_tie_order(positioned.toArrow()))
             self._strategy = _BroadcastJoin(shared, search, wanted.max_points)
         else:

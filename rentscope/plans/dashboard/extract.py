@@ -14,12 +14,19 @@ from rentscope.sources.tables import publish_parquet, read_parquet, read_require
 
 
 def dashboard_extract(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    unique_ids: bool = False,
 ) -> DataFrame:
-    """Write the cleaned, priced and scored listings to ``dashboard/<run time>``, and return them as read back."""
+    """Write the cleaned, priced and scored listings to ``dashboard/<run time>``, and return them as read back.
+
+    ``unique_ids`` saves a pass over a store that holds each id once, as it does after edits are merged.
+    """
     listings, walk_scores = (read_required_table(spark, input_dir, name) for name in ("listings", "walk_scores"))
     folder = run_folder(output_folder(spark, output_dir), "dashboard", run_time)
-    return publish_parquet(build_extract(listings, walk_scores), folder)
+    return publish_parquet(build_extract(listings, walk_scores, unique_ids), folder)
 
 
 def extract_rows(spark: SparkSession, input_dir: str) -> DataFrame:

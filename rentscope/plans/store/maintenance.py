@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentscope.clock import DEFAULT_RUN_TIME, run_stamp
 from rentscope.operators.edits import apply_edits, editable_fields, find_listings, unknown_edits
-from rentscope.operators.keyed import absent_from, next_key, present_in
+from rentscope.operators.keyed import absent_from, present_in
 from rentscope.operators.listings import first_records
 from rentscope.scratch import materialise, output_folder
 from rentscope.session import fits_broadcast, side_by_side
@@ -120,11 +120,12 @@ def merge_edits(spark: SparkSession, input_dir: str, output_dir: str, run_time:
     """Replace the output folder's listings by their edited documents, once per run time, and return those."""
     edits = read_table(spark, input_dir, "listing_edits")
     listings = Store.read_copy_of(spark, input_dir, output_dir, "listings")
-    merged = apply_edits(listings, edits, next_key(listings, "record_id"))
+    store = Store(spark, output_dir, "listings")
+    merged = apply_edits(listings, edits, store.key_above(listings))
     rejected = Store(spark, output_dir, "rejected_edits", schemas.LISTING_EDITS)
     stored, _ = side_by_side(
         spark,
-        lambda: Store(spark, output_dir, "listings").replace_once(merged, edits_label(run_time)),
+        lambda: store.replace_once(merged, edits_label(run_time)),
         lambda: rejected.append_new(unknown_edits(edits), ["edit_id"], run_stamp(run_time)),
     )
     return stored

@@ -36,7 +36,7 @@ def daily_store_refresh(
         spark, ingest_and_edit, lambda: store_and_scorer(spark, input_dir, output_dir)
     )
     append_missing_scores(edited, scores, scorer, run_time, run_stamp(run_time))
-    extract = dashboard_extract(spark, output_dir, output_dir, run_time)
+    extract = dashboard_extract(spark, output_dir, output_dir, run_time, unique_ids=True)
 
     unedited = listings.read_labelled(replaced_by=edits_label(run_time)).select("id", "record_id", "label")
     label = F.col("label")

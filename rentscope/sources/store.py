@@ -91,6 +91,14 @@ class Store:
             return literal_table(self.spark, [], self.schema)
         return read_parquet(self.spark, self.schema, *batches)
 
+    def key_above(self, rows: DataFrame) -> int:
+        """The ``next_key`` of rows read from this table.
+
+        While the last key given out is among them, Parquet's statistics skip the row groups of all lower keys.
+        """
+        above = next_key(rows.where(F.col(self._key) >= self._next_key() - 1), self._key)
+        return above if above > 1 else next_key(rows, self._key)
+
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add a batch and return it as read back. Rows without the table's key column get the next free keys."""
         return self._publish(rows, f"batch={len(self.batches()):08d}-{label}")
@@ -123,13 +131,14 @@ class Store:
 
     def _write(self, rows: DataFrame, batch: str) -> None:
         """Write a batch, and before it is published note in its generation a number above every key."""
-        needs_keys = self._key and self._key not in rows.columns
-        if needs_keys:
-            rows, self._free_key = with_consecutive_keys(rows, self._key, self._next_key())
-        conform(rows, self.schema).write.parquet(batch)
+        if self._key in rows.columns:
+            above = next_key(conform(rows, self.schema), self._key, lambda keyed: keyed.write.parquet(batch))
+            self._free_key = max(self._next_key(), above)
+        else:
+            if self._key:
+                rows, self._free_key = with_consecutive_keys(rows, self._key, self._next_key())
+            conform(rows, self.schema).write.parquet(batch)
         if self._key:
-            if not needs_keys:
-                self._free_key = max(self._next_key(), next_key(self.read_batches([f"{batch}/part-*"]), self._key))
             files.make_folder(self.spark, f"{batch.rpartition('/')[0]}/{_KEY_MARKS}/{self._free_key}")
 
     def _next_key(self) -> int:

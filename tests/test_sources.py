@@ -61,6 +61,12 @@ def test_new_rows_get_consecutive_keys_that_are_never_given_twice(spark, output_
     assert store().append(spark.range(1), "new").first().record_id == 150
 
 
+@pytest.mark.parametrize(("keys", "wanted"), [([], 1), ([None], 1), ([-5], 1), ([7, None, 7, 3], 8)])
+def test_new_keys_follow_a_batch_with_any_keys_or_none(spark, output_dir, keys, wanted):
+    Store(spark, output_dir, "listings").append(table(spark, "listings", [{"record_id": key} for key in keys]), "old")
+    assert Store(spark, output_dir, "listings").append(spark.range(1), "new").first().record_id == wanted
+
+
 def test_a_stopped_append_leaves_nothing_visible(spark, output_dir):
     store = Store(spark, output_dir, "entries", ENTRIES)
     store.append(frame(spark, ENTRIES, [(1, "a")]), "first")

@@ -142,6 +142,30 @@ def test_the_whole_day_resumes_after_a_stop(spark, one_day, output_dir, stage):
     assert [sorted(row.id for row in rows) for rows in stored] == [[1, 3, 4, 6], [1, 2, 3, 4]]
 
 
+def test_the_whole_day_scans_no_table_for_what_writing_it_has_shown(spark, one_day):
+    kind = type(spark.range(0))
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"}),
+        patch.object(kind, "first", autospec=True, side_effect=kind.first) as first,
+        patch.object(kind, "count", autospec=True, side_effect=kind.count) as count,
+    ):
+        refreshed = daily_store_refresh(spark, one_day).select("id", "origin", "walk_score").collect()
+        plans = [executed_plan(call.args[0]) for call in first.call_args_list]
+    assert sorted(refreshed) == [(1, "stored", 50), (3, "inserted", 50), (4, "crawled", 20), (6, "inserted", None)]
+    assert ["GreaterThanOrEqual(record_id,5)" in plan for plan in plans if "generation=" in plan] == [True]
+    count.assert_not_called()
+
+
+@pytest.mark.parametrize(("left", "wanted"), [([3, 9], 10), ([3, 3, None], 4), ([-5], -4), ([0], 1), ([], 1)])
+def test_inserts_are_numbered_from_the_highest_key_that_is_left(spark, tmp_path, output_dir, left, wanted):
+    store = Store(spark, output_dir, "listings")
+    store.append(table(spark, "listings", [{"record_id": 9, "id": 9}]), "loaded")
+    store.replace_once(table(spark, "listings", [{"record_id": key, "id": key} for key in left]), "cut")
+    tables = write_tables(tmp_path / "in", listing_edits=[{"edit_id": 0, "id": 77, "op": "insert", "edited_at": START}])
+    apply_listing_edits(spark, tables, output_dir)
+    assert find_listing(store.read(), 77).first().record_id == wanted
+
+
 def test_any_table_of_ids_can_be_looked_up(spark, one_day):
     ids = table(spark, "listings", [{"id": key} for key in (1, 1, 2, 3, 99)])
     found = find_listings_by_id(spark, one_day, ids=ids).select("id", "found", "amount", "summary")
